@@ -1,7 +1,9 @@
 """The two daily runs, replayed over a folder of raw tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakemart.operators.marks import stamped
 from lakemart.plans.refresh import refresh
 from lakemart.plans.replay import PREVIOUS_CLOSE, replayed_runs
 from lakemart.plans.sync import sync
@@ -22,6 +24,8 @@ def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
             incremental_extract(source, lake, run_at)
         else:
             sync(source, lake, target, run_at)
+    if RAW_SALES not in target.tables():
+        return stamped(source[RAW_SALES], run_at).where(F.lit(False))
     return target.read(RAW_SALES)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions import paths
+from lakemart.functions.columns import column
 from lakemart.functions.times import next_daily_run
 from lakemart.operators import marks
 from lakemart.operators.joins import stacked, union_all
@@ -96,13 +97,13 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key and load time of every target row after three loads of the lake files."""
     screening, target = scratch_folder(spark, "screening"), _new_target(spark)
-    for run_at, raw in replayed_runs(RawTables(spark, data_dir)):
+    for run_at, raw in replayed_runs(RawTables(spark, data_dir, landed_at="modified_at")):
         lake = FileLake(raw[LAKE_FILES], declared_schemas(), screening)
         load.incremental_load(lake, target, run_at)
     keys = small_table(spark, [], "table_name string, row_key bigint, ingestion_time timestamp_ntz")
     for table in target.tables():
         rows = target.read(table)
-        keys = keys.union(rows.select(F.lit(table), rows[0], marks.INGESTION_TIME))
+        keys = keys.union(rows.select(F.lit(table), column(rows.columns[0]), marks.INGESTION_TIME))
     return keys
 
 

@@ -10,9 +10,9 @@ taken AS (
 )
 SELECT table_name, column_name,
     CASE WHEN len(fields) = 0 THEN 'empty'
-         WHEN list_bool_and([f ~ '-?\d{1,18}' FOR f IN fields]) THEN 'bigint'
-         WHEN list_bool_and([f ~ '-?\d+(\.\d+)?' FOR f IN fields]) THEN 'double'
-         WHEN list_bool_and([f ~ 'True|False' FOR f IN fields]) THEN 'boolean'
+         WHEN list_bool_and([regexp_full_match(f, '-?\d{1,18}') FOR f IN fields]) THEN 'bigint'
+         WHEN list_bool_and([regexp_full_match(f, '-?\d+(\.\d+)?') FOR f IN fields]) THEN 'double'
+         WHEN list_bool_and([regexp_full_match(f, 'True|False') FOR f IN fields]) THEN 'boolean'
          ELSE 'string' END AS inferred_type,
     count(*) AS files,
     sum(len(fields))::BIGINT AS field_count

@@ -1,6 +1,6 @@
 WITH files AS (
     SELECT *, substr(file_stem, length(table_name) + 2) AS digits,
-        if(starts_with(file_stem, table_name || '_') AND digits ~ '\d{14}',
+        if(starts_with(file_stem, table_name || '_') AND regexp_full_match(digits, '\d{14}'),
             try_strptime(digits, '%Y%m%d%H%M%S'), NULL) AS batch_at
     FROM (${replication.files})
 )

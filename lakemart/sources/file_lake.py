@@ -117,11 +117,11 @@ def declared_columns(schema: StructType) -> list[Column]:
 
 
 def typed_records(files: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """The records of one table, with `file_path` and `modified_at`.
+    """The records in one table's folder, with `file_path` and `modified_at`.
 
     A good record has the declared columns. A bad one has `is_bad` and its text in `record`.
     """
-    own_files = files.where(in_table(F.col("file_path"), table))
+    own_files = files.where(F.col("file_path").startswith(f"{table}/"))
     records = check_records(own_files, {table: schema}).where(F.col("record").isNotNull())
     return records.select(*_FILE_IDENTITY, "is_bad", "record", *declared_columns(schema))
 

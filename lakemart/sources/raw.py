@@ -20,8 +20,8 @@ _file_schemas: dict[tuple[str, int, int], StructType] = {}
 class RawTables(Mapping[str, DataFrame]):
     """The tables of a folder by name. It also serves as a replication source.
 
-    `names` narrows the listing. With `landed_by`, tables that have `_landed_at` show only the
-    rows that had landed by then.
+    `names` narrows the listing. With `landed_by`, tables that have the column `landed_at` show
+    only the rows that had landed by then.
     """
 
     def __init__(
@@ -30,11 +30,13 @@ class RawTables(Mapping[str, DataFrame]):
         folder: str,
         names: Sequence[str] | None = None,
         landed_by: datetime | None = None,
+        landed_at: str = "_landed_at",
     ):
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._names = names
         self._landed_by = landed_by
+        self._landed_at = landed_at
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.read(table)
@@ -47,7 +49,7 @@ class RawTables(Mapping[str, DataFrame]):
 
     def as_of(self, moment: datetime) -> "RawTables":
         """The same tables as a job running at `moment` saw them."""
-        return RawTables(self.spark, self._folder.path, self._names, moment)
+        return RawTables(self.spark, self._folder.path, self._names, moment, self._landed_at)
 
     def tables(self) -> list[str]:
         if self._names is not None:
@@ -60,8 +62,8 @@ class RawTables(Mapping[str, DataFrame]):
 
     def read(self, table: str, above: int | None = None) -> DataFrame:
         rows = self._scan(table + _SUFFIX)
-        if self._landed_by and "_landed_at" in rows.columns:
-            rows = rows.where(F.col("_landed_at") <= instant(self._landed_by))
+        if self._landed_by and self._landed_at in rows.columns:
+            rows = rows.where(F.col(self._landed_at) <= instant(self._landed_by))
         return above_mark(rows, above)
 
     def _scan(self, name: str) -> DataFrame:
