@@ -94,7 +94,7 @@ def recency_frequency_spend(sales: DataFrame, as_of: date) -> DataFrame:
 
 
 def rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
-    """Grade recency, frequency and spend from 1 to 5 by the exact share of customers doing worse."""
+    """Grade recency, frequency and spend from 1 to 5 by the exact share who do worse."""
     customers = checkpointed(recency_frequency_spend(sales, as_of))
     everyone = customers.count()
 

@@ -13,5 +13,6 @@ SELECT category, date,
     coalesce(sum(amount) FILTER (date - sold_on < 28), 0)::DECIMAL(28, 2) AS amount_28d,
     coalesce(sum(amount) FILTER (date - sold_on = 364), 0)::DECIMAL(28, 2) AS amount_year_before
 FROM wanted
-LEFT JOIN sold ON category IS NOT DISTINCT FROM sold_category AND sold_on BETWEEN date - 364 AND date
+LEFT JOIN sold
+    ON category IS NOT DISTINCT FROM sold_category AND sold_on BETWEEN date - 364 AND date
 GROUP BY ALL

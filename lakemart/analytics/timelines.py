@@ -95,6 +95,7 @@ def price_periods(feed: DataFrame) -> DataFrame:
         .scan(previous_run=last_before(F.struct("price")))
     )
     first = F.coalesce(opening, "earlier_opening")
+    ended_by = F.when(following["_deleted"], "delete").when(following.isNotNull(), "reprice")
     return last_changes.rows.select(
         "product_id",
         first["change_id"].alias("first_change_id"),
@@ -102,6 +103,6 @@ def price_periods(feed: DataFrame) -> DataFrame:
         (F.col("position") - first["position"] + 1).alias("changes"),
         first["_synced_at"].alias("valid_from"),
         following["_synced_at"].alias("valid_to"),
-        F.when(following["_deleted"], "delete").when(following.isNotNull(), "reprice").alias("ended_by"),
+        ended_by.alias("ended_by"),
         F.col("previous_run.price").alias("previous_price"),
     )

@@ -1,0 +1,239 @@
+"""The command line: one command per job, for a scheduler to call."""
+
+import inspect
+import json
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timedelta, timezone
+from importlib import import_module
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from lakemart.functions.times import in_utc
+from lakemart.plans.refresh import open_warehouse, refresh
+from lakemart.plans.sync import sync
+from lakemart.quality.checks import run_checks
+from lakemart.quality.freshness import Limits, grade_sources
+from lakemart.quality.rules import RAW_CHECKS
+from lakemart.replication.endpoints import SYSTEM_TABLES, Lake, Source, Target
+from lakemart.replication.extract import full_extract, incremental_extract
+from lakemart.replication.load import full_load, incremental_load
+from lakemart.replication.schemas import declared_schemas
+from lakemart.runtime import build_session, cached
+from lakemart.sources.batch_lake import BatchLake
+from lakemart.sources.csv_records import Schemas
+from lakemart.sources.file_lake import FileLake, read_files
+from lakemart.sources.jdbc import Database
+from lakemart.sources.raw import RawTables
+from lakemart.sources.tables import TableFolder
+from lakemart.star import RAW_SALES, RAW_STAR
+from lakemart.streaming.loads import load_files
+from lakemart.warehouse.dimensions import load_currency_lookup
+from lakemart.warehouse.fact import backfill_dates
+
+_QUERY_PACKAGES = "plans replication warehouse quality analytics learning streaming".split()
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and show or save its result. Returns 1 if that result reports a problem."""
+    options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, query in sorted(named_queries().items()):
+            print(f"{name:28}{inspect.getdoc(query)}")
+        return 0
+    settings = dict(setting.split("=", 1) for setting in options.conf)
+    result = options.run(build_session(options.master, settings), options)
+    if options.problem is None:
+        _deliver(result, options)
+        return 0
+    with cached(result):
+        _deliver(result, options)
+        return 0 if result.where(options.problem).isEmpty() else 1
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's `queries` module."""
+    modules = [import_module(f"lakemart.{package}.queries") for package in _QUERY_PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(options.rows, truncate=60)
+
+
+def _extract(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy a source's new rows, or all of them, into the lake."""
+    job = full_extract if options.full else incremental_extract
+    lake = BatchLake(spark, options.lake)
+    return job(_source(spark, options), lake, options.run_at, options.exclude)
+
+
+def _load(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load the lake's new rows, or all of them, into a target."""
+    return _load_from(BatchLake(spark, options.lake), options)
+
+
+def _load_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load CSV files from other systems into a target, setting bad records aside."""
+    files = read_files(spark, options.files)
+    return _load_from(FileLake(files, _schemas(options), options.screening), options)
+
+
+def _stream_files(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Load each of one table's CSV files into a warehouse once, as it arrives."""
+    files, output = read_files(spark, options.files, streaming=True), _warehouse(spark, options)
+    schema = _schemas(options)[options.table]
+    load_files(files, output, options.table, schema, options.every).awaitTermination()
+    return output.read(options.table)
+
+
+def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Carry new rows from a source through the lake into a target."""
+    source, target = _source(spark, options), _target(spark, options)
+    return sync(source, BatchLake(spark, options.lake), target, options.run_at, options.exclude)
+
+
+def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Build the warehouse from the raw tables. Fails if a mart could not be published."""
+    raw = RawTables(spark, options.raw)
+    return refresh(raw, _warehouse(spark, options), options.run_at, options.full)
+
+
+def _seed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the currency lookup with a CSV file."""
+    return load_currency_lookup(options.file, _warehouse(spark, options))
+
+
+def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Reload a range of sale dates in the fact that is stored by month."""
+    sales, warehouse = RawTables(spark, options.raw)[RAW_SALES], _warehouse(spark, options)
+    return backfill_dates(warehouse, sales, options.first, options.last, options.run_at)
+
+
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run the checks on the raw star. Fails if any check does."""
+    return run_checks(RawTables(spark, options.raw), RAW_CHECKS)
+
+
+def _freshness(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Grade the raw star's tables by age. Fails if any is in error."""
+    limits = Limits(timedelta(hours=options.warn_hours), timedelta(hours=options.error_hours))
+    return grade_sources(RawTables(spark, options.raw, RAW_STAR), options.run_at, limits)
+
+
+def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run Spark SQL on a warehouse's tables and marts."""
+    open_warehouse(_warehouse(spark, options))
+    return spark.sql(options.statement)
+
+
+def _query(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a named query on a folder of raw tables."""
+    return named_queries()[options.name](spark, options.raw)
+
+
+def _load_from(lake: Lake, options: Namespace) -> DataFrame:
+    job = full_load if options.full else incremental_load
+    return job(lake, _target(lake.spark, options), options.run_at)
+
+
+def _source(spark: SparkSession, options: Namespace) -> Source:
+    if options.source.startswith("jdbc:"):
+        return Database(spark, options.source, options.source_properties, options.source_schema)
+    return RawTables(spark, options.source)
+
+
+def _target(spark: SparkSession, options: Namespace) -> Target:
+    if options.target.startswith("jdbc:"):
+        return Database(spark, options.target, options.target_properties, options.target_schema)
+    return TableFolder(spark, options.target)
+
+
+def _warehouse(spark: SparkSession, options: Namespace) -> TableFolder:
+    return TableFolder(spark, options.warehouse)
+
+
+def _schemas(options: Namespace) -> Schemas:
+    if options.schemas is None:
+        return declared_schemas()
+    return {table: StructType.fromDDL(columns) for table, columns in options.schemas.items()}
+
+
+def _json_file(path: str) -> dict[str, str]:
+    return json.loads(Path(path).read_text(encoding="utf-8"))
+
+
+def _moment(text: str) -> datetime:
+    return in_utc(datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text))
+
+
+def _database_options(side: str, folder: str) -> dict[str, dict]:
+    return {
+        f"--{side}": {"required": True, "help": f"a JDBC URL or {folder}"},
+        f"--{side}-schema": {"help": "the database schema, if not the connection's own"},
+        f"--{side}-properties": {"type": _json_file, "help": "a JSON file of JDBC properties"},
+    }
+
+
+_SOURCE = _database_options("source", "a folder of <table>.parquet") | {
+    "--exclude": {"nargs": "*", "default": SYSTEM_TABLES, "help": "tables to leave out"}
+}
+_TARGET = _database_options("target", "a folder for stored tables")
+_LAKE = {"--lake": {"required": True, "help": "the folder of the CSV lake"}}
+_RAW = {"--raw": {"required": True, "help": "a folder of <table>.parquet"}}
+_WAREHOUSE = {"--warehouse": {"required": True, "help": "the folder of the stored tables"}}
+_FULL = {"--full": {"action": "store_true", "help": "replace everything instead of adding to it"}}
+_RUN_AT = {"--run-at": {"type": _moment, "default": "now", "help": "the run's time in UTC"}}
+_FILES = {
+    "--files": {"required": True, "help": "a folder of <table>/*.csv"},
+    "--schemas": {"type": _json_file, "help": "a JSON file with each table's columns as DDL"},
+}
+_SCREENING = {"--screening": {"required": True, "help": "a folder for quarantine and file index"}}
+_STREAM = {"--table": {"required": True}, "--every": {"help": "keep polling, e.g. '5 minutes'"}}
+_RANGE = {name: {"type": date.fromisoformat} for name in ("first", "last")}
+_LIMITS = {
+    "--warn-hours": {"type": float, "default": 1},
+    "--error-hours": {"type": float, "default": 24},
+}
+_SHARED = {
+    "--master": {"help": "the Spark master, if spark-submit doesn't set it"},
+    "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
+    "--output": {"help": "save the result as Parquet in this new folder instead of showing it"},
+    "--rows": {"type": int, "default": 100, "help": "how many rows to show"},
+}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="lakemart", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add(name: str, run: Callable, options: dict[str, dict], problem: str | None = None) -> None:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for option, settings in (options | _SHARED).items():
+            command.add_argument(option, **settings)
+        command.set_defaults(run=run, problem=problem)
+
+    add("extract", _extract, _SOURCE | _LAKE | _FULL | _RUN_AT)
+    add("load", _load, _LAKE | _TARGET | _FULL | _RUN_AT)
+    add("load-files", _load_files, _FILES | _SCREENING | _TARGET | _FULL | _RUN_AT)
+    add("stream-files", _stream_files, _FILES | _STREAM | _WAREHOUSE)
+    add("sync", _sync, _SOURCE | _LAKE | _TARGET | _RUN_AT)
+    add("refresh", _refresh, _RAW | _WAREHOUSE | _FULL | _RUN_AT, problem="NOT published")
+    add("seed", _seed, {"file": {}} | _WAREHOUSE)
+    add("backfill", _backfill, _RANGE | _RAW | _WAREHOUSE | _RUN_AT)
+    add("check", _check, _RAW, problem="status = 'fail'")
+    add("freshness", _freshness, _RAW | _RUN_AT | _LIMITS, problem="status = 'error'")
+    add("sql", _sql, {"statement": {}} | _WAREHOUSE)
+    add("query", _query, {"name": {"choices": sorted(named_queries()), "metavar": "NAME"}} | _RAW)
+    commands.add_parser("list", help="List the named queries.")
+    return parser

@@ -11,12 +11,14 @@ _REGISTER_BITS = 14
 _QUANTILE_CAPACITY = 32_768
 
 
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values, of any type.
+def sketch_hash(value: Column) -> Column:
+    """A value of any type as a bigint. The sketch takes few types and would ignore empty text."""
+    return F.when(value.isNotNull(), F.xxhash64(value))
+
 
-    Values are hashed first, as the sketch takes few types and would ignore empty text.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _REGISTER_BITS)
+def distinct_sketch(value: Column) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null values of a bigint."""
+    return F.hll_sketch_agg(value, _REGISTER_BITS)
 
 
 def quantile_sketch(value: Column) -> Column:

@@ -1,6 +1,6 @@
 """Dates and zone-less UTC timestamps. No result depends on the session's time zone."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 MICROSECOND = timedelta(microseconds=1)
 
 
-def instant(moment: datetime | None) -> Column:
+def in_utc(moment: datetime) -> datetime:
+    """A time as zone-less UTC. One without a zone is taken to be UTC already."""
+    return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def instant(moment: datetime) -> Column:
     """A `timestamp_ntz` literal. A plain literal would be read in the machine's own zone."""
-    return F.lit(moment and moment.isoformat(" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(moment)}'")
 
 
 def date_parts(value: Column | str) -> dict[str, Column]:

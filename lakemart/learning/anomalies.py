@@ -37,11 +37,9 @@ def score_sales(
     ranges = {name: bounds or [0.0, 0.0, 0.0] for name, bounds in zip(SUSPECTS, learned)}
     model.replace(small_table(model.spark, [(n, *bounds) for n, bounds in ranges.items()], _MODEL))
 
+    scores = {name: _score(F.col(f"{name}_off"), *bounds) for name, bounds in ranges.items()}
     worst = F.greatest(
-        *(
-            F.struct(_score(F.col(f"{name}_off"), *bounds).alias("score"), F.lit(name).alias("name"))
-            for name, bounds in ranges.items()
-        )
+        *(F.struct(scores[name].alias("score"), F.lit(name).alias("name")) for name in SUSPECTS)
     )
     needs_review = worst["score"] > review_above
     return deviations.select(

@@ -33,8 +33,10 @@ def match_customers(
 ) -> DataFrame:
     """One row per customer id, with its group and the `canonical_name` for marts to group by.
 
-    `match_probability` is that of the id's best match, null for an id that stands alone. The
-    probability learned for each combination of evidence is stored in `model`.
+    `match_probability` is that of the id's best match, null for an id that stands alone. Ids
+    known never to have shared a country are not merged, since one wrong merge joins two whole
+    groups; if the other evidence makes them likely, `possible_match_id` offers them for review.
+    The probability learned for each combination of evidence is stored in `model`.
     """
     columns = ["customer_id", "customer_name", "country", "_synced_at"]
     records = customers.select(columns).union(feed.where(~F.col("_deleted")).select(columns))
@@ -43,21 +45,27 @@ def match_customers(
         model.spark,
         [lambda: checkpointed(_profiles(records, sales)), lambda: _similar_pairs(records)],
     )
-    pairs = checkpointed(_compared(union_all([proposed, _unrelated_pairs(profiles)]), profiles))
+    pairs = checkpointed(_compared(proposed, profiles))
 
     patterns = pairs.groupBy("names", "by_name_alone", *EVIDENCE).count().collect()
-    probabilities = model.replace(small_table(model.spark, _learn(patterns), _MODEL))
+    learned = _learn(patterns, _chance_agreements(profiles))
+    probabilities = model.replace(small_table(model.spark, learned, _MODEL))
     scored = lookup(pairs, probabilities, ["names", *EVIDENCE], nulls_match=True)
-    matches = scored.where(F.col("match_probability") > threshold)
+    likely = scored.where(F.col("match_probability") > threshold)
+    return _grouped(profiles.select("customer_id", "customer_name"), likely)
 
-    names = profiles.select("customer_id", "customer_name")
-    members = checkpointed(with_groups(names, "customer_id", matches.select("id_a", "id_b")))
+
+def _grouped(customers: DataFrame, likely: DataFrame) -> DataFrame:
+    conflicting = F.col("same_country").eqNullSafe(False)
+    links = likely.where(~conflicting).select("id_a", "id_b")
+    members = checkpointed(with_groups(customers, "customer_id", links))
     named = members.dropna(subset="customer_name").groupBy("group_id")
     canonical = named.agg(F.trim(F.min_by("customer_name", "customer_id")).alias("canonical_name"))
-    best = (
-        matches.select(F.explode(F.array("id_a", "id_b")).alias("customer_id"), "match_probability")
-        .groupBy("customer_id")
-        .agg(F.max("match_probability").alias("match_probability"))
+    mirrored = likely.withColumns({"id_a": F.col("id_b"), "id_b": F.col("id_a")})
+    partners = likely.unionByName(mirrored).groupBy(F.col("id_a").alias("customer_id"))
+    best = partners.agg(
+        F.max(F.when(~conflicting, F.col("match_probability"))).alias("match_probability"),
+        F.min(F.when(conflicting, F.col("id_b"))).alias("possible_match_id"),
     )
     return lookup(members, canonical, ["group_id"], "left").join(best, "customer_id", "left")
 
@@ -92,7 +100,7 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
     is_short = F.length(name) < _SHORT_NAME
     # Dropping the letter just past the end leaves the name itself.
     positions = F.sequence(F.when(is_short, F.length(name) + 1).otherwise(1), F.length(name) + 1)
-    variants = checkpointed(
+    variants = (
         spellings.where(name != "")
         .distinct()
         .withColumn("position", F.explode(positions))
@@ -104,6 +112,10 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
             F.xxhash64(F.overlay(name, F.lit(""), "position", 1)).alias("variant"),
         )
     )
+    # Most variants belong to one id only and can pair nothing.
+    is_shared = (F.min("customer_id") < F.max("customer_id")).alias("is_shared")
+    shared = variants.groupBy("variant").agg(is_shared).where("is_shared")
+    variants = checkpointed(lookup(variants, shared, ["variant"], "semi"))
 
     def with_lowest(*block: str) -> DataFrame:
         lowest = variants.groupBy(*block).agg(F.min("customer_id").alias("id_a"))
@@ -116,23 +128,39 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
             F.lit("country" not in block).alias("by_name_alone"),
         )
 
-    blocks = [(likeness, *place) for likeness in ("spelling", "variant") for place in ((), ("country",))]
+    blocks = [["spelling"], ["spelling", "country"], ["variant"], ["variant", "country"]]
     is_long = ~F.col("is_short")
     names = F.when(F.bool_or(is_long & F.col("is_same")), SAME).when(F.bool_or(is_long), CLOSE)
     return checkpointed(
         union_all(with_lowest(*block) for block in blocks)
         .groupBy("id_a", "id_b")
-        .agg(names.otherwise(SHORT).alias("names"), F.bool_or("by_name_alone").alias("by_name_alone"))
+        .agg(
+            names.otherwise(SHORT).alias("names"), F.bool_or("by_name_alone").alias("by_name_alone")
+        )
     )
 
 
-def _unrelated_pairs(profiles: DataFrame) -> DataFrame:
-    """Pairs drawn by hash, which show how often evidence agrees by chance."""
-    lot = F.pmod(F.xxhash64("customer_id"), F.lit(profiles.count() // 2 + 1))
-    pairs = profiles.groupBy(lot).agg(
-        F.min("customer_id").alias("id_a"), F.max("customer_id").alias("id_b")
+def _chance_agreements(profiles: DataFrame) -> dict[str, float]:
+    """How often each piece of evidence agrees between any two customers, from value counts.
+
+    Two customers who share several countries count for each, which errs on the side of caution.
+    """
+    values = (F.col("countries"), F.array("salesperson_id"), F.array("product_id"))
+    held = F.map_from_arrays(
+        F.lit(list(EVIDENCE)), F.array(*(value.cast("array<string>") for value in values))
+    )
+    holders = (
+        profiles.select(F.explode(held).alias("evidence", "values"))
+        .select("evidence", F.posexplode("values").alias("position", "value"))
+        .dropna()
+        .groupBy("evidence", "value")
+        .agg(F.expr("double(count(*)) AS holders"), F.expr("count_if(position = 0) AS customers"))
     )
-    return pairs.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b")
+    totals = holders.groupBy("evidence").agg(
+        F.expr("sum(holders * (holders - 1))"), F.sum("customers")
+    )
+    rates = {name: _share(agreeing, n * (n - 1)) for name, agreeing, n in totals.collect()}
+    return {name: rates.get(name, _share(0, 0)) for name in EVIDENCE}
 
 
 def _compared(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -169,19 +197,21 @@ class _Rates:
         return as_match / (as_match + (1 - prior) * likelihood(self.by_chance))
 
 
-def _learn(patterns: Sequence[Row]) -> list[tuple]:
+def _share(part: float, whole: float) -> float:
+    """A proportion that is never quite 0 or 1, and one half without any data."""
+    return min((part + 1) / (whole + 2), 1 - 1e-9)
+
+
+def _learn(patterns: Sequence[Row], by_chance: dict[str, float]) -> list[tuple]:
     """Expectation-maximisation on the counts of each combination of evidence, under 200 rows.
 
     Pairs that were proposed for sharing a country would inflate that evidence, so they are
     scored but not learned from.
     """
 
-    def share(part: float, whole: float) -> float:
-        return (part + 1) / (whole + 2)
-
     def agreement(weighted: list[tuple[Row, float]]) -> dict[str, float]:
         return {
-            name: share(
+            name: _share(
                 sum(weight for pattern, weight in weighted if pattern[name]),
                 sum(weight for pattern, weight in weighted if pattern[name] is not None),
             )
@@ -190,20 +220,17 @@ def _learn(patterns: Sequence[Row]) -> list[tuple]:
 
     patterns = sorted(patterns, key=repr)
     examples = [pattern for pattern in patterns if pattern.by_name_alone]
-    by_chance = agreement([(p, p["count"]) for p in patterns if p.names is None])
     first_guess = {**by_chance, "same_country": 0.95}
     rates = _Rates(dict.fromkeys((SAME, CLOSE, SHORT), 0.5), first_guess, by_chance)
     for _ in range(_LEARNING_STEPS):
         expected = [(p, p["count"] * rates.probability(p)) for p in examples]
         matches = {
-            names: share(
+            names: _share(
                 sum(weight for p, weight in expected if p.names == names),
                 sum(p["count"] for p in examples if p.names == names),
             )
             for names in rates.matches
         }
         rates = _Rates(matches, agreement(expected), by_chance)
-    learned = {
-        (p.names, *(p[name] for name in EVIDENCE)): rates.probability(p) for p in patterns if p.names
-    }
+    learned = {(p.names, *(p[name] for name in EVIDENCE)): rates.probability(p) for p in patterns}
     return [(*combination, probability) for combination, probability in learned.items()]

@@ -51,5 +51,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has no other link."""
     ends = edges.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "end"))
-    nodes = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return nodes.where((F.col("has_parent") == 1) & (F.col("n") > 1)).isEmpty()
+    unsettled = (F.max("has_parent") == 1) & (F.count("*") > 1)
+    return ends.groupBy("end").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()

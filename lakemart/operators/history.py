@@ -32,7 +32,7 @@ def open_versions(source: DataFrame, key: str) -> DataFrame:
             "scd_id": F.md5(F.concat_ws("|", *identity)),
             "updated_at": synced_at,
             "valid_from": synced_at,
-            "valid_to": instant(None),
+            "valid_to": F.lit(None).cast(source.schema["synced_at"].dataType),
         }
     )
 

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import all_of
+from lakemart.functions.columns import quoted
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -31,17 +31,18 @@ def lookup(
     """Join possibly skewed `rows` to a `table` that has few rows per key.
 
     Spark broadcasts `table` if it finds it small, and otherwise splits the hot partitions of
-    `rows`. It only splits them when both sides come straight from a shuffle, which a table just
-    aggregated by `keys` does not. Joining on a computed copy of its keys restores that shuffle
-    and costs nothing in a broadcast.
+    `rows`. It only splits them when the join has its shuffles to itself, and not when it shares
+    one with an aggregation by the same keys before or after it. Joining on computed copies of
+    the keys rules that out, and costs nothing in a broadcast.
     """
-    copies = {key: f"_lookup_{key}" for key in keys}
-    table = table.withColumns({copy: F.greatest(key, key) for key, copy in copies.items()})
-    matches = all_of(
-        F.col(key).eqNullSafe(F.col(copy)) if nulls_match else F.col(key) == F.col(copy)
-        for key, copy in copies.items()
+    copies = {quoted(key): f"_lookup_{number}" for number, key in enumerate(keys)}
+    table = table.selectExpr(
+        *(f"greatest({key}, {key}) AS {copy}" for key, copy in copies.items()),
+        *(quoted(name) for name in table.columns if name not in keys),
     )
-    return rows.join(table.drop(*keys), matches, how).drop(*copies.values())
+    equals = "<=>" if nulls_match else "="
+    matches = " AND ".join(f"greatest({k}, {k}) {equals} {copy}" for k, copy in copies.items())
+    return rows.join(table, F.expr(matches), how).drop(*copies.values())
 
 
 def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -59,12 +60,11 @@ def weighted_star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) ->
 
     Equal dimension rows are counted first, so that copies multiply a number and not the rows.
     """
-    fact = fact.withColumn("weight", F.lit(1).cast("bigint"))
-    for key, dimension in dimensions.items():
-        counted = dimension.groupBy(*dimension.columns).agg(F.count("*").alias("_copies"))
-        weight = F.col("weight") * F.col("_copies")
-        fact = lookup(fact, counted, [key]).withColumn("weight", weight).drop("_copies")
-    return fact
+    copies = [f"_copies_{number}" for number in range(len(dimensions))]
+    for (key, dimension), name in zip(dimensions.items(), copies):
+        counted = dimension.groupBy(*dimension.columns).count().withColumnRenamed("count", name)
+        fact = lookup(fact, counted, [key])
+    return fact.withColumn("weight", F.expr(" * ".join(copies))).drop(*copies)
 
 
 def count_matches(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

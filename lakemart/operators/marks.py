@@ -15,6 +15,10 @@ from lakemart.functions.times import instant
 INGESTION_TIME = "ingestion_time"
 
 
+class NoIncreasingKey(TypeError):
+    """A table's key is not a whole number, so the table can only be copied in full."""
+
+
 def is_whole_number(data_type: T.DataType) -> bool:
     """Whether a column of this type can serve as an increasing key."""
     is_decimal = isinstance(data_type, T.DecimalType)
@@ -25,7 +29,7 @@ def increasing_key(rows: DataFrame, key: str | None = None) -> str:
     """The key that a table is replicated by: `key`, or else its first column."""
     field = rows.schema[key or 0]
     if not is_whole_number(field.dataType):
-        raise TypeError(f"Key {field.name} is {field.dataType.simpleString()}, not a whole number")
+        raise NoIncreasingKey(f"Key {field.simpleString()} is not a whole number")
     return field.name
 
 

@@ -32,17 +32,20 @@ def join_in_force(
     return rows.join(periods, in_force, "left").drop("_key", "_era", "valid_from", "valid_until")
 
 
-def merge_close_periods(periods: DataFrame, key: str, max_gap_days: int, *totals: Column):
+def merge_close_periods(
+    periods: DataFrame, key: str, max_gap_days: int, *totals: Column
+) -> DataFrame:
     """Merge a key's periods, `first_date` to `last_date`, that are at most a gap apart.
 
     Aggregate rows per key and day first, which bounds a key's periods by the calendar.
     """
     by_start = Window.partitionBy(key).orderBy("first_date", "last_date")
     reached = F.max("last_date").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    span = [F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
     return (
         periods.withColumn("_breaks", F.datediff("first_date", reached) > max_gap_days)
         .withColumn("_spell", F.count_if("_breaks").over(by_start))
         .groupBy(key, "_spell")
-        .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"), *totals)
+        .agg(*span, *totals)
         .drop("_spell")
     )

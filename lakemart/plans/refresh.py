@@ -6,17 +6,27 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import quoted
 from lakemart.functions.times import instant
 from lakemart.operators.joins import union_all
 from lakemart.quality.checks import run_checks
 from lakemart.quality.rules import WAREHOUSE_CHECKS
 from lakemart.runtime import concurrently
 from lakemart.sources.tables import TableFolder
-from lakemart.star import CURRENCY_LOOKUP, DIMENSIONS, FACT, MEMBER_DIMENSIONS, RAW_SALES, Tables
+from lakemart.star import (
+    CURRENCY_LOOKUP,
+    DIMENSIONS,
+    FACT,
+    MEMBER_DIMENSIONS,
+    RAW_SALES,
+    Dimension,
+    Tables,
+)
+from lakemart.warehouse.deliveries import last_run, run_note
 from lakemart.warehouse.dimensions import rebuild_dimension
 from lakemart.warehouse.fact import upsert_fact
 from lakemart.warehouse.histories import History
-from lakemart.warehouse.marts import MARTS
+from lakemart.warehouse.marts import MARTS, Mart
 from lakemart.warehouse.staging import publish_staged_views
 
 CHECK_RESULTS = "check_results"
@@ -35,44 +45,75 @@ def refresh(
     publish_staged_views(raw)
     steps = [
         partial(upsert_fact, warehouse.table(FACT), raw[RAW_SALES], full_refresh),
-        *(
-            partial(History(warehouse, dimension).advance_from_feed, raw[dimension.feed], run_at)
-            for dimension in MEMBER_DIMENSIONS
-        ),
+        *(partial(_advance_history, raw, warehouse, d, run_at) for d in MEMBER_DIMENSIONS),
         *(partial(rebuild_dimension, raw, warehouse, dimension) for dimension in DIMENSIONS),
         partial(warehouse.table(CURRENCY_LOOKUP).replace, raw[CURRENCY_LOOKUP]),
     ]
     concurrently(warehouse.spark, steps)
 
     star = {name: warehouse.read(name) for name in _STAR_TABLES}
-    failed = _store_check_results(star, warehouse, run_at)
+    _store_check_results(star, warehouse, run_at)
+    failed = _failed_tables(warehouse)
+    published = _publish_marts(star, failed)
     histories = [dimension.history_table for dimension in MEMBER_DIMENSIONS]
     report = [
         _report_row(name, warehouse.read(name), failed.count(name), published=True)
         for name in (CURRENCY_LOOKUP, *_STAR_TABLES, *histories)
     ]
-    for mart in MARTS:
-        passed = set(mart.inputs).isdisjoint(failed)
-        if passed:
-            mart.publish(star)
-        report.append(_report_row(mart.name, mart.build(star), 0, published=passed))
+    report += [_report_row(mart.name, mart.build(star), 0, mart in published) for mart in MARTS]
     return union_all(report)
 
 
-def _store_check_results(star: Tables, warehouse: TableFolder, run_at: datetime) -> list[str]:
-    """Keep this run's results beside those of earlier runs. Returns each failed check's table."""
-    stored = warehouse.table(CHECK_RESULTS)
-    this_run = F.col("run_at") == instant(run_at)
+def open_warehouse(warehouse: TableFolder) -> None:
+    """Make a built warehouse available to this session's SQL: all tables, and the passing marts.
+
+    The marts read the versions that were checked last, even if a later build has got halfway.
+    """
+    for name in warehouse.tables():
+        warehouse.read(name).createOrReplaceTempView(quoted(name))
+    results = warehouse.table(CHECK_RESULTS)
+    if results.exists():
+        checked = {name: warehouse.table(name).read(results.note(name)) for name in _STAR_TABLES}
+        _publish_marts(checked, _failed_tables(warehouse))
+
+
+def _advance_history(
+    raw: Tables, warehouse: TableFolder, dimension: Dimension, run_at: datetime
+) -> None:
+    """Snapshot a dimension from its change feed or, if it has none, from its raw table."""
+    history, feed = History(warehouse, dimension), raw.get(dimension.feed)
+    if feed is None:
+        history.advance(raw[dimension.raw_table], run_at)
+    else:
+        history.advance_from_feed(feed, run_at)
+
+
+def _store_check_results(star: Tables, warehouse: TableFolder, run_at: datetime) -> None:
+    """Keep this run's results beside those of earlier runs, noting which versions they cover."""
+    versions = {name: warehouse.table(name).version.number for name in star}
     results = run_checks(star, WAREHOUSE_CHECKS).withColumn("run_at", instant(run_at))
-    stored.replace_where(this_run, results)
-    failed = stored.read().where(this_run & (F.col("status") == "fail"))
-    return [check.table_name for check in failed.collect()]
+    this_run = F.col("run_at") == instant(run_at)
+    warehouse.table(CHECK_RESULTS).replace_where(this_run, results, **run_note(run_at), **versions)
+
+
+def _failed_tables(warehouse: TableFolder) -> list[str]:
+    """The table of each check that failed in the last run."""
+    results = warehouse.table(CHECK_RESULTS)
+    latest = results.read().where(F.col("run_at") == instant(last_run(results)))
+    return [check.table_name for check in latest.where("status = 'fail'").collect()]
+
+
+def _publish_marts(star: Tables, failed: list[str]) -> list[Mart]:
+    passing = [mart for mart in MARTS if set(mart.inputs).isdisjoint(failed)]
+    for mart in passing:
+        mart.publish(star)
+    return passing
 
 
 def _report_row(name: str, rows: DataFrame, failed_checks: int, published: bool) -> DataFrame:
-    return rows.select(
-        F.lit(name).alias("object_name"),
-        F.count("*").alias("row_count"),
-        F.lit(failed_checks).alias("failed_checks"),
-        F.lit(published).alias("published"),
+    return rows.selectExpr(
+        f"'{name}' AS object_name",
+        "count(*) AS row_count",
+        f"{failed_checks} AS failed_checks",
+        f"{published} AS published",
     )

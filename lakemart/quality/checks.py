@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import whole_sum
+from lakemart.functions.columns import quoted
 from lakemart.operators.joins import lookup, union_all
+from lakemart.runtime import small_table
 from lakemart.star import Tables
 
 
@@ -31,6 +32,8 @@ class Unique:
     """No value occurs twice in the column. Nulls don't count."""
 
     name: ClassVar[str] = "unique"
+    # A repeated value is one failure, however often it occurs.
+    failures: ClassVar[str] = "1"
     table: str
     column: str
 
@@ -38,16 +41,14 @@ class Unique:
         """The repeated values and their `occurrences`."""
         return _value_counts(tables[self.table], self.column).where(F.col("occurrences") > 1)
 
-    def failures(self) -> Column:
-        """Aggregate over `bad_values`: a repeated value is one failure, however often it occurs."""
-        return F.count("*")
-
 
 @dataclass(frozen=True)
 class Relationship:
     """Every value in the column occurs in a column of a parent table. Nulls don't count."""
 
     name: ClassVar[str] = "relationships"
+    # Every row with a missing value is a failure.
+    failures: ClassVar[str] = "occurrences"
     table: str
     column: str
     parent_table: str
@@ -63,29 +64,17 @@ class Relationship:
         counts = _value_counts(tables[self.table], self.column)
         return counts.join(self._parent_values(tables), self.column, "anti")
 
-    def failures(self) -> Column:
-        """Aggregate over `bad_values`: every row with such a value is a failure."""
-        return whole_sum("occurrences")
-
     def _parent_values(self, tables: Tables) -> DataFrame:
-        parent = tables[self.parent_table]
-        return parent.select(F.col(self.parent_column).alias(self.column)).distinct()
+        values = f"{quoted(self.parent_column)} AS {quoted(self.column)}"
+        return tables[self.parent_table].selectExpr(values).distinct()
 
 
 Check = NotNull | Unique | Relationship
 
 
 def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    return rows.where(F.isnotnull(column)).groupBy(column).agg(F.count("*").alias("occurrences"))
-
-
-def _result(check: Check, failures: Column) -> Column:
-    return F.struct(
-        F.lit(check.table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-        failures.alias("failures"),
-    )
+    counts = rows.where(f"{quoted(column)} IS NOT NULL").groupBy(column).count()
+    return counts.toDF(column, "occurrences")
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
@@ -94,22 +83,31 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     A table's null checks share one scan. The other checks count values before any shuffle, so
     a hot key travels as one row.
     """
-    null_counts, results = defaultdict(list), []
-    for check in checks:
+    null_counts, findings = defaultdict(list), []
+    for number, check in enumerate(checks):
         if isinstance(check, NotNull):
-            null_counts[check.table].append(_result(check, F.count_if(F.isnull(check.column))))
+            null_counts[check.table].append(f"{number}, count_if({quoted(check.column)} IS NULL)")
         else:
-            result = F.array(_result(check, check.failures()))
-            results.append(check.bad_values(tables).agg(result.alias("results")))
+            bad = check.bad_values(tables)
+            findings.append(bad.selectExpr(f"{number} AS number", f"{check.failures} AS failures"))
     for table, counts in null_counts.items():
-        results.append(tables[table].agg(F.array(*counts).alias("results")))
+        counted = tables[table].selectExpr(f"map({', '.join(counts)}) AS counts")
+        findings.append(counted.selectExpr("explode(counts) AS (number, failures)"))
+
+    found = union_all(findings).groupBy("number").agg(F.sum("failures").alias("failures"))
+    declared = small_table(
+        found.sparkSession,
+        [(number, check.table, check.column, check.name) for number, check in enumerate(checks)],
+        "number int, table_name string, column_name string, check_name string",
+    )
     status = F.when(F.col("failures") == 0, "pass").otherwise("fail")
-    return union_all(results).select(F.inline("results")).withColumn("status", status)
+    results = declared.join(found, "number", "left").drop("number").fillna(0)
+    return results.withColumn("status", status)
 
 
-def with_faults(tables: Tables, table: str, checks: Sequence[Check]) -> DataFrame:
-    """A table's rows with `faults`: the sorted `<check>:<column>` of each check that they break."""
-    rows, faults = tables[table], []
+def with_reasons(tables: Tables, table: str, checks: Sequence[Check]) -> DataFrame:
+    """A table's rows with `reasons`: each broken `<check>:<column>`, sorted, joined by commas."""
+    rows, faults = tables[table], {}
     columns = rows.columns
     for number, check in enumerate(check for check in checks if check.table == table):
         if isinstance(check, NotNull):
@@ -118,5 +116,6 @@ def with_faults(tables: Tables, table: str, checks: Sequence[Check]) -> DataFram
             bad = check.bad_values(tables).withColumnRenamed("occurrences", f"_bad_{number}")
             rows = lookup(rows, bad, [check.column], "left")
             broken = F.isnotnull(f"_bad_{number}")
-        faults.append(F.when(broken, f"{check.name}:{check.column}"))
-    return rows.select(*columns, F.sort_array(F.array_compact(F.array(*faults))).alias("faults"))
+        faults[f"{check.name}:{check.column}"] = broken
+    reasons = F.concat_ws(",", *(F.when(faults[reason], reason) for reason in sorted(faults)))
+    return rows.select(*columns, reasons.alias("reasons"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.joins import union_all
-from lakemart.quality.checks import NotNull, Relationship, Unique, with_faults
+from lakemart.quality.checks import NotNull, Relationship, Unique, with_reasons
 from lakemart.quality.rules import RAW_CHECKS
 from lakemart.runtime import cached, concurrently
 from lakemart.sources.tables import TableFolder
@@ -70,8 +70,7 @@ def route_sales(raw: Tables, output: TableFolder) -> DataFrame:
 
     All rows of a repeated `sales_id` are quarantined. Returns both tables, told apart by `route`.
     """
-    reasons = F.array_join("faults", ",")
-    judged = with_faults(raw, RAW_SALES, RAW_CHECKS).withColumn("reasons", reasons)
+    judged = with_reasons(raw, RAW_SALES, RAW_CHECKS)
     with cached(stage(judged, [*SALE_COLUMNS, "reasons"])) as sales:
         is_clean = F.col("reasons") == ""
         writes = [

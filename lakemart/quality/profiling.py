@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from lakemart.functions.columns import column
-from lakemart.functions.sketches import distinct_sketch, quantile_sketch, quantiles
+from lakemart.functions.sketches import distinct_sketch, quantile_sketch, quantiles, sketch_hash
 from lakemart.functions.times import micros_between, month_start
 from lakemart.operators.marks import increasing_key
 
@@ -17,20 +17,22 @@ _TRACKED_KEYS = 10_000
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: exact rows, nulls and longest text, and the estimated distinct values."""
-
-    def profile(field: StructField) -> Column:
-        value = column(field.name)
-        is_text = isinstance(field.dataType, StringType)
-        return F.struct(
+    # Hashes and lengths get a projection of their own, where they run as generated code.
+    measured, profiles = [], []
+    for number, field in enumerate(rows.schema):
+        value, hashed, length = column(field.name), f"hash_{number}", f"length_{number}"
+        text = value if isinstance(field.dataType, StringType) else F.lit(None)
+        measured += [sketch_hash(value).alias(hashed), F.length(text).alias(length)]
+        profile = F.struct(
             F.lit(field.name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            (F.max(F.length(value)) if is_text else F.lit(None).cast("int")).alias("max_chars"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
+            (F.count("*") - F.count(hashed)).alias("null_count"),
+            F.max(length).alias("max_chars"),
+            F.hll_sketch_estimate(distinct_sketch(F.col(hashed))).alias("approx_distinct"),
         )
-
-    profiles = rows.agg(F.array(*map(profile, rows.schema)).alias("profiles"))
-    return profiles.select(F.inline("profiles"))
+        profiles.append(profile)
+    summary = rows.select(measured).agg(F.array(*profiles).alias("profiles"))
+    return summary.select(F.inline("profiles"))
 
 
 def landing_lag(rows: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:

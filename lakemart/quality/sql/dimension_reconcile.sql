@@ -1,6 +1,7 @@
 WITH expected AS (
     FROM customer_feed
-    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY change_id DESC) = 1 AND NOT _deleted
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY change_id DESC) = 1
+        AND NOT _deleted
 ),
 held AS (
     SELECT DISTINCT ON (customer_id) *, count(*) OVER (PARTITION BY customer_id) AS copies

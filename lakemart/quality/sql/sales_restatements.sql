@@ -6,7 +6,8 @@ closed AS (
     FROM sales JOIN (SELECT DISTINCT sales_id, sold_in AS month_start FROM sales) USING (sales_id)
     WHERE _landed_at < month_start + INTERVAL 1 MONTH
     QUALIFY sold_in = month_start
-        AND row_number() OVER (PARTITION BY sales_id, month_start ORDER BY ${warehouse.best_first}) = 1
+        AND row_number() OVER (
+            PARTITION BY sales_id, month_start ORDER BY ${warehouse.best_first}) = 1
 ),
 latest AS (
     SELECT sold_in, total_amount

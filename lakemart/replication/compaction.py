@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from lakemart.functions.columns import column
 from lakemart.functions.times import month_start
 from lakemart.runtime import cached, concurrently
-from lakemart.sources.file_lake import typed_records
+from lakemart.sources.csv_records import typed_records
 from lakemart.sources.tables import TableFolder
 
 

@@ -1,30 +1,25 @@
 """The first hop: from a source into the lake. Rows stream through without a shuffle."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakemart.functions.times import instant
-from lakemart.operators.marks import is_ahead
+from lakemart.operators.marks import NoIncreasingKey, is_ahead
 from lakemart.replication.endpoints import SYSTEM_TABLES, Source, replicated_tables
-from lakemart.runtime import concurrently, small_table
+from lakemart.replication.report import EMPTY, NO_KEY, NO_NEW_DATA, WRITTEN, Outcome, for_each_table
 from lakemart.sources.batch_lake import Batch, BatchLake
 
-_REPORT = "table_name string, status string, batch_label string, rows_written bigint, mark bigint"
-
 
 def full_extract(
     source: Source, lake: BatchLake, run_at: datetime, exclude: Collection[str] = SYSTEM_TABLES
 ) -> DataFrame:
     """Snapshot every source table, replacing what the lake held of it. Reports on each table."""
 
-    def extract(table: str) -> Batch:
-        return lake.write_snapshot(table, source.read(table), run_at)
+    def extract(table: str) -> Outcome:
+        return _outcome(lake.write_snapshot(table, source.read(table), run_at))
 
-    return _extract_tables(extract, replicated_tables(source, exclude), lake, run_at)
+    return for_each_table(lake.spark, replicated_tables(source, exclude), extract, run_at)
 
 
 def incremental_extract(
@@ -36,24 +31,18 @@ def incremental_extract(
     extract picks them up.
     """
 
-    def extract(table: str) -> Batch | None:
+    def extract(table: str) -> Outcome:
+        try:
+            source_mark = source.mark(table)
+        except NoIncreasingKey:
+            return Outcome(NO_KEY)
         mark = lake.mark(table)
-        if not is_ahead(source.mark(table), mark):
-            return None
-        return lake.write_increment(table, source.read(table, above=mark), run_at)
+        if not is_ahead(source_mark, mark):
+            return Outcome(NO_NEW_DATA, mark=mark)
+        return _outcome(lake.write_increment(table, source.read(table, above=mark), run_at))
 
-    return _extract_tables(extract, replicated_tables(source, exclude), lake, run_at)
+    return for_each_table(lake.spark, replicated_tables(source, exclude), extract, run_at)
 
 
-def _extract_tables(
-    extract: Callable[[str], Batch | None], tables: list[str], lake: BatchLake, run_at: datetime
-) -> DataFrame:
-    def outcome(table: str) -> tuple:
-        batch = extract(table)
-        if batch is None:
-            return table, "no_new_data", None, 0, lake.mark(table)
-        return table, "written" if batch.rows else "empty", batch.label, batch.rows, batch.mark
-
-    outcomes = concurrently(lake.spark, [partial(outcome, table) for table in tables])
-    report = small_table(lake.spark, outcomes, _REPORT)
-    return report.select(instant(run_at).alias("run_at"), F.col("*"))
+def _outcome(batch: Batch) -> Outcome:
+    return Outcome(WRITTEN if batch.rows else EMPTY, batch.label, batch.rows, batch.mark)

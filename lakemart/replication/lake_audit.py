@@ -9,7 +9,7 @@ from lakemart.functions.times import next_daily_run
 from lakemart.operators.joins import lookup
 from lakemart.operators.ordered import Ordered, last_before
 from lakemart.runtime import checkpointed
-from lakemart.sources.file_lake import (
+from lakemart.sources.csv_records import (
     Schemas,
     check_records,
     newest_files,

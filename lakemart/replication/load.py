@@ -1,27 +1,26 @@
 """The second hop: from the lake into a target, stamping each row with the time of its load."""
 
+from collections import ChainMap
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lakemart.operators.marks import is_ahead, stamped
+from lakemart.operators.marks import NoIncreasingKey, is_ahead, stamped
 from lakemart.replication.endpoints import Lake, Target
-from lakemart.runtime import concurrently, small_table
-
-_REPORT = "run_at timestamp_ntz, table_name string, status string, rows_written bigint, mark bigint"
+from lakemart.replication.report import EMPTY, NO_KEY, NO_NEW_DATA, WRITTEN, Outcome, for_each_table
+from lakemart.runtime import concurrently
 
 
 def full_load(lake: Lake, target: Target, run_at: datetime) -> DataFrame:
     """Replace each target table, whole or not at all, with all that the lake holds of it."""
     lake.screen()
 
-    def load(table: str) -> tuple:
+    def load(table: str) -> Outcome:
         written = target.replace(table, stamped(lake.read(table), run_at))
-        return run_at, table, "written" if written else "empty", written, lake.mark(table)
+        return Outcome(WRITTEN if written else EMPTY, rows_written=written, mark=lake.mark(table))
 
-    outcomes = concurrently(lake.spark, [partial(load, table) for table in lake.tables()])
-    return small_table(lake.spark, outcomes, _REPORT)
+    return for_each_table(lake.spark, lake.tables(), load, run_at)
 
 
 def incremental_load(
@@ -34,16 +33,25 @@ def incremental_load(
     stops the run before anything is written.
     """
     tables = lake.tables()
-    marks = concurrently(lake.spark, [partial(target.mark, table) for table in tables])
+    marks = ChainMap(*concurrently(lake.spark, [partial(_mark, target, t) for t in tables]))
     lake.screen()
 
-    def load(table: str, mark: int | None) -> tuple:
-        lake_mark = lake.mark(table)
-        written = 0
-        if is_ahead(lake_mark, mark):
-            written = target.append(table, stamped(lake.read(table, mark, latest_only), run_at))
-            mark = target.mark(table) if latest_only else lake_mark
-        return run_at, table, "written" if written else "no_new_data", written, mark
-
-    loads = [partial(load, table, mark) for table, mark in zip(tables, marks)]
-    return small_table(lake.spark, concurrently(lake.spark, loads), _REPORT)
+    def load(table: str) -> Outcome:
+        if table not in marks:
+            return Outcome(NO_KEY)
+        mark, lake_mark = marks[table], lake.mark(table)
+        if not is_ahead(lake_mark, mark):
+            return Outcome(NO_NEW_DATA, mark=mark)
+        written = target.append(table, stamped(lake.read(table, mark, latest_only), run_at))
+        mark = target.mark(table) if latest_only else lake_mark
+        return Outcome(WRITTEN if written else NO_NEW_DATA, rows_written=written, mark=mark)
+
+    return for_each_table(lake.spark, tables, load, run_at)
+
+
+def _mark(target: Target, table: str) -> dict[str, int | None]:
+    """The table with its mark, or nothing if it cannot have one."""
+    try:
+        return {table: target.mark(table)}
+    except NoIncreasingKey:
+        return {}

@@ -1,10 +1,11 @@
 """Turning the polled JSON replies of a crew-roster service into rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import evaluated_once
 from lakemart.functions.text import format_record
+from lakemart.runtime import spread
 
 # The wording of a message, and what stands in for a reply that cannot be used.
 MESSAGE = "%s is currently in space flying on the %s! %s"
@@ -21,9 +22,7 @@ def roster_records(replies: DataFrame) -> DataFrame:
     """
     reply = F.col("reply")
     number = F.try_variant_get(reply, "$.number", "variant")
-    parsed = replies.select(
-        "payload_id", "http_status", evaluated_once(_strict_json(F.col("body"))).alias("reply")
-    ).withColumns(
+    parsed = _with_reply(replies).withColumns(
         {
             "number": F.when(F.schema_of_variant(number) == "BIGINT", number.try_cast("bigint")),
             "people": F.try_variant_get(reply, "$.people", "array<variant>"),
@@ -55,13 +54,17 @@ def with_messages(records: DataFrame, greeting: str = GREETING) -> DataFrame:
     return records.withColumn("message", message)
 
 
-def _strict_json(text: Column) -> Column:
-    """Text as a variant, or null unless all of it is one JSON value.
+def _with_reply(replies: DataFrame) -> DataFrame:
+    """Add `reply`: the body as a variant, or null unless all of it is one JSON value.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed inside a list,
+    Spark's parser ignores whatever follows the first value. So the body is parsed inside a list,
     where its own checksum has to come out as the next item.
     """
-    checksum = F.xxhash64(text).cast("string")
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), checksum, F.lit('"]')))
-    is_whole = F.try_variant_get(items, "$[1]", "string") == checksum
-    return F.when(is_whole, F.try_variant_get(items, "$[0]", "variant"))
+    checksum = F.xxhash64("body").cast("string")
+    listed = F.concat(F.lit("["), F.col("body"), F.lit(',"'), checksum, F.lit('"]'))
+    is_whole = F.try_variant_get("items", "$[1]", "string") == checksum
+    return (
+        spread(replies, "payload_id")
+        .withColumn("items", evaluated_once(F.try_parse_json(listed)))
+        .withColumn("reply", F.when(is_whole, F.try_variant_get("items", "$[0]", "variant")))
+    )

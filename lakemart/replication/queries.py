@@ -25,7 +25,8 @@ from lakemart.replication.schemas import LAKE_FILES, declared_schemas
 from lakemart.runtime import scratch_folder, small_table
 from lakemart.sources.batch_lake import BatchLake
 from lakemart.sources.csv_files import read_csv, write_csv
-from lakemart.sources.file_lake import FileLake, read_table, with_table
+from lakemart.sources.csv_records import read_table, with_table
+from lakemart.sources.file_lake import FileLake
 from lakemart.sources.jdbc import Database
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import Table, TableFolder

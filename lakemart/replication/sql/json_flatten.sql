@@ -6,8 +6,9 @@ judged AS (
     SELECT payload_id,
         NOT coalesce(json_type(reply, '$.number') IN ('BIGINT', 'UBIGINT')
             AND json_type(reply, '$.people') = 'ARRAY', false) AS used_fallback,
-        if(used_fallback, '{"number": 12, "people": [{"name": "unknown", "craft": "unknown"}]}', reply)
-            AS usable
+        if(used_fallback,
+            '{"number": 12, "people": [{"name": "unknown", "craft": "unknown"}]}',
+            reply) AS usable
     FROM parsed
 ),
 listed AS (SELECT *, json_extract(usable, '$.people[*]') AS people FROM judged)

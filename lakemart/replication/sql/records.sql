@@ -22,13 +22,17 @@ valued AS (
 judged AS (
     SELECT *, len(fields) = len(header) AND list_bool_and([
         c.text IS NULL OR CASE c.type
-            WHEN 'bigint' THEN regexp_full_match(c.text, '-?\d+(\.0)?') AND try_cast(c.text AS BIGINT) NOTNULL
-            WHEN 'int' THEN regexp_full_match(c.text, '-?\d+(\.0)?') AND try_cast(c.text AS INT) NOTNULL
+            WHEN 'bigint' THEN regexp_full_match(c.text, '-?\d+(\.0)?')
+                AND try_cast(c.text AS BIGINT) NOTNULL
+            WHEN 'int' THEN regexp_full_match(c.text, '-?\d+(\.0)?')
+                AND try_cast(c.text AS INT) NOTNULL
             WHEN 'decimal' THEN regexp_full_match(c.text, '-?\d+(\.\d\d?)?')
                 AND try_cast(c.text AS DECIMAL(18, 2)) NOTNULL
             WHEN 'double' THEN regexp_full_match(c.text, '-?\d+(\.\d+)?')
-            WHEN 'date' THEN regexp_full_match(c.text, '\d{4}-\d\d-\d\d') AND try_cast(c.text AS DATE) NOTNULL
-            WHEN 'timestamp' THEN regexp_full_match(c.text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{6})?')
+            WHEN 'date' THEN regexp_full_match(c.text, '\d{4}-\d\d-\d\d')
+                AND try_cast(c.text AS DATE) NOTNULL
+            WHEN 'timestamp' THEN
+                regexp_full_match(c.text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):\d\d:\d\d(\.\d{6})?')
                 AND try_cast(c.text AS TIMESTAMP) NOTNULL
             WHEN 'boolean' THEN c.text IN ('True', 'False')
         END

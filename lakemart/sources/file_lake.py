@@ -1,28 +1,23 @@
-"""A lake of CSV files that other systems deliver, with drifting headers and bad records.
+"""A lake of CSV files that other systems deliver, as the source of a load."""
 
-The lake is a DataFrame with one row per file: `file_path`, `modified_at` and `content`. Each
-table has declared columns, the first being its key, which are found in a file by header name.
-A table without a declaration has only each file's first column, as a bigint key.
-"""
-
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
 
-from lakemart.functions import csv_text
-from lakemart.functions.columns import evaluated_once
-from lakemart.functions.paths import in_table, table_from_path
+from lakemart.functions.paths import in_table
 from lakemart.operators.joins import lookup
 from lakemart.operators.marks import INGESTION_TIME, above_mark
-from lakemart.runtime import cached, spread
+from lakemart.runtime import cached
+from lakemart.sources.csv_records import (
+    FILE_IDENTITY,
+    Schemas,
+    check_records,
+    declared_columns,
+    newest_files,
+    with_table,
+)
 from lakemart.sources.files import Folder
-from lakemart.sources.tables import Table, TableFolder
-
-Schemas = Mapping[str, StructType]
+from lakemart.sources.tables import TableFolder
 
-_FILE_IDENTITY = ["file_path", "modified_at"]
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -40,118 +35,6 @@ def read_files(spark: SparkSession, location: str, streaming: bool = False) -> D
     )
 
 
-def with_table(files: DataFrame) -> DataFrame:
-    """Add each file's `table_name`."""
-    return files.withColumn("table_name", table_from_path(F.col("file_path")))
-
-
-def with_header(files: DataFrame) -> DataFrame:
-    """The files that have a header, with their `table_name`."""
-    return with_table(files.where(csv_text.has_header(F.col("content"))))
-
-
-def newest_path() -> Column:
-    """Aggregate: the path of the most recently modified file, the greatest path among ties."""
-    return F.max_by("file_path", F.struct("modified_at", "file_path"))
-
-
-def newest_files(files: DataFrame) -> DataFrame:
-    """Each table's newest file that has a header."""
-    newest = with_header(files).groupBy("table_name").agg(newest_path().alias("file_path"))
-    return files.join(newest.select("file_path"), "file_path", "semi")
-
-
-def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
-    """One row per record after the header, with `header`, `record` (its text) and `fields`.
-
-    A file without such records keeps one row whose record is null. The `per_file` columns may
-    read `header` and are computed once per file.
-    """
-    content, records = F.col("content"), F.col("records")
-    return (
-        spread(files, "file_path")
-        .withColumns({"header": csv_text.header(content), "records": csv_text.records(content)})
-        .withColumns(per_file)
-        .withColumn("record", F.explode_outer(F.slice(records, 2, F.size(records))))
-        .drop("content", "records")
-        .withColumn("fields", evaluated_once(csv_text.fields(F.col("record"))))
-    )
-
-
-def check_records(files: DataFrame, schemas: Schemas) -> DataFrame:
-    """Split the files of any number of tables into records, and judge each record.
-
-    Adds `table_name`, `is_good`, `is_bad` (both false for the row of a file without records)
-    and `row_key`, the key of a good record. A record is good if it has as many fields as its
-    header and every declared value fits its type.
-    """
-    table, header, fields = F.col("table_name"), F.col("header"), F.col("fields")
-    types, key_position = F.array(F.lit("bigint")), F.lit(1)
-    if schemas:
-        declared = _map({name: _declaration(schema) for name, schema in schemas.items()})[table]
-        by_name = F.transform(header, lambda name: declared["types"][name])
-        types = F.when(declared.isNotNull(), by_name).otherwise(types)
-        key_position = F.coalesce(F.array_position(header, declared["key"]), key_position)
-    records = split_records(with_table(files), _types=types, _key_position=key_position)
-
-    data_types = {field.dataType for schema in schemas.values() for field in schema}
-    data_types = sorted(data_types | {LongType()}, key=str)
-    verdicts = F.zip_with(fields, "_types", lambda f, name: csv_text.fits(f, name, data_types))
-    sound = F.when(F.array_size(fields) == F.array_size(header), F.array_min(verdicts))
-    key = csv_text.value(F.get(fields, F.col("_key_position").cast("int") - 1), LongType())
-    return (
-        records.withColumn("is_good", evaluated_once(sound.otherwise(False)))
-        .withColumn("is_bad", ~F.col("is_good") & F.col("record").isNotNull())
-        .withColumn("row_key", F.when(F.col("is_good"), key))
-        .drop("_types", "_key_position")
-    )
-
-
-def declared_columns(schema: StructType) -> list[Column]:
-    """The typed values of a good record. Columns that its file lacks are null."""
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-    return [csv_text.value(field(c.name), c.dataType).alias(c.name) for c in schema]
-
-
-def typed_records(files: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """The records in one table's folder, with `file_path` and `modified_at`.
-
-    A good record has the declared columns. A bad one has `is_bad` and its text in `record`.
-    """
-    own_files = files.where(F.col("file_path").startswith(f"{table}/"))
-    records = check_records(own_files, {table: schema}).where(F.col("record").isNotNull())
-    return records.select(*_FILE_IDENTITY, "is_bad", "record", *declared_columns(schema))
-
-
-def good_rows(records: DataFrame) -> DataFrame:
-    """Of `typed_records`, the file path and declared columns of the good ones."""
-    return records.where(~F.col("is_bad")).drop("modified_at", "is_bad", "record")
-
-
-def bad_records(records: DataFrame) -> DataFrame:
-    """Of `typed_records`, the file and the text of the bad ones."""
-    return records.where("is_bad").select(*_FILE_IDENTITY, "record")
-
-
-def read_table(files: DataFrame, table: str, schema: StructType, quarantine: Table) -> DataFrame:
-    """One table's good rows. Its bad records replace the contents of `quarantine`."""
-    records = typed_records(files, table, schema)
-    quarantine.replace(bad_records(records))
-    return good_rows(records)
-
-
-def _map(entries: Mapping[str, Column]) -> Column:
-    return F.map_from_arrays(F.lit(list(entries)), F.array(*entries.values()))
-
-
-def _declaration(schema: StructType) -> Column:
-    types = _map({field.name: F.lit(field.dataType.simpleString()) for field in schema})
-    return F.struct(F.lit(schema[0].name).alias("key"), types.alias("types"))
-
-
 class FileLake:
     """Delivered files as the source of a load.
 
@@ -176,14 +59,14 @@ class FileLake:
         """Index the files not seen before and quarantine their bad records."""
         new_files = self._files
         if self._index.exists():
-            new_files = new_files.join(self._index.read(), _FILE_IDENTITY, "anti")
+            new_files = new_files.join(self._index.read(), FILE_IDENTITY, "anti")
         if not self._index.exists() or not new_files.isEmpty():
             self._admit(new_files)
         self._summaries = {row.table_name: row for row in self.summary().collect()}
 
     def summary(self) -> DataFrame:
         """One row per screened table: its files, bad records, mark and key column."""
-        present = self._index.read().join(self._files, _FILE_IDENTITY, "semi")
+        present = self._index.read().join(self._files, FILE_IDENTITY, "semi")
         return present.groupBy("table_name").agg(
             F.count("first_column").alias("files_read"),
             F.count_if(F.col("first_column").isNull()).alias("files_skipped"),
@@ -209,11 +92,11 @@ class FileLake:
             oldest_needed = self._index.read().where(ahead).agg(F.min("modified_at"))
             files = files.where(F.col("modified_at") >= oldest_needed.scalar())
         if table in self._schemas:
-            schemas = {table: self._schemas[table]}
-            columns = declared_columns(schemas[table])
+            columns = declared_columns(self._schemas[table])
         else:
-            schemas, columns = {}, [F.col("row_key").alias(self._undeclared_key(table))]
-        return above_mark(check_records(files, schemas).where("is_good").select(columns), above)
+            columns = [F.col("row_key").alias(self._undeclared_key(table))]
+        good = check_records(files, self._schemas).where("is_good")
+        return above_mark(good.select(*columns), above)
 
     def _undeclared_key(self, table: str) -> str:
         """The first column of the table's oldest file, if that can name a target column."""
@@ -222,21 +105,21 @@ class FileLake:
 
     def _admit(self, files: DataFrame) -> None:
         verdicts = check_records(files, self._schemas).select(
-            *_FILE_IDENTITY,
+            *FILE_IDENTITY,
             "table_name",
             F.get("header", 0).alias("first_column"),
             "row_key",
             F.when(F.col("is_bad"), F.col("record")).alias("record"),
         )
         with cached(verdicts):
-            bad = verdicts.select(*_FILE_IDENTITY, "table_name", "record").dropna(subset="record")
+            bad = verdicts.select(*FILE_IDENTITY, "table_name", "record").dropna(subset="record")
             if self.quarantine.exists():
                 # A run may have stopped between the two writes.
-                done = self.quarantine.read().select(*_FILE_IDENTITY).distinct()
-                bad = lookup(bad, done, _FILE_IDENTITY, "anti")
+                done = self.quarantine.read().select(*FILE_IDENTITY).distinct()
+                bad = lookup(bad, done, FILE_IDENTITY, "anti")
             self.quarantine.append(bad)
             self._index.append(
-                verdicts.groupBy(*_FILE_IDENTITY, "table_name", "first_column").agg(
+                verdicts.groupBy(*FILE_IDENTITY, "table_name", "first_column").agg(
                     F.count("record").alias("bad_records"), F.max("row_key").alias("max_key")
                 )
             )

@@ -15,11 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemart.functions.columns import column
-from lakemart.operators.joins import lookup
+from lakemart.functions.columns import quoted
 from lakemart.operators.marks import high_water_mark
-from lakemart.operators.upsert import require_same_columns
-from lakemart.runtime import cached
+from lakemart.operators.upsert import KeySet, require_same_columns
 from lakemart.sources.files import Folder, folder_name
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -70,23 +68,16 @@ class Table:
         version = self.version
         return version.notes.get(name) if version else None
 
-    def read(self) -> DataFrame:
-        """The current rows. The DataFrame stays valid and unchanged after later writes."""
-        version = self.version
+    def read(self, number: int | None = None) -> DataFrame:
+        """The current rows, or those of an earlier version. Later writes don't affect them."""
+        version = self.version if number is None else self._load(_version_file(number))
         if version is None:
             raise FileNotFoundError(f"No table at {self.location}")
         return self._scan(version, version.paths)
 
-    def changes_since(self, number: int) -> DataFrame:
-        """Rows written since a version, with `sign` 1, and rows dropped, with `sign` -1.
-
-        A row that was only copied to another file appears with both signs.
-        """
-        old, new = self._load(_version_file(number)), self.version
-        old_files, new_files = self._files(old), self._files(new)
-        written = self._scan(new, new_files - old_files).withColumn("sign", F.lit(1))
-        dropped = self._scan(old, old_files - new_files).withColumn("sign", F.lit(-1))
-        return written.unionByName(dropped)
+    def rows_like(self, batch: DataFrame, key: str) -> DataFrame:
+        """The stored rows whose key occurs in the batch."""
+        return KeySet(batch, key).matching(self.read())
 
     def replace(self, rows: DataFrame, **notes: Note) -> DataFrame:
         """Replace the columns and rows of the table. Returns the rows as stored."""
@@ -97,14 +88,6 @@ class Table:
         base = self.version
         return self._commit(base, _conformed(rows, base), base.paths if base else [], notes)
 
-    def append_missing(self, rows: DataFrame, **notes: Note) -> None:
-        """Add each of `rows` once, unless the table has an equal row. Null equals null."""
-        missing = rows.distinct()
-        if self.exists():
-            nearby = self.read().where(_within_bounds(rows, rows.columns[0], nulls_match=True))
-            missing = rows.subtract(nearby.select(*rows.columns))
-        self.append(missing, **notes)
-
     def replace_where(self, condition: Column, rows: DataFrame, **notes: Note) -> None:
         """Drop the rows that meet `condition` and add `rows`. Other files stay untouched."""
         base = self.version
@@ -112,17 +95,12 @@ class Table:
             self.replace(rows, **notes)
             return
         rows = _conformed(rows, base)
-        touched, others = self._files_holding(base, self.read().where(condition))
+        touched, others = self._files_holding(base, lambda stored: stored.where(condition))
         staying = touched.where(~condition.eqNullSafe(True))
         self._commit(base, staying.unionByName(rows), others, notes)
 
     def merge(
-        self,
-        batch: DataFrame,
-        keys: Sequence[str],
-        combine: Combine | None = None,
-        nulls_match: bool = False,
-        **notes: Note,
+        self, batch: DataFrame, key: str, combine: Combine | None = None, **notes: Note
     ) -> None:
         """Replace the rows whose key is in the batch, rewriting only the files that hold them.
 
@@ -133,15 +111,15 @@ class Table:
             self.replace(batch, **notes)
             return
         batch = _conformed(batch, base)
-        with cached(batch.select(*keys).distinct()) as batch_keys:
-            nearby = self.read().where(_within_bounds(batch_keys, keys[0], nulls_match))
-            hits = lookup(nearby.select(*keys, "_metadata"), batch_keys, keys, "semi", nulls_match)
-            touched, others = self._files_holding(base, hits)
-            if combine:
-                matched = lookup(touched, batch_keys, keys, "semi", nulls_match)
-                batch = _conformed(combine(matched, batch), base)
-            staying = lookup(touched, batch_keys, keys, "anti", nulls_match)
-            self._commit(base, staying.unionByName(batch), others, notes)
+        keys = KeySet(batch, key)
+        touched, others = self._files_holding(base, keys.matching)
+        if combine:
+            batch = _conformed(combine(keys.matching(touched), batch), base)
+        staying = keys.others(touched.select("*", F.col("_metadata.row_index").alias("_row")))
+        if not keys.is_small:
+            # The join has scattered the rows. Files of neighbouring keys keep later merges small.
+            staying = staying.repartitionByRange(key, "_row")
+        self._commit(base, staying.drop("_row").unionByName(batch), others, notes)
 
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read_text(name)))
@@ -155,19 +133,20 @@ class Table:
         if not version.split_by:
             return reader.parquet(*paths)
         rows = reader.option("basePath", self.location).parquet(*paths)
-        return rows.select(*map(column, schema.names))
-
-    def _files(self, version: Version) -> set[str]:
-        return {_relative(uri) for uri in self._scan(version, version.paths).inputFiles()}
-
-    def _files_holding(self, version: Version, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Everything in the files that `rows` were read from, and the paths of the other files."""
-        uris = rows.select("_metadata.file_path").distinct().collect()
-        files = {_relative(uri) for (uri,) in uris}
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def _files_holding(
+        self, version: Version, find: Callable[[DataFrame], DataFrame]
+    ) -> tuple[DataFrame, list[str]]:
+        """All rows of the files in which `find` finds any, and the paths of the other files."""
+        stored = self._scan(version, version.paths)
+        found = find(stored.select("*", "_metadata")).select("_metadata.file_path").distinct()
+        files = {_relative(uri) for (uri,) in found.collect()}
         folders = {_write_folder(file) for file in files}
         whole = [path for path in version.paths if _write_folder(path) not in folders]
-        loose = [file for file in self._files(version) - files if _write_folder(file) in folders]
-        return self._scan(version, files), whole + sorted(loose)
+        others = set(map(_relative, stored.inputFiles())) - files
+        loose = sorted(file for file in others if _write_folder(file) in folders)
+        return self._scan(version, files), whole + loose
 
     def _commit(
         self, base: Version | None, rows: DataFrame, kept: list[str], notes: dict[str, Note]
@@ -237,12 +216,4 @@ def _conformed(rows: DataFrame, version: Version | None) -> DataFrame:
         return rows
     schema = StructType.fromJson(version.schema)
     require_same_columns(schema, rows.schema)
-    return rows.select(*map(column, schema.names))
-
-
-def _within_bounds(batch: DataFrame, key: str, nulls_match: bool) -> Column:
-    """A literal range around a batch's keys, by which a Parquet scan skips whole row groups."""
-    bounds = batch.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    low, high = (F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds)
-    within = F.col(key).between(low, high)
-    return within | F.col(key).isNull() if nulls_match else within
+    return rows.selectExpr(*map(quoted, schema.names))

@@ -10,7 +10,7 @@ from lakemart.functions.times import hour_start, micros_between
 from lakemart.operators.joins import count_matches, is_orphan, weighted_star_join
 from lakemart.operators.periods import merge_close_periods
 from lakemart.quality.freshness import Limits
-from lakemart.runtime import cached
+from lakemart.runtime import checkpointed
 from lakemart.sources.tables import TableFolder
 from lakemart.star import DIMENSIONS, SALE_COLUMNS, Tables, raw_dimensions
 from lakemart.streaming.runner import MicroBatch, start
@@ -86,10 +86,10 @@ def monitor_quality(
             .groupBy(hour_start(landed_at).alias("hour_start"))
             .agg(*(F.count_if(condition).alias(name) for name, condition in figures.items()))
         )
-        with cached(hours):
-            table.merge(hours, ["hour_start"], add_up, **batch.note)
+        table.merge(checkpointed(hours), "hour_start", add_up, **batch.note)
 
-    return start(HOURLY_QUALITY, sales.drop("note"), output, apply, every)
+    watched = sales.select(*SALE_COLUMNS, "_synced_at", "_landed_at")
+    return start(HOURLY_QUALITY, watched, output, apply, every)
 
 
 def track_spells(
@@ -109,15 +109,14 @@ def track_spells(
         if not batch.is_new_to(table):
             return
         days = batch.rows.groupBy("customer_id", "first_date").agg(*totals)
-        with cached(spells(days.withColumn("last_date", F.col("first_date")))) as new_spells:
-            table.merge(
-                new_spells,
-                ["customer_id"],
-                lambda stored, new: spells(stored.unionByName(new)),
-                **batch.note,
-            )
+        table.merge(
+            checkpointed(spells(days.withColumn("last_date", F.col("first_date")))),
+            "customer_id",
+            lambda stored, new: spells(stored.unionByName(new)),
+            **batch.note,
+        )
 
-    purchases = sales.dropna(subset=["customer_id", "date"]).select(
-        "customer_id", F.col("date").alias("first_date"), F.lit(1).alias("sales_rows"), "total_amount"
+    purchases = sales.dropna(subset=["customer_id", "date"]).selectExpr(
+        "customer_id", "date AS first_date", "1 AS sales_rows", "total_amount"
     )
     return start(PURCHASE_SPELLS, purchases, output, apply, every)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.history import versions_from_changes
-from lakemart.operators.joins import lookup
 from lakemart.operators.ordered import Ordered
-from lakemart.runtime import cached
+from lakemart.runtime import checkpointed
 from lakemart.sources.tables import TableFolder
 from lakemart.star import Dimension
 from lakemart.streaming.runner import MicroBatch, start
@@ -33,10 +32,10 @@ def track_history(
             log.append(batch.rows, **batch.note)
         if not batch.is_new_to(history):
             return
-        changes = lookup(log.read(), batch.rows.select(key).distinct(), [key], "semi").distinct()
-        versions = versions_from_changes(Ordered.measured(changes, [key], ["change_id"]), "_landed_at")
+        changes = checkpointed(log.rows_like(batch.rows, key).distinct())
+        in_order = Ordered.measured(changes, [key], ["change_id"])
+        versions = versions_from_changes(in_order, deleted_at="_landed_at")
         columns = ["change_id", *dimension.columns, "valid_from", "valid_to"]
-        with cached(versions.select(*columns)) as repaired:
-            history.merge(repaired, [key], **batch.note)
+        history.merge(checkpointed(versions.select(*columns)), key, **batch.note)
 
     return start(name, feed, output, apply, every)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lakemart.operators.joins import lookup
 from lakemart.operators.marks import INGESTION_TIME
 from lakemart.runtime import cached, concurrently
-from lakemart.sources.file_lake import bad_records, good_rows, typed_records
+from lakemart.sources.csv_records import bad_records, good_rows, typed_records
 from lakemart.sources.tables import Table, TableFolder
 from lakemart.star import SALE_COLUMNS
 from lakemart.streaming.runner import MicroBatch, start
@@ -54,8 +55,14 @@ def deduplicate_sales(
     table = output.table(DISTINCT_SALES)
 
     def apply(batch: MicroBatch) -> None:
-        if batch.is_new_to(table):
-            table.append_missing(batch.rows, **batch.note)
+        if not batch.is_new_to(table):
+            return
+        new_rows = batch.rows.distinct()
+        if table.exists():
+            without_id = table.read().where(F.isnull("sales_id"))
+            known = table.rows_like(batch.rows, "sales_id").unionByName(without_id)
+            new_rows = lookup(new_rows, known, new_rows.columns, "anti", nulls_match=True)
+        table.append(new_rows, **batch.note)
 
     return start(DISTINCT_SALES, stage(sales, SALE_COLUMNS), output, apply, every)
 
@@ -77,7 +84,7 @@ def upsert_sales(sales: DataFrame, output: TableFolder, every: str | None = None
             tallies = {"deliveries": F.lit(1), "first_landed_at": F.col("_landed_at")}
             fact.merge(
                 winners(batch.rows.where(has_id).withColumns(tallies)),
-                ["sales_id"],
+                "sales_id",
                 lambda stored, new: winners(stored.unionByName(new)),
                 **batch.note,
             )

@@ -47,7 +47,7 @@ class CurrentMembers:
             F.when(~F.col("_deleted"), state).alias("new"),
             instant(run_at).alias("run_at"),
         )
-        self._members.merge(batch, [key], self._apply, **run_note(run_at))
+        self._members.merge(batch, key, self._apply, **run_note(run_at))
         self._complete_log()
 
     def _apply(self, stored: DataFrame, batch: DataFrame) -> DataFrame:

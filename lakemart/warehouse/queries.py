@@ -27,11 +27,12 @@ from lakemart.star import (
     SALESPERSON,
     Dimension,
 )
-from lakemart.warehouse import fact, marts, staging, stored_mart
+from lakemart.warehouse import fact, marts, staging
 from lakemart.warehouse.dimensions import rebuild_dimensions
 from lakemart.warehouse.histories import History, backfill_daily_history
 from lakemart.warehouse.members import CurrentMembers
 from lakemart.warehouse.sample import customer_figures, sample_star
+from lakemart.warehouse.stored_mart import StoredMart
 
 BACKFILL_RANGE = (date(2024, 8, 15), date(2024, 9, 30))
 
@@ -79,7 +80,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     star = staging.staged_star(raw)
     views = staging.publish_staged_views(raw) | {m.name: m.publish(star) for m in marts.MARTS}
-    return stacked({name: rows.agg(F.count("*").alias("row_count")) for name, rows in views.items()})
+    return stacked({name: rows.selectExpr("count(*) AS row_count") for name, rows in views.items()})
 
 
 def materialize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def filter_newly_synced(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales as of the previous close, upserted with all that were synced since."""
     before = _staged_sales(RawTables(spark, data_dir).as_of(PREVIOUS_CLOSE))
-    return upsert(before, filter_newly_synced(spark, data_dir), ["sales_id"])
+    return upsert(before, filter_newly_synced(spark, data_dir), "sales_id")
 
 
 def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,11 +167,11 @@ def fact_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored customer mart after following the fact through three runs."""
     warehouse = _new_warehouse(spark)
-    sales, mart = warehouse.table(FACT), warehouse.table(marts.CUSTOMER_MART.name)
+    sales, mart = warehouse.table(FACT), StoredMart(warehouse)
     for _, raw in replayed_runs(RawTables(spark, data_dir)):
         fact.upsert_fact(sales, raw[RAW_SALES])
-        stored_mart.follow_fact(mart, sales, staging.staged_star(raw, marts.PURCHASE_DIMENSIONS))
-    return stored_mart.read_mart(mart)
+        mart.follow(sales, staging.staged_star(raw, marts.PURCHASE_DIMENSIONS))
+    return mart.read()
 
 
 def _replayed_history(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import quoted
 from lakemart.operators.joins import stacked
 from lakemart.star import DIMENSIONS, FACT, RAW_SALES, SALE_COLUMNS, Dimension, Tables
 
@@ -16,7 +17,7 @@ def stage(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     missing = [name for name in ("_synced_at", *columns) if name not in rows.columns]
     if missing:
         raise ValueError(f"Required columns are missing: {', '.join(missing)}")
-    return rows.select(F.col("_synced_at").alias("synced_at"), *columns)
+    return rows.selectExpr("_synced_at AS synced_at", *map(quoted, columns))
 
 
 def staged_star(raw: Tables, dimensions: Sequence[Dimension] = DIMENSIONS) -> Tables:

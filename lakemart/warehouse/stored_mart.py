@@ -3,74 +3,90 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import any_of
 from lakemart.functions.measures import money_sum, whole_sum
-from lakemart.functions.times import date_parts
+from lakemart.functions.times import date_parts, month_start
 from lakemart.operators.joins import union_all
-from lakemart.runtime import cached
-from lakemart.sources.tables import Table
-from lakemart.star import CALENDAR, FACT, Tables
-from lakemart.warehouse.marts import PURCHASE_DIMENSIONS, PURCHASE_GRAIN, named_sales
-
-# Stored per group. The counts tell when a group has emptied and when a sum has no values left.
-_COUNTS = ("sales_rows", "quantity_rows", "amount_rows")
-_MEASURES = (*_COUNTS, "quantity", "total_amount")
-
-
-def follow_fact(mart: Table, fact: Table, dimensions: Tables) -> None:
-    """Bring the mart in line with the fact by adding new rows and taking back dropped ones.
-
-    The mart notes which version of the fact it reflects, so it catches up however many runs it
-    missed. If the dimensions have changed, any group may have, and the mart is built anew.
-    """
-    notes = {"fact_version": fact.version.number, "dimensions": _fingerprint(dimensions)}
-    if mart.note("dimensions") != notes["dimensions"]:
-        mart.replace(_contributions(fact.read().withColumn("sign", F.lit(1)), dimensions), **notes)
-    elif mart.note("fact_version") != notes["fact_version"]:
-        changes = _contributions(fact.changes_since(mart.note("fact_version")), dimensions)
-        with cached(changes.where(any_of(F.col(name) != 0 for name in _MEASURES))) as affected:
-            mart.merge(affected, PURCHASE_GRAIN, _add_up, nulls_match=True, **notes)
-
-
-def read_mart(mart: Table) -> DataFrame:
-    """The stored mart with the columns of the view."""
-    return mart.read().select(
-        *PURCHASE_GRAIN,
-        F.when(F.col("quantity_rows") > 0, F.col("quantity")).alias("total_quantity_purchased"),
-        F.when(F.col("amount_rows") > 0, F.col("total_amount")).alias("total_spent"),
-    )
+from lakemart.runtime import checkpointed
+from lakemart.sources.tables import Note, Table, TableFolder
+from lakemart.star import FACT, Tables
+from lakemart.warehouse.fact import changes_since
+from lakemart.warehouse.marts import (
+    CUSTOMER_MART,
+    PURCHASE_DIMENSIONS,
+    PURCHASE_GRAIN,
+    member_names,
+    named_sales,
+)
+
+_GROUP = ("customer_name", "product_name", "month_start")
+# Stored per group. The row counts tell when a group has emptied and when a sum has no values.
+_COUNTS = ("sales_rows", "quantity_rows", "amount_rows", "quantity")
+
+
+class StoredMart:
+    """Additive totals per customer name, product name and month, split by month."""
+
+    def __init__(self, warehouse: TableFolder):
+        self._table = warehouse.table(CUSTOMER_MART.name, split_by=["month_start"])
+
+    def read(self) -> DataFrame:
+        """The stored mart with the columns of the view."""
+        groups = self._table.read().withColumns(date_parts("month_start"))
+        return groups.select(
+            *PURCHASE_GRAIN,
+            F.when(F.col("quantity_rows") > 0, F.col("quantity")).alias("total_quantity_purchased"),
+            F.when(F.col("amount_rows") > 0, F.col("total_amount")).alias("total_spent"),
+        )
+
+    def follow(self, fact: Table, dimensions: Tables) -> None:
+        """Add what the fact has gained and take back what corrected sales had contributed.
+
+        The mart notes which version of the fact it reflects, so it catches up however many runs
+        it missed. After a change of the dimensions or a full refresh it is built anew.
+        """
+        notes = {"fact_version": fact.version.number, "dimensions": _fingerprint(dimensions)}
+        if all(self._table.note(name) == value for name, value in notes.items()):
+            return
+        changes = None
+        if self._table.note("dimensions") == notes["dimensions"]:
+            changes = changes_since(fact, self._table.note("fact_version"))
+        if changes is None:
+            everything = fact.read().withColumn("sign", F.lit(1))
+            self._table.replace(_totals(_contributions(everything, dimensions)), **notes)
+        else:
+            self._add(checkpointed(_contributions(changes, dimensions)), notes)
+
+    def _add(self, contributions: DataFrame, notes: dict[str, Note]) -> None:
+        """Only the months that the contributions fall into are read and written."""
+        months = contributions.agg(F.collect_set("month_start")).first()[0]
+        affected = F.col("month_start").isin([month.isoformat() for month in months])
+        totals = _totals(self._table.read().where(affected).unionByName(contributions))
+        self._table.replace_where(affected, totals.where(F.col("sales_rows") > 0), **notes)
 
 
 def _contributions(signed_sales: DataFrame, dimensions: Tables) -> DataFrame:
-    weight, quantity, amount = F.col("weight") * F.col("sign"), "quantity", "total_amount"
     sales = named_sales({**dimensions, FACT: signed_sales}, PURCHASE_DIMENSIONS)
-    measures = {
-        "sales_rows": weight,
-        "quantity_rows": F.when(F.col(quantity).isNotNull(), weight),
-        "amount_rows": F.when(F.col(amount).isNotNull(), weight),
-        quantity: F.col(quantity) * weight,
-        amount: F.col(amount) * weight,
-    }
-    return _totals(sales.withColumns({**date_parts("date"), **measures}))
+    return sales.withColumn("month_start", month_start("date")).selectExpr(
+        *_GROUP,
+        "sign * weight AS sales_rows",
+        "nvl2(quantity, sign * weight, 0) AS quantity_rows",
+        "nvl2(total_amount, sign * weight, 0) AS amount_rows",
+        "sign * weight * quantity AS quantity",
+        "sign * weight * total_amount AS total_amount",
+    )
 
 
 def _totals(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*PURCHASE_GRAIN).agg(
-        *(whole_sum(name).alias(name) for name in (*_COUNTS, "quantity")),
+    return rows.groupBy(*_GROUP).agg(
+        *(whole_sum(name).alias(name) for name in _COUNTS),
         money_sum("total_amount").alias("total_amount"),
     )
 
 
-def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return _totals(stored.unionByName(changes)).where(F.col("sales_rows") > 0)
-
-
 def _fingerprint(dimensions: Tables) -> str:
     """A checksum, free of row order, of the dimension columns that the mart reads."""
     hashes = union_all(
-        dimensions[d.table].select(
-            F.xxhash64(F.lit(d.name), d.key, *([] if d is CALENDAR else [d.name_column])).alias("h")
-        )
-        for d in PURCHASE_DIMENSIONS
+        names.select(F.xxhash64(F.lit(key), *names.columns).alias("hash"))
+        for key, names in member_names(dimensions, PURCHASE_DIMENSIONS).items()
     )
-    return str(hashes.agg(F.sum(F.col("h").cast("decimal(28,0)"))).first()[0])
+    return str(hashes.agg(F.sum(F.col("hash").cast("decimal(28,0)"))).first()[0])

@@ -43,7 +43,8 @@ LAYOUTS = {
 
 TEXTS = [
     *[None, "", " ", "NA", "NULL", "\\N", "007", "a,b", '"', '""', 'say "hi"', "end\\", "#1"],
-    *["two\nlines", "dos\r\nlines", "lone\rreturn", "\ttab ", "é", "e\u0301", "📦", "ｚ", "x" * 40_000],
+    *["two\nlines", "dos\r\nlines", "lone\rreturn", "\ttab ", "é", "e\u0301", "📦", "ｚ"],
+    "x" * 40_000,
 ]
 NAMES = [None, "", "Ana Bel", " ana  bel", "ANA BEL", "Bo", "é", "e\u0301", "📦", "ｚ", "a,\n"]
 PLACES = [None, "", "North", " north ", "Île", "South"]
@@ -169,7 +170,8 @@ def _lake_files(chance: random.Random) -> list[tuple]:
             writer.writerow(header)
             for _ in range(chance.randrange(12)):
                 record = [chance.choice(pools[name]) for name in header]
-                writer.writerows(chance.choice([[record]] * 6 + [[record, [], record], [record[1:]]]))
+                repeated, cut_short = [record, [], record], [record[1:]]
+                writer.writerows(chance.choice([[record]] * 6 + [repeated, cut_short]))
             path = f"{table}/{table}_202403100230{number:02d}.csv"
             contents[path] = chance.choice(["", "\ufeff", "\n"]) + text.getvalue()
     return [(path, chance.choice(TIMES), content) for path, content in contents.items()]
