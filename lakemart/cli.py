@@ -28,7 +28,7 @@ from lakemart.sources.file_lake import FileLake, read_files
 from lakemart.sources.jdbc import Database
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import TableFolder
-from lakemart.star import RAW_SALES, RAW_STAR
+from lakemart.star import CURRENCY_LOOKUP, DELIVERED_TABLES, RAW_SALES, RAW_STAR, Tables
 from lakemart.streaming.loads import load_files
 from lakemart.warehouse.dimensions import load_currency_lookup
 from lakemart.warehouse.fact import backfill_dates
@@ -105,8 +105,7 @@ def _sync(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Build the warehouse from the raw tables. Fails if a mart could not be published."""
-    raw = RawTables(spark, options.raw)
-    return refresh(raw, _warehouse(spark, options), options.run_at, options.full)
+    return refresh(_raw(spark, options), _warehouse(spark, options), options.run_at, options.full)
 
 
 def _seed(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -116,19 +115,20 @@ def _seed(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Reload a range of sale dates in the fact that is stored by month."""
-    sales, warehouse = RawTables(spark, options.raw)[RAW_SALES], _warehouse(spark, options)
+    sales, warehouse = _raw(spark, options)[RAW_SALES], _warehouse(spark, options)
     return backfill_dates(warehouse, sales, options.first, options.last, options.run_at)
 
 
 def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the checks on the raw star. Fails if any check does."""
-    return run_checks(RawTables(spark, options.raw), RAW_CHECKS)
+    return run_checks(_raw(spark, options), RAW_CHECKS)
 
 
 def _freshness(spark: SparkSession, options: Namespace) -> DataFrame:
     """Grade the raw star's tables by age. Fails if any is in error."""
     limits = Limits(timedelta(hours=options.warn_hours), timedelta(hours=options.error_hours))
-    return grade_sources(RawTables(spark, options.raw, RAW_STAR), options.run_at, limits)
+    raw = _raw(spark, options)
+    return grade_sources({table: raw[table] for table in RAW_STAR}, options.run_at, limits)
 
 
 def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -139,7 +139,7 @@ def _sql(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query on a folder of raw tables."""
-    return named_queries()[options.name](spark, options.raw)
+    return named_queries()[options.name](spark, options.data)
 
 
 def _load_from(lake: Lake, options: Namespace) -> DataFrame:
@@ -153,6 +153,15 @@ def _source(spark: SparkSession, options: Namespace) -> Source:
     return RawTables(spark, options.source)
 
 
+def _raw(spark: SparkSession, options: Namespace) -> Tables:
+    """The source's raw star, change feeds and lookup, with the sync stamp under its usual name."""
+    source, wanted = _source(spark, options), {*RAW_STAR, *DELIVERED_TABLES, CURRENCY_LOOKUP}
+    return {
+        table: source.read(table).withColumnRenamed(options.sync_column, "_synced_at")
+        for table in wanted.intersection(source.tables())
+    }
+
+
 def _target(spark: SparkSession, options: Namespace) -> Target:
     if options.target.startswith("jdbc:"):
         return Database(spark, options.target, options.target_properties, options.target_schema)
@@ -185,12 +194,12 @@ def _database_options(side: str, folder: str) -> dict[str, dict]:
     }
 
 
-_SOURCE = _database_options("source", "a folder of <table>.parquet") | {
-    "--exclude": {"nargs": "*", "default": SYSTEM_TABLES, "help": "tables to leave out"}
-}
+_SOURCE = _database_options("source", "a folder of <table>.parquet")
+_EXCLUDE = {"--exclude": {"nargs": "*", "default": SYSTEM_TABLES, "help": "tables to leave out"}}
 _TARGET = _database_options("target", "a folder for stored tables")
 _LAKE = {"--lake": {"required": True, "help": "the folder of the CSV lake"}}
-_RAW = {"--raw": {"required": True, "help": "a folder of <table>.parquet"}}
+_RAW = _SOURCE | {"--sync-column": {"default": "_synced_at", "help": "the replicator's stamp"}}
+_DATA = {"--data": {"required": True, "help": "a folder of <table>.parquet"}}
 _WAREHOUSE = {"--warehouse": {"required": True, "help": "the folder of the stored tables"}}
 _FULL = {"--full": {"action": "store_true", "help": "replace everything instead of adding to it"}}
 _RUN_AT = {"--run-at": {"type": _moment, "default": "now", "help": "the run's time in UTC"}}
@@ -223,17 +232,17 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **settings)
         command.set_defaults(run=run, problem=problem)
 
-    add("extract", _extract, _SOURCE | _LAKE | _FULL | _RUN_AT)
+    add("extract", _extract, _SOURCE | _EXCLUDE | _LAKE | _FULL | _RUN_AT)
     add("load", _load, _LAKE | _TARGET | _FULL | _RUN_AT)
     add("load-files", _load_files, _FILES | _SCREENING | _TARGET | _FULL | _RUN_AT)
     add("stream-files", _stream_files, _FILES | _STREAM | _WAREHOUSE)
-    add("sync", _sync, _SOURCE | _LAKE | _TARGET | _RUN_AT)
+    add("sync", _sync, _SOURCE | _EXCLUDE | _LAKE | _TARGET | _RUN_AT)
     add("refresh", _refresh, _RAW | _WAREHOUSE | _FULL | _RUN_AT, problem="NOT published")
     add("seed", _seed, {"file": {}} | _WAREHOUSE)
     add("backfill", _backfill, _RANGE | _RAW | _WAREHOUSE | _RUN_AT)
     add("check", _check, _RAW, problem="status = 'fail'")
     add("freshness", _freshness, _RAW | _RUN_AT | _LIMITS, problem="status = 'error'")
     add("sql", _sql, {"statement": {}} | _WAREHOUSE)
-    add("query", _query, {"name": {"choices": sorted(named_queries()), "metavar": "NAME"}} | _RAW)
+    add("query", _query, {"name": {"choices": sorted(named_queries()), "metavar": "NAME"}} | _DATA)
     commands.add_parser("list", help="List the named queries.")
     return parser

@@ -11,6 +11,9 @@ from lakemart.sources.tables import Table
 
 # The candidates, in weeks, for how fast past demand loses its weight.
 HALF_LIVES = (1, 2, 4, 8, 16, 32)
+# The total over all products has little noise, so it can follow the last weeks closely.
+TOTAL_HALF_LIFE = 2
+# Hides the last-digit noise that the order of a distributed sum leaves.
 _DIGITS = 6
 
 
@@ -18,7 +21,8 @@ def forecast_demand(sales: DataFrame, first_week: date, table: Table, weeks: int
     """Store and return each product's forecast for the weeks from `first_week`, beside the actuals.
 
     The forecast is an exponentially weighted mean of the weeks since the product first sold. Its
-    half-life is the one that would have predicted the weeks just before `first_week` best.
+    half-life is the one that would have predicted the weeks just before `first_week` best. Such
+    means lag behind growth and season, so all are scaled to add up to the recent total demand.
     """
     week = F.floor(F.datediff("date", F.lit(first_week)) / 7)
     weekly = checkpointed(
@@ -26,9 +30,9 @@ def forecast_demand(sales: DataFrame, first_week: date, table: Table, weeks: int
         .groupBy("product_id", week.alias("week"))
         .agg(F.sum("quantity").alias("demand"))
     )
-    level = _level(_best_half_life(weekly, weeks), origin=0)
+    half_life, scale = _fit(weekly, weeks)
     products = weekly.groupBy("product_id").agg(
-        F.round(level, _DIGITS).alias("forecast_quantity"),
+        F.round(_level(half_life, origin=0) * scale, _DIGITS).alias("forecast_quantity"),
         F.array(*map(_demand_in, range(weeks))).alias("actuals"),
     )
     forecasts = products.dropna(subset="forecast_quantity").select(
@@ -55,17 +59,29 @@ def _level(half_life: int, origin: int) -> Column:
     return F.sum(F.col("demand") * decay**age) / total_weight
 
 
-def _best_half_life(weekly: DataFrame, weeks: int) -> int:
-    def error(half_life: int) -> Column:
-        level = _level(half_life, origin=-weeks)
-        return sum(F.abs(level - _demand_in(week)) for week in range(-weeks, 0))
+def _fit(weekly: DataFrame, weeks: int) -> tuple[int, float]:
+    """The half-life with the least error on the last known weeks, and the scale for its levels."""
 
-    names = [f"error_{half_life}" for half_life in HALF_LIVES]
-    per_product = weekly.groupBy("product_id").agg(
-        *(error(half_life).alias(name) for half_life, name in zip(HALF_LIVES, names))
+    def trial(half_life: int) -> Column:
+        earlier_level = _level(half_life, origin=-weeks)
+        error = sum(F.abs(earlier_level - _demand_in(week)) for week in range(-weeks, 0))
+        # As decimals they add up to the same sums in any order.
+        exact = [figure.cast(f"decimal(28,{_DIGITS})") for figure in (error, _level(half_life, 0))]
+        return F.struct(F.lit(half_life), *exact)
+
+    trials = weekly.groupBy("product_id").agg(F.array(*map(trial, HALF_LIVES)).alias("trials"))
+    results = (
+        trials.select(F.inline("trials").alias("half_life", "error", "level"))
+        .groupBy("half_life")
+        .agg(F.zeroifnull(F.sum("error")).alias("error"), F.sum("level").alias("total"))
+        .collect()
     )
-    errors = per_product.agg(*(F.zeroifnull(F.round(F.sum(name), _DIGITS)) for name in names))
-    return min(zip(errors.first(), HALF_LIVES))[1]
+    totals = {result.half_life: result.total for result in results}
+    usable = [(result.error, result.half_life) for result in results if result.total]
+    if not usable:
+        return TOTAL_HALF_LIFE, 1.0
+    _, half_life = min(usable)
+    return half_life, float(totals[TOTAL_HALF_LIFE] / totals[half_life])
 
 
 def price_elasticity(sales: DataFrame, min_rows: int = 30, min_spread: float = 0.01) -> DataFrame:

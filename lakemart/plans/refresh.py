@@ -44,15 +44,12 @@ def refresh(
     """
     publish_staged_views(raw)
     steps = [
-        partial(upsert_fact, warehouse.table(FACT), raw[RAW_SALES], full_refresh),
+        partial(_build_checked_star, raw, warehouse, run_at, full_refresh),
         *(partial(_advance_history, raw, warehouse, d, run_at) for d in MEMBER_DIMENSIONS),
-        *(partial(rebuild_dimension, raw, warehouse, dimension) for dimension in DIMENSIONS),
         partial(warehouse.table(CURRENCY_LOOKUP).replace, raw[CURRENCY_LOOKUP]),
     ]
-    concurrently(warehouse.spark, steps)
+    star, *_ = concurrently(warehouse.spark, steps)
 
-    star = {name: warehouse.read(name) for name in _STAR_TABLES}
-    _store_check_results(star, warehouse, run_at)
     failed = _failed_tables(warehouse)
     published = _publish_marts(star, failed)
     histories = [dimension.history_table for dimension in MEMBER_DIMENSIONS]
@@ -88,12 +85,21 @@ def _advance_history(
         history.advance_from_feed(feed, run_at)
 
 
-def _store_check_results(star: Tables, warehouse: TableFolder, run_at: datetime) -> None:
-    """Keep this run's results beside those of earlier runs, noting which versions they cover."""
+def _build_checked_star(
+    raw: Tables, warehouse: TableFolder, run_at: datetime, full_refresh: bool
+) -> Tables:
+    """Store the fact and dimensions, then their check results beside those of earlier runs."""
+    steps = [
+        partial(upsert_fact, warehouse.table(FACT), raw[RAW_SALES], full_refresh),
+        *(partial(rebuild_dimension, raw, warehouse, dimension) for dimension in DIMENSIONS),
+    ]
+    concurrently(warehouse.spark, steps)
+    star = {name: warehouse.read(name) for name in _STAR_TABLES}
     versions = {name: warehouse.table(name).version.number for name in star}
     results = run_checks(star, WAREHOUSE_CHECKS).withColumn("run_at", instant(run_at))
     this_run = F.col("run_at") == instant(run_at)
     warehouse.table(CHECK_RESULTS).replace_where(this_run, results, **run_note(run_at), **versions)
+    return star
 
 
 def _failed_tables(warehouse: TableFolder) -> list[str]:

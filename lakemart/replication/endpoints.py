@@ -30,7 +30,8 @@ class Lake(Protocol):
 
     def tables(self) -> list[str]: ...
 
-    def screen(self) -> None: ...
+    def screen(self) -> list[str]:
+        """Set bad records aside, and return the tables that have anything to read."""
 
     def mark(self, table: str) -> int | None: ...
 

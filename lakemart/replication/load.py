@@ -14,13 +14,12 @@ from lakemart.runtime import concurrently
 
 def full_load(lake: Lake, target: Target, run_at: datetime) -> DataFrame:
     """Replace each target table, whole or not at all, with all that the lake holds of it."""
-    lake.screen()
 
     def load(table: str) -> Outcome:
         written = target.replace(table, stamped(lake.read(table), run_at))
         return Outcome(WRITTEN if written else EMPTY, rows_written=written, mark=lake.mark(table))
 
-    return for_each_table(lake.spark, lake.tables(), load, run_at)
+    return for_each_table(lake.spark, lake.screen(), load, run_at)
 
 
 def incremental_load(

@@ -42,6 +42,9 @@ SNAPSHOT_TABLES = (
     SALESPERSON.raw_table,
     API_PAYLOADS,
 )
+_STORED_FIGURES = (
+    "table_name string, rows_written bigint, distinct_keys bigint, mark bigint, null_cells bigint"
+)
 
 
 def _new_lake(spark: SparkSession) -> BatchLake:
@@ -84,15 +87,12 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _new_target(spark)
     load.full_load(lake, target, LAST_MORNING)
     load.full_load(lake, target, LAST_MORNING)
-    totals = stacked(
-        {table: control_totals(target.read(table)) for table in target.tables()}
-        or {"": control_totals(small_table(spark, [], "row_key bigint"))}
-    )
-    return (
-        lake.summary()
-        .select("table_name", "files_read", "files_skipped", "rows_rejected")
-        .join(totals.drop("text_chars"), "table_name")
-    )
+    totals = small_table(spark, [], _STORED_FIGURES)
+    for table in target.tables():
+        figures = control_totals(target.read(table)).drop("text_chars")
+        totals = totals.unionByName(figures.withColumn("table_name", F.lit(table)))
+    report = lake.summary().drop("mark", "first_column").join(totals, "table_name", "left")
+    return report.fillna(0, ["rows_written", "distinct_keys", "null_cells"])
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:

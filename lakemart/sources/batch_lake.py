@@ -9,7 +9,6 @@ import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from itertools import groupby
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from lakemart.functions.columns import column
 from lakemart.operators.joins import union_all
 from lakemart.operators.marks import above_mark, is_ahead, is_whole_number
 from lakemart.sources.csv_files import read_csv, write_csv
-from lakemart.sources.files import Folder, folder_name
+from lakemart.sources.files import Folder, folder_name, name_of_folder
 
 _SUMMARY_FILE = "_batch.json"
 
@@ -43,7 +42,7 @@ class BatchLake:
         self.location = location.rstrip("/")
 
     def tables(self) -> list[str]:
-        names = map(unquote, Folder(self.spark, self.location).names())
+        names = map(name_of_folder, Folder(self.spark, self.location).names())
         return [name for name in names if self._labels(name)]
 
     def batches(self, table: str) -> list[Batch]:
@@ -64,8 +63,9 @@ class BatchLake:
     def mark(self, table: str) -> int | None:
         return max((b.mark for b in self.batches(table) if b.mark is not None), default=None)
 
-    def screen(self) -> None:
+    def screen(self) -> list[str]:
         """There is nothing to set aside: every batch was written from typed rows."""
+        return self.tables()
 
     def read(self, table: str, above: int | None = None, latest_only: bool = False) -> DataFrame:
         """A table's rows. Batches that end at or below the mark `above` aren't opened."""
@@ -110,7 +110,7 @@ class BatchLake:
         return Folder(self.spark, f"{self.location}/{folder_name(table)}")
 
     def _labels(self, table: str) -> list[str]:
-        return [unquote(name) for name in self._folder(table).names()]
+        return [name_of_folder(name) for name in self._folder(table).names()]
 
     def _path(self, table: str, label: str) -> str:
         return f"{self.location}/{folder_name(table)}/{folder_name(label)}"

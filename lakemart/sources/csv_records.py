@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructType
 from lakemart.functions import csv_text
 from lakemart.functions.columns import evaluated_once
 from lakemart.functions.paths import table_from_path
+from lakemart.operators.upsert import KeySet
 from lakemart.runtime import spread
 from lakemart.sources.tables import Table
 
@@ -48,7 +49,7 @@ def newest_path() -> Column:
 def newest_files(files: DataFrame) -> DataFrame:
     """Each table's newest file that has a header."""
     newest = with_header(files).groupBy("table_name").agg(newest_path().alias("file_path"))
-    return files.join(newest.select("file_path"), "file_path", "semi")
+    return KeySet(newest, "file_path").matching(files)
 
 
 def split_records(files: DataFrame, **per_file: Column) -> DataFrame:

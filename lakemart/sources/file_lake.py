@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.paths import in_table
+from lakemart.functions.times import instant
 from lakemart.operators.joins import lookup
 from lakemart.operators.marks import INGESTION_TIME, above_mark
 from lakemart.runtime import cached
@@ -55,14 +56,16 @@ class FileLake:
         names = with_table(self._files).select("table_name").distinct().collect()
         return sorted(name for (name,) in names)
 
-    def screen(self) -> None:
-        """Index the files not seen before and quarantine their bad records."""
-        new_files = self._files
-        if self._index.exists():
-            new_files = new_files.join(self._index.read(), FILE_IDENTITY, "anti")
-        if not self._index.exists() or not new_files.isEmpty():
+    def screen(self) -> list[str]:
+        """Index the files not seen before and quarantine their bad records.
+
+        Returns the tables that have a file with a header; a blank upload must not empty a target.
+        """
+        new_files = self._unseen_files() if self._index.exists() else self._files
+        if new_files is not None:
             self._admit(new_files)
         self._summaries = {row.table_name: row for row in self.summary().collect()}
+        return sorted(table for table, summary in self._summaries.items() if summary.files_read)
 
     def summary(self) -> DataFrame:
         """One row per screened table: its files, bad records, mark and key column."""
@@ -98,6 +101,12 @@ class FileLake:
         good = check_records(files, self._schemas).where("is_good")
         return above_mark(good.select(*columns), above)
 
+    def _unseen_files(self) -> DataFrame | None:
+        """Paths and times alone give the oldest unseen file; no older content is then read."""
+        unseen = self._files.join(self._index.read(), FILE_IDENTITY, "anti")
+        oldest = unseen.agg(F.min("modified_at")).first()[0]
+        return unseen.where(F.col("modified_at") >= instant(oldest)) if oldest else None
+
     def _undeclared_key(self, table: str) -> str:
         """The first column of the table's oldest file, if that can name a target column."""
         name = self._summaries[table].first_column

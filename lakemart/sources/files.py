@@ -1,17 +1,22 @@
 """Listing folders and publishing small files on whatever file system a path names."""
 
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+_NO_NAME = "%"
 
-def folder_name(table: str) -> str:
-    """A table name as one safe, visible path segment. `urllib.parse.unquote` reverses it."""
-    if not table:
-        raise ValueError("A table needs a name")
-    name = quote(table, safe="")
-    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
+
+def folder_name(name: str) -> str:
+    """Any name as one safe path segment that Spark doesn't take for hidden."""
+    escaped = quote(name, safe="") or _NO_NAME
+    return f"%{ord(escaped[0]):02X}{escaped[1:]}" if escaped[0] in "._" else escaped
+
+
+def name_of_folder(folder: str) -> str:
+    """The reverse of `folder_name`."""
+    return "" if folder == _NO_NAME else unquote(folder)
 
 
 class Folder:

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from lakemart.functions.columns import quoted
 from lakemart.operators.marks import high_water_mark
 from lakemart.operators.upsert import KeySet, require_same_columns
-from lakemart.sources.files import Folder, folder_name
+from lakemart.sources.files import Folder, folder_name, name_of_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 Note = str | int
@@ -180,7 +180,7 @@ class TableFolder:
         return Table(self.spark, f"{self.location}/{folder_name(name)}", split_by)
 
     def tables(self) -> list[str]:
-        names = map(unquote, Folder(self.spark, self.location).names())
+        names = map(name_of_folder, Folder(self.spark, self.location).names())
         return [name for name in names if self.table(name).exists()]
 
     def read(self, table: str) -> DataFrame:

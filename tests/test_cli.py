@@ -30,14 +30,14 @@ def test_list_describes_every_query(capsys):
 
 
 def test_checks_and_freshness_set_the_exit_code(raw, awkward_data):
-    assert main(["check", "--raw", raw]) == 0
-    assert main(["check", "--raw", awkward_data]) == 1
-    assert main(["freshness", "--raw", raw, "--run-at", "2024-01-02T01:00+01:00"]) == 0
-    assert main(["freshness", "--raw", raw, "--run-at", "2024-01-02T00:00:01"]) == 1
+    assert main(["check", "--source", raw]) == 0
+    assert main(["check", "--source", awkward_data]) == 1
+    assert main(["freshness", "--source", raw, "--run-at", "2024-01-02T01:00+01:00"]) == 0
+    assert main(["freshness", "--source", raw, "--run-at", "2024-01-02T00:00:01"]) == 1
 
 
 def test_a_built_warehouse_answers_sql(raw, warehouse, capsys):
-    assert main(["refresh", "--raw", raw, "--warehouse", warehouse.location]) == 0
+    assert main(["refresh", "--source", raw, "--warehouse", warehouse.location]) == 0
     query = "SELECT total_spent FROM customer_monthly_purchases"
     assert main(["sql", query, "--warehouse", warehouse.location]) == 0
     assert "19.90" in capsys.readouterr().out
@@ -63,5 +63,5 @@ def test_delivered_files_load_as_a_batch_or_a_stream(spark, warehouse, tmp_path)
 
 
 def test_a_query_can_be_saved(spark, raw, tmp_path):
-    main(["query", "product_abc_classes", "--raw", raw, "--output", str(tmp_path / "out")])
+    main(["query", "product_abc_classes", "--data", raw, "--output", str(tmp_path / "out")])
     assert values(spark.read.parquet(str(tmp_path / "out")), "abc_class") == ["A"]

@@ -135,6 +135,14 @@ def test_bad_records_are_quarantined_once(deliver, warehouse, tmp_path, stop_bef
     assert rejected == Counter([("coupons/a b.csv", "x,y"), ("coupons/c.csv", "3")])
 
 
+def test_only_a_file_with_a_header_can_empty_a_target(spark, deliver, warehouse, tmp_path):
+    for table in ("blank", "coupons"):
+        warehouse.replace(table, spark.range(1))
+    files = deliver({"blank/blank.csv": "\n", "coupons/coupons.csv": "coupon_id,code\n"})
+    full_load(FileLake(files, declared_schemas(), str(tmp_path / "screening")), warehouse, day(1))
+    assert [warehouse.read(table).count() for table in ("blank", "coupons")] == [1, 0]
+
+
 def test_an_unreadable_target_stops_the_load_before_any_write(spark, deliver, warehouse, tmp_path):
     warehouse.replace("coupons", spark.range(1))
     for file in Path(warehouse.location).rglob("*.parquet"):

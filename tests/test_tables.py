@@ -88,7 +88,7 @@ def test_a_writer_that_was_overtaken_fails_instead_of_losing_rows(spark, table):
 
 
 def test_table_names_cannot_leave_or_hide_in_their_folder(spark, warehouse):
-    names = ["..", "../out", "_hidden", "a[1]*", "depots.v2"]
+    names = ["", "..", "../out", "_hidden", "a[1]*", "depots.v2"]
     for name in names:
         warehouse.replace(name, spark.range(1))
     assert sorted(warehouse.tables()) == names
