@@ -6,7 +6,7 @@ As in the marts, a join drops a sale whose key is unknown and repeats one whose
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.measures import money, money_sum, whole_sum
+from lakemart.functions.measures import money, money_sum, weighted_sum, whole_sum
 from lakemart.functions.text import folded
 from lakemart.functions.times import month_start
 from lakemart.operators.joins import lookup, weighted_star_join
@@ -18,10 +18,6 @@ from lakemart.star import CUSTOMER, PRODUCT, RAW_SALES, SALESPERSON, Tables
 YEAR_BEFORE_DAYS = 364
 
 
-def _weighted(measure: str) -> Column:
-    return F.col(measure) * F.col("weight")
-
-
 def by_currency(sales: DataFrame, customers: DataFrame, currencies: DataFrame) -> DataFrame:
     """Monthly sales by the currency of the customer's country; null where the lookup has none."""
     country = folded("country").alias("country")
@@ -38,9 +34,9 @@ def by_currency(sales: DataFrame, customers: DataFrame, currencies: DataFrame) -
         lookup(monthly, payers, ["customer_id"])
         .groupBy("month_start", "currency_code")
         .agg(
-            F.sum(_weighted("sales_rows")).alias("sales_rows"),
+            weighted_sum("sales_rows").alias("sales_rows"),
             F.count("*").alias("customers"),
-            money_sum(_weighted("total_amount")).alias("total_amount"),
+            money(weighted_sum("total_amount")).alias("total_amount"),
         )
     )
 
@@ -59,8 +55,8 @@ def cube(raw: Tables) -> DataFrame:
         .groupBy(*axes)
         .agg(
             F.sum("weight").alias("sales_rows"),
-            F.sum(_weighted("quantity")).alias("total_quantity"),
-            F.sum(_weighted("total_amount")).alias("total_amount"),
+            weighted_sum("quantity").alias("total_quantity"),
+            weighted_sum("total_amount").alias("total_amount"),
         )
     )
     totals = finest.cube(*axes).agg(
@@ -79,8 +75,8 @@ def top_products(sales: DataFrame, salespeople: DataFrame, places: int = 5) -> D
         weighted_star_join(sales.dropna(subset=["product_id", "date"]), regions)
         .groupBy("region", month_start("date").alias("month_start"), "product_id")
         .agg(
-            money_sum(_weighted("total_amount")).alias("total_amount"),
-            whole_sum(_weighted("quantity")).alias("total_quantity"),
+            money(weighted_sum("total_amount")).alias("total_amount"),
+            F.zeroifnull(weighted_sum("quantity")).alias("total_quantity"),
         )
     )
     # Spark applies the limit in each task before the shuffle, so only contenders travel.
@@ -120,7 +116,7 @@ def daily_trend(sales: DataFrame, products: DataFrame, calendar: DataFrame) -> D
     """Each category's sales on every calendar day, with trailing sums and the year before."""
     categories = products.select("product_id", "category")
     sold = weighted_star_join(sales.dropna(subset="date"), {"product_id": categories}).select(
-        "category", "date", _weighted("total_amount").alias("amount")
+        "category", "date", F.expr("total_amount * weight AS amount")
     )
     # The list of days and the windows below are bounded by the calendar, not by the sales.
     calendar_days = calendar.agg(F.collect_set("date")).scalar()

@@ -21,6 +21,11 @@ def records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 1)
 
 
+def body_records(content: Column) -> Column:
+    """A file's records after the header."""
+    return F.filter(records(content), lambda record, position: position > 0)
+
+
 def has_header(content: Column) -> Column:
     """Whether a file holds any record."""
     return content.rlike(_RECORD)

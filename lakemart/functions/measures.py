@@ -19,3 +19,8 @@ def money_sum(amount: Column | str) -> Column:
 def whole_sum(count: Column | str) -> Column:
     """The sum of whole numbers, 0 if there are none."""
     return F.coalesce(F.sum(count), F.lit(0))
+
+
+def weighted_sum(measure: str) -> Column:
+    """The sum of a measure over rows that each count `weight` times; null without any value."""
+    return F.sum(F.col(measure) * F.col("weight"))

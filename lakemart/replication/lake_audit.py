@@ -1,6 +1,6 @@
 """Reports on a lake of delivered CSV files: contents, drift, and files that were passed over."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions import csv_text
@@ -59,8 +59,9 @@ def inventory(files: DataFrame, schemas: Schemas) -> DataFrame:
 def newest_keys(files: DataFrame, schemas: Schemas) -> DataFrame:
     """The keys in each table's newest file, with that file's mark. No other file is parsed."""
     good = check_records(newest_files(files), schemas).where("is_good")
-    mark = F.max("row_key").over(Window.partitionBy("file_path"))
-    return good.select("table_name", "file_path", "modified_at", "row_key", mark.alias("mark"))
+    keys = checkpointed(good.select("table_name", "file_path", "modified_at", "row_key"))
+    marks = keys.groupBy("file_path").agg(F.max("row_key").alias("mark"))
+    return lookup(keys, marks, ["file_path"])
 
 
 def inferred_types(files: DataFrame) -> DataFrame:

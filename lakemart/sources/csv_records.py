@@ -24,6 +24,8 @@ from lakemart.sources.tables import Table
 Schemas = Mapping[str, StructType]
 
 FILE_IDENTITY = ["file_path", "modified_at"]
+_LARGE_FILE_BYTES = 1 << 20
+_SLICE_RECORDS = 2_000
 
 
 def with_table(files: DataFrame) -> DataFrame:
@@ -56,26 +58,31 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     """One row per record after the header, with `header`, `record` (its text) and `fields`.
 
     A file without such records keeps one row whose record is null. The `per_file` columns may
-    read `header` and are computed once per file.
+    read `header` and are computed once per file. Quoted line breaks force one task to find all of
+    a file's records, but those of a large file then go to other tasks in slices.
     """
-    header, records, record, fields = _splitting()
+    is_large, header_and_records, slices, fields = _splitting()
+    small = spread(files.where(~is_large), "file_path").withColumns(header_and_records)
+    large = files.where(is_large).withColumns(header_and_records).withColumn("records", slices)
     return (
-        spread(files, "file_path")
-        .withColumns({"header": header, "records": records})
+        small.drop("content")
+        .unionByName(large.drop("content").hint("rebalance"))
         .withColumns(per_file)
-        .withColumn("record", record)
-        .drop("content", "records")
+        .withColumn("record", F.explode_outer("records"))
+        .drop("records")
         .withColumn("fields", fields)
     )
 
 
 @cache
-def _splitting() -> tuple[Column, Column, Column, Column]:
+def _splitting() -> tuple[Column, dict[str, Column], Column, Column]:
     content, records = F.col("content"), F.col("records")
+    last = F.greatest(F.array_size(records), F.lit(1))
+    starts = F.sequence(F.lit(1), last, F.lit(_SLICE_RECORDS))
     return (
-        csv_text.header(content),
-        csv_text.records(content),
-        F.explode_outer(F.slice(records, 2, F.size(records))),
+        F.octet_length(content) > _LARGE_FILE_BYTES,
+        {"header": csv_text.header(content), "records": csv_text.body_records(content)},
+        F.explode(F.transform(starts, lambda at: F.slice(records, at, _SLICE_RECORDS))),
         evaluated_once(csv_text.fields(F.col("record"))),
     )
 

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions.columns import any_of
-from lakemart.functions.measures import money_sum, whole_sum
+from lakemart.functions.measures import money_sum, weighted_sum
 from lakemart.functions.times import hour_start, micros_between
 from lakemart.operators.joins import count_matches, is_orphan, weighted_star_join
 from lakemart.operators.periods import merge_close_periods
 from lakemart.quality.freshness import Limits
-from lakemart.runtime import checkpointed
 from lakemart.sources.tables import TableFolder
 from lakemart.star import DIMENSIONS, SALE_COLUMNS, Tables, raw_dimensions
 from lakemart.streaming.runner import MicroBatch, start
@@ -24,35 +23,38 @@ _WEEK_DAYS = 7
 def total_by_region(
     sales: DataFrame, output: TableFolder, salespeople: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each region's sales per day and over the seven days up to it.
-
-    The daily totals are a streaming aggregation, whose state is bounded by regions times days.
-    """
+    """Keep each region's sales per day and over the seven days up to it."""
     table = output.table(REGION_SALES)
     regions = {"salesperson_id": salespeople.select("salesperson_id", "region")}
-    daily = (
-        weighted_star_join(sales.dropna(subset="date"), regions)
-        .groupBy("region", "date")
-        .agg(
-            F.sum("weight").alias("rows"),
-            money_sum(F.col("total_amount") * F.col("weight")).alias("amount"),
+
+    def add_up(windows: DataFrame) -> DataFrame:
+        return windows.groupBy("region", "window_end").agg(
+            F.sum("day_rows").alias("day_rows"),
+            money_sum("day_amount").alias("day_amount"),
+            F.sum("week_rows").alias("week_rows"),
+            money_sum("week_amount").alias("week_amount"),
         )
-    )
-    ahead, rows, amount = F.col("ahead"), F.col("rows"), F.col("amount")
 
     def apply(batch: MicroBatch) -> None:
-        table.replace(
-            batch.rows.withColumn("ahead", F.explode(F.lit(list(range(_WEEK_DAYS)))))
-            .groupBy("region", F.date_add("date", ahead).alias("window_end"))
-            .agg(
-                whole_sum(F.when(ahead == 0, rows)).alias("day_rows"),
-                money_sum(F.when(ahead == 0, amount)).alias("day_amount"),
-                F.sum(rows).alias("week_rows"),
-                money_sum(amount).alias("week_amount"),
+        # A day's total, not each sale, is handed to the seven windows that the day is in.
+        windows = (
+            weighted_star_join(batch.rows, regions)
+            .groupBy("region", "date")
+            .agg(F.sum("weight").alias("week_rows"), weighted_sum("total_amount").alias("amount"))
+            .withColumn("ahead", F.explode(F.lit(list(range(_WEEK_DAYS)))))
+            .selectExpr(
+                "region",
+                "date + ahead AS window_end",
+                "if(ahead = 0, week_rows, 0) AS day_rows",
+                "if(ahead = 0, amount, 0) AS day_amount",
+                "week_rows",
+                "amount AS week_amount",
             )
         )
+        batch.fold_into(table, windows, "window_end", add_up)
 
-    return start(REGION_SALES, daily, output, apply, every, mode="complete")
+    dated = sales.dropna(subset="date").select("salesperson_id", "date", "total_amount")
+    return start(REGION_SALES, dated, output, apply, every)
 
 
 def monitor_quality(
@@ -74,19 +76,15 @@ def monitor_quality(
         "error_rows": status == "error",
     }
 
-    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
-        hours = stored.unionByName(new).groupBy("hour_start")
-        return hours.agg(*(F.sum(name).alias(name) for name in figures))
+    def add_up(hours: DataFrame) -> DataFrame:
+        return hours.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in figures))
 
     def apply(batch: MicroBatch) -> None:
-        if not batch.is_new_to(table):
-            return
-        hours = (
-            count_matches(batch.rows, dimensions)
-            .groupBy(hour_start(landed_at).alias("hour_start"))
-            .agg(*(F.count_if(condition).alias(name) for name, condition in figures.items()))
+        flags = count_matches(batch.rows, dimensions).select(
+            hour_start(landed_at).alias("hour_start"),
+            *(condition.cast("int").alias(name) for name, condition in figures.items()),
         )
-        table.merge(checkpointed(hours), "hour_start", add_up, **batch.note)
+        batch.fold_into(table, flags, "hour_start", add_up)
 
     watched = sales.select(*SALE_COLUMNS, "_synced_at", "_landed_at")
     return start(HOURLY_QUALITY, watched, output, apply, every)
@@ -103,20 +101,13 @@ def track_spells(
     ]
 
     def spells(periods: DataFrame) -> DataFrame:
-        return merge_close_periods(periods, "customer_id", max_gap_days, *totals)
+        distinct = periods.groupBy("customer_id", "first_date", "last_date").agg(*totals)
+        return merge_close_periods(distinct, "customer_id", max_gap_days, *totals)
 
     def apply(batch: MicroBatch) -> None:
-        if not batch.is_new_to(table):
-            return
-        days = batch.rows.groupBy("customer_id", "first_date").agg(*totals)
-        table.merge(
-            checkpointed(spells(days.withColumn("last_date", F.col("first_date")))),
-            "customer_id",
-            lambda stored, new: spells(stored.unionByName(new)),
-            **batch.note,
-        )
+        batch.fold_into(table, batch.rows, "customer_id", spells)
 
     purchases = sales.dropna(subset=["customer_id", "date"]).selectExpr(
-        "customer_id", "date AS first_date", "1 AS sales_rows", "total_amount"
+        "customer_id", "date AS first_date", "date AS last_date", "1 AS sales_rows", "total_amount"
     )
     return start(PURCHASE_SPELLS, purchases, output, apply, every)

@@ -28,8 +28,7 @@ def track_history(
     log, history = output.table(f"{dimension.name}_changes"), output.table(name)
 
     def apply(batch: MicroBatch) -> None:
-        if batch.is_new_to(log):
-            log.append(batch.rows, **batch.note)
+        batch.append_to(log, batch.rows)
         if not batch.is_new_to(history):
             return
         changes = checkpointed(log.rows_like(batch.rows, key).distinct())

@@ -11,7 +11,7 @@ from lakemart.operators.joins import lookup
 from lakemart.operators.marks import INGESTION_TIME
 from lakemart.runtime import cached, concurrently
 from lakemart.sources.csv_records import bad_records, good_rows, typed_records
-from lakemart.sources.tables import Table, TableFolder
+from lakemart.sources.tables import TableFolder
 from lakemart.star import SALE_COLUMNS
 from lakemart.streaming.runner import MicroBatch, start
 from lakemart.warehouse.fact import winning_deliveries
@@ -21,11 +21,6 @@ DISTINCT_SALES = "distinct_sales"
 CURRENT_SALES = "current_sales"
 
 
-def _append_once(batch: MicroBatch, table: Table, rows: DataFrame) -> None:
-    if batch.is_new_to(table):
-        table.append(rows, **batch.note)
-
-
 def load_files(
     files: DataFrame, output: TableFolder, table: str, schema: StructType, every: str | None = None
 ) -> StreamingQuery:
@@ -40,8 +35,8 @@ def load_files(
         with cached(typed_records(batch.rows, table, schema)) as records:
             good = good_rows(records).withColumn(INGESTION_TIME, now)
             writes = [
-                partial(_append_once, batch, target, good),
-                partial(_append_once, batch, quarantine, bad_records(records)),
+                partial(batch.append_to, target, good),
+                partial(batch.append_to, quarantine, bad_records(records)),
             ]
             concurrently(output.spark, writes)
 
@@ -79,18 +74,13 @@ def upsert_sales(sales: DataFrame, output: TableFolder, every: str | None = None
             F.min("first_landed_at").alias("first_landed_at"),
         )
 
-    def merge(batch: MicroBatch) -> None:
-        if batch.is_new_to(fact):
-            tallies = {"deliveries": F.lit(1), "first_landed_at": F.col("_landed_at")}
-            fact.merge(
-                winners(batch.rows.where(has_id).withColumns(tallies)),
-                "sales_id",
-                lambda stored, new: winners(stored.unionByName(new)),
-                **batch.note,
-            )
-
     def apply(batch: MicroBatch) -> None:
-        set_aside = partial(_append_once, batch, quarantine, batch.rows.where(~has_id))
-        concurrently(output.spark, [partial(merge, batch), set_aside])
+        tallies = {"deliveries": F.lit(1), "first_landed_at": F.col("_landed_at")}
+        deliveries = batch.rows.where(has_id).withColumns(tallies)
+        writes = [
+            partial(batch.fold_into, fact, deliveries, "sales_id", winners),
+            partial(batch.append_to, quarantine, batch.rows.where(~has_id)),
+        ]
+        concurrently(output.spark, writes)
 
     return start(CURRENT_SALES, stage(sales, [*SALE_COLUMNS, "_landed_at"]), output, apply, every)

@@ -53,8 +53,8 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's daily and seven-day sales totals."""
     raw = RawTables(spark, data_dir)
-    salespeople = raw[SALESPERSON.raw_table]
-    output = _replayed(figures.total_by_region, raw[RAW_SALES], salespeople=salespeople)
+    sales = raw[RAW_SALES].select("salesperson_id", "date", "total_amount", "_landed_at")
+    output = _replayed(figures.total_by_region, sales, salespeople=raw[SALESPERSON.raw_table])
     return output.read(figures.REGION_SALES)
 
 
@@ -66,5 +66,6 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_purchase_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's spells of buying without a pause of over 30 days."""
-    output = _replayed(figures.track_spells, RawTables(spark, data_dir)[RAW_SALES])
-    return output.read(figures.PURCHASE_SPELLS)
+    raw = RawTables(spark, data_dir)
+    sales = raw[RAW_SALES].select("customer_id", "date", "total_amount", "_landed_at")
+    return _replayed(figures.track_spells, sales).read(figures.PURCHASE_SPELLS)

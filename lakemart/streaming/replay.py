@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.functions.times import instant
 from lakemart.plans.replay import QUARTER_CLOSES
-from lakemart.runtime import scratch_folder
+from lakemart.runtime import concurrently, scratch_folder
 from lakemart.sources.files import Folder
 
 
@@ -22,10 +23,17 @@ def replay(rows: DataFrame, arrived_at: str, job: Callable[[DataFrame], Streamin
     spark = rows.sparkSession
     inbox = Folder(spark, scratch_folder(spark, "inbox"))
     first, second = (F.col(arrived_at) <= instant(close) for close in QUARTER_CLOSES[:2])
-    for deliveries in ([first], [second & ~first, ~second]):
-        delivered = len(inbox.names())
-        for delivery in deliveries:
-            rows.where(delivery).write.mode("append").parquet(inbox.path)
-        files_per_batch = math.ceil((len(inbox.names()) - delivered) / len(deliveries))
-        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    arrivals = {"before-stop": [first], "after-stop": [second & ~first, ~second]}
+
+    def prepare(name: str) -> None:
+        for delivery in arrivals[name]:
+            rows.where(delivery).write.mode("append").parquet(f"{inbox.path}/_{name}")
+
+    concurrently(spark, [partial(prepare, name) for name in arrivals])
+    for name, deliveries in arrivals.items():
+        inbox.publish(f"_{name}", name)
+        files = len(Folder(spark, f"{inbox.path}/{name}").names())
+        reader = spark.readStream.schema(rows.schema).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=math.ceil(files / len(deliveries))
+        )
         job(reader.parquet(inbox.path)).awaitTermination()

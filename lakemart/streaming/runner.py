@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lakemart.runtime import checkpointed
 from lakemart.sources.tables import Table, TableFolder
 
 
@@ -34,6 +35,22 @@ class MicroBatch:
             raise RuntimeError(f"{table.location} is ahead of the checkpoint of {self.stream}")
         return taken != self.number
 
+    def append_to(self, table: Table, rows: DataFrame) -> None:
+        """Append rows derived from this batch, unless the table already has them."""
+        if self.is_new_to(table):
+            table.append(rows, **self.note)
+
+    def fold_into(
+        self, table: Table, rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Fold rows derived from this batch into the stored rows of their keys, once.
+
+        `fold` is an aggregation that can be applied again to its own results, such as a sum.
+        """
+        if self.is_new_to(table):
+            folded = checkpointed(fold(rows)) if table.exists() else fold(rows)
+            table.merge(folded, key, lambda stored, new: fold(stored.unionByName(new)), **self.note)
+
 
 def start(
     name: str,
@@ -41,7 +58,6 @@ def start(
     output: TableFolder,
     apply: Callable[[MicroBatch], None],
     every: str | None = None,
-    mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a stream, with its checkpoint kept beside its tables.
 
@@ -49,8 +65,7 @@ def start(
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(lambda rows, number: apply(MicroBatch(name, number, rows)))
+        stream.writeStream.foreachBatch(lambda rows, number: apply(MicroBatch(name, number, rows)))
         .option("checkpointLocation", f"{output.location}/_checkpoints/{name}")
         .trigger(**trigger)
         .start()

@@ -14,14 +14,14 @@ from lakemart.operators.history import (
     versions_from_changes,
 )
 from lakemart.operators.ordered import Ordered
-from lakemart.runtime import cached
+from lakemart.runtime import checkpointed
 from lakemart.sources.tables import Table, TableFolder
 from lakemart.star import Dimension
 from lakemart.warehouse.staging import stage
 
 
 class History:
-    """A dimension's history. Closed versions are stored apart and never read or written again."""
+    """A dimension's history. Closed versions are stored apart and never rewritten."""
 
     def __init__(self, warehouse: TableFolder, dimension: Dimension, close_deleted: bool = True):
         self._table = warehouse.table(dimension.history_table, split_by=["is_open"])
@@ -34,15 +34,16 @@ class History:
     def advance(self, members: DataFrame, run_at: datetime) -> None:
         """Take a snapshot of the raw dimension, which must have one row per member."""
         key = self._dimension.key
-        with cached(stage(members, self._dimension.columns)) as source:
-            require_member_keys(source, key)
-            if self._table.exists():
-                current = self._table.read().where("is_open").drop("is_open")
-                versions = advance_versions(current, source, key, run_at, self._close_deleted)
-            else:
-                versions = open_versions(source, key)
-            versions = versions.withColumn("is_open", F.col("valid_to").isNull())
-            self._table.replace_where(F.col("is_open"), versions)
+        # The rows that are checked are the rows that are stored, even if the source moves on.
+        source = checkpointed(stage(members, self._dimension.columns))
+        require_member_keys(source, key)
+        if self._table.exists():
+            current = self._table.read().where("is_open").drop("is_open")
+            versions = advance_versions(current, source, key, run_at, self._close_deleted)
+        else:
+            versions = open_versions(source, key)
+        versions = versions.withColumn("is_open", F.isnull("valid_to"))
+        self._table.replace_where(F.col("is_open"), versions)
 
     def advance_from_feed(self, feed: DataFrame, run_at: datetime) -> None:
         """Take a snapshot of the members that a change feed leaves standing."""

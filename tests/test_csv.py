@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from lakemart.functions import csv_text
 from lakemart.runtime import small_table
 from lakemart.sources.csv_files import read_csv, write_csv
-from lakemart.sources.csv_records import read_table
+from lakemart.sources.csv_records import check_records, read_table
 from lakemart.warehouse.dimensions import load_currency_lookup
 from tests.awkward import TEXTS
 from tests.builders import bag, day, raw_rows, values
@@ -70,6 +70,21 @@ def test_a_huge_quoted_field_is_read_whole(spark, table):
     assert rejected == Counter([("t/t.csv", "x,bad"), ("t/t.csv", "2")])
 
 
+def test_a_large_file_is_parsed_by_several_tasks(spark):
+    content = "id,body\n" + "".join(f'{n},"line\n{random.random()}"\n' for n in range(300_001))
+    files = raw_rows(
+        spark,
+        "lake_files",
+        {"file_path": "t/t.csv", "content": content},
+        {"file_path": "t/blank.csv", "content": "\n" * 2_000_000},
+    )
+    records = check_records(files, {}).withColumn("task", F.spark_partition_id())
+    figures = records.groupBy("file_path").agg(
+        F.count("*"), F.count_distinct("row_key"), F.count_distinct("task") > 1
+    )
+    assert bag(figures) == {("t/t.csv", 300_001, 300_001, True): 1, ("t/blank.csv", 1, 0, False): 1}
+
+
 def test_the_lookup_loads_from_a_spreadsheet_export_with_the_right_header(warehouse, tmp_path):
     good, wrong = tmp_path / "good.csv", tmp_path / "wrong.csv"
     good.write_bytes('\ufeffCountry,Currency,Currency_Code\r\n" Île, Sud ","",NA\r\n'.encode())

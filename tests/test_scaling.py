@@ -4,7 +4,6 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakemart.cli import named_queries
 from lakemart.operators import upsert
