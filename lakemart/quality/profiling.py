@@ -1,62 +1,66 @@
-"""Profiles from mergeable sketches: one pass over the data, and only sketches are shuffled."""
+"""Profiles from mergeable sketches: one pass over the data, and only sketches are shuffled.
+
+Sketches are merged per group of tasks first and then across those groups, so that no task has
+to take in one sketch from every task of a large scan.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from lakemart.functions.columns import column
+from lakemart.functions.columns import column, quoted
+from lakemart.functions.measures import whole_sum
 from lakemart.functions.sketches import distinct_sketch, quantile_sketch, quantiles, sketch_hash
 from lakemart.functions.times import micros_between, month_start
 from lakemart.operators.marks import increasing_key
 
+TASKS_PER_MERGE = 500
 # Counts from the frequent-items sketch are off by under 3.5 / _TRACKED_KEYS of all rows.
 _TRACKED_KEYS = 10_000
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: exact rows, nulls and longest text, and the estimated distinct values."""
-    # Hashes and lengths get a projection of their own, where they run as generated code.
-    measured, profiles = [], []
+    inputs, partials, profiles = [], [F.count("*").alias("rows")], []
     for number, field in enumerate(rows.schema):
-        value, hashed, length = column(field.name), f"hash_{number}", f"length_{number}"
+        hashed, length, filled = (f"{figure}_{number}" for figure in ("hash", "length", "filled"))
+        value = column(field.name)
         text = value if isinstance(field.dataType, StringType) else F.lit(None)
-        measured += [sketch_hash(value).alias(hashed), F.length(text).alias(length)]
+        # Hashes and lengths get a projection of their own, where they run as generated code.
+        inputs += [sketch_hash(value).alias(hashed), F.length(text).alias(length)]
+        partials += [
+            distinct_sketch(F.col(hashed)).alias(hashed),
+            F.max(length).alias(length),
+            F.count(hashed).alias(filled),
+        ]
         profile = F.struct(
             F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(hashed)).alias("null_count"),
+            whole_sum("rows").alias("row_count"),
+            whole_sum(F.col("rows") - F.col(filled)).alias("null_count"),
             F.max(length).alias("max_chars"),
-            F.hll_sketch_estimate(distinct_sketch(F.col(hashed))).alias("approx_distinct"),
+            F.hll_sketch_estimate(F.hll_union_agg(hashed)).alias("approx_distinct"),
         )
         profiles.append(profile)
-    summary = rows.select(measured).agg(F.array(*profiles).alias("profiles"))
-    return summary.select(F.inline("profiles"))
+    summaries = _by_task_group(rows.select(inputs)).agg(*partials)
+    return summaries.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def landing_lag(rows: DataFrame, permilles: Sequence[int] = (500, 900, 990, 999)) -> DataFrame:
     """Per month of landing, percentiles of how long after their sync stamp rows landed."""
     lag = micros_between(F.col("_synced_at"), F.col("_landed_at"))
-    months = (
-        rows.dropna(subset="_synced_at")
-        .groupBy(month_start("_landed_at").alias("month_start"))
-        .agg(F.count("*").alias("sales_rows"), quantile_sketch(lag).alias("sketch"))
-    )
-    lags = quantiles(F.col("sketch"), {permille: permille / 1000 for permille in permilles})
-    percentiles = months.select("*", F.explode(lags).alias("permille", "lag_micros"))
-    return percentiles.select("month_start", "permille", "sales_rows", "lag_micros")
+    dated = rows.withColumn("month_start", month_start("_landed_at"))
+    shares = {permille: permille / 1000 for permille in permilles}
+    found = _quantiles(dated, lag, shares, "month_start")
+    return found.toDF("month_start", "permille", "sales_rows", "lag_micros")
 
 
 def key_splits(rows: DataFrame, ranges: int = 32) -> DataFrame:
     """The keys that cut a table into ranges of near-equal size; none if it has no key."""
     key = column(increasing_key(rows)).cast("bigint")
-    summary = rows.agg(F.count(key).alias("key_rows"), quantile_sketch(key).alias("sketch"))
-    bounds = quantiles(F.col("sketch"), {split: split / ranges for split in range(1, ranges)})
-    splits = summary.select(
-        "key_rows", F.explode(F.when(F.col("key_rows") > 0, bounds)).alias("split_no", "upper_key")
-    )
-    return splits.select("split_no", "key_rows", "upper_key")
+    shares = {split: split / ranges for split in range(1, ranges)}
+    return _quantiles(rows, key, shares).toDF("split_no", "key_rows", "upper_key")
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -67,14 +71,35 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     cutoff = 0.75 * share
     candidates = int(1 / cutoff) + 1
     tracked = max(_TRACKED_KEYS, 20 * candidates)
-    tops = [F.expr(f"approx_top_k(`{name}`, {candidates}, {tracked})") for name in columns]
-    summary = rows.agg(
-        F.count("*").alias("all_rows"),
-        F.map_from_arrays(F.lit(list(columns)), F.array(*tops)).alias("tops"),
-    )
+    sketches = [F.expr(f"approx_top_k_accumulate({quoted(name)}, {tracked})") for name in columns]
+    by_column = F.map_from_arrays(F.lit(list(columns)), F.array(*sketches))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
-        summary.select("all_rows", F.explode("tops").alias("column_name", "top"))
-        .select("all_rows", "column_name", F.inline("top").alias("key_value", "approx_rows"))
-        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("all_rows") * cutoff))
-        .drop("all_rows")
+        _by_task_group(rows)
+        .agg(F.count("*").alias("rows"), by_column.alias("sketches"))
+        .select("rows", F.explode("sketches").alias("column_name", "sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
+        .select("rows", "column_name", F.inline("top").alias("key_value", "approx_rows"))
+        .where(F.isnotnull("key_value") & (F.col("approx_rows") >= F.col("rows") * cutoff))
+        .drop("rows")
+    )
+
+
+def _by_task_group(rows: DataFrame, *keys: str) -> GroupedData:
+    group = F.floor(F.spark_partition_id() / TASKS_PER_MERGE)
+    return rows.withColumn("_task_group", group).groupBy("_task_group", *keys)
+
+
+def _quantiles(rows: DataFrame, value: Column, shares: dict[int, float], *keys: str) -> DataFrame:
+    """Per group with a non-null value: each share's label, the number of values, the quantile."""
+    values = rows.select(*keys, value.alias("value")).dropna(subset="value")
+    merged = (
+        _by_task_group(values, *keys)
+        .agg(F.count("*").alias("count"), quantile_sketch(F.col("value")).alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("count").alias("count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     )
+    found = F.explode(F.when(F.col("count") > 0, quantiles(F.col("sketch"), shares)))
+    labelled = merged.select("*", found.alias("label", "value"))
+    return labelled.select(*keys, "label", "count", "value")

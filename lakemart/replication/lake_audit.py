@@ -88,7 +88,8 @@ def inferred_types(files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """The files whose header differs from that of their table's previous file, and how."""
     headers = with_header(files).withColumn("header", csv_text.header(F.col("content")))
-    in_order = Ordered.split(headers.drop("content"), ["table_name"], ["modified_at", "file_path"])
+    headers = checkpointed(headers.drop("content"))
+    in_order = Ordered.split(headers, ["table_name"], ["modified_at", "file_path"])
     pairs = in_order.scan(previous=last_before(F.struct("file_path", "header"))).rows
     now, before = F.col("header"), F.col("previous.header")
 

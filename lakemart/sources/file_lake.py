@@ -49,7 +49,7 @@ class FileLake:
         self._schemas = schemas
         stored = TableFolder(self.spark, location)
         self.quarantine = stored.table("quarantine")
-        self._index = stored.table("file_index")
+        self.index = stored.table("file_index")
         self._summaries: dict[str, Row] = {}
 
     def tables(self) -> list[str]:
@@ -61,7 +61,7 @@ class FileLake:
 
         Returns the tables that have a file with a header; a blank upload must not empty a target.
         """
-        new_files = self._unseen_files() if self._index.exists() else self._files
+        new_files = self._unseen_files() if self.index.exists() else self._files
         if new_files is not None:
             self._admit(new_files)
         self._summaries = {row.table_name: row for row in self.summary().collect()}
@@ -69,7 +69,7 @@ class FileLake:
 
     def summary(self) -> DataFrame:
         """One row per screened table: its files, bad records, mark and key column."""
-        present = self._index.read().join(self._files, FILE_IDENTITY, "semi")
+        present = self.index.read().join(self._files, FILE_IDENTITY, "semi")
         return present.groupBy("table_name").agg(
             F.count("first_column").alias("files_read"),
             F.count_if(F.col("first_column").isNull()).alias("files_skipped"),
@@ -92,7 +92,7 @@ class FileLake:
             files = newest_files(files)
         if above is not None:
             ahead = (F.col("table_name") == table) & (F.col("max_key") > above)
-            oldest_needed = self._index.read().where(ahead).agg(F.min("modified_at"))
+            oldest_needed = self.index.read().where(ahead).agg(F.min("modified_at"))
             files = files.where(F.col("modified_at") >= oldest_needed.scalar())
         if table in self._schemas:
             columns = declared_columns(self._schemas[table])
@@ -103,7 +103,7 @@ class FileLake:
 
     def _unseen_files(self) -> DataFrame | None:
         """Paths and times alone give the oldest unseen file; no older content is then read."""
-        unseen = self._files.join(self._index.read(), FILE_IDENTITY, "anti")
+        unseen = self._files.join(self.index.read(), FILE_IDENTITY, "anti")
         oldest = unseen.agg(F.min("modified_at")).first()[0]
         return unseen.where(F.col("modified_at") >= instant(oldest)) if oldest else None
 
@@ -122,12 +122,13 @@ class FileLake:
         )
         with cached(verdicts):
             bad = verdicts.select(*FILE_IDENTITY, "table_name", "record").dropna(subset="record")
-            if self.quarantine.exists():
-                # A run may have stopped between the two writes.
+            indexed = self.index.version.number if self.index.exists() else 0
+            if self.quarantine.note("after_index_version") == indexed:
+                # The last run stopped between its two writes.
                 done = self.quarantine.read().select(*FILE_IDENTITY).distinct()
                 bad = lookup(bad, done, FILE_IDENTITY, "anti")
-            self.quarantine.append(bad)
-            self._index.append(
+            self.quarantine.append(bad, after_index_version=indexed)
+            self.index.append(
                 verdicts.groupBy(*FILE_IDENTITY, "table_name", "first_column").agg(
                     F.count("record").alias("bad_records"), F.max("row_key").alias("max_key")
                 )

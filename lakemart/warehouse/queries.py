@@ -84,7 +84,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the four dimension tables, side by side, after two rebuilds."""
+    """The rows of the four dimension tables, in common columns, after two rebuilds."""
     raw, warehouse = RawTables(spark, data_dir), _new_warehouse(spark)
     rebuild_dimensions(raw, warehouse)
     stored = dict(rebuild_dimensions(raw, warehouse))

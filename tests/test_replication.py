@@ -120,13 +120,14 @@ def test_sync_between_two_databases(spark, lake):
     assert bag(target.read("b")) == Counter([(1, "", day(1)), (2, "", day(2))])
 
 
-def test_bad_records_are_quarantined_once(deliver, warehouse, tmp_path, stop_before_commit):
+@pytest.mark.parametrize("stopped", ["quarantine", "file_index", "coupons"])
+def test_bad_records_are_quarantined_once(deliver, warehouse, stop_before_commit, stopped):
     def load(contents, number):
-        lake = FileLake(deliver(contents), declared_schemas(), str(tmp_path / "screening"))
+        lake = FileLake(deliver(contents), declared_schemas(), warehouse.location)
         incremental_load(lake, warehouse, day(number))
         return lake
 
-    stop_before_commit(warehouse.table("coupons"))
+    stop_before_commit(warehouse.table(stopped))
     with pytest.raises(InterruptedError):
         load({"coupons/a b.csv": "coupon_id,code\n1,007\nx,y\n", "coupons/none.csv": ""}, 1)
     lake = load({"coupons/c.csv": "code,coupon_id\nNA,2\n3\n"}, 2)

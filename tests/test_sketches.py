@@ -17,6 +17,11 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(autouse=True)
+def merge_across_task_groups(monkeypatch):
+    monkeypatch.setattr(profiling, "TASKS_PER_MERGE", 3)
+
+
 def read(folder, table):
     return pq.read_table(f"{folder}/{table}.parquet")
 
@@ -43,6 +48,13 @@ def test_column_profile(spark, data):
     assert not profiles
 
 
+def test_values_seen_by_many_tasks_count_once(spark):
+    rows = spark.range(900_000, numPartitions=12).selectExpr("nullif(id % 100000, 0) AS id")
+    [profile] = profiling.column_profile(rows).collect()
+    assert profile[:4] == ("id", 900_000, 9, None)
+    assert_near_count(profile.approx_distinct, 99_999)
+
+
 def test_distinct_buyers(spark, data):
     categories, buyers = defaultdict(set), defaultdict(set)
     for product in read(data, "dimproduct").to_pylist():
