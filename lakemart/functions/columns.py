@@ -1,9 +1,10 @@
 """General helpers for building expressions."""
 
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import cache, reduce, wraps
 from operator import and_, or_
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +35,13 @@ def evaluated_once(value: Column) -> Column:
     The result is a generator, so a projection should hold only one.
     """
     return F.explode(F.array(value))
+
+
+def built_once(build: Callable) -> Callable:
+    """Decorator: remember a large expression, which takes thousands of calls into the JVM."""
+
+    @cache
+    def in_context(context: SparkContext, *arguments):
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: in_context(SparkContext.getOrCreate(), *arguments))

@@ -1,7 +1,7 @@
 """Scores for sales whose quantity, amount or date looks mistyped although it passes the checks.
 
 Each sale has three deviations on a log scale: its unit price from the list price of its day, its
-quantity from the product's usual one, and the days from its date to its landing. What is normal
+quantity above the product's usual one, and the days from its date to its landing. What is normal
 for each is learned from all sales as a median and the range that holds 98% of them.
 """
 
@@ -71,7 +71,8 @@ def _deviations(sales: DataFrame, product_feed: DataFrame) -> DataFrame:
         "_landed_at",
         F.col("state.price").alias("list_price"),
         (log_price - expected_price).alias("total_amount_off"),
-        (log_quantity - F.col("usual_quantity")).alias("quantity_off"),
+        # Bulk goods are also sold singly. A quantity typed too low shows in the unit price.
+        F.greatest(log_quantity - F.col("usual_quantity"), F.lit(0.0)).alias("quantity_off"),
         (F.signum(delay) * F.log1p(F.abs(delay))).alias("date_off"),
     )
 

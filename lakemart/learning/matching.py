@@ -73,7 +73,7 @@ def _grouped(customers: DataFrame, likely: DataFrame) -> DataFrame:
 def _profiles(records: DataFrame, sales: DataFrame) -> DataFrame:
     """Per id: its newest name, its countries, and its main salesperson and product."""
     name = F.col("customer_name")
-    newest = F.max(F.when(name.isNotNull(), F.struct("_synced_at", name)))
+    newest = F.max(F.when(F.trim(name) != "", F.struct("_synced_at", name)))
     profiles = records.groupBy("customer_id").agg(
         newest["customer_name"].alias("customer_name"),
         F.collect_set(normalized("country")).alias("countries"),

@@ -3,21 +3,19 @@
 Files come as a DataFrame with one row each: `file_path`, `modified_at` and `content`. A table
 has declared columns, the first being its key, which are found in a file by header name. A table
 without a declaration has only each file's first column, as a bigint key.
-
-The expressions take thousands of calls into the JVM to build, so each is built once and cached.
 """
 
 from collections.abc import Mapping
-from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from lakemart.functions import csv_text
-from lakemart.functions.columns import evaluated_once
+from lakemart.functions.columns import built_once, evaluated_once
 from lakemart.functions.paths import table_from_path
-from lakemart.operators.upsert import KeySet
+from lakemart.operators.key_set import KeySet
 from lakemart.runtime import spread
 from lakemart.sources.tables import Table
 
@@ -33,7 +31,7 @@ def with_table(files: DataFrame) -> DataFrame:
     return files.withColumn("table_name", _table_name())
 
 
-@cache
+@built_once
 def _table_name() -> Column:
     return table_from_path(F.col("file_path"))
 
@@ -61,29 +59,36 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     read `header` and are computed once per file. Quoted line breaks force one task to find all of
     a file's records, but those of a large file then go to other tasks in slices.
     """
-    is_large, header_and_records, slices, fields = _splitting()
-    small = spread(files.where(~is_large), "file_path").withColumns(header_and_records)
-    large = files.where(is_large).withColumns(header_and_records).withColumn("records", slices)
+    split = _splitting()
+    small = spread(files.where(~split.is_large), "file_path").withColumns(split.per_file)
+    large = files.where(split.is_large).withColumns(split.per_file)
+    slices = large.withColumn("records", split.slices).drop("content").hint("rebalance")
     return (
-        small.drop("content")
-        .unionByName(large.drop("content").hint("rebalance"))
+        slices.unionByName(small.drop("content"))
         .withColumns(per_file)
         .withColumn("record", F.explode_outer("records"))
         .drop("records")
-        .withColumn("fields", fields)
+        .withColumn("fields", split.fields)
     )
 
 
-@cache
-def _splitting() -> tuple[Column, dict[str, Column], Column, Column]:
+class _Splitting(NamedTuple):
+    is_large: Column
+    per_file: dict[str, Column]
+    slices: Column
+    fields: Column
+
+
+@built_once
+def _splitting() -> _Splitting:
     content, records = F.col("content"), F.col("records")
     last = F.greatest(F.array_size(records), F.lit(1))
     starts = F.sequence(F.lit(1), last, F.lit(_SLICE_RECORDS))
-    return (
-        F.octet_length(content) > _LARGE_FILE_BYTES,
-        {"header": csv_text.header(content), "records": csv_text.body_records(content)},
-        F.explode(F.transform(starts, lambda at: F.slice(records, at, _SLICE_RECORDS))),
-        evaluated_once(csv_text.fields(F.col("record"))),
+    return _Splitting(
+        is_large=F.octet_length(content) > _LARGE_FILE_BYTES,
+        per_file={"header": csv_text.header(content), "records": csv_text.body_records(content)},
+        slices=F.explode(F.transform(starts, lambda at: F.slice(records, at, _SLICE_RECORDS))),
+        fields=evaluated_once(csv_text.fields(F.col("record"))),
     )
 
 
@@ -94,17 +99,20 @@ def check_records(files: DataFrame, schemas: Schemas) -> DataFrame:
     and `row_key`, the key of a good record. A record is good if it has as many fields as its
     header and every declared value fits its type.
     """
-    types, key_position, is_good, verdict = _checking(tuple(schemas.items()))
-    return (
-        split_records(with_table(files), _types=types, _key_position=key_position)
-        .withColumn("is_good", is_good)
-        .withColumns(verdict)
-        .drop("_types", "_key_position")
-    )
+    check = _checking(tuple(schemas.items()))
+    records = split_records(with_table(files), **check.per_file)
+    records = records.withColumn("is_good", check.is_good)
+    return records.withColumns(check.verdict).drop(*check.per_file)
+
 
+class _Checking(NamedTuple):
+    per_file: dict[str, Column]
+    is_good: Column
+    verdict: dict[str, Column]
 
-@cache
-def _checking(schemas: tuple[tuple[str, StructType], ...]) -> tuple:
+
+@built_once
+def _checking(schemas: tuple[tuple[str, StructType], ...]) -> _Checking:
     header, fields = F.col("header"), F.col("fields")
     types, key_position = F.array(F.lit("bigint")), F.lit(1)
     if schemas:
@@ -119,14 +127,17 @@ def _checking(schemas: tuple[tuple[str, StructType], ...]) -> tuple:
     fitting = F.zip_with(fields, "_types", lambda f, name: csv_text.fits(f, name, data_types))
     sound = F.when(F.array_size(fields) == F.array_size(header), F.array_min(fitting))
     key = csv_text.value(F.get(fields, F.col("_key_position").cast("int") - 1), LongType())
-    verdict = {
-        "is_bad": ~F.col("is_good") & F.isnotnull("record"),
-        "row_key": F.when(F.col("is_good"), key),
-    }
-    return types, key_position, evaluated_once(sound.otherwise(False)), verdict
+    return _Checking(
+        per_file={"_types": types, "_key_position": key_position},
+        is_good=evaluated_once(sound.otherwise(False)),
+        verdict={
+            "is_bad": ~F.col("is_good") & F.isnotnull("record"),
+            "row_key": F.when(F.col("is_good"), key),
+        },
+    )
 
 
-@cache
+@built_once
 def declared_columns(schema: StructType) -> tuple[Column, ...]:
     """The typed values of a good record. Columns that its file lacks are null."""
 

@@ -1,6 +1,7 @@
 """Raw input tables: a folder with one `<name>.parquet` file or dataset per table."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,7 @@ _file_schemas: dict[tuple[str, int, int], StructType] = {}
 class RawTables(Mapping[str, DataFrame]):
     """The tables of a folder by name. It also serves as a replication source.
 
-    `names` narrows the listing. With `landed_by`, tables that have the column `landed_at` show
-    only the rows that had landed by then.
+    `names` narrows the listing. `landed_at` names the column that says when a row appeared.
     """
 
     def __init__(
@@ -29,14 +29,14 @@ class RawTables(Mapping[str, DataFrame]):
         spark: SparkSession,
         folder: str,
         names: Sequence[str] | None = None,
-        landed_by: datetime | None = None,
         landed_at: str = "_landed_at",
     ):
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._names = names
-        self._landed_by = landed_by
         self._landed_at = landed_at
+        self._landed_by: datetime | None = None
+        self._schemas: dict[str, StructType] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         return self.read(table)
@@ -48,8 +48,10 @@ class RawTables(Mapping[str, DataFrame]):
         return len(self.tables())
 
     def as_of(self, moment: datetime) -> "RawTables":
-        """The same tables as a job running at `moment` saw them."""
-        return RawTables(self.spark, self._folder.path, self._names, moment, self._landed_at)
+        """The same tables as a job at `moment` saw them. Those without landing times stay whole."""
+        earlier = copy(self)
+        earlier._landed_by = moment
+        return earlier
 
     def tables(self) -> list[str]:
         if self._names is not None:
@@ -68,12 +70,17 @@ class RawTables(Mapping[str, DataFrame]):
 
     def _scan(self, name: str) -> DataFrame:
         path = f"{self._folder.path}/{name}"
+        if name not in self._schemas:
+            self._schemas[name] = self._infer_schema(name, path)
+        return self.spark.read.schema(self._schemas[name]).parquet(path)
+
+    def _infer_schema(self, name: str, path: str) -> StructType:
         if not self._folder.has(name):
             raise KeyError(f"No table at {path}")
         stamp = self._folder.file_stamp(name)
         if stamp is None:
-            return self.spark.read.parquet(path)
+            return self.spark.read.parquet(path).schema
         identity = (path, *stamp)
         if identity not in _file_schemas:
             _file_schemas[identity] = self.spark.read.parquet(path).schema
-        return self.spark.read.schema(_file_schemas[identity]).parquet(path)
+        return _file_schemas[identity]

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.functions.columns import quoted
+from lakemart.operators.key_set import KeySet
 from lakemart.operators.marks import high_water_mark
-from lakemart.operators.upsert import KeySet, require_same_columns
+from lakemart.operators.upsert import require_same_columns
 from lakemart.sources.files import Folder, folder_name, name_of_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -121,6 +122,15 @@ class Table:
             staying = staying.repartitionByRange(key, "_row")
         self._commit(base, staying.drop("_row").unionByName(batch), others, notes)
 
+    def retired_files(self, keep_versions: int = 7) -> list[str]:
+        """The data files of older versions that none of the latest ones uses. They may expire."""
+        versions = [self._load(name) for name in self._versions.names()]
+        in_use = {path for version in versions[-keep_versions:] for path in version.paths}
+        folders = {version.paths[-1] for version in versions} - in_use
+        everything = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = set(map(_relative, everything.load(self.location).inputFiles())) - in_use
+        return sorted(f"{self.location}/{file}" for file in files if _write_folder(file) in folders)
+
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read_text(name)))
 

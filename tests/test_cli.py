@@ -4,7 +4,10 @@ from decimal import Decimal
 import pytest
 
 from lakemart.cli import main, named_queries
+from lakemart.sources.jdbc import Database
+from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import TableFolder
+from lakemart.star import RAW_STAR
 from tests.awkward import write_tables
 from tests.builders import day, values
 
@@ -65,3 +68,19 @@ def test_delivered_files_load_as_a_batch_or_a_stream(spark, warehouse, tmp_path)
 def test_a_query_can_be_saved(spark, raw, tmp_path):
     main(["query", "product_abc_classes", "--data", raw, "--output", str(tmp_path / "out")])
     assert values(spark.read.parquet(str(tmp_path / "out")), "abc_class") == ["A"]
+
+
+def test_seed_and_backfill_create_their_tables(raw, warehouse, tmp_path):
+    seed, stored = tmp_path / "seed.csv", ["--warehouse", warehouse.location]
+    seed.write_text("Country,Currency,Currency_Code\nNorth,Crown,NCR\n")
+    assert main(["seed", str(seed), *stored]) == 0
+    assert main(["backfill", "2024-06-01", "2024-06-30", "--source", raw, *stored]) == 0
+    assert [warehouse.read(table).count() for table in warehouse.tables()] == [1, 1]
+
+
+def test_raw_tables_may_be_in_a_database_with_their_own_stamp_column(spark, raw):
+    database = Database.in_memory(spark)
+    for table, rows in RawTables(spark, raw, RAW_STAR).items():
+        database.replace(table, rows.withColumnRenamed("_synced_at", "copied_at"))
+    source = ["--source", database.url, "--sync-column", "copied_at"]
+    assert main(["freshness", *source, "--run-at", "2024-01-01T00:30"]) == 0

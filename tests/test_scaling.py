@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from lakemart.cli import named_queries
-from lakemart.operators import upsert
+from lakemart.operators import key_set
 from lakemart.operators.joins import lookup
+from lakemart.operators.upsert import upsert
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.builders import final_plan
 
@@ -37,9 +38,9 @@ def test_a_hot_key_is_split_between_two_aggregations(without_broadcasts, how):
 
 def test_batch_keys_are_broadcast_only_when_they_measure_small(without_broadcasts, monkeypatch):
     target, batch = without_broadcasts.range(1000), without_broadcasts.range(100)
-    assert "BroadcastHashJoin" in final_plan(upsert.upsert(target, batch, "id"))
-    monkeypatch.setattr(upsert, "BROADCAST_BYTES", 100)
-    assert "Broadcast" not in final_plan(upsert.upsert(target, batch, "id"))
+    assert "BroadcastHashJoin" in final_plan(upsert(target, batch, "id"))
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", 100)
+    assert "Broadcast" not in final_plan(upsert(target, batch, "id"))
 
 
 @pytest.mark.parametrize(

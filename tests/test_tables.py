@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.operators import upsert
+from lakemart.operators import key_set
 from lakemart.operators.upsert import SchemaChangeError
 from lakemart.runtime import small_table
 from lakemart.sources.tables import Table
@@ -31,9 +31,9 @@ def test_a_write_whose_task_fails_changes_nothing(spark, table, write):
     assert values(Table(spark, table.location).read(), "id") == [0, 1, 2]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, upsert.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, key_set.BROADCAST_BYTES])
 def test_merge_replaces_by_key_and_never_by_null(spark, table, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(upsert, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", broadcast_bytes)
     table.replace(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d")).coalesce(1))
     table.merge(pairs(spark, (1, "x"), (1, "x"), (3, "y"), (None, "z")), "id")
     expected = [(1, "x"), (1, "x"), (2, "c"), (3, "y"), (None, "d"), (None, "z")]
@@ -48,6 +48,15 @@ def test_merge_rewrites_only_the_files_with_a_key_of_the_batch(spark, table):
     assert values(table.read(), "id") == list(range(400))
 
 
+def test_the_kept_versions_do_without_the_retired_files(spark, table):
+    table.replace(spark.range(0, 400, numPartitions=4))
+    table.merge(spark.range(150, 152), "id")
+    assert table.retired_files(keep_versions=2) == []
+    [retired] = table.retired_files(keep_versions=1)
+    Path(retired).unlink()
+    assert values(table.read(), "id") == list(range(400))
+
+
 def test_changed_columns_are_refused_by_name(spark, table):
     table.replace(pairs(spark, (1, "a")))
     batch = small_table(spark, [(1, "x")], "id int, note string")
