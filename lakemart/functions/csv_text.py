@@ -4,8 +4,6 @@ Spark's CSV source applies one column order to all files and is lenient about va
 other systems each bring their own header, and a value either fits its declared type or doesn't.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +12,8 @@ from pyspark.sql import types as T
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?:\A\uFEFF)?+(?!\r?\n|\z)({_FIELD}(?:,{_FIELD})*+)"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# A text holds under 2 GB and a record takes two bytes at least, so no file has more.
+_MOST_RECORDS = 1 << 30
 
 
 def records(content: Column) -> Column:
@@ -23,7 +23,7 @@ def records(content: Column) -> Column:
 
 def body_records(content: Column) -> Column:
     """A file's records after the header."""
-    return F.filter(records(content), lambda record, position: position > 0)
+    return F.slice(records(content), 2, _MOST_RECORDS)
 
 
 def has_header(content: Column) -> Column:
@@ -50,26 +50,21 @@ def _unquoted(field: Column) -> Column:
 
 
 def value(field: Column, data_type: T.DataType) -> Column:
-    """The value of a field that fits `data_type`. An empty field is null."""
+    """A field as a value of `data_type`; null if it is empty or not spelled like one."""
+    if isinstance(data_type, T.StringType):
+        return F.when(field != "", field)
     text = F.substring_index(field, ".", 1) if isinstance(data_type, T.IntegralType) else field
-    return F.when(field != "", text.try_cast(data_type))
-
-
-def fits(field: Column, type_name: Column, data_types: Iterable[T.DataType]) -> Column:
-    """Whether a field is empty or a value of the type named, which is one of `data_types`.
-
-    Anything fits a string or a null type name.
-    """
-    verdict = F.when(field == "", True)
-    for data_type in data_types:
-        if isinstance(data_type, T.StringType):
-            continue
-        parsed = value(field, data_type)
-        floating = isinstance(data_type, T.DoubleType | T.FloatType)
-        in_range = F.abs(parsed) < float("inf") if floating else parsed.isNotNull()
-        well_formed = field.rlike(rf"\A(?:{_spelling(data_type)})\z")
-        verdict = verdict.when(type_name == data_type.simpleString(), well_formed & in_range)
-    return verdict.otherwise(True)
+    return F.when(field.rlike(rf"\A(?:{_spelling(data_type)})\z"), text.try_cast(data_type))
+
+
+def fits(field: Column, parsed: Column, data_type: T.DataType) -> Column:
+    """Whether a field is absent, empty or a value in range, given what `value` made of it."""
+    if isinstance(data_type, T.StringType):
+        return F.lit(True)
+    in_range = parsed.isNotNull()
+    if isinstance(data_type, T.DoubleType | T.FloatType):
+        in_range &= F.abs(parsed) < float("inf")
+    return in_range | (F.coalesce(field, F.lit("")) == "")
 
 
 def _spelling(data_type: T.DataType) -> str:

@@ -1,9 +1,9 @@
 """Finding the rows of a large table by the keys of a batch."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.columns import column, quoted
+from lakemart.functions.columns import column
 from lakemart.operators.joins import lookup
 from lakemart.runtime import checkpointed
 
@@ -11,27 +11,39 @@ BROADCAST_BYTES = 16 << 20
 
 
 class KeySet:
-    """The distinct non-null keys of a batch.
+    """The non-null keys of a batch, which must give the same rows whenever it is read.
 
     They are broadcast if they measure under `BROADCAST_BYTES`, which spares the table a shuffle.
+    The table's key is the column of the same name, unless `computed` derives it from other ones.
     """
 
-    def __init__(self, batch: DataFrame, key: str):
-        self._key = key
-        keys = checkpointed(batch.select(key).dropna().distinct())
-        name = quoted(key)
+    def __init__(self, batch: DataFrame, key: str, computed: Column | None = None):
+        self._key = column(key) if computed is None else computed
+        keys = batch.select(column(key).alias("_key")).where("_key IS NOT NULL")
         size, *bounds = keys.selectExpr(
-            f"sum(octet_length(string({name})))", f"string(min({name}))", f"string(max({name}))"
+            "sum(octet_length(string(_key)))", "string(min(_key))", "string(max(_key))"
         ).first()
         self.is_small = (size or 0) < BROADCAST_BYTES
-        self._keys = F.broadcast(keys) if self.is_small else keys
-        self._bounds = [F.lit(bound).cast(batch.schema[key].dataType) for bound in bounds]
+        self._keys = F.broadcast(keys) if self.is_small else keys.distinct()
+        self._bounds = [F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds]
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows with one of the keys. A literal range lets their scan skip whole row groups."""
-        nearby = rows.where(column(self._key).between(*self._bounds))
-        return lookup(nearby, self._keys, [self._key], "semi")
+        return self._join(rows.where(self._key.between(*self._bounds)), "semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows with any other key or none."""
-        return lookup(rows, self._keys, [self._key], "anti")
+        return self._join(rows, "anti")
+
+    def narrowed_to(self, rows: DataFrame) -> "KeySet":
+        """A set that finds the same among `rows`, and is small enough to broadcast if any is.
+
+        Most keys of a large batch are new. Weeding those out shuffles keys only, not whole rows.
+        """
+        if self.is_small:
+            return self
+        found = self.matching(rows).select(self._key.alias("_key")).distinct()
+        return KeySet(checkpointed(found), "_key", self._key)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return lookup(rows.withColumn("_key", self._key), self._keys, ["_key"], how).drop("_key")

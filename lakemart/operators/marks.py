@@ -5,7 +5,8 @@ Only null means "no mark". Zero and negative marks count like any other.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,15 +49,34 @@ def above_mark(rows: DataFrame, mark: int | None, key: str | None = None) -> Dat
     return rows if mark is None else rows.where(column(increasing_key(rows, key)) > mark)
 
 
-def newer_than(rows: DataFrame, target: DataFrame, by: str) -> DataFrame:
-    """The rows strictly beyond the target's greatest `by`; all rows if it has none.
+def time_mark(rows: DataFrame, by: str) -> Column | None:
+    """The greatest time in a column as a literal, which a source can apply itself; else None."""
+    mark = rows.agg(F.max(by).cast("string")).first()[0]
+    return None if mark is None else F.lit(mark).cast(rows.schema[by].dataType)
+
+
+def after_time(rows: DataFrame, by: str, mark: Column) -> DataFrame:
+    """The rows whose time `by` is strictly after the mark.
 
-    The mark is fetched first and used as a literal, so that the scan of `rows` skips old data.
+    Spark can't skip Parquet data by a zone-less timestamp. So of a table in several files that
+    one column is scanned first, and files older than any with such a row aren't read in full.
     """
-    mark = target.agg(F.max(by).cast("string")).first()[0]
-    if mark is None:
-        return rows
-    return rows.where(F.col(by) > F.lit(mark).cast(target.schema[by].dataType))
+    later = rows.where(F.col(by) > mark)
+    if len(rows.inputFiles()) < 2:
+        return later
+    try:
+        modified = F.unix_micros(later.metadataColumn("_metadata")["file_modification_time"])
+    except AnalysisException:
+        # The rows are a join or a union, and no longer know their files.
+        return later
+    oldest = later.agg(F.min(modified)).first()[0]
+    return later.where(modified >= F.lit(oldest))
+
+
+def newer_than(rows: DataFrame, target: DataFrame, by: str) -> DataFrame:
+    """The rows strictly after the target's greatest time `by`; all rows if it has none."""
+    mark = time_mark(target, by)
+    return rows if mark is None else after_time(rows, by, mark)
 
 
 def stamped(rows: DataFrame, run_at: datetime) -> DataFrame:

@@ -39,7 +39,8 @@ class Unique:
 
     def bad_values(self, tables: Tables) -> DataFrame:
         """The repeated values and their `occurrences`."""
-        return _value_counts(tables[self.table], self.column).where(F.col("occurrences") > 1)
+        counts = _values(tables[self.table], self.column).groupBy("value").count()
+        return counts.where("count > 1").toDF(self.column, "occurrences")
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,12 @@ class Relationship:
 
     def bad_values(self, tables: Tables) -> DataFrame:
         """The values that the parent lacks and their `occurrences`."""
-        counts = _value_counts(tables[self.table], self.column)
-        return counts.join(self._parent_values(tables), self.column, "anti")
+        used = _values(tables[self.table], self.column).selectExpr("*", "false AS known")
+        known = _values(tables[self.parent_table], self.parent_column).selectExpr("*", "true")
+        # One aggregation over both sides does the work of two and of the join between them.
+        values = used.union(known).groupBy("value")
+        counts = values.agg(F.expr("count(*)"), F.expr("bool_or(known) AS known"))
+        return counts.where("NOT known").drop("known").toDF(self.column, "occurrences")
 
     def _parent_values(self, tables: Tables) -> DataFrame:
         values = f"{quoted(self.parent_column)} AS {quoted(self.column)}"
@@ -72,27 +77,27 @@ class Relationship:
 Check = NotNull | Unique | Relationship
 
 
-def _value_counts(rows: DataFrame, column: str) -> DataFrame:
-    counts = rows.where(f"{quoted(column)} IS NOT NULL").groupBy(column).count()
-    return counts.toDF(column, "occurrences")
+def _values(rows: DataFrame, column: str) -> DataFrame:
+    return rows.selectExpr(f"{quoted(column)} AS value").where("value IS NOT NULL")
 
 
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its failures and status. A failing check doesn't stop the others.
 
-    A table's null checks share one scan. The other checks count values before any shuffle, so
-    a hot key travels as one row.
+    A table's null checks share one scan, which skips the Parquet data that has no nulls. The
+    other checks count values before any shuffle, so a hot key travels as one row.
     """
-    null_counts, findings = defaultdict(list), []
+    null_tests, findings = defaultdict(dict), []
     for number, check in enumerate(checks):
         if isinstance(check, NotNull):
-            null_counts[check.table].append(f"{number}, count_if({quoted(check.column)} IS NULL)")
+            null_tests[check.table][number] = f"{quoted(check.column)} IS NULL"
         else:
             bad = check.bad_values(tables)
             findings.append(bad.selectExpr(f"{number} AS number", f"{check.failures} AS failures"))
-    for table, counts in null_counts.items():
-        counted = tables[table].selectExpr(f"map({', '.join(counts)}) AS counts")
-        findings.append(counted.selectExpr("explode(counts) AS (number, failures)"))
+    for table, tests in null_tests.items():
+        nulls = ", ".join(f"{number}, int({test})" for number, test in tests.items())
+        incomplete = tables[table].where(" OR ".join(tests.values()))
+        findings.append(incomplete.selectExpr(f"explode(map({nulls})) AS (number, failures)"))
 
     found = union_all(findings).groupBy("number").agg(F.sum("failures").alias("failures"))
     declared = small_table(

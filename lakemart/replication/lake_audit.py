@@ -28,9 +28,8 @@ _INFERRED_TYPES = {
 
 def inventory(files: DataFrame, schemas: Schemas) -> DataFrame:
     """One row per file: what its name says, its size, its record counts and its key range."""
-    sized = files.withColumn("size_bytes", F.octet_length("content").cast("bigint"))
     contents = (
-        check_records(sized, schemas)
+        check_records(files, schemas)
         .groupBy("file_path", "table_name", "size_bytes")
         .agg(
             F.count_if("is_good").alias("good_records"),

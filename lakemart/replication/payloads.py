@@ -13,6 +13,8 @@ GREETING = "Hello! :)"
 FALLBACK_NUMBER = 12
 FALLBACK_TEXT = "unknown"
 
+_PEOPLE = "array<struct<name: string, craft: string>>"
+
 
 def roster_records(replies: DataFrame) -> DataFrame:
     """One row per person that a reply lists, or one fallback row for a reply that is unusable.
@@ -20,30 +22,21 @@ def roster_records(replies: DataFrame) -> DataFrame:
     A usable reply has a status below 400 and is a JSON object with an integer `number` and an
     array `people`.
     """
-    reply = F.col("reply")
-    number = F.try_variant_get(reply, "$.number", "variant")
-    parsed = _with_reply(replies).withColumns(
-        {
-            "number": F.when(F.schema_of_variant(number) == "BIGINT", number.try_cast("bigint")),
-            "people": F.try_variant_get(reply, "$.people", "array<variant>"),
-        }
-    )
     answered = F.coalesce(F.col("http_status") < 400, F.lit(False))
-    usable = answered & F.col("number").isNotNull() & F.col("people").isNotNull()
+    usable = answered & F.isnotnull("number") & F.isnotnull("people")
     fallback = F.struct(*(F.lit(FALLBACK_TEXT).alias(field) for field in ("name", "craft")))
-    people = F.when(usable, F.col("people")).otherwise(F.array(F.to_variant_object(fallback)))
-    records = parsed.select(
+    rosters = _with_roster(replies).select(
         "payload_id",
         F.when(usable, F.col("number")).otherwise(FALLBACK_NUMBER).alias("number"),
+        F.when(usable, F.col("people")).otherwise(F.array(fallback)).alias("people"),
         (~usable).alias("used_fallback"),
-        people.alias("people"),
-    ).select("payload_id", "number", "used_fallback", F.posexplode("people").alias("at", "person"))
-    return records.select(
+    )
+    return rosters.select("*", F.posexplode("people").alias("at", "person")).select(
         "payload_id",
         (F.col("at") + 1).alias("record_no"),
         "number",
-        F.try_variant_get("person", "$.name", "string").alias("name"),
-        F.try_variant_get("person", "$.craft", "string").alias("craft"),
+        "person.name",
+        "person.craft",
         "used_fallback",
     )
 
@@ -54,8 +47,8 @@ def with_messages(records: DataFrame, greeting: str = GREETING) -> DataFrame:
     return records.withColumn("message", message)
 
 
-def _with_reply(replies: DataFrame) -> DataFrame:
-    """Add `reply`: the body as a variant, or null unless all of it is one JSON value.
+def _with_roster(replies: DataFrame) -> DataFrame:
+    """Add `number` and `people`, each null unless the body is one JSON value that has it.
 
     Spark's parser ignores whatever follows the first value. So the body is parsed inside a list,
     where its own checksum has to come out as the next item.
@@ -63,8 +56,13 @@ def _with_reply(replies: DataFrame) -> DataFrame:
     checksum = F.xxhash64("body").cast("string")
     listed = F.concat(F.lit("["), F.col("body"), F.lit(',"'), checksum, F.lit('"]'))
     is_whole = F.try_variant_get("items", "$[1]", "string") == checksum
+    number = F.try_variant_get("items", "$[0].number", "variant")
+    roster = F.struct(
+        F.when(F.schema_of_variant(number) == "BIGINT", number.try_cast("bigint")).alias("number"),
+        F.try_variant_get("items", "$[0].people", _PEOPLE).alias("people"),
+    )
     return (
         spread(replies, "payload_id")
         .withColumn("items", evaluated_once(F.try_parse_json(listed)))
-        .withColumn("reply", F.when(is_whole, F.try_variant_get("items", "$[0]", "variant")))
+        .select("*", F.inline(F.array(F.when(is_whole, roster))))
     )

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -79,6 +79,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def measured_write(
+    rows: DataFrame, write: Callable[[DataFrame], object], **aggregates: Column
+) -> dict[str, int | None]:
+    """Write `rows` and return aggregates of them, taken on the way instead of in a second pass."""
+    observation = Observation()
+    write(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return observation.get
+
+
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Give all cores a share of an input too small to split, ahead of costly work per row.
 

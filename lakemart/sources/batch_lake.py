@@ -8,6 +8,7 @@ import json
 import uuid
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from lakemart.functions.columns import column
 from lakemart.operators.joins import union_all
 from lakemart.operators.marks import above_mark, is_ahead, is_whole_number
+from lakemart.runtime import measured_write
 from lakemart.sources.csv_files import read_csv, write_csv
 from lakemart.sources.files import Folder, folder_name, name_of_folder
 
@@ -25,7 +27,7 @@ _SUMMARY_FILE = "_batch.json"
 
 @dataclass(frozen=True)
 class Batch:
-    """What a batch holds, as measured on its files and stored beside them."""
+    """What a batch holds, as measured while its files were written and stored beside them."""
 
     label: str
     is_snapshot: bool
@@ -42,6 +44,7 @@ class BatchLake:
         self.location = location.rstrip("/")
 
     def tables(self) -> list[str]:
+        """The tables that have a complete batch."""
         names = map(name_of_folder, Folder(self.spark, self.location).names())
         return [name for name in names if self._labels(name)]
 
@@ -61,6 +64,7 @@ class BatchLake:
         return [self._path(table, label) for label in self._labels(table) if label not in live]
 
     def mark(self, table: str) -> int | None:
+        """The greatest key in any of a table's batches."""
         return max((b.mark for b in self.batches(table) if b.mark is not None), default=None)
 
     def screen(self) -> list[str]:
@@ -96,12 +100,12 @@ class BatchLake:
         folder = self._folder(table)
         draft = f"_drafts/{uuid.uuid4().hex}"
         files = Folder(self.spark, f"{folder.path}/{draft}")
-        write_csv(rows, files.path)
         key = rows.schema[0]
-        greatest = F.max(column(key.name)) if is_whole_number(key.dataType) else F.lit(None)
-        written = read_csv(self.spark, [files.path], rows.schema)
-        count, mark = written.agg(F.count("*"), greatest.cast("bigint")).first()
-        batch = Batch(label, is_snapshot, written.schema.jsonValue(), count, mark)
+        greatest = F.max(column(key.name) if is_whole_number(key.dataType) else F.lit(None))
+        write = partial(write_csv, folder=files.path)
+        written = measured_write(rows, write, count=F.count("*"), mark=greatest.cast("bigint"))
+        schema = rows.schema.toNullable().jsonValue()
+        batch = Batch(label, is_snapshot, schema, written["count"], written["mark"])
         files.create_text(_SUMMARY_FILE, json.dumps(asdict(batch)))
         folder.publish(draft, folder_name(label))
         return batch

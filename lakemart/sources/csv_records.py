@@ -5,18 +5,20 @@ has declared columns, the first being its key, which are found in a file by head
 without a declaration has only each file's first column, as a bigint key.
 """
 
+import re
+from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakemart.functions import csv_text
-from lakemart.functions.columns import built_once, evaluated_once
+from lakemart.functions.columns import all_of, built_once, evaluated_once
 from lakemart.functions.paths import table_from_path
 from lakemart.operators.key_set import KeySet
-from lakemart.runtime import spread
+from lakemart.runtime import checkpointed, spread
 from lakemart.sources.tables import Table
 
 Schemas = Mapping[str, StructType]
@@ -24,6 +26,7 @@ Schemas = Mapping[str, StructType]
 FILE_IDENTITY = ["file_path", "modified_at"]
 _LARGE_FILE_BYTES = 1 << 20
 _SLICE_RECORDS = 2_000
+_UNDECLARED = StructType([StructField("row_key", LongType())])
 
 
 def with_table(files: DataFrame) -> DataFrame:
@@ -36,6 +39,13 @@ def _table_name() -> Column:
     return table_from_path(F.col("file_path"))
 
 
+def with_size(files: DataFrame) -> DataFrame:
+    """Add each file's `size_bytes`, unless a folder listing has already supplied it."""
+    if "size_bytes" in files.columns:
+        return files
+    return files.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """The files that have a header, with their `table_name`."""
     return with_table(files.where(csv_text.has_header(F.col("content"))))
@@ -49,7 +59,7 @@ def newest_path() -> Column:
 def newest_files(files: DataFrame) -> DataFrame:
     """Each table's newest file that has a header."""
     newest = with_header(files).groupBy("table_name").agg(newest_path().alias("file_path"))
-    return KeySet(newest, "file_path").matching(files)
+    return KeySet(checkpointed(newest), "file_path").matching(files)
 
 
 def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
@@ -59,7 +69,7 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     read `header` and are computed once per file. Quoted line breaks force one task to find all of
     a file's records, but those of a large file then go to other tasks in slices.
     """
-    split = _splitting()
+    files, split = with_size(files), _splitting()
     small = spread(files.where(~split.is_large), "file_path").withColumns(split.per_file)
     large = files.where(split.is_large).withColumns(split.per_file)
     slices = large.withColumn("records", split.slices).drop("content").hint("rebalance")
@@ -85,7 +95,7 @@ def _splitting() -> _Splitting:
     last = F.greatest(F.array_size(records), F.lit(1))
     starts = F.sequence(F.lit(1), last, F.lit(_SLICE_RECORDS))
     return _Splitting(
-        is_large=F.octet_length(content) > _LARGE_FILE_BYTES,
+        is_large=F.col("size_bytes") > _LARGE_FILE_BYTES,
         per_file={"header": csv_text.header(content), "records": csv_text.body_records(content)},
         slices=F.explode(F.transform(starts, lambda at: F.slice(records, at, _SLICE_RECORDS))),
         fields=evaluated_once(csv_text.fields(F.col("record"))),
@@ -95,56 +105,82 @@ def _splitting() -> _Splitting:
 def check_records(files: DataFrame, schemas: Schemas) -> DataFrame:
     """Split the files of any number of tables into records, and judge each record.
 
-    Adds `table_name`, `is_good`, `is_bad` (both false for the row of a file without records)
-    and `row_key`, the key of a good record. A record is good if it has as many fields as its
-    header and every declared value fits its type.
+    Adds `table_name`, the file's `first_column`, `is_good`, `is_bad` (both false for the row of
+    a file without records) and `row_key`, the key of a good record. A record is good if it has as
+    many fields as its header and every declared value fits its type. `declared_columns` selects
+    the values.
     """
     check = _checking(tuple(schemas.items()))
-    records = split_records(with_table(files), **check.per_file)
-    records = records.withColumn("is_good", check.is_good)
-    return records.withColumns(check.verdict).drop(*check.per_file)
+    return (
+        split_records(with_table(files), **check.per_file)
+        .withColumns(check.values)
+        .withColumn("is_good", check.is_good)
+        .withColumns(check.verdict)
+    )
+
+
+def declared_columns(schema: StructType) -> list[Column]:
+    """After `check_records`: a good record's values. Columns that its file lacks are null."""
+    return [F.col(slot).alias(field.name) for slot, field in _slots(schema).items()]
+
+
+def _slots(schema: StructType) -> dict[str, StructField]:
+    """Each declared column under a name that says only its type, such as the second date.
+
+    Tables share these slots, so one pass over the files of all tables needs no more parsing
+    expressions than the widest of them, and those stay small enough to run as compiled code.
+    """
+    seen, slots = Counter(), {}
+    for field in schema:
+        kind = re.sub(r"\W", "_", field.dataType.simpleString())
+        seen[kind] += 1
+        slots[f"_{kind}_{seen[kind]}"] = field
+    return slots
 
 
 class _Checking(NamedTuple):
     per_file: dict[str, Column]
+    values: dict[str, Column]
     is_good: Column
     verdict: dict[str, Column]
 
 
 @built_once
 def _checking(schemas: tuple[tuple[str, StructType], ...]) -> _Checking:
-    header, fields = F.col("header"), F.col("fields")
-    types, key_position = F.array(F.lit("bigint")), F.lit(1)
-    if schemas:
-        declarations = _map({table: _declaration(schema) for table, schema in schemas})
-        declared = declarations[F.col("table_name")]
-        by_name = F.transform(header, lambda name: declared["types"][name])
-        types = F.when(declared.isNotNull(), by_name).otherwise(types)
-        key_position = F.coalesce(F.array_position(header, declared["key"]), key_position)
-
-    data_types = {field.dataType for _, schema in schemas for field in schema}
-    data_types = sorted(data_types | {LongType()}, key=str)
-    fitting = F.zip_with(fields, "_types", lambda f, name: csv_text.fits(f, name, data_types))
-    sound = F.when(F.array_size(fields) == F.array_size(header), F.array_min(fitting))
-    key = csv_text.value(F.get(fields, F.col("_key_position").cast("int") - 1), LongType())
+    declared = {table: _slots(schema) for table, schema in schemas}
+    undeclared = _slots(_UNDECLARED)
+    types = {s: f.dataType for slots in (undeclared, *declared.values()) for s, f in slots.items()}
+    first_if_undeclared = F.when(~F.col("table_name").isin(list(declared)), 0)
+
+    key_position = _position({table: schema[0].name for table, schema in schemas})
+    per_file = {
+        "first_column": F.get("header", 0),
+        "_width": F.array_size("header"),
+        "_key_at": first_if_undeclared.otherwise(key_position),
+    }
+    values, conditions = {}, [F.array_size("fields").eqNullSafe(F.col("_width"))]
+    for slot, data_type in types.items():
+        at = _position({table: own[slot].name for table, own in declared.items() if slot in own})
+        per_file[f"{slot}_at"] = first_if_undeclared.otherwise(at) if slot in undeclared else at
+        field = F.get("fields", F.col(f"{slot}_at"))
+        values[slot] = csv_text.value(field, data_type)
+        conditions.append(csv_text.fits(field, F.col(slot), data_type))
+
+    key = csv_text.value(F.get("fields", F.col("_key_at")), LongType())
+    is_record, is_good = F.isnotnull("record"), F.col("is_good")
     return _Checking(
-        per_file={"_types": types, "_key_position": key_position},
-        is_good=evaluated_once(sound.otherwise(False)),
-        verdict={
-            "is_bad": ~F.col("is_good") & F.isnotnull("record"),
-            "row_key": F.when(F.col("is_good"), key),
-        },
+        per_file,
+        values,
+        is_good=evaluated_once(is_record & all_of(conditions)),
+        verdict={"is_bad": is_record & ~is_good, "row_key": F.when(is_good, key)},
     )
 
 
-@built_once
-def declared_columns(schema: StructType) -> tuple[Column, ...]:
-    """The typed values of a good record. Columns that its file lacks are null."""
-
-    def field(name: str) -> Column:
-        return F.get("fields", F.array_position("header", name).cast("int") - 1)
-
-    return tuple(csv_text.value(field(c.name), c.dataType).alias(c.name) for c in schema)
+def _position(names: Mapping[str, str]) -> Column:
+    """Where a file's header has the column named for its table, from 0; else null or -1."""
+    by_table = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
+    name = by_table.cast("map<string, string>")[F.col("table_name")]
+    return F.array_position("header", name).cast("int") - 1
 
 
 def typed_records(files: DataFrame, table: str, schema: StructType) -> DataFrame:
@@ -172,12 +208,3 @@ def read_table(files: DataFrame, table: str, schema: StructType, quarantine: Tab
     records = typed_records(files, table, schema)
     quarantine.replace(bad_records(records))
     return good_rows(records)
-
-
-def _map(entries: Mapping[str, Column]) -> Column:
-    return F.create_map(*(part for key, value in entries.items() for part in (F.lit(key), value)))
-
-
-def _declaration(schema: StructType) -> Column:
-    types = _map({field.name: F.lit(field.dataType.simpleString()) for field in schema})
-    return F.struct(F.lit(schema[0].name).alias("key"), types.alias("types"))

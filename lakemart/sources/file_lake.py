@@ -23,15 +23,20 @@ _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint,
 
 
 def read_files(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
-    """The CSV files below a folder, one row each, with paths relative to that folder."""
+    """The CSV files below a folder, one row each, with paths relative to that folder.
+
+    Path, time and size come from the listing, so a filter on them leaves other files unopened.
+    """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile")
     reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
     files = reader.schema(_BINARY_FILE_COLUMNS).load(location)
-    modified_at = F.col("modificationTime").cast("timestamp_ntz")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     root_length = len(Folder(spark, location).qualified_path)
     return files.select(
-        F.substr("path", F.lit(root_length + 2)).alias("file_path"),
+        F.substr(path, F.lit(root_length + 2)).alias("file_path"),
         F.convert_timezone(None, F.lit("UTC"), modified_at).alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
         F.col("content").cast("string"),
     )
 
@@ -95,10 +100,10 @@ class FileLake:
             oldest_needed = self.index.read().where(ahead).agg(F.min("modified_at"))
             files = files.where(F.col("modified_at") >= oldest_needed.scalar())
         if table in self._schemas:
-            columns = declared_columns(self._schemas[table])
+            schemas, columns = {table: self._schemas[table]}, declared_columns(self._schemas[table])
         else:
-            columns = [F.col("row_key").alias(self._undeclared_key(table))]
-        good = check_records(files, self._schemas).where("is_good")
+            schemas, columns = {}, [F.col("row_key").alias(self._undeclared_key(table))]
+        good = check_records(files, schemas).where("is_good")
         return above_mark(good.select(*columns), above)
 
     def _unseen_files(self) -> DataFrame | None:
@@ -116,7 +121,7 @@ class FileLake:
         verdicts = check_records(files, self._schemas).select(
             *FILE_IDENTITY,
             "table_name",
-            F.get("header", 0).alias("first_column"),
+            "first_column",
             "row_key",
             F.when(F.col("is_bad"), F.col("record")).alias("record"),
         )

@@ -7,18 +7,19 @@ A job that stops earlier leaves the previous version readable. Each table has on
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from lakemart.functions.columns import quoted
 from lakemart.operators.key_set import KeySet
-from lakemart.operators.marks import high_water_mark
+from lakemart.operators.marks import above_mark, high_water_mark
 from lakemart.operators.upsert import require_same_columns
+from lakemart.runtime import measured_write
 from lakemart.sources.files import Folder, folder_name, name_of_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -42,14 +43,24 @@ class Version:
 class Table:
     """A stored table, optionally split into folders by some of its columns.
 
+    With `cluster_by`, a table that is written whole gets files of neighbouring values of that
+    column, so that later merges of recent keys find them in few files.
+
     Every write takes `notes`, which are saved together with the rows. A job uses them to tell
     after a restart which batches a table already holds.
     """
 
-    def __init__(self, spark: SparkSession, location: str, split_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        split_by: Sequence[str] = (),
+        cluster_by: str | None = None,
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._split_by = list(split_by)
+        self._cluster_by = cluster_by
         self._versions = Folder(spark, f"{self.location}/_versions")
         self._known: Version | None = None
 
@@ -71,23 +82,47 @@ class Table:
 
     def read(self, number: int | None = None) -> DataFrame:
         """The current rows, or those of an earlier version. Later writes don't affect them."""
-        version = self.version if number is None else self._load(_version_file(number))
-        if version is None:
-            raise FileNotFoundError(f"No table at {self.location}")
+        version = self._current() if number is None else self._load(_version_file(number))
         return self._scan(version, version.paths)
 
     def rows_like(self, batch: DataFrame, key: str) -> DataFrame:
         """The stored rows whose key occurs in the batch."""
         return KeySet(batch, key).matching(self.read())
 
+    def mark(self) -> int | None:
+        """The greatest value of the first column.
+
+        The last write usually holds it. Earlier files are only searched for a greater one, which
+        their Parquet statistics rule out without a row being read.
+        """
+        version = self._current()
+        *earlier, last = version.paths
+        mark = high_water_mark(self._scan(version, [last])).first().mark
+        if not earlier:
+            return mark
+        greater = high_water_mark(above_mark(self._scan(version, earlier), mark)).first().mark
+        return mark if greater is None else greater
+
     def replace(self, rows: DataFrame, **notes: Note) -> DataFrame:
         """Replace the columns and rows of the table. Returns the rows as stored."""
-        return self._commit(self.version, rows, [], notes)
-
-    def append(self, rows: DataFrame, **notes: Note) -> DataFrame:
-        """Add rows, creating the table if it is missing. Returns the added rows as stored."""
+        last = self.version
+        number, kept_notes = (last.number, last.notes) if last else (0, {})
+        base = Version(number, rows.schema.jsonValue(), self._split_by, [], kept_notes)
+        if self._cluster_by:
+            rows = rows.repartitionByRange(*self._split_by, self._cluster_by)
+        else:
+            rows = _gathered(rows, base)
+        paths = [self._write(base, rows)]
+        self._commit(base, paths, notes)
+        return self._scan(base, paths)
+
+    def append(self, rows: DataFrame, **notes: Note) -> None:
+        """Add rows, creating the table if it is missing."""
         base = self.version
-        return self._commit(base, _conformed(rows, base), base.paths if base else [], notes)
+        if base is None:
+            self.replace(rows, **notes)
+        else:
+            self._commit(base, [*base.paths, self._write(base, _new_rows(rows, base))], notes)
 
     def replace_where(self, condition: Column, rows: DataFrame, **notes: Note) -> None:
         """Drop the rows that meet `condition` and add `rows`. Other files stay untouched."""
@@ -95,88 +130,114 @@ class Table:
         if base is None:
             self.replace(rows, **notes)
             return
-        rows = _conformed(rows, base)
+        rows = _new_rows(rows, base)
         touched, others = self._files_holding(base, lambda stored: stored.where(condition))
-        staying = touched.where(~condition.eqNullSafe(True))
-        self._commit(base, staying.unionByName(rows), others, notes)
+        staying = self._scan(base, touched).where(~condition.eqNullSafe(True))
+        self._commit(base, [*others, self._write(base, staying.unionByName(rows))], notes)
+
+    def replace_keys(self, keys: KeySet, rows: DataFrame, **notes: Note) -> None:
+        """Drop the rows with one of `keys` and add `rows`. Other files stay untouched."""
+        base = self._current()
+        added = self._write(base, _new_rows(rows, base))
+        self._commit(base, [*self._paths_without(base, keys), added], notes)
 
     def merge(
         self, batch: DataFrame, key: str, combine: Combine | None = None, **notes: Note
     ) -> None:
         """Replace the rows whose key is in the batch, rewriting only the files that hold them.
 
-        They give way to the whole batch or, if given, to `combine(those rows, batch)`.
+        They give way to the whole batch or, if given, to `combine(those rows, batch)`. A batch
+        to combine is read more than once, and must give the same rows each time.
         """
         base = self.version
         if base is None:
-            self.replace(batch, **notes)
-            return
-        batch = _conformed(batch, base)
-        keys = KeySet(batch, key)
-        touched, others = self._files_holding(base, keys.matching)
-        if combine:
-            batch = _conformed(combine(keys.matching(touched), batch), base)
-        staying = keys.others(touched.select("*", F.col("_metadata.row_index").alias("_row")))
-        if not keys.is_small:
-            # The join has scattered the rows. Files of neighbouring keys keep later merges small.
-            staying = staying.repartitionByRange(key, "_row")
-        self._commit(base, staying.drop("_row").unionByName(batch), others, notes)
+            self.replace(combine(batch.limit(0), batch) if combine else batch, **notes)
+        elif combine:
+            paths = self._paths_without(base, KeySet(batch, key), lambda old: combine(old, batch))
+            self._commit(base, paths, notes)
+        else:
+            # The keys come from the batch as stored, so a source that moves on does no harm.
+            added = self._write(base, _new_rows(batch, base))
+            keys = KeySet(self._scan(base, [added]), key)
+            self._commit(base, [*self._paths_without(base, keys), added], notes)
 
     def retired_files(self, keep_versions: int = 7) -> list[str]:
         """The data files of older versions that none of the latest ones uses. They may expire."""
         versions = [self._load(name) for name in self._versions.names()]
         in_use = {path for version in versions[-keep_versions:] for path in version.paths}
-        folders = {version.paths[-1] for version in versions} - in_use
+        folders = {_write_folder(path) for version in versions for path in version.paths} - in_use
         everything = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = set(map(_relative, everything.load(self.location).inputFiles())) - in_use
         return sorted(f"{self.location}/{file}" for file in files if _write_folder(file) in folders)
 
+    def _current(self) -> Version:
+        version = self.version
+        if version is None:
+            raise FileNotFoundError(f"No table at {self.location}")
+        return version
+
     def _load(self, name: str) -> Version:
         return Version(**json.loads(self._versions.read_text(name)))
 
-    def _scan(self, version: Version, paths: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(schema)
-        paths = [f"{self.location}/{path}" for path in sorted(paths)]
+    def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
         if not paths:
             return self._scan(version, version.paths[-1:]).where(F.lit(False))
+        schema = StructType.fromJson(version.schema)
+        reader = self.spark.read.schema(schema)
+        locations = [f"{self.location}/{path}" for path in sorted(paths)]
         if not version.split_by:
-            return reader.parquet(*paths)
-        rows = reader.option("basePath", self.location).parquet(*paths)
+            return reader.parquet(*locations)
+        rows = reader.option("basePath", self.location).parquet(*locations)
         return rows.selectExpr(*map(quoted, schema.names))
 
     def _files_holding(
         self, version: Version, find: Callable[[DataFrame], DataFrame]
-    ) -> tuple[DataFrame, list[str]]:
-        """All rows of the files in which `find` finds any, and the paths of the other files."""
+    ) -> tuple[set[str], list[str]]:
+        """The files in which `find` finds any row, and the paths that hold all other files."""
         stored = self._scan(version, version.paths)
-        found = find(stored.select("*", "_metadata")).select("_metadata.file_path").distinct()
-        files = {_relative(uri) for (uri,) in found.collect()}
+        found = find(stored.selectExpr("*", "_metadata.file_path AS _file")).select("_file")
+        files = {_relative(uri) for (uri,) in found.distinct().collect()}
         folders = {_write_folder(file) for file in files}
         whole = [path for path in version.paths if _write_folder(path) not in folders]
         others = set(map(_relative, stored.inputFiles())) - files
-        loose = sorted(file for file in others if _write_folder(file) in folders)
-        return self._scan(version, files), whole + loose
+        return files, whole + sorted(file for file in others if _write_folder(file) in folders)
+
+    def _paths_without(
+        self,
+        base: Version,
+        keys: KeySet,
+        replacement: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> list[str]:
+        """Rewrite the files that hold any of `keys`, and return the table's paths after that.
 
-    def _commit(
-        self, base: Version | None, rows: DataFrame, kept: list[str], notes: dict[str, Note]
-    ) -> DataFrame:
-        split_by = base.split_by if kept else self._split_by
+        The rows with those keys are left out, or give way to what `replacement` makes of them.
+        """
+        keys = keys.narrowed_to(self._scan(base, base.paths))
+        files, others = self._files_holding(base, keys.matching)
+        if not files and replacement is None:
+            return others
+        touched = self._scan(base, files)
+        rows = keys.others(touched)
+        if not keys.is_small:
+            # The join scatters the rows. Back in their old order, they keep later merges small.
+            place = F.struct("_metadata.file_name", "_metadata.row_index")
+            rows = keys.others(touched.withColumn("_place", place))
+            rows = rows.repartitionByRange(*base.split_by, "_place").drop("_place")
+        if replacement:
+            rows = rows.unionByName(_new_rows(replacement(keys.matching(touched)), base))
+        return [*others, self._write(base, rows)]
+
+    def _write(self, base: Version, rows: DataFrame) -> str:
+        """Write rows into a new folder, which no reader sees until a version names it."""
         folder = _WRITE_PREFIX + uuid.uuid4().hex
-        if split_by:
-            # Gathers each split into few files, yet shares a large one among tasks.
-            rows = rows.hint("rebalance", *split_by)
-        rows.write.partitionBy(split_by).parquet(f"{self.location}/{folder}")
-        version = Version(
-            number=base.number + 1 if base else 1,
-            schema=rows.schema.jsonValue(),
-            split_by=split_by,
-            paths=[*kept, folder],
-            notes={**(base.notes if base else {}), **notes},
-        )
+        rows.write.partitionBy(base.split_by).parquet(f"{self.location}/{folder}")
+        return folder
+
+    def _commit(self, base: Version, paths: list[str], notes: dict[str, Note]) -> None:
+        """Publish the version after `base`. It fails if another writer has got there first."""
+        version = Version(base.number + 1, base.schema, base.split_by, paths, base.notes | notes)
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._known = version
-        return self._scan(version, [folder])
 
 
 class TableFolder:
@@ -186,26 +247,33 @@ class TableFolder:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def table(self, name: str, split_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.location}/{folder_name(name)}", split_by)
+    def table(
+        self, name: str, split_by: Sequence[str] = (), cluster_by: str | None = None
+    ) -> Table:
+        """The table of this name, whether or not it exists yet."""
+        return Table(self.spark, f"{self.location}/{folder_name(name)}", split_by, cluster_by)
 
     def tables(self) -> list[str]:
+        """The names of the tables that exist."""
         names = map(name_of_folder, Folder(self.spark, self.location).names())
         return [name for name in names if self.table(name).exists()]
 
     def read(self, table: str) -> DataFrame:
+        """A table's current rows."""
         return self.table(table).read()
 
     def mark(self, table: str) -> int | None:
         """The greatest key. An absent table has none; an unreadable one raises."""
         stored = self.table(table)
-        return high_water_mark(stored.read()).first().mark if stored.exists() else None
+        return stored.mark() if stored.exists() else None
 
     def replace(self, table: str, rows: DataFrame) -> int:
-        return self.table(table).replace(rows).count()
+        """Replace a table's columns and rows, and return the number of rows."""
+        return measured_write(rows, self.table(table).replace, count=F.count("*"))["count"]
 
     def append(self, table: str, rows: DataFrame) -> int:
-        return self.table(table).append(rows).count()
+        """Add all of `rows` or none, and return their number."""
+        return measured_write(rows, self.table(table).append, count=F.count("*"))["count"]
 
 
 def _version_file(number: int) -> str:
@@ -220,10 +288,17 @@ def _write_folder(path: str) -> str:
     return path.partition("/")[0]
 
 
-def _conformed(rows: DataFrame, version: Version | None) -> DataFrame:
-    """`rows` in the table's column order. Raises if their columns differ from the table's."""
-    if version is None:
-        return rows
+def _new_rows(rows: DataFrame, version: Version) -> DataFrame:
+    """`rows` ready to be added to a table. Raises if their columns differ from the table's."""
     schema = StructType.fromJson(version.schema)
     require_same_columns(schema, rows.schema)
-    return rows.selectExpr(*map(quoted, schema.names))
+    return _gathered(rows.selectExpr(*map(quoted, schema.names)), version)
+
+
+def _gathered(rows: DataFrame, version: Version) -> DataFrame:
+    """Bring each split together into few files, yet share a large one among tasks.
+
+    A flag only makes each task write two files, which isn't worth a shuffle.
+    """
+    splits = [name for name in version.split_by if rows.schema[name].dataType != BooleanType()]
+    return rows.hint("rebalance", *splits) if splits else rows

@@ -51,7 +51,7 @@ def total_by_region(
                 "amount AS week_amount",
             )
         )
-        batch.fold_into(table, windows, "window_end", add_up)
+        batch.fold_into_summary(table, windows, add_up)
 
     dated = sales.dropna(subset="date").select("salesperson_id", "date", "total_amount")
     return start(REGION_SALES, dated, output, apply, every)
@@ -84,7 +84,7 @@ def monitor_quality(
             hour_start(landed_at).alias("hour_start"),
             *(condition.cast("int").alias(name) for name, condition in figures.items()),
         )
-        batch.fold_into(table, flags, "hour_start", add_up)
+        batch.fold_into_summary(table, flags, add_up)
 
     watched = sales.select(*SALE_COLUMNS, "_synced_at", "_landed_at")
     return start(HOURLY_QUALITY, watched, output, apply, every)

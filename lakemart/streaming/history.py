@@ -35,6 +35,6 @@ def track_history(
         in_order = Ordered.measured(changes, [key], ["change_id"])
         versions = versions_from_changes(in_order, deleted_at="_landed_at")
         columns = ["change_id", *dimension.columns, "valid_from", "valid_to"]
-        history.merge(checkpointed(versions.select(*columns)), key, **batch.note)
+        history.merge(versions.select(*columns), key, **batch.note)
 
     return start(name, feed, output, apply, every)

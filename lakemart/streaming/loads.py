@@ -64,7 +64,8 @@ def deduplicate_sales(
 
 def upsert_sales(sales: DataFrame, output: TableFolder, every: str | None = None) -> StreamingQuery:
     """Keep each sale's newest row with its number of deliveries; quarantine rows without an id."""
-    fact, quarantine = output.table(CURRENT_SALES), output.table(f"{CURRENT_SALES}_quarantine")
+    fact = output.table(CURRENT_SALES, cluster_by="sales_id")
+    quarantine = output.table(f"{CURRENT_SALES}_quarantine")
     has_id = F.col("sales_id").isNotNull()
 
     def winners(rows: DataFrame) -> DataFrame:

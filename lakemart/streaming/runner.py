@@ -11,9 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemart.runtime import checkpointed
 from lakemart.sources.tables import Table, TableFolder
 
+# An aggregation that can be applied again to its own results, such as a sum.
+Fold = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -40,16 +42,16 @@ class MicroBatch:
         if self.is_new_to(table):
             table.append(rows, **self.note)
 
-    def fold_into(
-        self, table: Table, rows: DataFrame, key: str, fold: Callable[[DataFrame], DataFrame]
-    ) -> None:
-        """Fold rows derived from this batch into the stored rows of their keys, once.
+    def fold_into(self, table: Table, rows: DataFrame, key: str, fold: Fold) -> None:
+        """Fold rows derived from this batch into the stored rows of their keys, once."""
+        if self.is_new_to(table):
+            table.merge(rows, key, lambda stored, new: fold(stored.unionByName(new)), **self.note)
 
-        `fold` is an aggregation that can be applied again to its own results, such as a sum.
-        """
+    def fold_into_summary(self, table: Table, rows: DataFrame, fold: Fold) -> None:
+        """The same for figures per hour or day, which are too few to be worth searching."""
         if self.is_new_to(table):
-            folded = checkpointed(fold(rows)) if table.exists() else fold(rows)
-            table.merge(folded, key, lambda stored, new: fold(stored.unionByName(new)), **self.note)
+            everything = table.read().unionByName(rows) if table.exists() else rows
+            table.replace(fold(everything), **self.note)
 
 
 def start(

@@ -3,9 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemart.functions.times import instant
+from lakemart.operators.marks import after_time
 from lakemart.sources.tables import Table
 
 _NOTE = "last_run"
@@ -31,4 +31,4 @@ def has_seen(table: Table, run_at: datetime) -> bool:
 def unseen_rows(deliveries: DataFrame, table: Table) -> DataFrame:
     """The rows that landed after the table's last run."""
     last = last_run(table)
-    return deliveries.where(F.col("_landed_at") > instant(last)) if last else deliveries
+    return after_time(deliveries, "_landed_at", instant(last)) if last else deliveries

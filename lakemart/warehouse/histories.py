@@ -29,14 +29,25 @@ class History:
         self._close_deleted = close_deleted
 
     def read(self) -> DataFrame:
+        """Every version, open or closed."""
         return self._table.read().drop("is_open")
 
     def advance(self, members: DataFrame, run_at: datetime) -> None:
         """Take a snapshot of the raw dimension, which must have one row per member."""
-        key = self._dimension.key
         # The rows that are checked are the rows that are stored, even if the source moves on.
         source = checkpointed(stage(members, self._dimension.columns))
-        require_member_keys(source, key)
+        require_member_keys(source, self._dimension.key)
+        self._store(source, run_at)
+
+    def advance_from_feed(self, feed: DataFrame, run_at: datetime) -> None:
+        """Take a snapshot of the members that a change feed leaves standing."""
+        key = self._dimension.key
+        # Taking each member's latest change leaves no id twice, so only a null can be at fault.
+        require_member_keys(feed.where(F.isnull(key)), key)
+        self._store(stage(current_members(feed, key), self._dimension.columns), run_at)
+
+    def _store(self, source: DataFrame, run_at: datetime) -> None:
+        key = self._dimension.key
         if self._table.exists():
             current = self._table.read().where("is_open").drop("is_open")
             versions = advance_versions(current, source, key, run_at, self._close_deleted)
@@ -45,19 +56,15 @@ class History:
         versions = versions.withColumn("is_open", F.isnull("valid_to"))
         self._table.replace_where(F.col("is_open"), versions)
 
-    def advance_from_feed(self, feed: DataFrame, run_at: datetime) -> None:
-        """Take a snapshot of the members that a change feed leaves standing."""
-        self.advance(current_members(feed, self._dimension.key), run_at)
-
 
-def backfill_daily_history(feed: DataFrame, dimension: Dimension, history: Table) -> DataFrame:
-    """Store and return the history that a snapshot every midnight would have built from a feed.
+def daily_history(feed: DataFrame, dimension: Dimension) -> DataFrame:
+    """The history that a snapshot every midnight would have built from a feed.
 
     It takes one job however many days the feed spans. Changes within a day collapse into the last.
     """
     daily = changes_per_period(feed, dimension.key, next_daily_run(F.col("_landed_at")))
     snapshots = Ordered.bounded(daily, [dimension.key], ["period"])
-    versions = versions_from_changes(snapshots, deleted_at="period").select(
+    return versions_from_changes(snapshots, deleted_at="period").select(
         dimension.key,
         F.col("period").alias("opened_at"),
         *dimension.attributes,
@@ -65,4 +72,9 @@ def backfill_daily_history(feed: DataFrame, dimension: Dimension, history: Table
         "valid_to",
         "closed_by",
     )
-    return history.replace(versions)
+
+
+def backfill_history(feed: DataFrame, dimension: Dimension, warehouse: TableFolder) -> DataFrame:
+    """Replace `<dimension>_daily_history` with the `daily_history` of a feed, and return it."""
+    table = warehouse.table(f"{dimension.name}_daily_history")
+    return table.replace(daily_history(feed, dimension))

@@ -29,7 +29,7 @@ from lakemart.star import (
 )
 from lakemart.warehouse import fact, marts, staging
 from lakemart.warehouse.dimensions import rebuild_dimensions
-from lakemart.warehouse.histories import History, backfill_daily_history
+from lakemart.warehouse.histories import History, backfill_history
 from lakemart.warehouse.members import CurrentMembers
 from lakemart.warehouse.sample import customer_figures, sample_star
 from lakemart.warehouse.stored_mart import StoredMart
@@ -210,7 +210,7 @@ def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product history that a snapshot on every day since the start would have built."""
     feed = RawTables(spark, data_dir)[PRODUCT.feed]
-    return backfill_daily_history(feed, PRODUCT, _new_warehouse(spark).table("product_history"))
+    return backfill_history(feed, PRODUCT, _new_warehouse(spark))
 
 
 def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:

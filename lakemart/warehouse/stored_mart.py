@@ -7,7 +7,7 @@ from lakemart.functions.measures import money_sum, whole_sum
 from lakemart.functions.times import date_parts, month_start
 from lakemart.operators.joins import union_all
 from lakemart.runtime import checkpointed
-from lakemart.sources.tables import Note, Table, TableFolder
+from lakemart.sources.tables import Table, TableFolder
 from lakemart.star import FACT, Tables
 from lakemart.warehouse.fact import changes_since
 from lakemart.warehouse.marts import (
@@ -19,6 +19,8 @@ from lakemart.warehouse.marts import (
 )
 
 _GROUP = ("customer_name", "product_name", "month_start")
+# Finds the groups that a batch affects. Two groups may share it; they are still added up apart.
+_GROUP_HASH = "group_hash"
 # Stored per group. The row counts tell when a group has emptied and when a sum has no values.
 _COUNTS = ("sales_rows", "quantity_rows", "amount_rows", "quantity")
 
@@ -54,14 +56,12 @@ class StoredMart:
             everything = fact.read().withColumn("sign", F.lit(1))
             self._table.replace(_totals(_contributions(everything, dimensions)), **notes)
         else:
-            self._add(checkpointed(_contributions(changes, dimensions)), notes)
+            differences = checkpointed(_totals(_contributions(changes, dimensions)))
+            self._table.merge(differences, _GROUP_HASH, _added_up, **notes)
 
-    def _add(self, contributions: DataFrame, notes: dict[str, Note]) -> None:
-        """Only the months that the contributions fall into are read and written."""
-        months = contributions.agg(F.collect_set("month_start")).first()[0]
-        affected = F.col("month_start").isin([month.isoformat() for month in months])
-        totals = _totals(self._table.read().where(affected).unionByName(contributions))
-        self._table.replace_where(affected, totals.where(F.col("sales_rows") > 0), **notes)
+
+def _added_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
+    return _totals(stored.unionByName(differences)).where(F.col("sales_rows") > 0)
 
 
 def _contributions(signed_sales: DataFrame, dimensions: Tables) -> DataFrame:
@@ -80,6 +80,7 @@ def _totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*_GROUP).agg(
         *(whole_sum(name).alias(name) for name in _COUNTS),
         money_sum("total_amount").alias("total_amount"),
+        F.xxhash64(*_GROUP).alias(_GROUP_HASH),
     )
 
 
