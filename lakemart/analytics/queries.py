@@ -15,91 +15,157 @@ REPORTED_MONTHS = (date(2023, 1, 1), date(2024, 12, 1))
 
 
 def sales_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly sales by the currency of the customer's country, unconverted."""
+    """Monthly sales by the currency of the customer's country, unconverted.
+
+    Countries are matched whatever their case and outer spaces. Sales in a country that the lookup
+    lacks stay, under a null currency.
+    """
     raw = RawTables(spark, data_dir)
     return sales.by_currency(raw[RAW_SALES], raw[CUSTOMER.raw_table], raw[CURRENCY_LOOKUP])
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales totals and subtotals by year, region, category and country."""
+    """Sales totals and subtotals by year, region, category and country.
+
+    A dashboard can read any of the sixteen groupings without touching the fact. `rolled_up` tells a
+    column that was left out from a real null.
+    """
     return sales.cube(RawTables(spark, data_dir))
 
 
 def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five best-selling products of each region and month."""
+    """The five best-selling products of each region and month.
+
+    Products are ranked by amount, net of returns, and the region is that of the salesperson. Ties
+    go to the lower id.
+    """
     raw = RawTables(spark, data_dir)
     return sales.top_products(raw[RAW_SALES], raw[SALESPERSON.raw_table])
 
 
 def salesperson_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every salesperson's place and figures in every month."""
+    """Every salesperson's place and figures in every month.
+
+    Places go by amount and ties share one. Beside it are the customers served, the change on the
+    month before and the year to date.
+    """
     return sales.leaderboard(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gapless daily sales series per category."""
+    """A gapless daily sales series per category.
+
+    Every calendar day has its amount, the sums over the last 7 and 28 days, and the amount on the
+    same weekday a year before.
+    """
     raw = RawTables(spark, data_dir)
     return sales.daily_trend(raw[RAW_SALES], raw[PRODUCT.raw_table], raw[CALENDAR.raw_table])
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each monthly cohort of new customers keeps buying."""
+    """How each monthly cohort of new customers keeps buying.
+
+    A cohort is the customers who first bought in one month. For each later month it has the share
+    of them who bought, and their amount.
+    """
     return customers.cohort_retention(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which kinds of customers account for each month's change in sales."""
+    """Which kinds of customers account for each month's change in sales.
+
+    Against the month before, a customer is new, returned, lost, grown, shrunk or flat. A month's
+    rows add up to its change in sales.
+    """
     return customers.revenue_bridge(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's recency, frequency and spend scores at the last close."""
+    """Every customer's recency, frequency and spend scores at the last close.
+
+    Each score runs from 1 to 5 by the exact share of customers who do worse, so equal values get
+    equal scores.
+    """
     return customers.rfm_scores(RawTables(spark, data_dir)[RAW_SALES], LAST_CLOSE.date())
 
 
 def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer id with the group of ids that are the same customer."""
+    """Every customer id with the group of ids that are the same customer.
+
+    Ids are linked if they ever had the same name and country, whatever the case and spacing, and
+    links chain. The lowest id names the group.
+    """
     return customers.duplicate_groups(RawTables(spark, data_dir)[CUSTOMER.feed])
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All products ranked by sales and classed A, B or C."""
+    """All products ranked by sales and classed A, B or C.
+
+    A products make up the first 80% of the sales and B products the next 15%. Products whose total
+    isn't positive are left out.
+    """
     return products.abc_classes(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers buy each product again, and after how many days."""
+    """How many customers buy each product again, and after how many days.
+
+    An interval lies between two days on which one customer bought the product; returns don't count.
+    Mean and median are exact.
+    """
     return products.repurchase_intervals(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated buyers per category by month, year and all time, from stored sketches."""
+    """Estimated buyers per category by month, year and all time, from stored sketches.
+
+    Distinct counts don't add up, but their sketches do. So one is stored per category and month,
+    and longer periods need no pass over the sales.
+    """
     raw, table = RawTables(spark, data_dir), Table(spark, scratch_folder(spark, "buyer-sketches"))
     sketches = products.store_buyer_sketches(raw[RAW_SALES], raw[PRODUCT.raw_table], table)
     return products.distinct_buyers(sketches)
 
 
 def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of products that are bought together."""
+    """The pairs of products that are bought together.
+
+    A basket is what one customer bought from one salesperson on one day. Pairs in three or more
+    baskets come with both confidences and their lift.
+    """
     return baskets.affinities(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bundles of any size that are often bought together."""
+    """The bundles of any size that are often bought together.
+
+    A bundle must be in at least three baskets and in one of every 50,000. Counts are exact.
+    """
     return baskets.bundles(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def point_in_time_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale with the attributes that its members had on its day."""
+    """Every sale with the attributes that its members had on its day.
+
+    The dimensions show today's country, category, price and region, which rewrites the past. Here
+    they come from the change feeds, and no sale is dropped or repeated.
+    """
     return timelines.sales_as_of_their_day(RawTables(spark, data_dir))
 
 
 def customers_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers per country at each month's end of the last two years."""
+    """Customers per country at each month's end of the last two years.
+
+    Each count is the previous one plus those gained minus those lost. A customer who moves is lost
+    to one country and gained by another.
+    """
     feed = RawTables(spark, data_dir)[CUSTOMER.feed]
     return timelines.customers_per_country(feed, *REPORTED_MONTHS)
 
 
 def product_price_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which each product's list price stood still."""
+    """The periods in which each product's list price stood still.
+
+    Changes that left the price alone are folded away. A period ends with a new price or a delete.
+    """
     return timelines.price_periods(RawTables(spark, data_dir)[PRODUCT.feed])

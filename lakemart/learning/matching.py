@@ -118,8 +118,10 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
     variants = checkpointed(lookup(variants, shared, ["variant"], "semi"))
 
     def with_lowest(*block: str) -> DataFrame:
-        lowest = variants.groupBy(*block).agg(F.min("customer_id").alias("id_a"))
-        pairs = lookup(variants, lowest, block).where(F.col("id_a") < F.col("customer_id"))
+        rows = variants.where("variant = spelling") if "spelling" in block else variants
+        # Spark's size estimate overlooks the variants, and would have them broadcast.
+        lowest = rows.groupBy(*block).agg(F.min("customer_id").alias("id_a")).hint("merge")
+        pairs = lookup(rows, lowest, block).where(F.col("id_a") < F.col("customer_id"))
         return pairs.select(
             "id_a",
             F.col("customer_id").alias("id_b"),

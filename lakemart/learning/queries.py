@@ -28,41 +28,69 @@ def _new_table(spark: SparkSession, purpose: str) -> Table:
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer in one of five segments, by its figures at the last close."""
+    """Every customer in one of five segments, by its figures at the last close.
+
+    Segments come from k-means over scaled logarithms of recency, frequency and spend. The scaling
+    and the centres are stored.
+    """
     customers = recency_frequency_spend(RawTables(spark, data_dir)[RAW_SALES], LAST_CLOSE.date())
     return segment_customers(customers, _new_table(spark, "segment-model"))
 
 
 def customer_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance, at the previous close, of buying nothing in the last quarter."""
+    """Each customer's chance, at the previous close, of buying nothing in the last quarter.
+
+    A logistic regression learns from the quarter before the close and is stored. `churned` is what
+    then happened, so the scores can be judged.
+    """
     sales, model = RawTables(spark, data_dir)[RAW_SALES], _new_table(spark, "churn-model")
     return churn_scores(sales, PREVIOUS_CLOSE.date(), LAST_CLOSE - PREVIOUS_CLOSE, model)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten new products to offer each customer at the previous close."""
+    """Ten new products to offer each customer at the previous close.
+
+    Scores combine what is bought together with what is popular. Later purchases play no part, so
+    they can judge the offers.
+    """
     sales = RawTables(spark, data_dir)[RAW_SALES]
     return recommend(sales, PREVIOUS_CLOSE.date(), _new_table(spark, "recommendations"))
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's forecast and actual units in the year's last four full weeks."""
+    """Each product's forecast and actual units in the year's last four full weeks.
+
+    The forecast is a weighted mean of earlier weeks, scaled to recent total demand. It knows
+    nothing of the weeks that it predicts.
+    """
     sales = RawTables(spark, data_dir)[RAW_SALES]
     return demand.forecast_demand(sales, FIRST_FORECAST_WEEK, _new_table(spark, "forecast"))
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each product's quantity responds to the price paid."""
+    """How each product's quantity responds to the price paid.
+
+    The elasticity is the slope of log quantity on log unit price. Products with under 30 sales, one
+    quantity or a near-constant price are left out.
+    """
     return demand.price_elasticity(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw sale with a score for how much it looks mistyped."""
+    """Every raw sale with a score for how much it looks mistyped.
+
+    Unit price, quantity and delay are compared with what is normal. `needs_review` marks the
+    outliers, and `suspect_column` says where to look.
+    """
     raw = RawTables(spark, data_dir)
     return score_sales(raw[RAW_SALES], raw[PRODUCT.feed], _new_table(spark, "anomaly-model"))
 
 
 def customer_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer id with the ids that are the same customer, and one name for them all."""
+    """Every customer id with the ids that are the same customer, and one name for them all.
+
+    Similar names propose matches, and a model learned without labels weighs country and buying
+    habits. Marts that group by `canonical_name` no longer split them.
+    """
     raw, model = RawTables(spark, data_dir), _new_table(spark, "matching-model")
     return match_customers(raw[CUSTOMER.raw_table], raw[CUSTOMER.feed], raw[RAW_SALES], model)

@@ -1,6 +1,6 @@
 """The ranges of whole numbers that are missing between the keys of a table."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.ordered import Ordered, last_before
@@ -11,25 +11,19 @@ BLOCK_BITS = 14
 def key_gaps(keys: DataFrame, group: str, key: str) -> DataFrame:
     """One row per gap between neighbouring distinct keys of a group.
 
-    Keys fall into blocks by their high bits, which bounds a block's size whatever the data. Gaps
-    inside a block come from a window over that block, and gaps between blocks from the blocks'
-    least and greatest keys alone.
+    Keys fall into blocks by their high bits, so a block has at most 2^BLOCK_BITS distinct keys
+    whatever the data. Gaps inside a block come from its sorted keys, and gaps between blocks from
+    the blocks' least and greatest keys alone.
     """
     lower, upper = F.col("lower"), F.col("upper")
-    blocked = keys.where(F.isnotnull(key)).select(
-        group, F.col(key).alias("upper"), F.shiftright(key, BLOCK_BITS).alias("block")
-    )
-    in_block = Window.partitionBy(group, "block").orderBy(upper)
-    inside = blocked.distinct().select(group, F.lag(upper).over(in_block).alias("lower"), upper)
+    blocks = keys.dropna(subset=key).groupBy(group, F.shiftright(key, BLOCK_BITS).alias("block"))
+    ascending = blocks.agg(F.sort_array(F.collect_set(key)).alias("keys"))
+    neighbours = F.arrays_zip("keys", F.slice("keys", 2, 2**BLOCK_BITS))
+    inside = ascending.select(group, F.inline(neighbours).alias("lower", "upper"))
 
-    blocks = blocked.groupBy(group, "block").agg(
-        F.min(upper).alias("least"), F.max(upper).alias("greatest")
-    )
-    between = (
-        Ordered.split(blocks, [group], ["block"])
-        .scan(lower=last_before(F.col("greatest")))
-        .rows.select(group, lower, F.col("least").alias("upper"))
-    )
+    ends = blocks.agg(F.min(key).alias("upper"), F.max(key).alias("greatest"))
+    in_order = Ordered.split(ends, [group], ["block"])
+    between = in_order.scan(lower=last_before(F.col("greatest"))).rows.select(group, lower, upper)
     gaps = inside.unionByName(between).where(lower + 1 < upper)
     return gaps.select(
         group,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from lakemart.operators.marks import stamped
 from lakemart.plans.refresh import refresh
-from lakemart.plans.replay import PREVIOUS_CLOSE, replayed_runs
+from lakemart.plans.replay import LAST_MORNING, PREVIOUS_CLOSE, replayed_runs
 from lakemart.plans.sync import sync
+from lakemart.replication.drift import drifted_ranges, repair
 from lakemart.replication.extract import incremental_extract
 from lakemart.runtime import scratch_folder
 from lakemart.sources.batch_lake import BatchLake
@@ -15,22 +16,63 @@ from lakemart.sources.tables import TableFolder
 from lakemart.star import DELIVERED_TABLES, RAW_SALES
 
 
-def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales target after three syncs of four tables, the second stopping before its load."""
-    lake = BatchLake(spark, scratch_folder(spark, "lake"))
-    target = TableFolder(spark, scratch_folder(spark, "target"))
-    for run_at, source in replayed_runs(RawTables(spark, data_dir, DELIVERED_TABLES)):
+def _synced_target(raw: RawTables) -> TableFolder:
+    """A new target after a sync at each close, the second of which stops before its load."""
+    lake = BatchLake(raw.spark, scratch_folder(raw.spark, "lake"))
+    target = TableFolder(raw.spark, scratch_folder(raw.spark, "target"))
+    for run_at, source in replayed_runs(raw):
         if run_at == PREVIOUS_CLOSE:
             incremental_extract(source, lake, run_at)
         else:
             sync(source, lake, target, run_at)
-    if RAW_SALES not in target.tables():
-        return stamped(source[RAW_SALES], run_at).where(F.lit(False))
-    return target.read(RAW_SALES)
+    return target
+
+
+def _sales_in(target: TableFolder, raw: RawTables) -> DataFrame:
+    """The target's sales; none if the source never had a key to carry."""
+    if RAW_SALES in target.tables():
+        return target.read(RAW_SALES)
+    return stamped(raw[RAW_SALES], LAST_MORNING).where(F.lit(False))
+
+
+def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales target after three syncs of four tables, the second stopping before its load.
+
+    Each hop carries the rows whose key is above its destination's greatest, so the third sync loads
+    both waiting batches. Rows arrive unchanged, with the `ingestion_time` of their load.
+    """
+    raw = RawTables(spark, data_dir, DELIVERED_TABLES)
+    return _sales_in(_synced_target(raw), raw)
+
+
+def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of sales ids in which the synced target no longer equals its source.
+
+    A sync by increasing key never carries corrections or late rows. Checksums per range of 65,536
+    ids show where that has happened, without comparing the tables row by row.
+    """
+    raw = RawTables(spark, data_dir, [RAW_SALES])
+    return drifted_ranges(raw[RAW_SALES], _sales_in(_synced_target(raw), raw))
+
+
+def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synced sales target after its drifted ranges were copied again.
+
+    It then equals the source, at far less cost than a full load. Rows of repaired ranges carry the
+    repair's time; all others keep that of their sync.
+    """
+    raw = RawTables(spark, data_dir, [RAW_SALES])
+    target = _synced_target(raw)
+    repair(raw, target, LAST_MORNING)
+    return _sales_in(target, raw)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, failed checks and publication of each warehouse object after three builds."""
+    """Size, failed checks and publication of each warehouse object after three builds.
+
+    A build copies the lookup and dimensions, upserts the fact, advances three histories and runs
+    the twenty checks. A mart is held back if a table that it reads fails one.
+    """
     warehouse = TableFolder(spark, scratch_folder(spark, "warehouse"))
     for run_at, raw in replayed_runs(RawTables(spark, data_dir)):
         report = refresh(raw, warehouse, run_at)

@@ -1,6 +1,7 @@
 """The daily warehouse build."""
 
-from datetime import datetime
+from collections.abc import Callable
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -34,20 +35,28 @@ _STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT)
 
 
 def refresh(
-    raw: Tables, warehouse: TableFolder, run_at: datetime, full_refresh: bool = False
+    raw: Tables,
+    warehouse: TableFolder,
+    run_at: datetime,
+    full_refresh: bool = False,
+    look_back: timedelta | None = None,
 ) -> DataFrame:
     """Bring the lookup, dimensions, fact and histories up to date, check them, publish the marts.
 
     A mart's view is only published if every table that it reads passes its checks. Each step
     changes one table atomically and can be repeated, so a stopped run is simply started again.
-    Returns one row per warehouse object; its rows are counted when the result is read.
+    `full_refresh` and `look_back` go to `upsert_fact`. Returns one row per warehouse object; its
+    rows are counted when the result is read.
     """
     publish_staged_views(raw)
+    upsert = partial(upsert_fact, warehouse.table(FACT), raw[RAW_SALES], full_refresh, look_back)
     steps = [
-        partial(_build_checked_star, raw, warehouse, run_at, full_refresh),
+        partial(_build_checked_star, raw, warehouse, run_at, upsert),
         *(partial(_advance_history, raw, warehouse, d, run_at) for d in MEMBER_DIMENSIONS),
-        partial(warehouse.table(CURRENCY_LOOKUP).replace, raw[CURRENCY_LOOKUP]),
     ]
+    # A lookup that the source lacks is kept by hand, through `load_currency_lookup`.
+    if CURRENCY_LOOKUP in raw:
+        steps.append(partial(warehouse.table(CURRENCY_LOOKUP).replace, raw[CURRENCY_LOOKUP]))
     star, *_ = concurrently(warehouse.spark, steps)
 
     failed = _failed_tables(warehouse)
@@ -56,6 +65,7 @@ def refresh(
     report = [
         _report_row(name, warehouse.read(name), failed.count(name), published=True)
         for name in (CURRENCY_LOOKUP, *_STAR_TABLES, *histories)
+        if warehouse.table(name).exists()
     ]
     report += [_report_row(mart.name, mart.build(star), 0, mart in published) for mart in MARTS]
     return union_all(report)
@@ -86,14 +96,11 @@ def _advance_history(
 
 
 def _build_checked_star(
-    raw: Tables, warehouse: TableFolder, run_at: datetime, full_refresh: bool
+    raw: Tables, warehouse: TableFolder, run_at: datetime, upsert: Callable[[], None]
 ) -> Tables:
     """Store the fact and dimensions, then their check results beside those of earlier runs."""
-    steps = [
-        partial(upsert_fact, warehouse.table(FACT), raw[RAW_SALES], full_refresh),
-        *(partial(rebuild_dimension, raw, warehouse, dimension) for dimension in DIMENSIONS),
-    ]
-    concurrently(warehouse.spark, steps)
+    rebuilds = [partial(rebuild_dimension, raw, warehouse, dimension) for dimension in DIMENSIONS]
+    concurrently(warehouse.spark, [upsert, *rebuilds])
     star = {name: warehouse.read(name) for name in _STAR_TABLES}
     versions = {name: warehouse.table(name).version.number for name in star}
     results = run_checks(star, WAREHOUSE_CHECKS).withColumn("run_at", instant(run_at))

@@ -4,11 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.operators.changes import current_members
 from lakemart.operators.gaps import key_gaps
 from lakemart.operators.joins import stacked
 from lakemart.plans.replay import LAST_CLOSE, REPLICATION_HOUR
 from lakemart.quality import freshness, mark_losses, offenders, profiling, reconciliation
 from lakemart.quality.checks import run_checks
+from lakemart.quality.history_audit import missed_edits, period_faults
 from lakemart.quality.rules import RAW_CHECKS
 from lakemart.runtime import concurrently, scratch_folder
 from lakemart.sources.raw import RawTables
@@ -22,6 +24,7 @@ from lakemart.star import (
     RAW_STAR,
     Tables,
 )
+from lakemart.warehouse.histories import daily_history
 
 GROWING_TABLES = (RAW_SALES, CUSTOMER.raw_table, PRODUCT.raw_table, CUSTOMER.feed, PRODUCT.feed)
 
@@ -31,70 +34,120 @@ def _raw_star(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures and status of each of the twenty checks on the raw star."""
+    """The failures and status of each of the twenty checks on the raw star.
+
+    Keys must be unique and filled, sale columns filled, and the members of a sale known. `failures`
+    counts repeated values for the first kind of check and rows for the others.
+    """
     return run_checks(_raw_star(spark, data_dir), RAW_CHECKS)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key values that occur more than once in the raw star."""
+    """The key values that occur more than once in the raw star.
+
+    Repeated sales count twice in the marts, and repeated members multiply their sales. Nulls are
+    left to the not-null checks.
+    """
     return offenders.repeated_keys(_raw_star(spark, data_dir))
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in required columns of the raw star."""
+    """The nulls in required columns of the raw star.
+
+    There is one row per null, with the sync stamp and the sale's id or member's name by which to
+    find the row at its source.
+    """
     return offenders.null_values(_raw_star(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales that refer to a customer, product, salesperson or date that doesn't exist."""
+    """The raw sales that refer to a customer, product, salesperson or date that doesn't exist.
+
+    The marts drop these sales without notice. There is one row per sale and missing value.
+    """
     return offenders.orphans(_raw_star(spark, data_dir))
 
 
 def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw sale as stored in the clean table or, with reasons, in the quarantine."""
+    """Every raw sale as stored in the clean table or, with reasons, in the quarantine.
+
+    The clean table passes all twelve checks of the sales, so reports can go on while the rest is
+    repaired. All rows of a repeated id are quarantined.
+    """
     output = TableFolder(spark, scratch_folder(spark, "routed"))
     return offenders.route_sales(_raw_star(spark, data_dir), output)
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How stale each table of the raw star was at the last close."""
+    """How stale each table of the raw star was at the last close.
+
+    The age is that of the newest sync stamp. Over an hour is a warning; over a day, or no stamp at
+    all, is an error.
+    """
     return freshness.grade_sources(_raw_star(spark, data_dir), LAST_CLOSE)
 
 
 def freshness_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time that the sales or a change feed went over an hour without a sync."""
+    """Every time that the sales or a change feed went over an hour without a sync.
+
+    These are the outages that a freshness check would have reported, with the rows that the next
+    sync then brought. Over a day is an error.
+    """
     return freshness.past_breaches(RawTables(spark, data_dir, DELIVERED_TABLES))
 
 
 def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales rows that landed each day, graded against the four weeks before."""
+    """The sales rows that landed each day, graded against the four weeks before.
+
+    More than twice their median is high and under a quarter of it low. It catches doubled and
+    partial loads that freshness doesn't.
+    """
     return freshness.volume_anomalies(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def key_mark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sales rows that the morning extract by key never carries."""
+    """The sales rows that the morning extract by key never carries.
+
+    Their id is null or not above the mark of their run. The reason tells a correction of a known
+    sale from a sale that came late.
+    """
     return mark_losses.missed_by_key(RawTables(spark, data_dir)[RAW_SALES], REPLICATION_HOUR)
 
 
 def sync_mark_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a midnight refresh of the fact by sync time loads and misses each day."""
+    """What a midnight refresh of the fact by sync time loads and misses each day.
+
+    Missed rows tie with the mark, lie before it or have no stamp. Their amount says what the strict
+    filter costs.
+    """
     return mark_losses.missed_by_sync_time(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def key_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of keys that are missing from the sales and the change feeds."""
+    """The ranges of keys that are missing from the sales and the change feeds.
+
+    Each gap between two neighbouring keys is a range to ask the source for again.
+    """
     raw = RawTables(spark, data_dir, DELIVERED_TABLES)
     keys = stacked({name: rows.select(rows[0].alias("key")) for name, rows in raw.items()})
     return key_gaps(keys, "table_name", "key")
 
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly bridge from the raw sales to the salesperson mart's totals."""
+    """The monthly bridge from the raw sales to the salesperson mart's totals.
+
+    Inner joins drop the sales with an unknown key and repeat those whose member has several rows.
+    Raw amount minus dropped plus extra is what the mart shows.
+    """
     return reconciliation.join_effects(RawTables(spark, data_dir))
 
 
 def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names under which the marts merge several customers, products or salespeople."""
+    """The names under which the marts merge several customers, products or salespeople.
+
+    The marts group by name. Each name that several ids hold comes with the sales that are merged
+    under it.
+    """
     raw = RawTables(spark, data_dir)
     return stacked(
         {
@@ -105,13 +158,21 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that are missing, extra, repeated or changed against their change feed."""
+    """The customers that are missing, extra, repeated or changed against their change feed.
+
+    The feed's latest change says what the replicated table should hold. Ids on which both agree
+    give no row.
+    """
     raw = RawTables(spark, data_dir)
     return reconciliation.drift_from_feed(raw[CUSTOMER.raw_table], raw[CUSTOMER.feed], CUSTOMER)
 
 
 def late_arriving_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and salespeople that had sales before they were known."""
+    """The customers, products and salespeople that had sales before they were known.
+
+    Their sales were orphans for a while. Those that never arrived get a stored placeholder with
+    null attributes.
+    """
     raw, output = RawTables(spark, data_dir), TableFolder(spark, scratch_folder(spark, "late"))
     jobs = {
         d.name: partial(reconciliation.late_members, raw[RAW_SALES], raw[d.feed], d, output)
@@ -121,28 +182,68 @@ def late_arriving_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each month's sales changed after the month had closed."""
+    """How much each month's sales changed after the month had closed.
+
+    It compares each sale's best row at the month's end with its best row now, so it shows how far a
+    closed report can be trusted.
+    """
     return reconciliation.restatements(RawTables(spark, data_dir)[RAW_SALES])
 
 
+def product_history_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of the daily product history whose periods are unusable or overlap.
+
+    History trusts the sync stamp. Null stamps and products that return with an old one leave
+    versions that a join by time would lose or count twice.
+    """
+    history = daily_history(RawTables(spark, data_dir)[PRODUCT.feed], PRODUCT)
+    return period_faults(history, PRODUCT.key)
+
+
+def product_history_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose latest edit the daily history has never recorded.
+
+    The edit came with the same stamp, an older one or none, so the open version still shows the old
+    values.
+    """
+    feed = RawTables(spark, data_dir)[PRODUCT.feed]
+    return missed_edits(daily_history(feed, PRODUCT), current_members(feed, PRODUCT.key), PRODUCT)
+
+
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls, longest text and estimated distinct values of every column of the raw star."""
+    """Rows, nulls, longest text and estimated distinct values of every column of the raw star.
+
+    It is a first look at a delivery in one pass. Only the distinct values are estimated, with a
+    standard error under 1%.
+    """
     raw = _raw_star(spark, data_dir)
     return stacked({name: profiling.column_profile(rows) for name, rows in raw.items()})
 
 
 def approx_landing_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly percentiles of how late sales land, for choosing a look-back."""
+    """Monthly percentiles of how late sales land, for choosing a look-back.
+
+    The median and the 90th, 99th and 99.9th percentile come from a sketch. Each is a lag that
+    really occurred.
+    """
     return profiling.landing_lag(RawTables(spark, data_dir)[RAW_SALES])
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers, products and salespeople with about 1% of the sales rows or more."""
+    """The customers, products and salespeople with about 1% of the sales rows or more.
+
+    Such keys skew joins and reports. Counts come from a sketch, so keys slightly below the share
+    may be listed too.
+    """
     sales = RawTables(spark, data_dir)[RAW_SALES]
     return profiling.hot_keys(sales, [dimension.key for dimension in MEMBER_DIMENSIONS])
 
 
 def approx_key_splits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key boundaries for extracting each large table in 32 near-equal ranges."""
+    """Key boundaries for extracting each large table in 32 near-equal ranges.
+
+    They are estimated quantiles of the keys themselves, so gaps and far-off keys don't unbalance
+    the ranges.
+    """
     raw = RawTables(spark, data_dir, GROWING_TABLES)
     return stacked({name: profiling.key_splits(rows) for name, rows in raw.items()})

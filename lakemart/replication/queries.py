@@ -64,7 +64,11 @@ def _catalog(spark: SparkSession, data_dir: str, database: str) -> DataFrame:
 
 
 def full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot five tables on two mornings, and take control totals of what the lake then holds."""
+    """Snapshot five tables on two mornings, and take control totals of what the lake then holds.
+
+    Rows, greatest key, nulls and characters of text are measured on the CSV as read back, so they
+    equal the source's only if nothing was lost and the second snapshot replaced the first.
+    """
     source, lake = RawTables(spark, data_dir, SNAPSHOT_TABLES), _new_lake(spark)
     for run_at in (PREVIOUS_MORNING, LAST_MORNING):
         extract.full_extract(source, lake, run_at)
@@ -74,14 +78,22 @@ def full_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each of three extracts wrote of the sales and the three change feeds."""
+    """What each of three extracts wrote of the sales and the three change feeds.
+
+    A run writes one labelled CSV batch per table with the rows whose key is above the lake's
+    greatest, or reports `no_new_data`. Into an empty lake it writes all rows, null keys too.
+    """
     lake = _new_lake(spark)
     runs = replayed_runs(RawTables(spark, data_dir, DELIVERED_TABLES))
     return union_all(extract.incremental_extract(source, lake, run_at) for run_at, source in runs)
 
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all lake files twice, and report per table on its files and its stored rows."""
+    """Load all lake files twice, and report per table on its files and its stored rows.
+
+    Each load replaces a target with the good records of all its files, so the second changes
+    nothing. Bad records are quarantined and files without a header skipped.
+    """
     files = _lake_files(spark, data_dir)
     lake = FileLake(files, declared_schemas(), scratch_folder(spark, "screening"))
     target = _new_target(spark)
@@ -96,7 +108,11 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key and load time of every target row after three loads of the lake files."""
+    """The key and load time of every target row after three loads of the lake files.
+
+    A load appends the good records whose key is above the target's greatest. They come from every
+    waiting file and not just the newest, so a missed run loses nothing.
+    """
     screening, target = scratch_folder(spark, "screening"), _new_target(spark)
     for run_at, raw in replayed_runs(RawTables(spark, data_dir, landed_at="modified_at")):
         lake = FileLake(raw[LAKE_FILES], declared_schemas(), screening)
@@ -109,7 +125,11 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw sales, written as CSV and read back."""
+    """The raw sales, written as CSV and read back.
+
+    The result equals the input: null stays apart from empty text, and spaces, quotes, line breaks,
+    cents and microseconds survive. Replication relies on that.
+    """
     sales, folder = RawTables(spark, data_dir)[RAW_SALES], scratch_folder(spark, "csv")
     write_csv(sales, folder)
     return read_csv(spark, [folder], sales.schema)
@@ -134,40 +154,68 @@ def csv_batch_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The good support tickets in the lake, typed. Bad records go to a quarantine table."""
+    """The good support tickets in the lake, typed. Bad records go to a quarantine table.
+
+    Columns go by header name and empty fields are null. All other text stays as delivered, even if
+    it looks like a null or a number.
+    """
     quarantine = Table(spark, scratch_folder(spark, "quarantine"))
     schema = declared_schemas()["tickets"]
     return read_table(_lake_files(spark, data_dir), "tickets", schema, quarantine)
 
 
 def csv_infer_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The types that each lake table's columns would be given file by file."""
+    """The types that each lake table's columns would be given file by file.
+
+    A loader without schemas guesses types anew for each file. A column with several rows here would
+    change type from one load to the next, and needs a declaration.
+    """
     return lake_audit.inferred_types(_lake_files(spark, data_dir))
 
 
 def lake_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lake file with its table, kind, size, record counts and key range."""
+    """Every lake file with its table, kind, size, record counts and key range.
+
+    This is the lake's inventory, empty files included. The kind and batch time come from the file's
+    name, and the key range from its good records.
+    """
     return lake_audit.inventory(_lake_files(spark, data_dir), declared_schemas())
 
 
 def latest_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and the mark of each lake table's newest file."""
+    """The keys and the mark of each lake table's newest file.
+
+    Newest means last modified, among the files with a header. The records of older files aren't
+    parsed, which makes this a cheap look at how far the lake has come.
+    """
     return lake_audit.newest_keys(_lake_files(spark, data_dir), declared_schemas())
 
 
 def lake_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake files with which columns were added, removed or reordered."""
+    """The lake files with which columns were added, removed or reordered.
+
+    Each file is compared with its table's previous one, which dates every change of layout made
+    upstream.
+    """
     return lake_audit.header_drift(_lake_files(spark, data_dir))
 
 
 def skipped_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files and keys that loading only the newest file each morning would lose."""
+    """The files and keys that loading only the newest file each morning would lose.
+
+    Of the files that appear between two runs, such a loader reads only the last. A key counts as
+    lost if no file that was ever read holds it.
+    """
     files = _lake_files(spark, data_dir)
     return lake_audit.skipped_files(files, declared_schemas(), REPLICATION_HOUR)
 
 
 def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest records of each shipment, compacted into a table split by month."""
+    """The newest records of each shipment, compacted into a table split by month.
+
+    For each key, the distinct good records of the last file that has it are kept, with that file's
+    path. Bad records and null keys are quarantined, and the CSV files stay.
+    """
     files, schema = _lake_files(spark, data_dir), declared_schemas()["shipments"]
     return compact(files, "shipments", schema, "shipped_at", _new_target(spark))
 
@@ -188,7 +236,11 @@ def batch_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source tables to replicate, with the key column of each."""
+    """The source tables to replicate, with the key column of each.
+
+    These are the tables and views of one schema, minus the monitoring views. The key is the first
+    column, and its type tells whether incremental runs can use it.
+    """
     return catalog.tables_to_replicate(_catalog(spark, data_dir, "source"), REPLICATED_SCHEMA)
 
 
@@ -199,7 +251,11 @@ def first_column_per_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns in which the target database has drifted from the source."""
+    """The columns in which the target database has drifted from the source.
+
+    Run before a load, it lists missing and extra tables and columns and changed types. The stamp
+    that loads add is no difference.
+    """
     source, target = (_catalog(spark, data_dir, database) for database in ("source", "target"))
     return catalog.schema_differences(source, target, REPLICATED_SCHEMA)
 
@@ -211,7 +267,10 @@ def high_water_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tables have moved on since the previous morning, and by how many rows."""
+    """Which tables have moved on since the previous morning, and by how many rows.
+
+    A table is ahead if its greatest key is above that of the earlier copy. The others need no load.
+    """
     upstream = RawTables(spark, data_dir, DELIVERED_TABLES)
     downstream = upstream.as_of(PREVIOUS_MORNING)
     return stacked({name: pending_work(upstream[name], downstream[name]) for name in upstream})
@@ -229,7 +288,11 @@ def stamp_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jdbc_replace_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A database table that held the salespeople and was then replaced by the products."""
+    """A database table that held the salespeople and was then replaced by the products.
+
+    Each write fills a staging table and swaps it in, so nothing of the old rows or columns remains.
+    The database lives inside the session's JVM, so this trial needs a local session.
+    """
     raw, database = RawTables(spark, data_dir), Database.in_memory(spark)
     database.replace("dimension", marks.stamped(raw[SALESPERSON.raw_table], PREVIOUS_MORNING))
     database.replace("dimension", marks.stamped(raw[PRODUCT.raw_table], LAST_MORNING))
@@ -242,7 +305,11 @@ def json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One greeting per person in each polled reply."""
+    """One greeting per person in each polled reply.
+
+    A reply that failed, isn't JSON or lacks its count or list gives one fallback record, so that an
+    outage shows in the result instead of leaving a hole.
+    """
     return payloads.with_messages(json_flatten(spark, data_dir))
 
 

@@ -12,6 +12,8 @@ from lakemart.runtime import concurrently, small_table
 WRITTEN = "written"
 EMPTY = "empty"
 NO_NEW_DATA = "no_new_data"
+REPAIRED = "repaired"
+IN_STEP = "in_step"
 # The first column is not a whole number, so only the full jobs can copy the table.
 NO_KEY = "no_increasing_key"
 

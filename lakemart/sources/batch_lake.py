@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.functions.columns import column
+from lakemart.functions.times import in_utc
 from lakemart.operators.joins import union_all
 from lakemart.operators.marks import above_mark, is_ahead, is_whole_number
 from lakemart.runtime import measured_write
@@ -85,7 +86,10 @@ class BatchLake:
         return above_mark(union_all(scans), above)
 
     def write_snapshot(self, table: str, rows: DataFrame, run_at: datetime) -> Batch:
-        """Replace all that the table holds."""
+        """Replace all that the table holds. A retried run keeps the snapshot it has completed."""
+        batches = self.batches(table)
+        if batches and batches[-1].is_snapshot and batches[-1].label == _label(table, run_at):
+            return batches[-1]
         return self._write(table, rows, run_at, is_snapshot=True)
 
     def write_increment(self, table: str, rows: DataFrame, run_at: datetime) -> Batch:
@@ -93,7 +97,7 @@ class BatchLake:
         return self._write(table, rows, run_at, is_snapshot=False)
 
     def _write(self, table: str, rows: DataFrame, run_at: datetime, is_snapshot: bool) -> Batch:
-        label = f"{table}_{run_at:%Y%m%d%H%M%S}"
+        label = _label(table, run_at)
         newest = max(self._labels(table), default="")
         if label <= newest:
             raise FileExistsError(f"Batch {label} must be later than the existing {newest}")
@@ -118,3 +122,7 @@ class BatchLake:
 
     def _path(self, table: str, label: str) -> str:
         return f"{self.location}/{folder_name(table)}/{folder_name(label)}"
+
+
+def _label(table: str, run_at: datetime) -> str:
+    return f"{table}_{in_utc(run_at):%Y%m%d%H%M%S}"

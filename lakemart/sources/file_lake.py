@@ -1,5 +1,7 @@
 """A lake of CSV files that other systems deliver, as the source of a load."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,7 @@ class FileLake:
         self._summaries: dict[str, Row] = {}
 
     def tables(self) -> list[str]:
+        """The tables that have any file, from the paths alone."""
         names = with_table(self._files).select("table_name").distinct().collect()
         return sorted(name for (name,) in names)
 
@@ -97,8 +100,8 @@ class FileLake:
             files = newest_files(files)
         if above is not None:
             ahead = (F.col("table_name") == table) & (F.col("max_key") > above)
-            oldest_needed = self.index.read().where(ahead).agg(F.min("modified_at"))
-            files = files.where(F.col("modified_at") >= oldest_needed.scalar())
+            oldest = _oldest(self.index.read().where(ahead))
+            files = files.where(F.col("modified_at") >= instant(oldest) if oldest else F.lit(False))
         if table in self._schemas:
             schemas, columns = {table: self._schemas[table]}, declared_columns(self._schemas[table])
         else:
@@ -109,7 +112,7 @@ class FileLake:
     def _unseen_files(self) -> DataFrame | None:
         """Paths and times alone give the oldest unseen file; no older content is then read."""
         unseen = self._files.join(self.index.read(), FILE_IDENTITY, "anti")
-        oldest = unseen.agg(F.min("modified_at")).first()[0]
+        oldest = _oldest(unseen)
         return unseen.where(F.col("modified_at") >= instant(oldest)) if oldest else None
 
     def _undeclared_key(self, table: str) -> str:
@@ -138,3 +141,7 @@ class FileLake:
                     F.count("record").alias("bad_records"), F.max("row_key").alias("max_key")
                 )
             )
+
+
+def _oldest(files: DataFrame) -> datetime | None:
+    return files.agg(F.min("modified_at")).first()[0]

@@ -54,20 +54,28 @@ class RawTables(Mapping[str, DataFrame]):
         return earlier
 
     def tables(self) -> list[str]:
+        """The chosen names, or else all that the folder has."""
         if self._names is not None:
             return list(self._names)
         names = self._folder.names()
         return [name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)]
 
     def mark(self, table: str) -> int | None:
+        """The greatest value of a table's first column."""
         return high_water_mark(self.read(table)).first().mark
 
     def read(self, table: str, above: int | None = None) -> DataFrame:
+        """A table, or its rows with a key above a mark."""
         rows = self._scan(table + _SUFFIX)
         if self._landed_by and self._landed_at in rows.columns:
             rows = rows.where(F.col(self._landed_at) <= instant(self._landed_by))
         return above_mark(rows, above)
 
+    def stream(self, table: str) -> DataFrame:
+        """A table that is a folder of Parquet files, as a stream of the files that arrive in it."""
+        reader = self.spark.readStream.schema(self.read(table).schema)
+        return reader.parquet(f"{self._folder.path}/{table}{_SUFFIX}")
+
     def _scan(self, name: str) -> DataFrame:
         path = f"{self._folder.path}/{name}"
         if name not in self._schemas:

@@ -46,18 +46,22 @@ def load_files(
 def deduplicate_sales(
     sales: DataFrame, output: TableFolder, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct staged row once, however far apart its copies arrive."""
-    table = output.table(DISTINCT_SALES)
+    """Append each distinct staged row once, however far apart its copies arrive.
+
+    A batch is compared with the stored rows of its own ids. Rows without one are stored apart
+    under `has_id`, so that finding them doesn't take a scan of the whole table.
+    """
+    table = output.table(DISTINCT_SALES, split_by=["has_id"])
 
     def apply(batch: MicroBatch) -> None:
         if not batch.is_new_to(table):
             return
         new_rows = batch.rows.distinct()
         if table.exists():
-            without_id = table.read().where(F.isnull("sales_id"))
+            without_id = table.read().where(~F.col("has_id"))
             known = table.rows_like(batch.rows, "sales_id").unionByName(without_id)
             new_rows = lookup(new_rows, known, new_rows.columns, "anti", nulls_match=True)
-        table.append(new_rows, **batch.note)
+        table.append(new_rows.withColumn("has_id", F.isnotnull("sales_id")), **batch.note)
 
     return start(DISTINCT_SALES, stage(sales, SALE_COLUMNS), output, apply, every)
 

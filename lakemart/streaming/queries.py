@@ -24,34 +24,53 @@ def _replayed(
 
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payments target after each of its lake files has arrived and loaded once."""
+    """The payments target after each of its lake files has arrived and loaded once.
+
+    Progress goes by file, so late files with low keys load too. Bad records are quarantined, and
+    the restart neither loses nor doubles a row.
+    """
     files, schema = RawTables(spark, data_dir)[LAKE_FILES], declared_schemas()["payments"]
     output = _replayed(loads.load_files, files, "modified_at", table="payments", schema=schema)
     return output.read("payments")
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of each sale, with how often and since when it was delivered."""
+    """The current row of each sale, with how often and since when it was delivered.
+
+    The highest-ranking delivery wins however late it comes, so batch sizes and order don't matter.
+    Rows without an id are quarantined.
+    """
     output = _replayed(loads.upsert_sales, RawTables(spark, data_dir)[RAW_SALES])
     columns = [*SALE_COLUMNS, "synced_at", "deliveries", "first_landed_at"]
     return output.read(loads.CURRENT_SALES).select(*columns)
 
 
 def stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged sales without redeliveries; corrections stay."""
+    """The staged sales without redeliveries; corrections stay.
+
+    Two rows are one delivery if their stamp and sale columns agree. Copies are dropped however far
+    apart they arrive.
+    """
     output = _replayed(loads.deduplicate_sales, RawTables(spark, data_dir)[RAW_SALES])
-    return output.read(loads.DISTINCT_SALES)
+    return output.read(loads.DISTINCT_SALES).drop("has_id")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each customer, as if all changes had arrived in order."""
+    """Every version of each customer, as if all changes had arrived in order.
+
+    All changes are kept, and each batch derives the versions of its customers again, which repairs
+    the history after a late change.
+    """
     feed = RawTables(spark, data_dir)[CUSTOMER.feed]
     output = _replayed(history.track_history, feed, dimension=CUSTOMER)
     return output.read(history.history_table(CUSTOMER))
 
 
 def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's daily and seven-day sales totals."""
+    """Each region's daily and seven-day sales totals.
+
+    A late sale updates its own day and the seven windows that the day is in.
+    """
     raw = RawTables(spark, data_dir)
     sales = raw[RAW_SALES].select("salesperson_id", "date", "total_amount", "_landed_at")
     output = _replayed(figures.total_by_region, sales, salespeople=raw[SALESPERSON.raw_table])
@@ -59,13 +78,20 @@ def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null, orphan and stale sales rows of each hour."""
+    """The null, orphan and stale sales rows of each hour.
+
+    Hours go by landing time. A row warns if it landed over an hour after its sync stamp, and is an
+    error after a day or without a stamp.
+    """
     raw = RawTables(spark, data_dir)
     return _replayed(figures.monitor_quality, raw[RAW_SALES], raw=raw).read(figures.HOURLY_QUALITY)
 
 
 def stream_purchase_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's spells of buying without a pause of over 30 days."""
+    """Each customer's spells of buying without a pause of over 30 days.
+
+    Unfinished spells are included. A late sale may extend a spell or unite two.
+    """
     raw = RawTables(spark, data_dir)
     sales = raw[RAW_SALES].select("customer_id", "date", "total_amount", "_landed_at")
     return _replayed(figures.track_spells, sales).read(figures.PURCHASE_SPELLS)

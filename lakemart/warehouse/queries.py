@@ -4,7 +4,7 @@ Recurring jobs are replayed at three quarter closes. Jobs write to new folders i
 shared folder and return what they stored.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ from lakemart.warehouse.sample import customer_figures, sample_star
 from lakemart.warehouse.stored_mart import StoredMart
 
 BACKFILL_RANGE = (date(2024, 8, 15), date(2024, 9, 30))
+LOOK_BACK = timedelta(days=7)
 
 
 def _new_warehouse(spark: SparkSession) -> TableFolder:
@@ -46,7 +47,11 @@ def _staged_sales(raw: RawTables) -> DataFrame:
 
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged view of the raw sales, oldest sync first."""
+    """The staged view of the raw sales, oldest sync first.
+
+    Staging keeps the sale columns and the sync stamp, and fails if one is missing. It filters
+    nothing, so checks see the rows as they were delivered.
+    """
     return staging.publish_staged_view(RawTables(spark, data_dir), RAW_SALES)
 
 
@@ -84,7 +89,11 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def materialize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the four dimension tables, in common columns, after two rebuilds."""
+    """The rows of the four dimension tables, in common columns, after two rebuilds.
+
+    Each rebuild replaces a table whole with its staged raw rows, uncorrected. Columns that a
+    dimension doesn't have are null.
+    """
     raw, warehouse = RawTables(spark, data_dir), _new_warehouse(spark)
     rebuild_dimensions(raw, warehouse)
     stored = dict(rebuild_dimensions(raw, warehouse))
@@ -101,13 +110,21 @@ def date_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_monthly_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer mart over all raw sales: what each customer bought and spent per month."""
+    """The customer mart over all raw sales: what each customer bought and spent per month.
+
+    There is one row per customer name, product name and month. A sale with an unknown customer,
+    product or date drops out, and a repeated dimension row counts it again.
+    """
     mart = marts.CUSTOMER_MART
     return mart.publish(staging.staged_star(RawTables(spark, data_dir), mart.dimensions))
 
 
 def salesperson_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The salesperson mart over all raw sales: what each one sold to whom on which day."""
+    """The salesperson mart over all raw sales: what each one sold to whom on which day.
+
+    There is one row per salesperson name, product name, customer name and day. A sale with any
+    unknown key drops out, and a repeated dimension row counts it again.
+    """
     return marts.SALESPERSON_MART.publish(staging.staged_star(RawTables(spark, data_dir)))
 
 
@@ -118,7 +135,11 @@ def sort_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_join_four_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored wide table: every sale with its customer, product and salesperson."""
+    """The stored wide table: every sale with its customer, product and salesperson.
+
+    It spares reporting tools the joins, and is split by year and month so that they can skip most
+    of it. Sales with an unknown key or date are left out.
+    """
     star = staging.staged_star(RawTables(spark, data_dir))
     return marts.store_wide_sales(star, _new_warehouse(spark))
 
@@ -141,16 +162,37 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert(before, filter_newly_synced(spark, data_dir), "sales_id")
 
 
-def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored fact after a full build and two upserts by sync time."""
+def _replayed_fact(spark: SparkSession, data_dir: str, look_back: timedelta | None) -> DataFrame:
     table = _new_warehouse(spark).table(FACT)
     for _, raw in replayed_runs(RawTables(spark, data_dir)):
-        fact.upsert_fact(table, raw[RAW_SALES])
+        fact.upsert_fact(table, raw[RAW_SALES], look_back=look_back)
     return table.read()
 
 
+def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact after a full build and two upserts by sync time.
+
+    A run takes the rows synced strictly after the fact's newest, deletes the stored rows with their
+    ids and inserts them all. Rows that land late with an older or equal stamp never load.
+    """
+    return _replayed_fact(spark, data_dir, look_back=None)
+
+
+def fact_lookback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact when each upsert also looks a week back for sales that it lacks.
+
+    That recovers most ties and late rows that the strict filter loses. A stored sale is still only
+    replaced by a row synced after the fact's newest.
+    """
+    return _replayed_fact(spark, data_dir, LOOK_BACK)
+
+
 def merge_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest row of each sale after three merges, with the runs that added and changed it."""
+    """The newest row of each sale after three merges, with the runs that added and changed it.
+
+    Batches go by landing time, so no late row is lost, and a row only displaces one that it
+    outranks. Rows without an id are quarantined.
+    """
     warehouse = _new_warehouse(spark)
     for run_at, raw in replayed_runs(RawTables(spark, data_dir)):
         latest = fact.merge_latest(warehouse, raw[RAW_SALES], run_at)
@@ -158,14 +200,22 @@ def merge_latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_range_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fact loaded at the previous close, after its last weeks were reloaded for late rows."""
+    """A fact loaded at the previous close, after its last weeks were reloaded for late rows.
+
+    Only the rows dated in the range are replaced and stamped anew. The files of other months aren't
+    touched.
+    """
     raw, warehouse = RawTables(spark, data_dir), _new_warehouse(spark)
     fact.load_by_month(warehouse, raw.as_of(PREVIOUS_CLOSE)[RAW_SALES], PREVIOUS_CLOSE)
     return fact.backfill_dates(warehouse, raw[RAW_SALES], *BACKFILL_RANGE, LAST_CLOSE)
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored customer mart after following the fact through three runs."""
+    """The stored customer mart after following the fact through three runs.
+
+    Each run adds its batch's totals and takes back those of the sales that it replaced. The result
+    equals a mart built from scratch, without reading the whole fact again.
+    """
     warehouse = _new_warehouse(spark)
     sales, mart = warehouse.table(FACT), StoredMart(warehouse)
     for _, raw in replayed_runs(RawTables(spark, data_dir)):
@@ -182,17 +232,29 @@ def _replayed_history(spark: SparkSession, data_dir: str, dimension: Dimension)
 
 
 def scd2_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each customer's name and country after three snapshots."""
+    """Every version of each customer's name and country after three snapshots.
+
+    A later sync stamp closes the open version and opens the next, and a customer who has left the
+    source is closed at the run's time. `valid_to` is null while a version is open.
+    """
     return _replayed_history(spark, data_dir, CUSTOMER)
 
 
 def scd2_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each product's name, category and price after three snapshots."""
+    """Every version of each product's name, category and price after three snapshots.
+
+    A later sync stamp closes the open version and opens the next, and a product that has left the
+    source is closed at the run's time. `valid_to` is null while a version is open.
+    """
     return _replayed_history(spark, data_dir, PRODUCT)
 
 
 def scd2_salesperson(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each salesperson's name and region after three snapshots."""
+    """Every version of each salesperson's name and region after three snapshots.
+
+    A later sync stamp closes the open version and opens the next, and a salesperson who has left
+    the source is closed at the run's time. `valid_to` is null while a version is open.
+    """
     return _replayed_history(spark, data_dir, SALESPERSON)
 
 
@@ -208,13 +270,21 @@ def scd2_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_daily_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product history that a snapshot on every day since the start would have built."""
+    """The product history that a snapshot on every day since the start would have built.
+
+    It gives a warehouse the past that it wasn't there to record, in one job instead of one per day.
+    `closed_by` tells an update from a delete.
+    """
     feed = RawTables(spark, data_dir)[PRODUCT.feed]
     return backfill_history(feed, PRODUCT, _new_warehouse(spark))
 
 
 def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inserts, updates and deletes that each of three merges made to the stored customers."""
+    """The inserts, updates and deletes that each of three merges made to the stored customers.
+
+    Only net changes are logged, with the values before and after. A late, older change never
+    overwrites or revives a customer.
+    """
     customers = CurrentMembers(_new_warehouse(spark), CUSTOMER)
     for run_at, raw in replayed_runs(RawTables(spark, data_dir)):
         customers.merge(raw[CUSTOMER.feed], run_at)
@@ -230,5 +300,9 @@ def merge_customer_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dev_star_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a tenth of the star by customer, and measure each chosen customer on that copy."""
+    """Store a tenth of the star by customer, and measure each chosen customer on that copy.
+
+    The choice depends on the id alone, so it repeats. All of a customer's sales and the dimension
+    rows that they refer to are kept, so the figures equal those of the full star.
+    """
     return customer_figures(sample_star(RawTables(spark, data_dir), _new_warehouse(spark)))

@@ -1,15 +1,17 @@
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from lakemart.cli import main, named_queries
+from lakemart.operators.marks import stamped
 from lakemart.sources.jdbc import Database
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import TableFolder
 from lakemart.star import RAW_STAR
 from tests.awkward import write_tables
-from tests.builders import day, values
+from tests.builders import day, raw_rows, values
 
 
 @pytest.fixture
@@ -84,3 +86,51 @@ def test_raw_tables_may_be_in_a_database_with_their_own_stamp_column(spark, raw)
         database.replace(table, rows.withColumnRenamed("_synced_at", "copied_at"))
     source = ["--source", database.url, "--sync-column", "copied_at"]
     assert main(["freshness", *source, "--run-at", "2024-01-01T00:30"]) == 0
+
+
+def test_describe_explains_a_query_in_full(capsys):
+    assert main(["describe", "incremental_fact"]) == 0
+    assert len(capsys.readouterr().out.splitlines()) > 2
+
+
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        ("merge-sales --data {raw} --warehouse {stored}", "latest_sales"),
+        ("quarantine --source {raw} --target {stored}", "clean_sales"),
+        ("sample --share 1 --source {raw} --target {stored}", "dimproduct"),
+        ("merge-changes customer --data {inbox} --warehouse {stored}", "customer_change_log"),
+        ("backfill-history customer --data {inbox} --warehouse {stored}", "customer_daily_history"),
+        ("stream-history customer --data {inbox} --warehouse {stored}", "customer_versions"),
+        ("stream-sales purchase_spells --data {inbox} --warehouse {stored}", "purchase_spells"),
+    ],
+)
+def test_a_job_stores_its_table(spark, raw, warehouse, tmp_path, command, table):
+    inbox = tmp_path / "inbox"
+    for name in ("salesfact", "customer_feed"):
+        raw_rows(spark, name, {"change_id": 1}).write.parquet(f"{inbox}/{name}.parquet")
+    folders = {"raw": raw, "inbox": inbox, "stored": warehouse.location}
+    assert main([word.format(**folders) for word in command.split()]) == 0
+    assert warehouse.read(table).count() == 1
+
+
+def test_a_source_without_a_lookup_is_built_and_its_mart_stored(spark, raw, warehouse, tmp_path):
+    Path(raw, "country_currency.parquet").unlink()
+    stored, marts = ["--warehouse", warehouse.location], str(tmp_path / "marts")
+    assert main(["refresh", "--source", raw, "--look-back-hours", "48", *stored]) == 0
+    main(["store-mart", *stored, "--target", marts, "--output", str(tmp_path / "out")])
+    assert values(spark.read.parquet(str(tmp_path / "out")), "total_spent") == [Decimal("19.90")]
+
+
+def test_delivered_files_are_compacted(warehouse, tmp_path):
+    (tmp_path / "in/payments").mkdir(parents=True)
+    (tmp_path / "in/payments/a.csv").write_text("payment_id,paid_on\n1,2024-01-05\n1,2024-01-05\n")
+    files = ["--files", str(tmp_path / "in"), "--table", "payments"]
+    assert main(["compact", *files, "--month-of", "paid_on", "--target", warehouse.location]) == 0
+    assert values(warehouse.read("payments"), "month_start") == [date(2024, 1, 1)]
+
+
+def test_a_drifted_target_is_repaired(spark, raw, warehouse):
+    warehouse.replace("dimcustomer", stamped(raw_rows(spark, "dimcustomer", {}), day(1)))
+    assert main(["repair", "--source", raw, "--target", warehouse.location]) == 0
+    assert values(warehouse.read("dimcustomer"), "customer_name") == ["Acme"]

@@ -8,12 +8,14 @@ import pytest
 from lakemart.functions.times import MICROSECOND
 from lakemart.quality.checks import NotNull, Relationship, Unique, run_checks, with_reasons
 from lakemart.quality.freshness import Limits, grade_sources
+from lakemart.quality.history_audit import missed_edits, period_faults
 from lakemart.quality.offenders import CLEAN_SALES, route_sales
 from lakemart.quality.reconciliation import late_members
 from lakemart.quality.rules import RAW_CHECKS
 from lakemart.runtime import small_table
 from lakemart.sources.raw import RawTables
 from lakemart.star import PRODUCT, RAW_SALES, RAW_STAR
+from lakemart.warehouse.histories import History
 from tests.builders import bag, day, raw_rows, sales, values
 
 
@@ -62,3 +64,23 @@ def test_only_members_that_never_arrived_get_a_placeholder(spark, warehouse):
     late = late_members(sales(spark, {}, {"product_id": 2}), feed, PRODUCT, warehouse)
     assert bag(late, "member_id", "known_at") == Counter([(1, day(2)), (2, None)])
     assert warehouse.read("placeholder_product").collect() == [(2, None, None, None)]
+
+
+def test_audits_find_what_unreliable_stamps_do_to_a_stored_history(spark, warehouse):
+    def products(name, stamps):
+        members = (
+            {"product_id": key, "product_name": name, "_synced_at": stamp and day(stamp)}
+            for key, stamp in stamps.items()
+        )
+        return raw_rows(spark, "dimproduct", *members)
+
+    history = History(warehouse, PRODUCT)
+    history.advance(products("old", {1: 2, 2: 2, 3: None, 4: 2, 5: 20, 6: 2}), day(10))
+    edited = products("new", {1: 2, 2: 1, 3: 5, 6: 3})
+    history.advance(edited, day(11))
+    returned = edited.union(products("old", {4: 2}))
+    history.advance(returned, day(12))
+    faults = bag(period_faults(history.read(), PRODUCT.key), PRODUCT.key, "fault")
+    assert faults == Counter([(3, "no_start"), (4, "overlap"), (5, "ends_before_start")])
+    missed = bag(missed_edits(history.read(), returned, PRODUCT), PRODUCT.key, "reason")
+    assert missed == Counter([(1, "same_stamp"), (2, "older_stamp"), (3, "no_stamp")])

@@ -4,10 +4,12 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakemart.operators.marks import above_mark, high_water_mark
 from lakemart.plans.sync import sync
 from lakemart.replication.compaction import compact
+from lakemart.replication.drift import drifted_ranges, repair
 from lakemart.replication.extract import full_extract, incremental_extract
 from lakemart.replication.load import full_load, incremental_load
 from lakemart.replication.schemas import declared_schemas
@@ -164,3 +166,43 @@ def test_compaction_splits_by_month_and_says_why_it_rejects(deliver, warehouse):
     assert months == ["month_start=2024-01-01", "month_start=2024-02-01"]
     rejected = bag(warehouse.read("shipments_quarantine"), "record", "reason")
     assert rejected == Counter([(",", "null_key"), ("x,", "bad_record")])
+
+
+def test_a_full_extract_can_be_retried_under_its_run_time(spark, lake):
+    source = KeyTables(spark, a=[1], b=[2])
+    stopping = KeyTables(spark, a=[1])
+    stopping.rows["b"] = failing_at(spark.range(3), "id", 2)
+    with pytest.raises(Exception, match="stopped by the test"):
+        full_extract(stopping, lake, day(1))
+    report = full_extract(source, lake, day(1))
+    assert outcomes(report) == [("a", "written", 1, 1), ("b", "written", 1, 2)]
+
+
+def test_a_filter_on_the_path_leaves_other_files_unopened(deliver, tmp_path):
+    wanted = "a b/é+%20[1].csv"
+    files = deliver({wanted: "id\n1\n", "other/gone.csv": "id\n2\n"})
+    next(tmp_path.rglob("gone.csv")).unlink()
+    found = files.where(F.col("file_path").startswith("a b/"))
+    assert bag(found, "file_path", "content") == Counter([(wanted, "id\n1\n")])
+
+
+def test_drift_shows_in_values_in_copies_and_in_the_place_of_a_null(spark):
+    layout, top = "id bigint, a string, b string", 2**63 - 1
+    same = [(-4, "x", "x"), (-1, "x", "x")]
+    source = [(None, "x", "x"), (1, "x", None), (4, "x", "x"), (4, "x", "x"), (top, "x", "x")]
+    replica = [(1, None, "x"), (4, "x", "x"), (top, "x", "y")]
+    tables = (small_table(spark, [*same, *rows], layout) for rows in (source, replica))
+    assert bag(drifted_ranges(*tables, range_bits=2)) == Counter(
+        [(None, None, 1, 0), (0, 3, 1, 1), (4, 7, 2, 1), (top - 3, top, 1, 1)]
+    )
+
+
+def test_a_repair_copies_only_drifted_ranges_and_leaves_new_keys(spark, lake, warehouse):
+    sync(KeyTables(spark, t=[-3, 0, 5, 9, 20]), lake, warehouse, day(1))
+    source = KeyTables(spark, t=[None, -3, 0, 1, 9, 20, 21], unsynced=[1])
+    assert outcomes(repair(source, warehouse, day(2), range_bits=2)) == [("t", "repaired", 3, 20)]
+    assert outcomes(repair(source, warehouse, day(3), range_bits=2)) == [("t", "in_step", 0, 20)]
+    sync(source, lake, warehouse, day(4))
+    stamps = {None: 2, -3: 1, 0: 2, 1: 2, 9: 1, 20: 1, 21: 4}
+    stored = bag(warehouse.read("t"), "id", "ingestion_time")
+    assert stored == Counter((key, day(number)) for key, number in stamps.items())

@@ -1,5 +1,6 @@
 """Properties of the physical plans that large inputs depend on."""
 
+import os
 import re
 from types import SimpleNamespace
 
@@ -8,9 +9,10 @@ import pytest
 from lakemart.cli import named_queries
 from lakemart.operators import key_set
 from lakemart.operators.joins import lookup
+from lakemart.operators.marks import newer_than
 from lakemart.operators.upsert import upsert
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
-from tests.builders import final_plan
+from tests.builders import day, final_plan, sales, values
 
 QUERIES = named_queries()
 
@@ -73,6 +75,21 @@ def test_filters_reach_the_scan(spark, small_data, name, pushed):
     assert pushed in final_plan(QUERIES[name](spark, small_data))
 
 
+def test_a_time_mark_leaves_older_files_unread(spark, tmp_path):
+    for number, stamps in enumerate([(1, 2), (2, 5), (1, None)]):
+        rows = sales(spark, *({"_synced_at": stamp and day(stamp)} for stamp in stamps))
+        rows.coalesce(1).write.parquet(str(tmp_path / f"delivery={number}"))
+    oldest, *_ = files = sorted(tmp_path.glob("*/*.parquet"))
+    for number, file in enumerate(files, start=1):
+        os.utime(file, (number, number))
+    raw, fact = spark.read.parquet(str(tmp_path)), sales(spark, {"_synced_at": day(2)})
+    assert newer_than(raw.union(raw), fact, "_synced_at").count() == 2
+    assert newer_than(raw, raw, "_synced_at").isEmpty()
+    newer = newer_than(raw, fact, "_synced_at")
+    oldest.unlink()
+    assert values(newer, "_synced_at") == [day(5)]
+
+
 def test_only_contenders_for_a_top_place_are_shuffled(spark, small_data):
     plan = final_plan(QUERIES["top_products_by_region"](spark, small_data))
     assert re.search(r"WindowGroupLimit .*, 5, Partial", plan)

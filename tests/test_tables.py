@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.operators import key_set
+from lakemart.operators.key_set import KeySet
 from lakemart.operators.upsert import SchemaChangeError
 from lakemart.runtime import small_table
 from lakemart.sources.tables import Table
@@ -102,3 +103,46 @@ def test_table_names_cannot_leave_or_hide_in_their_folder(spark, warehouse):
         warehouse.replace(name, spark.range(1))
     assert sorted(warehouse.tables()) == names
     assert [path.name for path in Path(warehouse.location).parent.iterdir()] == ["ware house"]
+
+
+def test_a_clustered_table_keeps_neighbouring_keys_in_one_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(session, str(tmp_path / "clustered"), cluster_by="id")
+    table.replace(session.range(4000).repartition(8, "id"))
+    before = set(table.read().inputFiles())
+    table.merge(session.range(3900, 4100), "id")
+    assert len(before) == 8 and len(before - set(table.read().inputFiles())) == 1
+    assert values(table.read(), "id") == list(range(4100))
+
+
+def test_a_batch_that_changes_between_reads_leaves_no_key_twice(spark, table):
+    table.replace(spark.range(1000))
+    fickle = spark.range(1000).where("java_method('java.lang.Math', 'random') < 0.5")
+    table.merge(fickle, "id")
+    assert values(table.read(), "id") == list(range(1000))
+
+
+def test_the_few_stored_keys_of_a_large_batch_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", 100)
+    stored, keys = spark.range(1000), KeySet(spark.range(995, 5000), "id")
+    narrowed = keys.narrowed_to(stored)
+    assert narrowed.is_small and not keys.is_small
+    assert values(narrowed.others(stored), "id") == list(range(995))
+
+
+def test_a_split_table_merges_too_many_keys_to_broadcast(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", 0)
+    table = warehouse.table("split", split_by=["text"])
+    table.replace(pairs(spark, (1, "a"), (2, "a"), (None, "a"), (3, None)))
+    for batch in ([(1, "b"), (3, "a")], [(9, "c")]):
+        table.merge(pairs(spark, *batch), "id", lambda stored, new: new)
+    assert bag(table.read()) == Counter([(1, "b"), (2, "a"), (None, "a"), (3, "a"), (9, "c")])
+
+
+def test_the_mark_may_lie_in_any_write(spark, table):
+    marks = []
+    for key in (None, -5, 0, -9, None):
+        table.append(pairs(spark, (key, "")))
+        marks.append(table.mark())
+    assert marks == [None, -5, 0, 0, 0]

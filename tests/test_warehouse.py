@@ -1,6 +1,6 @@
 import math
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -228,3 +228,23 @@ def test_a_sample_keeps_every_row_that_its_sales_refer_to(spark, awkward_data, w
     raw = RawTables(spark, awkward_data)
     expected = customer_figures(raw).where(is_chosen(F.col("customer_id"), 0.5))
     assert bag(customer_figures(sample_star(raw, warehouse, 0.5))) == bag(expected) != {}
+
+
+def test_a_look_back_adds_unknown_sales_once_and_the_mart_follows(spark, warehouse):
+    stored, mart = warehouse.table(FACT), StoredMart(warehouse)
+    star = staged_star(clean_star(spark))
+    fact.upsert_fact(stored, synced(spark, (1, 9, 1)))
+    mart.follow(stored, star)
+    later = synced(spark, (1, 9, 1), (1, 8, 2), (2, 9, 4), (3, 8, 8), (4, 7, 16), (None, 9, 32))
+    for _ in range(2):
+        fact.upsert_fact(stored, later, look_back=timedelta(days=2))
+    assert values(stored.read(), "quantity") == [1, 4, 8]
+    mart.follow(stored, star)
+    assert values(mart.read(), "total_quantity_purchased") == [13]
+
+
+def test_history_refuses_a_feed_with_a_null_id(spark, warehouse):
+    feed = raw_rows(spark, "customer_feed", {"change_id": 1, "customer_id": None})
+    with pytest.raises(ValueError, match="customer_id must be unique and not null"):
+        History(warehouse, CUSTOMER).advance_from_feed(feed, day(1))
+    assert warehouse.tables() == []
