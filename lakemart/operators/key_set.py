@@ -7,7 +7,10 @@ from lakemart.functions.columns import column
 from lakemart.operators.joins import lookup
 from lakemart.runtime import checkpointed
 
-BROADCAST_BYTES = 16 << 20
+BROADCAST_BYTES = 32 << 20
+MAX_LISTED_KEYS = 1_000
+# What a key takes in a hash table besides its own text.
+_ENTRY_BYTES = 16
 
 
 class KeySet:
@@ -20,9 +23,8 @@ class KeySet:
     def __init__(self, batch: DataFrame, key: str, computed: Column | None = None):
         self._key = column(key) if computed is None else computed
         keys = batch.select(column(key).alias("_key")).where("_key IS NOT NULL")
-        size, *bounds = keys.selectExpr(
-            "sum(octet_length(string(_key)))", "string(min(_key))", "string(max(_key))"
-        ).first()
+        weight = f"sum(octet_length(string(_key)) + {_ENTRY_BYTES})"
+        size, *bounds = keys.selectExpr(weight, "string(min(_key))", "string(max(_key))").first()
         self.is_small = (size or 0) < BROADCAST_BYTES
         self._keys = F.broadcast(keys) if self.is_small else keys.distinct()
         self._bounds = [F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds]
@@ -47,3 +49,16 @@ class KeySet:
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows.withColumn("_key", self._key), self._keys, ["_key"], how).drop("_key")
+
+
+def rows_named_in(rows: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """The rows whose text `key` occurs in `names`, which usually has only a few rows.
+
+    Up to `MAX_LISTED_KEYS` go into the filter itself, where a scan can skip files by them. Any
+    more are joined.
+    """
+    names = names.select(key)
+    listed = names.take(MAX_LISTED_KEYS + 1)
+    if len(listed) > MAX_LISTED_KEYS:
+        return lookup(rows, names, [key], "semi")
+    return rows.where(F.col(key).isin([name for (name,) in listed]))

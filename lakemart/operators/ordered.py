@@ -109,6 +109,7 @@ class Ordered:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows with the columns that scans have added."""
         return self._rows.drop(_RANGE)
 
     def where(self, condition: Column) -> Ordered:

@@ -16,11 +16,14 @@ SYSTEM_TABLES = ("pg_buffercache", "pg_stat_statements")
 class Source(Protocol):
     """Where rows come from: a `Database` or `RawTables`."""
 
-    def tables(self) -> list[str]: ...
+    def tables(self) -> list[str]:
+        """The names of all tables."""
 
-    def mark(self, table: str) -> int | None: ...
+    def mark(self, table: str) -> int | None:
+        """A table's greatest key. Raises `NoIncreasingKey` if that is not a whole number."""
 
-    def read(self, table: str, above: int | None = None) -> DataFrame: ...
+    def read(self, table: str, above: int | None = None) -> DataFrame:
+        """A table, or its rows with a key above a mark."""
 
 
 class Lake(Protocol):
@@ -28,26 +31,30 @@ class Lake(Protocol):
 
     spark: SparkSession
 
-    def tables(self) -> list[str]: ...
+    def tables(self) -> list[str]:
+        """The names of all tables that have a file."""
 
     def screen(self) -> list[str]:
         """Set bad records aside, and return the tables that have anything to read."""
 
-    def mark(self, table: str) -> int | None: ...
+    def mark(self, table: str) -> int | None:
+        """The greatest key among a table's good records."""
 
-    def read(
-        self, table: str, above: int | None = None, latest_only: bool = False
-    ) -> DataFrame: ...
+    def read(self, table: str, above: int | None = None, latest_only: bool = False) -> DataFrame:
+        """A table's good records, optionally only those above a mark or in its newest batch."""
 
 
 class Target(Protocol):
-    """Where rows end up: a `Database` or a `TableFolder`. Writes are atomic and return a count."""
+    """Where rows end up: a `Database` or a `TableFolder`."""
 
-    def mark(self, table: str) -> int | None: ...
+    def mark(self, table: str) -> int | None:
+        """A table's greatest key. An absent table has none; an unreadable one raises."""
 
-    def replace(self, table: str, rows: DataFrame) -> int: ...
+    def replace(self, table: str, rows: DataFrame) -> int:
+        """Replace a table whole or not at all, and return the number of rows."""
 
-    def append(self, table: str, rows: DataFrame) -> int: ...
+    def append(self, table: str, rows: DataFrame) -> int:
+        """Add all of `rows` or none, and return their number. A missing table is created."""
 
 
 def replicated_tables(source: Source, exclude: Collection[str]) -> list[str]:

@@ -17,8 +17,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 from lakemart.functions import csv_text
 from lakemart.functions.columns import all_of, built_once, evaluated_once
 from lakemart.functions.paths import table_from_path
-from lakemart.operators.key_set import KeySet
-from lakemart.runtime import checkpointed, spread
+from lakemart.operators.key_set import rows_named_in
+from lakemart.runtime import spread
 from lakemart.sources.tables import Table
 
 Schemas = Mapping[str, StructType]
@@ -57,9 +57,20 @@ def newest_path() -> Column:
 
 
 def newest_files(files: DataFrame) -> DataFrame:
-    """Each table's newest file that has a header."""
-    newest = with_header(files).groupBy("table_name").agg(newest_path().alias("file_path"))
-    return KeySet(checkpointed(newest), "file_path").matching(files)
+    """Each table's newest file that has a header.
+
+    Paths and times alone name the newest file. Older ones are only opened if that is blank.
+    """
+
+    def newest_of(candidates: DataFrame) -> DataFrame:
+        paths = candidates.groupBy("table_name").agg(newest_path().alias("file_path"))
+        return rows_named_in(files, paths, "file_path")
+
+    files = with_table(files)
+    newest = newest_of(files)
+    blank = newest.where(~csv_text.has_header(F.col("content")))
+    instead = newest_of(with_header(rows_named_in(files, blank, "table_name")))
+    return with_header(newest).unionByName(instead)
 
 
 def split_records(files: DataFrame, **per_file: Column) -> DataFrame:

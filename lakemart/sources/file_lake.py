@@ -9,7 +9,7 @@ from lakemart.functions.paths import in_table
 from lakemart.functions.times import instant
 from lakemart.operators.joins import lookup
 from lakemart.operators.marks import INGESTION_TIME, above_mark
-from lakemart.runtime import cached
+from lakemart.runtime import checkpointed
 from lakemart.sources.csv_records import (
     FILE_IDENTITY,
     Schemas,
@@ -121,26 +121,26 @@ class FileLake:
         return name if name and name.lower() != INGESTION_TIME else "row_key"
 
     def _admit(self, files: DataFrame) -> None:
-        verdicts = check_records(files, self._schemas).select(
-            *FILE_IDENTITY,
-            "table_name",
-            "first_column",
-            "row_key",
-            F.when(F.col("is_bad"), F.col("record")).alias("record"),
+        # One row per distinct bad record of a file, and one for all of its good records.
+        per_file = [*FILE_IDENTITY, "table_name", "first_column"]
+        findings = checkpointed(
+            check_records(files, self._schemas)
+            .groupBy(*per_file, F.when(F.col("is_bad"), F.col("record")).alias("record"))
+            .agg(F.count_if("is_bad").alias("bad_records"), F.max("row_key").alias("max_key"))
         )
-        with cached(verdicts):
-            bad = verdicts.select(*FILE_IDENTITY, "table_name", "record").dropna(subset="record")
-            indexed = self.index.version.number if self.index.exists() else 0
-            if self.quarantine.note("after_index_version") == indexed:
-                # The last run stopped between its two writes.
-                done = self.quarantine.read().select(*FILE_IDENTITY).distinct()
-                bad = lookup(bad, done, FILE_IDENTITY, "anti")
-            self.quarantine.append(bad, after_index_version=indexed)
-            self.index.append(
-                verdicts.groupBy(*FILE_IDENTITY, "table_name", "first_column").agg(
-                    F.count("record").alias("bad_records"), F.max("row_key").alias("max_key")
-                )
+        copies = F.expr("explode(array_repeat(record, int(bad_records))) AS record")
+        bad = findings.select(*FILE_IDENTITY, "table_name", copies)
+        indexed = self.index.version.number if self.index.exists() else 0
+        if self.quarantine.note("after_index_version") == indexed:
+            # The last run stopped between its two writes.
+            done = self.quarantine.read().select(*FILE_IDENTITY).distinct()
+            bad = lookup(bad, done, FILE_IDENTITY, "anti")
+        self.quarantine.append(bad, after_index_version=indexed)
+        self.index.append(
+            findings.groupBy(*per_file).agg(
+                F.sum("bad_records").alias("bad_records"), F.max("max_key").alias("max_key")
             )
+        )
 
 
 def _oldest(files: DataFrame) -> datetime | None:

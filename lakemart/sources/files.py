@@ -37,6 +37,7 @@ class Folder:
         return self._system.makeQualified(self._root).toString().rstrip("/")
 
     def has(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
         return self._system.exists(self._child(name))
 
     def names(self) -> list[str]:
@@ -52,6 +53,7 @@ class Folder:
         return (entry.getLen(), entry.getModificationTime()) if entry.isFile() else None
 
     def read_text(self, name: str) -> str:
+        """The whole of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

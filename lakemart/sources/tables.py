@@ -73,6 +73,7 @@ class Table:
         return self._known
 
     def exists(self) -> bool:
+        """Whether any write to the table has been completed."""
         return self.version is not None
 
     def note(self, name: str) -> Note | None:

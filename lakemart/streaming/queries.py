@@ -23,6 +23,10 @@ def _replayed(
     return output
 
 
+def _deliveries(raw: RawTables) -> DataFrame:
+    return raw[RAW_SALES].select(*SALE_COLUMNS, "_synced_at", "_landed_at")
+
+
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments target after each of its lake files has arrived and loaded once.
 
@@ -30,6 +34,7 @@ def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     the restart neither loses nor doubles a row.
     """
     files, schema = RawTables(spark, data_dir)[LAKE_FILES], declared_schemas()["payments"]
+    files = files.where(files["file_path"].startswith("payments/"))
     output = _replayed(loads.load_files, files, "modified_at", table="payments", schema=schema)
     return output.read("payments")
 
@@ -40,7 +45,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The highest-ranking delivery wins however late it comes, so batch sizes and order don't matter.
     Rows without an id are quarantined.
     """
-    output = _replayed(loads.upsert_sales, RawTables(spark, data_dir)[RAW_SALES])
+    output = _replayed(loads.upsert_sales, _deliveries(RawTables(spark, data_dir)))
     columns = [*SALE_COLUMNS, "synced_at", "deliveries", "first_landed_at"]
     return output.read(loads.CURRENT_SALES).select(*columns)
 
@@ -51,7 +56,7 @@ def stream_dedup_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     Two rows are one delivery if their stamp and sale columns agree. Copies are dropped however far
     apart they arrive.
     """
-    output = _replayed(loads.deduplicate_sales, RawTables(spark, data_dir)[RAW_SALES])
+    output = _replayed(loads.deduplicate_sales, _deliveries(RawTables(spark, data_dir)))
     return output.read(loads.DISTINCT_SALES).drop("has_id")
 
 
@@ -84,7 +89,8 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     error after a day or without a stamp.
     """
     raw = RawTables(spark, data_dir)
-    return _replayed(figures.monitor_quality, raw[RAW_SALES], raw=raw).read(figures.HOURLY_QUALITY)
+    output = _replayed(figures.monitor_quality, _deliveries(raw), raw=raw)
+    return output.read(figures.HOURLY_QUALITY)
 
 
 def stream_purchase_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.operators import key_set
 from lakemart.operators.marks import above_mark, high_water_mark
 from lakemart.plans.sync import sync
 from lakemart.replication.compaction import compact
@@ -15,9 +16,10 @@ from lakemart.replication.load import full_load, incremental_load
 from lakemart.replication.schemas import declared_schemas
 from lakemart.runtime import small_table
 from lakemart.sources.batch_lake import BatchLake
+from lakemart.sources.csv_records import newest_files
 from lakemart.sources.file_lake import FileLake, read_files
 from lakemart.sources.jdbc import Database
-from tests.builders import bag, day, failing_at, values
+from tests.builders import bag, day, failing_at, raw_rows, values
 
 
 class KeyTables:
@@ -206,3 +208,20 @@ def test_a_repair_copies_only_drifted_ranges_and_leaves_new_keys(spark, lake, wa
     stamps = {None: 2, -3: 1, 0: 2, 1: 2, 9: 1, 20: 1, 21: 4}
     stored = bag(warehouse.read("t"), "id", "ingestion_time")
     assert stored == Counter((key, day(number)) for key, number in stamps.items())
+
+
+@pytest.mark.parametrize("listed", [0, key_set.MAX_LISTED_KEYS])
+def test_a_blank_newest_file_gives_way_to_an_older_one(spark, monkeypatch, listed):
+    monkeypatch.setattr(key_set, "MAX_LISTED_KEYS", listed)
+    contents = {"a/1": "id", "a/2": "id", "b/1": "id", "b/2": "id", "b/3": "\n", "c/1": ""}
+    files = ({"file_path": p, "modified_at": day(1), "content": c} for p, c in contents.items())
+    newest = newest_files(raw_rows(spark, "lake_files", *files))
+    assert values(newest, "file_path") == ["a/2", "b/2"]
+
+
+def test_every_copy_of_a_bad_record_is_quarantined(deliver, warehouse):
+    files = deliver({"coupons/a.csv": "coupon_id,code\nx,y\n1,a\nx,y\n"})
+    lake = FileLake(files, declared_schemas(), warehouse.location)
+    lake.screen()
+    assert values(lake.quarantine.read(), "record") == ["x,y", "x,y"]
+    assert bag(lake.summary(), "rows_rejected", "mark") == Counter([(2, 1)])
