@@ -27,14 +27,25 @@ def zone_with_summer_time(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -57,6 +68,14 @@ def table(warehouse):
     return warehouse.table("table")
 
 
+@pytest.fixture
+def whole_file_limit(spark, request):
+    """Makes Spark refuse to hold a file of more bytes than the parameter in one cell."""
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", request.param)
+    yield
+    spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch):
     """Call it with a table: the next write to that table dies with its files already written."""
