@@ -11,7 +11,8 @@ import numpy as np
 
 STEPS = 300
 _LEARNING_RATE = 0.1
-_SPARSITY = 2e-5
+# The price of a unit of weight, which falls with the square root of the number of positives.
+_SPARSITY = 1e-4
 # Adam's decay rates for the mean and the mean square of the gradient.
 _DECAYS = (0.9, 0.999)
 
@@ -56,7 +57,8 @@ def train(positives: Examples, unlabelled: Examples, prior: float, scales: np.nd
     `scales` says how far each feature is trusted: its weight moves faster and costs less.
     """
     parameters = np.append(np.zeros(len(scales)), np.log(prior / (1 - prior)))
-    pace, penalty = np.append(scales, 1.0), np.append(_SPARSITY / scales, 0.0)
+    pace = np.append(scales, 1.0)
+    penalty = np.append(_SPARSITY / np.sqrt(positives.count) / scales, 0.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, STEPS + 1):
         gradient = risk_gradient(positives, unlabelled, prior, parameters) + penalty

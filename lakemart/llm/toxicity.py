@@ -37,7 +37,7 @@ THRESHOLD = 0.5
 _CANDIDATES_PER_FEATURE = 25
 _BEGINNINGS = (4, 5)
 # The least log-likelihood ratio and the least enrichment that make a word a feature.
-_MIN_EVIDENCE, _MIN_ENRICHMENT = 4.0, 0.5
+_MIN_EVIDENCE, _MIN_ENRICHMENT = 1.5, 0.1
 # A feature's value is its count per this many words, as if every text were that much longer.
 _RATE_WORDS = 100
 _SHARD_DOCUMENTS = 20_000
@@ -229,4 +229,4 @@ def _weigh_evidence(
     enrichment = (held / expected - 1) * prior / (1 - prior)
     eligible = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (enrichment >= _MIN_ENRICHMENT))
     chosen = np.sort(eligible[np.argsort(-evidence[eligible], kind="stable")[:limit]])
-    return chosen, evidence[chosen] / evidence[chosen].max(initial=1)
+    return chosen, np.sqrt(evidence[chosen] / evidence[chosen].max(initial=1))
