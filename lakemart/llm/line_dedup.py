@@ -22,11 +22,14 @@ from lakemart.llm.execution import (
     unused_name,
 )
 from lakemart.llm.expressions import indices, let
+from lakemart.operators.joins import lookup
 from lakemart.runtime import checkpointed, spread
 
 _PADDING = " \t\r"
 _SHORT_REST = 16
 _CUTS_PER_PASS = 3
+# Spark's size estimates overlook exploded rows, and would have them broadcast.
+_SHUFFLED = "merge"
 
 
 def dedup_lines(
@@ -45,7 +48,8 @@ def dedup_lines(
     Returns all rows and columns, with the text rewritten and the numbers of the removed lines, from
     0, in `removed_column`, which replaces a column of that name. A null text stays null, and one
     that loses every line becomes empty. Rows equal in id and text are one document and come out
-    alike. The work grows steeply with `max_edits`; 0 removes exact repeats only.
+    alike. The work on a line with near copies grows like its length to the power of `max_edits`,
+    and 0 removes exact repeats only.
     """
     if max_edits < 0:
         raise ValueError("The edit bound can't be negative")
@@ -180,7 +184,7 @@ def _short_rests(store: Store, suspects: DataFrame, edits: int) -> DataFrame:
     while True:
         for _ in range(_CUTS_PER_PASS):
             rests = rests.select("place", F.inline(further))
-        rests = store(rests.join(_shared_contexts(rests), "context", "left_semi"))
+        rests = store(lookup(rests, _shared_contexts(rests).hint(_SHUFFLED), ["context"], "semi"))
         if rests.where(base > max(_SHORT_REST, edits)).isEmpty():
             return rests
 
@@ -204,8 +208,8 @@ def _variant_pairs(rests: DataFrame, edits: int) -> DataFrame:
         )
     keyed = variants.select("place", "gaps", F.xxhash64("context", rest).alias("variant"))
     earliest = keyed.groupBy("variant", "gaps").agg(F.min("place").alias("earlier"))
-    pairs = keyed.join(earliest.drop("gaps"), "variant").where("earlier < place")
-    return pairs.select("place", "earlier").distinct()
+    pairs = lookup(keyed, earliest.drop("gaps").hint(_SHUFFLED), ["variant"])
+    return pairs.where("earlier < place").select("place", "earlier").distinct().hint(_SHUFFLED)
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, edits: int) -> DataFrame:
