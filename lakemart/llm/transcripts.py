@@ -33,7 +33,7 @@ _ROLE_OF_NAME = {name: role for role, names in enumerate(ROLE_NAMES.values()) fo
 # State 2r opens a turn of role r, and state 2r + 1 goes on with it.
 _STATES = 2 * len(ROLES)
 # How many values the features of `_observe` have.
-_FEATURE_SIZES = (1 + 4 * (len(ROLES) + 1), 3, 6, 4)
+_FEATURE_SIZES = (1 + 8 * (len(ROLES) + 1), 6, 4)
 _FEATURE_STARTS = np.cumsum((0, *_FEATURE_SIZES))
 _SMOOTHING = 0.5
 _SHORT_LINE = 80
@@ -65,7 +65,7 @@ def fit_transcripts(
             for text, openings in zip(*batch.to_pydict().values(), strict=True):
                 roles = {opening["line"]: opening["role"] for opening in openings}
                 if 0 in roles and set(roles.values()) <= set(ROLES):
-                    features, _ = _observe(_lines(text))
+                    features, _ = _observe(_lines(text.rstrip()))
                     states = _labelled_states(len(features), roles)
                     np.add.at(counts, (np.append(_STATES, states[:-1]), states), 1)
                     np.add.at(counts, (states[:, None], _STATES + features), 1)
@@ -128,29 +128,30 @@ def _lines(text: str) -> list[str]:
     return text.replace("\r\n", "\n").split("\n")
 
 
-def _marker_value(named_role: int, usual_notation: bool, in_code: bool) -> int:
-    return 1 + 4 * named_role + 2 * usual_notation + in_code
+def _marker_value(named_role: int, usual_notation: bool, in_code: bool, recurs: bool) -> int:
+    """One value for all that is known of a marker, since these facts are far from independent."""
+    return 1 + 8 * named_role + 4 * usual_notation + 2 * in_code + recurs
 
 
 def _observe(lines: list[str]) -> tuple[np.ndarray, list[re.Match | None]]:
     """Each line's feature values, numbered across all features, and its marker if it has one."""
     markers = [_MARKER.match(line) for line in lines]
     present = [marker for marker in markers if marker]
-    speakers = Counter(marker[0].rstrip() for marker in present)
+    speakers = Counter(marker[0] for marker in present)
     blank = [not line.strip() for line in lines]
     after_blank = [blank[number - 1] for number in range(1, len(lines)) if markers[number]]
-    spaced_turns = 2 * sum(after_blank) >= len(after_blank)
+    spaced_turns = any(after_blank) or not after_blank
 
     rows, in_code = [], False
     for number, (line, marker) in enumerate(zip(lines, markers, strict=True)):
-        kind = recurrence = 0
+        kind = 0
         if marker:
             named_role = _ROLE_OF_NAME.get(marker[marker.lastindex].lower(), len(ROLES))
-            kind = _marker_value(named_role, marker.lastindex == present[0].lastindex, in_code)
-            recurrence = min(speakers[marker[0].rstrip()], 2)
+            usual, recurs = marker.lastindex == present[0].lastindex, speakers[marker[0]] > 1
+            kind = _marker_value(named_role, usual, in_code, recurs)
         before = (1 + blank[number - 1] if number else 0) + 3 * spaced_turns
         shape = 0 if blank[number] else 1 if line.endswith("?") else 2 + (len(line) > _SHORT_LINE)
-        rows.append((kind, recurrence, before, shape))
+        rows.append((kind, before, shape))
         in_code ^= line.startswith("```", marker.end() if marker else 0)
     return np.array(rows) + _FEATURE_STARTS[:-1], markers
 
@@ -169,8 +170,9 @@ def _prior_counts() -> np.ndarray:
     for role in range(len(ROLES)):
         opens, continues = 2 * role, 2 * role + 1
         counts[[opens, continues], continues] = len(ROLES) * _SMOOTHING
-        counts[opens, _STATES + _marker_value(role, True, False)] = _FEATURE_SIZES[0]
-        counts[continues, _STATES] = _FEATURE_SIZES[0]
+        for recurs in (False, True):
+            counts[opens, _STATES + _marker_value(role, True, False, recurs)] = _FEATURE_SIZES[0]
+        counts[continues, _STATES] = 2 * _FEATURE_SIZES[0]
     return counts
 
 
