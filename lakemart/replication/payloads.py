@@ -14,6 +14,14 @@ FALLBACK_NUMBER = 12
 FALLBACK_TEXT = "unknown"
 
 _PEOPLE = "array<struct<name: string, craft: string>>"
+_ENVELOPE = "reply struct<number: variant, people: array<variant>>, checksum string, fault string"
+# Strict JSON, with none of the parser's limits on the size of a value.
+_PARSING = {
+    "columnNameOfCorruptRecord": "fault",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
 
 
 def roster_records(replies: DataFrame) -> DataFrame:
@@ -50,19 +58,20 @@ def with_messages(records: DataFrame, greeting: str = GREETING) -> DataFrame:
 def _with_roster(replies: DataFrame) -> DataFrame:
     """Add `number` and `people`, each null unless the body is one JSON value that has it.
 
-    Spark's parser ignores whatever follows the first value. So the body is parsed inside a list,
-    where its own checksum has to come out as the next item.
+    Other fields are skipped as they are read, so their size doesn't matter. Spark's parser ignores
+    whatever follows the first value. So the body is parsed inside an envelope, where its own
+    checksum has to come out as the next field.
     """
     checksum = F.xxhash64("body").cast("string")
-    listed = F.concat(F.lit("["), F.col("body"), F.lit(',"'), checksum, F.lit('"]'))
-    is_whole = F.try_variant_get("items", "$[1]", "string") == checksum
-    number = F.try_variant_get("items", "$[0].number", "variant")
+    envelope = F.concat(F.lit('{"reply":'), "body", F.lit(',"checksum":"'), checksum, F.lit('"}'))
+    is_whole = (F.col("parsed.checksum") == checksum) & F.isnull("parsed.fault")
+    number = F.col("parsed.reply.number")
     roster = F.struct(
         F.when(F.schema_of_variant(number) == "BIGINT", number.try_cast("bigint")).alias("number"),
-        F.try_variant_get("items", "$[0].people", _PEOPLE).alias("people"),
+        F.col("parsed.reply.people").try_cast(_PEOPLE).alias("people"),
     )
     return (
         spread(replies, "payload_id")
-        .withColumn("items", evaluated_once(F.try_parse_json(listed)))
+        .withColumn("parsed", evaluated_once(F.from_json(envelope, _ENVELOPE, _PARSING)))
         .select("*", F.inline(F.array(F.when(is_whole, roster))))
     )
