@@ -12,8 +12,6 @@ from lakemart.runtime import checkpointed, small_table
 from lakemart.sources.tables import Table
 
 _INTERCEPT = "intercept"
-# With fewer examples of either outcome, the model is just the observed rate.
-_MIN_EXAMPLES = 10
 # Hides the last-digit noise that the order of a distributed sum leaves in the coefficients.
 _DIGITS = 8
 
@@ -63,7 +61,8 @@ def _features() -> dict[str, Column]:
 
 def _fit(examples: DataFrame) -> dict[str, float]:
     churned, stayed = examples.agg(F.count_if("churned"), F.count_if(~F.col("churned"))).first()
-    if min(churned, stayed) < _MIN_EXAMPLES:
+    if not (churned and stayed):
+        # With one outcome only, there is nothing to tell apart.
         return {_INTERCEPT: math.log((churned + 1) / (stayed + 1))}
     features = _features()
     fitted = GeneralizedLinearRegression(family="binomial", regParam=0.001).fit(

@@ -8,19 +8,20 @@ customers agree on it more often than unrelated ones do.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakemart.functions.text import bare_letters, normalized
 from lakemart.operators.components import with_groups
-from lakemart.operators.joins import lookup, union_all
+from lakemart.operators.joins import lookup
 from lakemart.runtime import checkpointed, concurrently, small_table
 from lakemart.sources.tables import Table
 
 EVIDENCE = ("same_country", "same_salesperson", "same_product")
-# How two names agree, strongest first. A short name says little and must agree exactly.
-SAME, CLOSE, SHORT = "same", "close", "short"
+# How two names agree, strongest first. The model learns how much each of these says.
+NAME_AGREEMENTS = ("same", "close", "same_short", "close_short")
 _SHORT_NAME = 6
 _LEARNING_STEPS = 200
 _MODEL = ", ".join(
@@ -41,11 +42,11 @@ def match_customers(
     columns = ["customer_id", "customer_name", "country", "_synced_at"]
     records = customers.select(columns).union(feed.where(~F.col("_deleted")).select(columns))
     records = records.dropna(subset="customer_id")
-    profiles, proposed = concurrently(
+    profiles, variants = concurrently(
         model.spark,
-        [lambda: checkpointed(_profiles(records, sales)), lambda: _similar_pairs(records)],
+        [lambda: checkpointed(_profiles(records, sales)), lambda: _shared_variants(records)],
     )
-    pairs = checkpointed(_compared(proposed, profiles))
+    pairs = checkpointed(_compared(_similar_pairs(variants, profiles), profiles))
 
     patterns = pairs.groupBy("names", "by_name_alone", *EVIDENCE).count().collect()
     learned = _learn(patterns, _chance_agreements(profiles))
@@ -85,12 +86,8 @@ def _profiles(records: DataFrame, sales: DataFrame) -> DataFrame:
     return profiles
 
 
-def _similar_pairs(records: DataFrame) -> DataFrame:
-    """Pairs of ids whose names are equal, or become so when a letter is dropped from either.
-
-    Each id is paired with the lowest id under such a spelling, and with the lowest in its own
-    country. Matches are closed under chaining afterwards, so n namesakes need only n pairs.
-    """
+def _shared_variants(records: DataFrame) -> DataFrame:
+    """Each id's names with one letter or none dropped, where another id has the same variant."""
     name = F.col("name")
     spellings = records.select(
         "customer_id",
@@ -99,7 +96,7 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
     )
     is_short = F.length(name) < _SHORT_NAME
     # Dropping the letter just past the end leaves the name itself.
-    positions = F.sequence(F.when(is_short, F.length(name) + 1).otherwise(1), F.length(name) + 1)
+    positions = F.sequence(F.lit(1), F.length(name) + 1)
     variants = (
         spellings.where(name != "")
         .distinct()
@@ -115,30 +112,43 @@ def _similar_pairs(records: DataFrame) -> DataFrame:
     # Most variants belong to one id only and can pair nothing.
     is_shared = (F.min("customer_id") < F.max("customer_id")).alias("is_shared")
     shared = variants.groupBy("variant").agg(is_shared).where("is_shared")
-    variants = checkpointed(lookup(variants, shared, ["variant"], "semi"))
-
-    def with_lowest(*block: str) -> DataFrame:
-        rows = variants.where("variant = spelling") if "spelling" in block else variants
-        # Spark's size estimate overlooks the variants, and would have them broadcast.
-        lowest = rows.groupBy(*block).agg(F.min("customer_id").alias("id_a")).hint("merge")
-        pairs = lookup(rows, lowest, block).where(F.col("id_a") < F.col("customer_id"))
-        return pairs.select(
-            "id_a",
-            F.col("customer_id").alias("id_b"),
-            "is_short",
-            F.lit("spelling" in block).alias("is_same"),
-            F.lit("country" not in block).alias("by_name_alone"),
-        )
+    return checkpointed(lookup(variants, shared.hint("merge"), ["variant"], "semi"))
+
 
-    blocks = [["spelling"], ["spelling", "country"], ["variant"], ["variant", "country"]]
-    is_long = ~F.col("is_short")
-    names = F.when(F.bool_or(is_long & F.col("is_same")), SAME).when(F.bool_or(is_long), CLOSE)
-    return checkpointed(
-        union_all(with_lowest(*block) for block in blocks)
-        .groupBy("id_a", "id_b")
-        .agg(
-            names.otherwise(SHORT).alias("names"), F.bool_or("by_name_alone").alias("by_name_alone")
+def _similar_pairs(variants: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Pairs of ids whose names are equal, or become so when a letter is dropped from either.
+
+    A pair's score depends only on which evidence agrees. So the ids under a name are split by every
+    combination of evidence, and each is paired with the lowest and highest id of each of its parts.
+    Any two ids then meet each other or a third that agrees with both on all that they agree on.
+    Matches are closed under chaining afterwards, so n namesakes need a fixed multiple of n pairs.
+    """
+    evidence = ("country", "salesperson_id", "product_id")
+    habits = profiles.select("customer_id", "salesperson_id", "product_id")
+    blocks = (
+        F.struct(
+            F.xxhash64(F.lit(" ".join([name, *shared])), name, *shared).alias("block"),
+            F.lit(name == "spelling").alias("is_same"),
+            F.lit(not shared).alias("by_name_alone"),
         )
+        for name in ("spelling", "variant")
+        for size in range(len(evidence) + 1)
+        for shared in combinations(evidence, size)
+    )
+    members = (
+        lookup(variants, habits, ["customer_id"])
+        .select("*", F.inline(F.array(*blocks)))
+        .where("variant = spelling OR NOT is_same")
+    )
+    # Spark's size estimate overlooks the blocks, and would have them broadcast.
+    ends = F.array(F.min("customer_id"), F.max("customer_id")).alias("ends")
+    pairs = lookup(members, members.groupBy("block").agg(ends).hint("merge"), ["block"])
+    pairs = pairs.withColumn("end", F.explode("ends")).where("end != customer_id")
+    both = ("end", "customer_id")
+    strongest = F.min(F.expr("2 * int(is_short) + int(NOT is_same)"))
+    return pairs.groupBy(F.least(*both).alias("id_a"), F.greatest(*both).alias("id_b")).agg(
+        F.lit(list(NAME_AGREEMENTS))[strongest].alias("names"),
+        F.bool_or("by_name_alone").alias("by_name_alone"),
     )
 
 
@@ -205,9 +215,9 @@ def _share(part: float, whole: float) -> float:
 
 
 def _learn(patterns: Sequence[Row], by_chance: dict[str, float]) -> list[tuple]:
-    """Expectation-maximisation on the counts of each combination of evidence, under 200 rows.
+    """Expectation-maximisation on the counts of each combination of evidence, a few hundred rows.
 
-    Pairs that were proposed for sharing a country would inflate that evidence, so they are
+    Pairs that were proposed for sharing some evidence would inflate it, so they are
     scored but not learned from.
     """
 
@@ -223,7 +233,7 @@ def _learn(patterns: Sequence[Row], by_chance: dict[str, float]) -> list[tuple]:
     patterns = sorted(patterns, key=repr)
     examples = [pattern for pattern in patterns if pattern.by_name_alone]
     first_guess = {**by_chance, "same_country": 0.95}
-    rates = _Rates(dict.fromkeys((SAME, CLOSE, SHORT), 0.5), first_guess, by_chance)
+    rates = _Rates(dict.fromkeys(NAME_AGREEMENTS, 0.5), first_guess, by_chance)
     for _ in range(_LEARNING_STEPS):
         expected = [(p, p["count"] * rates.probability(p)) for p in examples]
         matches = {

@@ -50,9 +50,9 @@ def _fit_centres(points: DataFrame, segments: int) -> list[list[float]]:
         .agg(F.array(*map(F.avg, axes)).alias("mean"), F.count("*").alias("customers"))
         .sortWithinPartitions("cell")
     )
-    few = cells.take(segments + 1)
-    if len(few) <= segments:
-        return [cell.mean for cell in few] or [[0.0] * len(FEATURES)]
+    if cells.count() < 2:
+        # Scaled points share one cell only if all are zero, and then there is nothing to divide.
+        return [[0.0] * len(FEATURES)]
     vectors = cells.select(array_to_vector(F.col("mean")).alias("features"), "customers")
 
     def fit(seed: int) -> tuple[float, list[list[float]]]:

@@ -7,6 +7,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,9 @@ from lakemart.learning.anomalies import score_sales
 from lakemart.learning.churn import churn_scores
 from lakemart.learning.demand import forecast_demand
 from lakemart.learning.matching import match_customers
+from lakemart.learning.recommendations import recommend
+from lakemart.learning.segments import segment_customers
+from lakemart.runtime import small_table
 from lakemart.sources.raw import RawTables
 from lakemart.statements import statement
 from tests.builders import bag, day, raw_rows, sales
@@ -194,3 +198,59 @@ def test_respelled_customers_are_matched_and_namesakes_are_not(spark, table):
     found = set(bag(matched.where("group_id <> customer_id"), "customer_id", "group_id"))
     assert duplicates.items() <= found
     assert len(found - duplicates.items()) <= 2
+
+
+def test_matches_are_found_behind_namesakes_renames_and_short_names(spark, table):
+    chance = random.Random(1)
+    records, changes, orders, true_pairs = [], [], [], set()
+
+    def add(number, name, country, habits):
+        records.append({"customer_id": number, "customer_name": name, "country": str(country)})
+        orders.append({"customer_id": number, "salesperson_id": habits[0], "product_id": habits[1]})
+
+    def letters(count):
+        return "".join(chance.choices("abcdefghiklmnoprstu", k=count))
+
+    for number in range(500):
+        name, country = letters(5 if number % 10 == 0 else 12), chance.randrange(3)
+        own, other = ((chance.randrange(60), chance.randrange(200)) for _ in range(2))
+        add(1000 + number, name, country, own)
+        if number < 400:
+            add(number, name, chance.randrange(3), other)
+        if number < 150:
+            add(2000 + number, name[1:] if number % 5 < 3 else letters(12), country, own)
+            true_pairs.add((1000 + number, 2000 + number))
+        if number < 150 and number % 5 >= 3:
+            changes.append(records[-1] | {"change_id": number, "customer_name": name})
+
+    customers = raw_rows(spark, "dimcustomer", *records)
+    feed = raw_rows(spark, "customer_feed", *changes)
+    groups = defaultdict(list)
+    for row in sorted(match_customers(customers, feed, sales(spark, *orders), table).collect()):
+        groups[row.group_id].append(row.customer_id)
+    found = {pair for group in groups.values() for pair in combinations(group, 2)}
+    assert len(found & true_pairs) >= 0.95 * max(len(found), len(true_pairs))
+
+
+@pytest.mark.parametrize("each", [3, 12])
+def test_churn_is_learned_from_few_examples_as_from_many(spark, table, each):
+    loyal = [(n, age) for n in range(each) for age in range(5 + n, 300, 20)]
+    lapsed = [(100 + n, 250 + n) for n in range(each)]
+    rows = ({"customer_id": n, "date": CUTOFF - timedelta(days=age)} for n, age in loyal + lapsed)
+    scores = churn_scores(sales(spark, *rows), CUTOFF, timedelta(days=92), table).collect()
+    assert all((row.churn_probability > 0.5) == (row.customer_id >= 100) for row in scores)
+
+
+@pytest.mark.parametrize("kinds", [1, 5, 6])
+def test_few_kinds_of_customers_get_as_many_segments_as_they_fill(spark, table, kinds):
+    rows = [(3 ** (number % kinds),) * 3 for number in range(30)]
+    customers = small_table(spark, rows, "recency_days int, purchase_days int, total_spent int")
+    assert len(bag(segment_customers(customers, table), "segment")) == min(kinds, 5)
+
+
+@pytest.mark.parametrize("other_baskets", [10, 60])
+def test_a_weak_rule_still_breaks_a_tie_in_popularity(spark, table, other_baskets):
+    baskets = [[1]] * other_baskets + [[1, 3]] * 3 + [[2]] * 3
+    rows = ({"customer_id": n, "product_id": p} for n, basket in enumerate(baskets) for p in basket)
+    offers = recommend(sales(spark, *rows), CUTOFF, table)
+    assert offers.where("customer_id = 0 AND place = 1").first().product_id == 3
