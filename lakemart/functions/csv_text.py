@@ -31,9 +31,20 @@ def has_header(content: Column) -> Column:
     return content.rlike(_RECORD)
 
 
+def header_record(content: Column) -> Column:
+    """The text of a file's first record."""
+    return F.regexp_extract(content, _RECORD, 1)
+
+
 def header(content: Column) -> Column:
     """A file's column names, or null if it has no header. The rest of the file isn't parsed."""
-    return F.when(has_header(content), fields(F.regexp_extract(content, _RECORD, 1)))
+    return F.when(has_header(content), fields(header_record(content)))
+
+
+def ends_in_quotes(line: Column, begins_in_quotes: bool) -> Column:
+    """Whether a quoted field is still open at the end of a line."""
+    text = F.concat(F.lit('"'), line) if begins_in_quotes else line
+    return text.rlike(r'\A(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"')
 
 
 def fields(record: Column) -> Column:

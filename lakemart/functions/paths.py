@@ -14,11 +14,6 @@ def table_from_path(path: Column) -> Column:
     return F.when(path.contains("/"), F.substring_index(path, "/", 1)).otherwise(file_stem(path))
 
 
-def in_table(path: Column, table: str) -> Column:
-    """Whether a file belongs to `table`. The prefix test is there for the scan to push down."""
-    return path.startswith(table) & (table_from_path(path) == table)
-
-
 def batch_label(table: Column, moment: Column) -> Column:
     """The table name, an underscore and the time as yyyyMMddHHmmss."""
     whole_seconds = F.substring_index(moment.cast("string"), ".", 1)

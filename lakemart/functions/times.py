@@ -13,9 +13,14 @@ def in_utc(moment: datetime) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def instant_sql(moment: datetime) -> str:
+    """A `timestamp_ntz` literal as SQL text."""
+    return f"TIMESTAMP_NTZ '{in_utc(moment)}'"
+
+
 def instant(moment: datetime) -> Column:
     """A `timestamp_ntz` literal. A plain literal would be read in the machine's own zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{in_utc(moment)}'")
+    return F.expr(instant_sql(moment))
 
 
 def date_parts(value: Column | str) -> dict[str, Column]:

@@ -27,6 +27,7 @@ class KeySet:
         size, *bounds = keys.selectExpr(weight, "string(min(_key))", "string(max(_key))").first()
         self.is_small = (size or 0) < BROADCAST_BYTES
         self._keys = F.broadcast(keys) if self.is_small else keys.distinct()
+        self._distinct = F.broadcast(keys.distinct()) if self.is_small else self._keys
         self._bounds = [F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds]
 
     def matching(self, rows: DataFrame) -> DataFrame:
@@ -37,6 +38,11 @@ class KeySet:
         """The rows with any other key or none."""
         return self._join(rows, "anti")
 
+    def flagged(self, rows: DataFrame, flag: str) -> DataFrame:
+        """All rows, with a column `flag` that is true for those with one of the keys, else null."""
+        keys = self._distinct.withColumn(flag, F.lit(True))
+        return lookup(rows.withColumn("_key", self._key), keys, ["_key"], "left").drop("_key")
+
     def narrowed_to(self, rows: DataFrame) -> "KeySet":
         """A set that finds the same among `rows`, and is small enough to broadcast if any is.
 

@@ -4,6 +4,7 @@ Only null means "no mark". Zero and negative marks count like any other.
 """
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -15,38 +16,74 @@ from lakemart.functions.times import instant
 
 INGESTION_TIME = "ingestion_time"
 
+Mark = int | Decimal | float
+
 
 class NoIncreasingKey(TypeError):
-    """A table's key is not a whole number, so the table can only be copied in full."""
+    """A table's key is not a number, so the table can only be copied in full."""
 
 
 def is_whole_number(data_type: T.DataType) -> bool:
-    """Whether a column of this type can serve as an increasing key."""
+    """Whether a column of this type holds nothing but whole numbers."""
     is_decimal = isinstance(data_type, T.DecimalType)
     return isinstance(data_type, T.IntegralType) or (is_decimal and data_type.scale == 0)
 
 
+def has_increasing_key(rows: DataFrame) -> bool:
+    """Whether a table's first column is a number, by which it can be copied bit by bit."""
+    return isinstance(rows.schema[0].dataType, T.NumericType)
+
+
 def increasing_key(rows: DataFrame, key: str | None = None) -> str:
     """The key that a table is replicated by: `key`, or else its first column."""
     field = rows.schema[key or 0]
-    if not is_whole_number(field.dataType):
-        raise NoIncreasingKey(f"Key {field.simpleString()} is not a whole number")
+    if not isinstance(field.dataType, T.NumericType):
+        raise NoIncreasingKey(f"Key {field.simpleString()} is not a whole number or a fraction")
     return field.name
 
 
+def greatest_key(rows: DataFrame, key: str | None = None) -> Column:
+    """Aggregate: the greatest key, as a bigint or, unrounded, as the fraction that it is."""
+    greatest, data_type = F.max(_key(rows, key)), rows.schema[key or 0].dataType
+    return greatest.cast("bigint") if is_whole_number(data_type) else greatest
+
+
 def high_water_mark(rows: DataFrame, key: str | None = None) -> DataFrame:
     """One row with `mark`, the greatest key, which is null if there is no key."""
-    return rows.agg(F.max(column(increasing_key(rows, key))).cast("bigint").alias("mark"))
+    return rows.agg(greatest_key(rows, key).alias("mark"))
+
 
+def parse_mark(text: str | Mark | None) -> Mark | None:
+    """A mark from its text, with exactly the digits written there."""
+    if text is None:
+        return None
+    return int(text) if str(text).lstrip("-").isdigit() else Decimal(str(text))
 
-def is_ahead(upstream: int | None, downstream: int | None) -> bool:
+
+def is_ahead(upstream: Mark | None, downstream: Mark | None) -> bool:
     """Whether the upstream side holds a key that the downstream side has not reached."""
-    return upstream is not None and (downstream is None or upstream > downstream)
+    if upstream is None or downstream is None:
+        return upstream is not None
+    return parse_mark(upstream) > parse_mark(downstream)
+
+
+def is_above(rows: DataFrame, mark: Mark, key: str | None = None) -> Column:
+    """Whether a row's key is strictly above the mark; null if it has no key."""
+    data_type = rows.schema[key or 0].dataType
+    bound = mark if is_whole_number(data_type) else F.lit(str(mark)).cast(data_type)
+    return _key(rows, key) > bound
 
 
-def above_mark(rows: DataFrame, mark: int | None, key: str | None = None) -> DataFrame:
+def above_mark(rows: DataFrame, mark: Mark | None, key: str | None = None) -> DataFrame:
     """The rows whose key is strictly above the mark; without a mark all, null keys too."""
-    return rows if mark is None else rows.where(column(increasing_key(rows, key)) > mark)
+    return rows if mark is None else rows.where(is_above(rows, mark, key))
+
+
+def _key(rows: DataFrame, key: str | None) -> Column:
+    """The key's values. NaN counts as null, or it would be a mark that nothing can pass."""
+    value = column(increasing_key(rows, key))
+    is_floating = isinstance(rows.schema[key or 0].dataType, T.FloatType | T.DoubleType)
+    return F.when(~F.isnan(value), value) if is_floating else value
 
 
 def time_mark(rows: DataFrame, by: str) -> Column | None:

@@ -3,36 +3,47 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.operators.marks import stamped
+from lakemart.functions.times import instant
+from lakemart.operators.joins import stacked, union_all
+from lakemart.operators.marks import INGESTION_TIME, stamped
 from lakemart.plans.refresh import refresh
 from lakemart.plans.replay import LAST_MORNING, PREVIOUS_CLOSE, replayed_runs
 from lakemart.plans.sync import sync
 from lakemart.replication.drift import drifted_ranges, repair
 from lakemart.replication.extract import incremental_extract
+from lakemart.replication.progress import control_totals
+from lakemart.replication.report import NO_NEW_DATA
 from lakemart.runtime import scratch_folder
 from lakemart.sources.batch_lake import BatchLake
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import TableFolder
 from lakemart.star import DELIVERED_TABLES, RAW_SALES
 
+# Tables that begin with text, a date or, once its price is put first, a fraction.
+ODDLY_KEYED_TABLES = ("lake_files", "db_columns", "dimdate", "product_feed")
 
-def _synced_target(raw: RawTables) -> TableFolder:
-    """A new target after a sync at each close, the second of which stops before its load."""
-    lake = BatchLake(raw.spark, scratch_folder(raw.spark, "lake"))
-    target = TableFolder(raw.spark, scratch_folder(raw.spark, "target"))
+
+def _new_places(spark: SparkSession) -> tuple[BatchLake, TableFolder]:
+    lake = BatchLake(spark, scratch_folder(spark, "lake"))
+    return lake, TableFolder(spark, scratch_folder(spark, "target"))
+
+
+def _synced(raw: RawTables) -> tuple[BatchLake, TableFolder]:
+    """A new lake and target after a sync at each close; the second stops before its load."""
+    lake, target = _new_places(raw.spark)
     for run_at, source in replayed_runs(raw):
         if run_at == PREVIOUS_CLOSE:
             incremental_extract(source, lake, run_at)
         else:
             sync(source, lake, target, run_at)
-    return target
+    return lake, target
 
 
-def _sales_in(target: TableFolder, raw: RawTables) -> DataFrame:
-    """The target's sales; none if the source never had a key to carry."""
-    if RAW_SALES in target.tables():
-        return target.read(RAW_SALES)
-    return stamped(raw[RAW_SALES], LAST_MORNING).where(F.lit(False))
+def _rows_in(target: TableFolder, raw: RawTables, table: str = RAW_SALES) -> DataFrame:
+    """A target table's rows; none if the source never had a key to carry."""
+    if target.table(table).exists():
+        return target.read(table)
+    return stamped(raw[table], LAST_MORNING).where(F.lit(False))
 
 
 def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +53,29 @@ def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
     both waiting batches. Rows arrive unchanged, with the `ingestion_time` of their load.
     """
     raw = RawTables(spark, data_dir, DELIVERED_TABLES)
-    return _sales_in(_synced_target(raw), raw)
+    _, target = _synced(raw)
+    return _rows_in(target, raw)
+
+
+def sync_any_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of four targets without whole-number keys, after each of three syncs.
+
+    A fractional key is carried by its unrounded mark. A table keyed by text or a date is copied
+    whole whenever its rows have changed, so its target always equals it.
+    """
+    landed_at, keys = ["_landed_at", "modified_at"], {"product_feed": "price"}
+    raw = RawTables(spark, data_dir, ODDLY_KEYED_TABLES, landed_at, keys)
+    lake, target = _new_places(spark)
+    loads, totals = [], []
+    for run_at, source in replayed_runs(raw):
+        loads.append(sync(source, lake, target, run_at).where("hop = 'load'"))
+        stored = {table: _rows_in(target, raw, table).drop(INGESTION_TIME) for table in raw}
+        figures = stacked({table: control_totals(rows) for table, rows in stored.items()})
+        totals.append(figures.withColumn("run_at", instant(run_at)))
+    statuses = union_all(loads).select("run_at", "table_name", "status")
+    measured = union_all(totals).drop("mark").withColumnRenamed("rows_written", "target_rows")
+    reported = statuses.join(measured, ["run_at", "table_name"], "right")
+    return reported.fillna(NO_NEW_DATA, ["status"])
 
 
 def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,19 +85,20 @@ def replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ids show where that has happened, without comparing the tables row by row.
     """
     raw = RawTables(spark, data_dir, [RAW_SALES])
-    return drifted_ranges(raw[RAW_SALES], _sales_in(_synced_target(raw), raw))
+    _, target = _synced(raw)
+    return drifted_ranges(raw[RAW_SALES], _rows_in(target, raw))
 
 
 def replica_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The synced sales target after its drifted ranges were copied again.
+    """The synced sales target after the rows in which it differed were copied again.
 
-    It then equals the source, at far less cost than a full load. Rows of repaired ranges carry the
-    repair's time; all others keep that of their sync.
+    It then equals the source, at far less cost than a full load. Copied rows carry the repair's
+    time; all others keep that of their sync.
     """
     raw = RawTables(spark, data_dir, [RAW_SALES])
-    target = _synced_target(raw)
-    repair(raw, target, LAST_MORNING)
-    return _sales_in(target, raw)
+    lake, target = _synced(raw)
+    repair(raw, lake, target, LAST_MORNING)
+    return _rows_in(target, raw)
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

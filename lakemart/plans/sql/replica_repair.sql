@@ -1,6 +1,13 @@
+-- Compares whole rows, where the job compares checksums.
 WITH synced AS MATERIALIZED (${plans.sync_database}),
-repaired AS MATERIALIZED (FROM (${plans.replica_drift}) WHERE EXISTS (FROM synced))
-SELECT * FROM synced ANTI JOIN repaired ON (sales_id & -65536) IS NOT DISTINCT FROM first_key
+replica AS (SELECT struct_pack(*COLUMNS(* EXCLUDE (ingestion_time))) AS sale, ingestion_time FROM synced),
+source AS (SELECT struct_pack(*COLUMNS(*)) AS sale FROM salesfact WHERE EXISTS (FROM synced)),
+differing AS (
+    (FROM source EXCEPT ALL SELECT sale FROM replica)
+    UNION (SELECT sale FROM replica EXCEPT ALL FROM source)
+)
+SELECT unnest(r.sale), ingestion_time
+FROM replica r ANTI JOIN differing d ON r.sale IS NOT DISTINCT FROM d.sale
 UNION ALL
-SELECT *, TIMESTAMP '2025-01-01 06:00:00'
-FROM salesfact SEMI JOIN repaired ON (sales_id & -65536) IS NOT DISTINCT FROM first_key
+SELECT unnest(s.sale), TIMESTAMP '2025-01-01 06:00:00'
+FROM source s SEMI JOIN differing d ON s.sale IS NOT DISTINCT FROM d.sale

@@ -22,8 +22,9 @@ def sync(
 ) -> DataFrame:
     """Extract new rows, then load them, and report on each hop and table.
 
-    A failing hop fails the run. No progress is kept outside the lake and the target, so the next
-    run carries on from what they hold and loads any batch that was left waiting.
+    Tables with a numeric key are carried by their mark, and all others whole whenever they change.
+    A table that can't be carried fails the run. No progress is kept outside the lake and the
+    target, so the next run carries on from what they hold and loads any batch left waiting.
     """
     reports = {
         "extract": incremental_extract(source, lake, run_at, exclude),

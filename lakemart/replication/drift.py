@@ -2,7 +2,8 @@
 
 Corrections, deletes and late rows lie at or below the mark, so no sync carries them. Source and
 replica are each reduced to a row count and a checksum per range of keys before anything is
-shuffled, and only the ranges in which they disagree are copied anew.
+shuffled. Where they disagree, the checksums of single rows are compared, and only the rows that
+differ are removed or copied.
 """
 
 from collections.abc import Collection
@@ -13,16 +14,30 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.columns import column
 from lakemart.operators.key_set import KeySet
-from lakemart.operators.marks import NoIncreasingKey, increasing_key, stamped
+from lakemart.operators.marks import (
+    INGESTION_TIME,
+    NoIncreasingKey,
+    increasing_key,
+    is_above,
+    stamped,
+)
 from lakemart.replication.endpoints import SYSTEM_TABLES, Source, replicated_tables
 from lakemart.replication.report import IN_STEP, NO_KEY, REPAIRED, Outcome, for_each_table
 from lakemart.runtime import checkpointed
-from lakemart.sources.tables import Table, TableFolder
+from lakemart.sources.batch_lake import BatchLake
+from lakemart.sources.tables import TableFolder
 
 # A range spans 2^16 neighbouring keys.
 RANGE_BITS = 16
 
 
+def same_rows(source: DataFrame, replica: DataFrame) -> bool:
+    """Whether a replica has the source's columns and, going by a checksum, exactly its rows."""
+    if {*source.columns, INGESTION_TIME} != {*replica.columns, INGESTION_TIME}:
+        return False
+    return _differences(source, replica).isEmpty()
+
+
 def drifted_ranges(
     source: DataFrame, replica: DataFrame, range_bits: int = RANGE_BITS
 ) -> DataFrame:
@@ -30,28 +45,14 @@ def drifted_ranges(
 
     Only the source's columns are compared, repeats count, and null keys form a range of their own.
     """
-    first_key = _range_start(source, range_bits).alias("first_key")
-    values = [column(field.name).cast(field.dataType) for field in source.schema]
-    # The hash passes over nulls, so it is also told where they are.
-    checksum = F.xxhash64(*values, *map(F.isnull, values)).cast("decimal(20,0)").alias("checksum")
-    wanted = source.select(first_key, checksum, F.lit(1).alias("sign"))
-    held = replica.select(first_key, checksum, F.lit(-1).alias("sign"))
-    totals = (
-        wanted.union(held)
-        .groupBy("first_key")
-        .agg(
-            F.count_if(F.col("sign") > 0).alias("source_rows"),
-            F.count_if(F.col("sign") < 0).alias("replica_rows"),
-            F.sum(F.col("checksum") * F.col("sign")).alias("difference"),
-        )
-    )
+    drifted = _differences(source, replica, first_key=_range_start(source, range_bits))
     last_key = (F.col("first_key") + (2**range_bits - 1)).alias("last_key")
-    drifted = totals.where("source_rows != replica_rows OR difference != 0")
     return drifted.select("first_key", last_key, "source_rows", "replica_rows")
 
 
 def repair(
     source: Source,
+    lake: BatchLake,
     target: TableFolder,
     run_at: datetime,
     exclude: Collection[str] = SYSTEM_TABLES,
@@ -59,36 +60,73 @@ def repair(
 ) -> DataFrame:
     """Make each target table equal to its source up to the target's mark. Reports on each table.
 
-    The rows of a drifted range come straight from the source and are stamped with `run_at`. Rows
-    above the mark and tables that the target lacks are left to the next sync.
+    Missing rows come straight from the source and are stamped with `run_at`. The lake gets the
+    mended table as a snapshot first, so no later load brings a stale row back. Rows above the mark,
+    tables that the target lacks and those without a numeric key are left to the next sync.
     """
 
     def repair_table(name: str) -> Outcome:
+        replica = target.table(name)
         try:
-            return _repair(source.read(name), target.table(name), run_at, range_bits)
+            mark = replica.mark()
         except NoIncreasingKey:
             return Outcome(NO_KEY)
+        if mark is None:
+            return Outcome(IN_STEP)
+        rows, held = source.read(name), replica.read()
+        due = rows.where(~is_above(rows, mark).eqNullSafe(True))
+        differing = checkpointed(_differing_rows(due, held, range_bits))
+        if differing.isEmpty():
+            return Outcome(IN_STEP, mark=mark)
+
+        stale = KeySet(differing, "checksum", _checksum(due))
+        copied, label = checkpointed(stale.matching(due)), None
+        if lake.holds(name):
+            kept = stale.others(held).select(*map(column, due.columns))
+            # What waits in the lake above the mark may be as stale, and is extracted again.
+            label = lake.write_snapshot(name, kept.union(copied), run_at).label
+        replica.replace_keys(stale, stamped(copied, run_at))
+        return Outcome(REPAIRED, label, copied.count(), replica.mark())
 
     tables = [name for name in replicated_tables(source, exclude) if target.table(name).exists()]
     return for_each_table(target.spark, tables, repair_table, run_at)
 
 
-def _repair(source: DataFrame, replica: Table, run_at: datetime, range_bits: int) -> Outcome:
-    key, mark = column(increasing_key(source)), replica.mark()
-    if mark is None:
-        return Outcome(IN_STEP)
-    due = source.where(key.isNull() | (key <= mark))
-    drifted = checkpointed(drifted_ranges(due, replica.read(), range_bits))
-    due_rows = drifted.agg(F.sum("source_rows")).first()[0]
-    if due_rows is None:
-        return Outcome(IN_STEP, mark=mark)
+def _differing_rows(source: DataFrame, replica: DataFrame, range_bits: int) -> DataFrame:
+    """The `checksum` of every row that one side has more often than the other."""
+    drifted = checkpointed(drifted_ranges(source, replica, range_bits))
     # Ranges start at even keys, so an odd one can stand for the range of the nulls.
     range_of_row = F.coalesce(_range_start(source, range_bits), F.lit(1))
     ranges = KeySet(drifted.fillna(1, ["first_key"]), "first_key", range_of_row)
-    replica.replace_keys(ranges, stamped(ranges.matching(due), run_at))
-    return Outcome(REPAIRED, rows_written=due_rows, mark=replica.mark())
+    row = {"first_key": range_of_row, "checksum": _checksum(source)}
+    return _differences(ranges.matching(source), ranges.matching(replica), **row)
+
+
+def _differences(source: DataFrame, replica: DataFrame, **groups: Column) -> DataFrame:
+    """The groups whose row counts or summed checksums differ between the two sides."""
+    summed = [value.alias(name) for name, value in groups.items()]
+    summed.append(_checksum(source).cast("decimal(20,0)").alias("term"))
+    wanted = source.select(*summed, F.lit(1).alias("sign"))
+    held = replica.select(*summed, F.lit(-1).alias("sign"))
+    totals = (
+        wanted.union(held)
+        .groupBy(*groups)
+        .agg(
+            F.count_if(F.col("sign") > 0).alias("source_rows"),
+            F.count_if(F.col("sign") < 0).alias("replica_rows"),
+            F.sum(F.col("term") * F.col("sign")).alias("difference"),
+        )
+    )
+    return totals.where("source_rows != replica_rows OR difference != 0")
+
+
+def _checksum(source: DataFrame) -> Column:
+    """A hash of a row's values in the source's columns and types."""
+    values = [column(field.name).try_cast(field.dataType) for field in source.schema]
+    # The hash passes over nulls, so it is also told where they are.
+    return F.xxhash64(*values, *map(F.isnull, values))
 
 
 def _range_start(rows: DataFrame, range_bits: int) -> Column:
-    key = column(increasing_key(rows)).cast("bigint")
+    key = column(increasing_key(rows)).try_cast("bigint")
     return F.shiftleft(F.shiftright(key, range_bits), range_bits)

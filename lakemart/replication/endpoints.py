@@ -1,7 +1,7 @@
 """What the replication jobs need from the places that they read and write.
 
-A table's key is its first column, a whole number that rises as rows are added. Its mark is the
-greatest key that a place holds.
+A table's key is its first column. A numeric key is taken to rise as rows are added, and its mark is
+the greatest key that a place holds. Any other key has no mark, and its table is copied whole.
 """
 
 from collections.abc import Collection
@@ -9,6 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.operators.marks import Mark
+
 # Monitoring views that database extensions create among the user's own tables.
 SYSTEM_TABLES = ("pg_buffercache", "pg_stat_statements")
 
@@ -19,10 +21,10 @@ class Source(Protocol):
     def tables(self) -> list[str]:
         """The names of all tables."""
 
-    def mark(self, table: str) -> int | None:
-        """A table's greatest key. Raises `NoIncreasingKey` if that is not a whole number."""
+    def mark(self, table: str) -> Mark | None:
+        """A table's greatest key. Raises `NoIncreasingKey` if that is not a number."""
 
-    def read(self, table: str, above: int | None = None) -> DataFrame:
+    def read(self, table: str, above: Mark | None = None) -> DataFrame:
         """A table, or its rows with a key above a mark."""
 
 
@@ -37,17 +39,23 @@ class Lake(Protocol):
     def screen(self) -> list[str]:
         """Set bad records aside, and return the tables that have anything to read."""
 
-    def mark(self, table: str) -> int | None:
+    def mark(self, table: str) -> Mark | None:
         """The greatest key among a table's good records."""
 
-    def read(self, table: str, above: int | None = None, latest_only: bool = False) -> DataFrame:
+    def read(self, table: str, above: Mark | None = None, latest_only: bool = False) -> DataFrame:
         """A table's good records, optionally only those above a mark or in its newest batch."""
 
 
 class Target(Protocol):
     """Where rows end up: a `Database` or a `TableFolder`."""
 
-    def mark(self, table: str) -> int | None:
+    def tables(self) -> list[str]:
+        """The names of all tables."""
+
+    def read(self, table: str) -> DataFrame:
+        """A table's rows."""
+
+    def mark(self, table: str) -> Mark | None:
         """A table's greatest key. An absent table has none; an unreadable one raises."""
 
     def replace(self, table: str, rows: DataFrame) -> int:

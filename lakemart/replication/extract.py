@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from lakemart.operators.marks import NoIncreasingKey, is_ahead
+from lakemart.replication.drift import same_rows
 from lakemart.replication.endpoints import SYSTEM_TABLES, Source, replicated_tables
-from lakemart.replication.report import EMPTY, NO_KEY, NO_NEW_DATA, WRITTEN, Outcome, for_each_table
+from lakemart.replication.report import EMPTY, NO_NEW_DATA, WRITTEN, Outcome, for_each_table
 from lakemart.sources.batch_lake import Batch, BatchLake
 
 
@@ -28,14 +29,20 @@ def incremental_extract(
     """Add one batch per table with the rows above the lake's mark. Reports on each table.
 
     Corrections, deletes and late rows at or below the mark never arrive this way; a full
-    extract picks them up.
+    extract picks them up. A table whose key isn't a number gets a snapshot if its rows changed.
     """
 
+    def mirror(table: str) -> Outcome:
+        rows = source.read(table)
+        if lake.holds(table) and same_rows(rows, lake.read(table)):
+            return Outcome(NO_NEW_DATA)
+        return _outcome(lake.write_snapshot(table, rows, run_at))
+
     def extract(table: str) -> Outcome:
         try:
             source_mark = source.mark(table)
         except NoIncreasingKey:
-            return Outcome(NO_KEY)
+            return mirror(table)
         mark = lake.mark(table)
         if not is_ahead(source_mark, mark):
             return Outcome(NO_NEW_DATA, mark=mark)

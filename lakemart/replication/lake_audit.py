@@ -8,6 +8,7 @@ from lakemart.functions.paths import batch_time, file_stem
 from lakemart.functions.times import next_daily_run
 from lakemart.operators.joins import lookup
 from lakemart.operators.ordered import Ordered, last_before
+from lakemart.replication.inferred import cells, inferred_type
 from lakemart.runtime import checkpointed
 from lakemart.sources.csv_records import (
     Schemas,
@@ -18,13 +19,6 @@ from lakemart.sources.csv_records import (
     with_header,
 )
 
-# What a loader without schemas takes a column for: the first type that all its fields look like.
-_INFERRED_TYPES = {
-    "bigint": "-?[0-9]{1,18}",
-    "double": r"-?[0-9]+(\.[0-9]+)?",
-    "boolean": "True|False",
-}
-
 
 def inventory(files: DataFrame, schemas: Schemas) -> DataFrame:
     """One row per file: what its name says, its size, its record counts and its key range."""
@@ -65,19 +59,10 @@ def newest_keys(files: DataFrame, schemas: Schemas) -> DataFrame:
 
 def inferred_types(files: DataFrame) -> DataFrame:
     """How many files of a table suggest each type for a column, and from how many fields."""
-    header, fields, field = F.col("header"), F.col("fields"), F.col("field")
-    usable = F.when(F.array_size(fields) == F.array_size(header), fields).otherwise(F.array())
-    cells = split_records(with_header(files)).select(
-        "table_name",
-        "file_path",
-        F.inline(F.arrays_zip(header, usable)).alias("column_name", "field"),
-    )
-    inferred = F.when(F.count_if(field != "") == 0, "empty")
-    for type_name, spelling in _INFERRED_TYPES.items():
-        inferred = inferred.when(F.bool_and(field.rlike(rf"\A({spelling})?\z")), type_name)
-    per_file = cells.groupBy("table_name", "file_path", "column_name").agg(
-        inferred.otherwise("string").alias("inferred_type"),
-        F.count_if(field != "").alias("field_count"),
+    fields = cells(split_records(with_header(files)))
+    per_file = fields.groupBy("table_name", "file_path", "column_name").agg(
+        inferred_type(if_empty="empty").alias("inferred_type"),
+        F.count_if(F.col("field") != "").alias("field_count"),
     )
     return per_file.groupBy("table_name", "column_name", "inferred_type").agg(
         F.count("*").alias("files"), F.sum("field_count").alias("field_count")
@@ -87,7 +72,7 @@ def inferred_types(files: DataFrame) -> DataFrame:
 def header_drift(files: DataFrame) -> DataFrame:
     """The files whose header differs from that of their table's previous file, and how."""
     headers = with_header(files).withColumn("header", csv_text.header(F.col("content")))
-    headers = checkpointed(headers.drop("content"))
+    headers = checkpointed(headers.drop("content").distinct())
     in_order = Ordered.split(headers, ["table_name"], ["modified_at", "file_path"])
     pairs = in_order.scan(previous=last_before(F.struct("file_path", "header"))).rows
     now, before = F.col("header"), F.col("previous.header")

@@ -1,14 +1,14 @@
 """The second hop: from the lake into a target, stamping each row with the time of its load."""
 
-from collections import ChainMap
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from lakemart.operators.marks import NoIncreasingKey, is_ahead, stamped
+from lakemart.operators.marks import INGESTION_TIME, Mark, NoIncreasingKey, is_ahead, stamped
+from lakemart.replication.drift import same_rows
 from lakemart.replication.endpoints import Lake, Target
-from lakemart.replication.report import EMPTY, NO_KEY, NO_NEW_DATA, WRITTEN, Outcome, for_each_table
+from lakemart.replication.report import EMPTY, NO_NEW_DATA, WRITTEN, Outcome, for_each_table
 from lakemart.runtime import concurrently
 
 
@@ -17,7 +17,7 @@ def full_load(lake: Lake, target: Target, run_at: datetime) -> DataFrame:
 
     def load(table: str) -> Outcome:
         written = target.replace(table, stamped(lake.read(table), run_at))
-        return Outcome(WRITTEN if written else EMPTY, rows_written=written, mark=lake.mark(table))
+        return Outcome(WRITTEN if written else EMPTY, rows_written=written, mark=_mark(lake, table))
 
     return for_each_table(lake.spark, lake.screen(), load, run_at)
 
@@ -29,16 +29,26 @@ def incremental_load(
 
     Every waiting batch loads. With `latest_only` just the newest does, and rows of the batches
     before it are lost for good. All marks are read first, so that a target that cannot be read
-    stops the run before anything is written.
+    stops the run before anything is written. A table whose key isn't a number is replaced if its
+    rows differ from the lake's.
     """
     tables = lake.tables()
-    marks = ChainMap(*concurrently(lake.spark, [partial(_mark, target, t) for t in tables]))
-    lake.screen()
+    marks = dict(zip(tables, concurrently(lake.spark, [partial(_mark, target, t) for t in tables])))
+    readable = lake.screen()
+
+    def mirror(table: str) -> Outcome:
+        rows = lake.read(table).drop(INGESTION_TIME)
+        exists = table in target.tables()
+        if table not in readable or (exists and same_rows(rows, target.read(table))):
+            return Outcome(NO_NEW_DATA)
+        written = target.replace(table, stamped(rows, run_at))
+        return Outcome(WRITTEN if written or exists else NO_NEW_DATA, rows_written=written)
 
     def load(table: str) -> Outcome:
-        if table not in marks:
-            return Outcome(NO_KEY)
-        mark, lake_mark = marks[table], lake.mark(table)
+        try:
+            mark, lake_mark = marks[table], lake.mark(table)
+        except NoIncreasingKey:
+            return mirror(table)
         if not is_ahead(lake_mark, mark):
             return Outcome(NO_NEW_DATA, mark=mark)
         written = target.append(table, stamped(lake.read(table, mark, latest_only), run_at))
@@ -48,9 +58,9 @@ def incremental_load(
     return for_each_table(lake.spark, tables, load, run_at)
 
 
-def _mark(target: Target, table: str) -> dict[str, int | None]:
-    """The table with its mark, or nothing if it cannot have one."""
+def _mark(place: Lake | Target, table: str) -> Mark | None:
+    """The table's mark, or None if it cannot have one."""
     try:
-        return {table: target.mark(table)}
+        return place.mark(table)
     except NoIncreasingKey:
-        return {}
+        return None

@@ -9,7 +9,17 @@ from pyspark.sql.types import StringType
 
 from lakemart.functions.columns import column
 from lakemart.functions.measures import whole_sum
-from lakemart.operators.marks import high_water_mark, increasing_key
+from lakemart.operators.marks import (
+    greatest_key,
+    has_increasing_key,
+    high_water_mark,
+    increasing_key,
+    is_whole_number,
+)
+from lakemart.replication.inferred import HEADER_NAME
+from lakemart.runtime import small_table
+
+_DESCRIBED_COLUMNS = "number int, column_name string, column_type string"
 
 
 def control_totals(rows: DataFrame) -> DataFrame:
@@ -17,18 +27,53 @@ def control_totals(rows: DataFrame) -> DataFrame:
 
     Spark computes only the figures that the caller selects.
     """
-    key = column(increasing_key(rows))
+    key = column(rows.columns[0])
+    mark = greatest_key(rows) if has_increasing_key(rows) else F.lit(None)
     nulls = [column(name).isNull().cast("int") for name in rows.columns]
     texts = [column(field.name) for field in rows.schema if isinstance(field.dataType, StringType)]
     return rows.agg(
         F.count("*").alias("rows_written"),
         F.count_distinct(key).alias("distinct_keys"),
-        F.max(key).cast("bigint").alias("mark"),
+        mark.alias("mark"),
         _total(nulls).alias("null_cells"),
         _total([F.zeroifnull(F.length(text)) for text in texts]).alias("text_chars"),
     )
 
 
+def column_totals(rows: DataFrame) -> DataFrame:
+    """Per column of numbers, flags or text: its type, rows, nulls, distinct values and their sum.
+
+    A flag adds 1 if it is true and a text its length. Equal values are counted before the shuffle.
+    """
+    described, cells = [], []
+    for number, field in enumerate(rows.schema):
+        value, type_name = column(field.name), field.dataType.simpleString()
+        described.append((number, field.metadata.get(HEADER_NAME, field.name), type_name))
+        # Adding zero turns a negative zero into the plain one.
+        value = value + 0.0 if type_name == "double" else value
+        whole = {"string": F.length(value), "double": F.lit(0)}.get(type_name, value)
+        cells.append(
+            F.struct(
+                F.lit(number).alias("number"),
+                value.cast("string").alias("value"),
+                whole.cast("decimal(20,0)").alias("whole"),
+                (value if type_name == "double" else F.lit(0.0)).alias("fraction"),
+            )
+        )
+    counts = rows.select(F.inline(F.array(*cells)))
+    counts = counts.groupBy(*counts.columns).count()
+    columns = small_table(rows.sparkSession, described, _DESCRIBED_COLUMNS)
+    count, value = F.col("count"), F.col("value")
+    value_sum = F.sum(F.col("whole") * count).cast("double") + F.sum(F.col("fraction") * count)
+    totals = counts.groupBy("number").agg(
+        F.sum(count).alias("table_rows"),
+        F.sum(F.when(value.isNull(), count)).alias("null_values"),
+        F.count(value).alias("distinct_values"),
+        value_sum.alias("value_sum"),
+    )
+    return columns.join(totals, "number", "left").drop("number").fillna(0)
+
+
 def _total(counts: list[Column]) -> Column:
     return whole_sum(reduce(add, counts, F.lit(0).cast("bigint")))
 
@@ -36,8 +81,10 @@ def _total(counts: list[Column]) -> Column:
 def pending_work(upstream: DataFrame, downstream: DataFrame) -> DataFrame:
     """One row with both marks, whether upstream is ahead and how many rows a load would carry."""
     key, mark = F.col("key"), F.col("mark")
+    values = column(increasing_key(upstream))
+    is_whole = is_whole_number(upstream.schema[0].dataType)
     keys = upstream.select(
-        column(increasing_key(upstream)).cast("bigint").alias("key"),
+        (values.cast("bigint") if is_whole else values).alias("key"),
         high_water_mark(downstream).scalar().alias("mark"),
     )
     figures = keys.agg(

@@ -20,7 +20,8 @@ from lakemart.plans.replay import (
 )
 from lakemart.replication import catalog, extract, lake_audit, load, payloads
 from lakemart.replication.compaction import compact
-from lakemart.replication.progress import control_totals, pending_work
+from lakemart.replication.inferred import load_inferred
+from lakemart.replication.progress import column_totals, control_totals, pending_work
 from lakemart.replication.schemas import LAKE_FILES, declared_schemas
 from lakemart.runtime import scratch_folder, small_table
 from lakemart.sources.batch_lake import BatchLake
@@ -45,6 +46,10 @@ SNAPSHOT_TABLES = (
 _STORED_FIGURES = (
     "table_name string, rows_written bigint, distinct_keys bigint, mark bigint, null_cells bigint"
 )
+_COLUMN_FIGURES = (
+    "table_name string, column_name string, column_type string, "
+    "table_rows bigint, null_values bigint, distinct_values bigint, value_sum double"
+)
 
 
 def _new_lake(spark: SparkSession) -> BatchLake:
@@ -114,7 +119,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting file and not just the newest, so a missed run loses nothing.
     """
     screening, target = scratch_folder(spark, "screening"), _new_target(spark)
-    for run_at, raw in replayed_runs(RawTables(spark, data_dir, landed_at="modified_at")):
+    for run_at, raw in replayed_runs(RawTables(spark, data_dir, landed_at=["modified_at"])):
         lake = FileLake(raw[LAKE_FILES], declared_schemas(), screening)
         load.incremental_load(lake, target, run_at)
     keys = small_table(spark, [], "table_name string, row_key bigint, ingestion_time timestamp_ntz")
@@ -124,6 +129,21 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys
 
 
+def inferred_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every lake table without declared columns, and describe each column as it was stored.
+
+    A table keeps every header name of any of its files, under the narrowest type that all of its
+    fields fit. Records with the wrong number of fields are quarantined.
+    """
+    target, quarantine = _new_target(spark), Table(spark, scratch_folder(spark, "quarantine"))
+    load_inferred(_lake_files(spark, data_dir), target, quarantine, LAST_MORNING)
+    described = small_table(spark, [], _COLUMN_FIGURES)
+    for table in target.tables():
+        totals = column_totals(target.read(table).drop(marks.INGESTION_TIME))
+        described = described.union(totals.select(F.lit(table), "*"))
+    return described
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales, written as CSV and read back.
 

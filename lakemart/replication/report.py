@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.operators.marks import Mark
 from lakemart.runtime import concurrently, small_table
 
 WRITTEN = "written"
@@ -14,7 +15,7 @@ EMPTY = "empty"
 NO_NEW_DATA = "no_new_data"
 REPAIRED = "repaired"
 IN_STEP = "in_step"
-# The first column is not a whole number, so only the full jobs can copy the table.
+# The first column is not a number, so the table is always copied whole and needs no repair.
 NO_KEY = "no_increasing_key"
 
 _COLUMNS = (
@@ -29,13 +30,16 @@ class Outcome(NamedTuple):
     status: str
     batch_label: str | None = None
     rows_written: int = 0
-    mark: int | None = None
+    mark: Mark | None = None
 
 
 def for_each_table(
     spark: SparkSession, tables: Iterable[str], copy: Callable[[str], Outcome], run_at: datetime
 ) -> DataFrame:
-    """Copy the tables side by side and report on each."""
+    """Copy the tables side by side and report on each. Only whole-number marks are shown."""
     copies = {table: partial(copy, table) for table in tables}
-    outcomes = zip(copies, concurrently(spark, copies.values()))
-    return small_table(spark, [(run_at, table, *outcome) for table, outcome in outcomes], _COLUMNS)
+    rows = [
+        (run_at, table, *outcome, mark if isinstance(mark, int) else None)
+        for table, (*outcome, mark) in zip(copies, concurrently(spark, copies.values()))
+    ]
+    return small_table(spark, rows, _COLUMNS)

@@ -6,19 +6,27 @@ snapshot and the increments after it, so that same rename retires all older batc
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
-from itertools import groupby
+from itertools import groupby, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
-from lakemart.functions.columns import column
 from lakemart.functions.times import in_utc
 from lakemart.operators.joins import union_all
-from lakemart.operators.marks import above_mark, is_ahead, is_whole_number
+from lakemart.operators.marks import (
+    Mark,
+    NoIncreasingKey,
+    above_mark,
+    greatest_key,
+    has_increasing_key,
+    is_ahead,
+    parse_mark,
+)
 from lakemart.runtime import measured_write
 from lakemart.sources.csv_files import read_csv, write_csv
 from lakemart.sources.files import Folder, folder_name, name_of_folder
@@ -28,13 +36,16 @@ _SUMMARY_FILE = "_batch.json"
 
 @dataclass(frozen=True)
 class Batch:
-    """What a batch holds, as measured while its files were written and stored beside them."""
+    """What a batch holds, as measured while its files were written and stored beside them.
+
+    `mark` is the table's greatest key with this batch, so older summaries needn't be opened for it.
+    """
 
     label: str
     is_snapshot: bool
     schema: dict
     rows: int
-    mark: int | None
+    mark: Mark | None
 
 
 class BatchLake:
@@ -46,39 +57,46 @@ class BatchLake:
 
     def tables(self) -> list[str]:
         """The tables that have a complete batch."""
-        names = map(name_of_folder, Folder(self.spark, self.location).names())
-        return [name for name in names if self._labels(name)]
+        summaries = Folder(self.spark, self.location).paths_like(f"*/*/{_SUMMARY_FILE}")
+        return sorted({name_of_folder(path.partition("/")[0]) for path in summaries})
+
+    def holds(self, table: str) -> bool:
+        """Whether the table has a complete batch."""
+        return bool(self._labels(table))
 
     def batches(self, table: str) -> list[Batch]:
         """The batches that make up a table, oldest first."""
-        batches = []
-        for label in reversed(self._labels(table)):
-            summary = Folder(self.spark, self._path(table, label)).read_text(_SUMMARY_FILE)
-            batches.append(Batch(**json.loads(summary)))
-            if batches[-1].is_snapshot:
-                break
-        return batches[::-1]
+        return list(self._newest_first(table))[::-1]
 
     def retired_folders(self, table: str) -> list[str]:
         """The batches that a snapshot has replaced. Nothing reads them, so they may expire."""
         live = {batch.label for batch in self.batches(table)}
         return [self._path(table, label) for label in self._labels(table) if label not in live]
 
-    def mark(self, table: str) -> int | None:
-        """The greatest key in any of a table's batches."""
-        return max((b.mark for b in self.batches(table) if b.mark is not None), default=None)
+    def retired_batches(self) -> list[str]:
+        """The `retired_folders` of all tables, as paths from the lake's own folder."""
+        folders = (folder for table in self.tables() for folder in self.retired_folders(table))
+        return [folder.removeprefix(f"{self.location}/") for folder in folders]
+
+    def mark(self, table: str) -> Mark | None:
+        """The greatest key in any of a table's batches. Raises if the key isn't a number."""
+        newest = next(self._newest_first(table), None)
+        if newest and not isinstance(StructType.fromJson(newest.schema)[0].dataType, NumericType):
+            raise NoIncreasingKey(f"The key of {table} is not a number")
+        return newest and newest.mark
 
     def screen(self) -> list[str]:
         """There is nothing to set aside: every batch was written from typed rows."""
         return self.tables()
 
-    def read(self, table: str, above: int | None = None, latest_only: bool = False) -> DataFrame:
+    def read(self, table: str, above: Mark | None = None, latest_only: bool = False) -> DataFrame:
         """A table's rows. Batches that end at or below the mark `above` aren't opened."""
-        batches = self.batches(table)
-        if not batches:
+        batches = self._newest_first(table)
+        newest = next(batches, None)
+        if newest is None:
             raise FileNotFoundError(f"No batch of {table} in {self.location}")
-        *older, newest = batches[-1:] if latest_only else batches
-        needed = [batch for batch in older if above is None or is_ahead(batch.mark, above)]
+        older = takewhile(lambda batch: above is None or is_ahead(batch.mark, above), batches)
+        needed = [] if latest_only else list(older)[::-1]
         scans = []
         for schema, alike in groupby([*needed, newest], lambda batch: batch.schema):
             folders = [self._path(table, batch.label) for batch in alike]
@@ -87,9 +105,9 @@ class BatchLake:
 
     def write_snapshot(self, table: str, rows: DataFrame, run_at: datetime) -> Batch:
         """Replace all that the table holds. A retried run keeps the snapshot it has completed."""
-        batches = self.batches(table)
-        if batches and batches[-1].is_snapshot and batches[-1].label == _label(table, run_at):
-            return batches[-1]
+        newest = next(self._newest_first(table), None)
+        if newest and newest.is_snapshot and newest.label == _label(table, run_at):
+            return newest
         return self._write(table, rows, run_at, is_snapshot=True)
 
     def write_increment(self, table: str, rows: DataFrame, run_at: datetime) -> Batch:
@@ -104,21 +122,32 @@ class BatchLake:
         folder = self._folder(table)
         draft = f"_drafts/{uuid.uuid4().hex}"
         files = Folder(self.spark, f"{folder.path}/{draft}")
-        key = rows.schema[0]
-        greatest = F.max(column(key.name) if is_whole_number(key.dataType) else F.lit(None))
+        greatest = greatest_key(rows) if has_increasing_key(rows) else F.max(F.lit(None))
         write = partial(write_csv, folder=files.path)
-        written = measured_write(rows, write, count=F.count("*"), mark=greatest.cast("bigint"))
+        written = measured_write(rows, write, count=F.count("*"), mark=greatest)
+        mark, earlier = parse_mark(written["mark"]), None if is_snapshot else self.mark(table)
+        mark = mark if is_ahead(mark, earlier) else earlier
         schema = rows.schema.toNullable().jsonValue()
-        batch = Batch(label, is_snapshot, schema, written["count"], written["mark"])
-        files.create_text(_SUMMARY_FILE, json.dumps(asdict(batch)))
+        batch = Batch(label, is_snapshot, schema, written["count"], mark)
+        files.create_text(_SUMMARY_FILE, json.dumps(asdict(batch), default=str))
         folder.publish(draft, folder_name(label))
         return batch
 
+    def _newest_first(self, table: str) -> Iterator[Batch]:
+        """A table's batches back to its snapshot. A summary is only opened when it is reached."""
+        for label in reversed(self._labels(table)):
+            text = Folder(self.spark, self._path(table, label)).read_text(_SUMMARY_FILE)
+            summary = json.loads(text)
+            yield Batch(**summary | {"mark": parse_mark(summary["mark"])})
+            if summary["is_snapshot"]:
+                return
+
     def _folder(self, table: str) -> Folder:
         return Folder(self.spark, f"{self.location}/{folder_name(table)}")
 
     def _labels(self, table: str) -> list[str]:
-        return [name_of_folder(name) for name in self._folder(table).names()]
+        names = self._folder(table).names()
+        return [name_of_folder(name) for name in names if not name.endswith(".csv")]
 
     def _path(self, table: str, label: str) -> str:
         return f"{self.location}/{folder_name(table)}/{folder_name(label)}"

@@ -19,6 +19,7 @@ from lakemart.functions.columns import all_of, built_once, evaluated_once
 from lakemart.functions.paths import table_from_path
 from lakemart.operators.key_set import rows_named_in
 from lakemart.runtime import spread
+from lakemart.sources.delivered_files import opened
 from lakemart.sources.tables import Table
 
 Schemas = Mapping[str, StructType]
@@ -48,7 +49,7 @@ def with_size(files: DataFrame) -> DataFrame:
 
 def with_header(files: DataFrame) -> DataFrame:
     """The files that have a header, with their `table_name`."""
-    return with_table(files.where(csv_text.has_header(F.col("content"))))
+    return with_table(opened(files).where(csv_text.has_header(F.col("content"))))
 
 
 def newest_path() -> Column:
@@ -67,7 +68,7 @@ def newest_files(files: DataFrame) -> DataFrame:
         return rows_named_in(files, paths, "file_path")
 
     files = with_table(files)
-    newest = newest_of(files)
+    newest = opened(newest_of(files))
     blank = newest.where(~csv_text.has_header(F.col("content")))
     instead = newest_of(with_header(rows_named_in(files, blank, "table_name")))
     return with_header(newest).unionByName(instead)
@@ -77,10 +78,10 @@ def split_records(files: DataFrame, **per_file: Column) -> DataFrame:
     """One row per record after the header, with `header`, `record` (its text) and `fields`.
 
     A file without such records keeps one row whose record is null. The `per_file` columns may
-    read `header` and are computed once per file. Quoted line breaks force one task to find all of
-    a file's records, but those of a large file then go to other tasks in slices.
+    read `header` and are computed once per file. Large files on disk are read in pieces by many
+    tasks, and the records of a large text in a table's cell go to other tasks in slices.
     """
-    files, split = with_size(files), _splitting()
+    files, split = with_size(opened(files)), _splitting()
     small = spread(files.where(~split.is_large), "file_path").withColumns(split.per_file)
     large = files.where(split.is_large).withColumns(split.per_file)
     slices = large.withColumn("records", split.slices).drop("content").hint("rebalance")
@@ -135,6 +136,11 @@ def declared_columns(schema: StructType) -> list[Column]:
     return [F.col(slot).alias(field.name) for slot, field in _slots(schema).items()]
 
 
+def value_columns(schemas: Schemas) -> list[str]:
+    """The columns of `check_records` that `declared_columns` reads, for any of the tables."""
+    return list(_checking(tuple(schemas.items())).values)
+
+
 def _slots(schema: StructType) -> dict[str, StructField]:
     """Each declared column under a name that says only its type, such as the second date.
 

@@ -1,53 +1,34 @@
 """A lake of CSV files that other systems deliver, as the source of a load."""
 
-from datetime import datetime
+from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from lakemart.functions.paths import in_table
 from lakemart.functions.times import instant
 from lakemart.operators.joins import lookup
-from lakemart.operators.marks import INGESTION_TIME, above_mark
-from lakemart.runtime import checkpointed
+from lakemart.operators.marks import INGESTION_TIME, NoIncreasingKey, above_mark, is_whole_number
+from lakemart.runtime import concurrently
 from lakemart.sources.csv_records import (
     FILE_IDENTITY,
     Schemas,
     check_records,
     declared_columns,
-    newest_files,
+    value_columns,
     with_table,
 )
-from lakemart.sources.files import Folder
-from lakemart.sources.tables import TableFolder
+from lakemart.sources.tables import Table, TableFolder
 
-_BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def read_files(spark: SparkSession, location: str, streaming: bool = False) -> DataFrame:
-    """The CSV files below a folder, one row each, with paths relative to that folder.
-
-    Path, time and size come from the listing, so a filter on them leaves other files unopened.
-    """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile")
-    reader = reader.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    files = reader.schema(_BINARY_FILE_COLUMNS).load(location)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    root_length = len(Folder(spark, location).qualified_path)
-    return files.select(
-        F.substr(path, F.lit(root_length + 2)).alias("file_path"),
-        F.convert_timezone(None, F.lit("UTC"), modified_at).alias("modified_at"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("content").cast("string"),
-    )
+_PER_FILE = [*FILE_IDENTITY, "table_name", "first_column"]
 
 
 class FileLake:
     """Delivered files as the source of a load.
 
-    `screen` parses each file once in its life and keeps two tables under `location`: the
-    `quarantine` of bad records, and a `file_index` by which loads find the files that they need.
+    `screen` parses each file once in its life, into a typed table of `records` under `location`.
+    Everything else is read from that: the `quarantine` of bad records, the `index` of files and
+    the rows of every load. Changing the declared columns has all files parsed anew.
     """
 
     def __init__(self, files: DataFrame, schemas: Schemas, location: str):
@@ -55,6 +36,7 @@ class FileLake:
         self._files = files
         self._schemas = schemas
         stored = TableFolder(self.spark, location)
+        self.records = stored.table("parsed_records")
         self.quarantine = stored.table("quarantine")
         self.index = stored.table("file_index")
         self._summaries: dict[str, Row] = {}
@@ -65,83 +47,100 @@ class FileLake:
         return sorted(name for (name,) in names)
 
     def screen(self) -> list[str]:
-        """Index the files not seen before and quarantine their bad records.
+        """Parse and index the files not seen before, and quarantine their bad records.
 
         Returns the tables that have a file with a header; a blank upload must not empty a target.
         """
-        new_files = self._unseen_files() if self.index.exists() else self._files
-        if new_files is not None:
-            self._admit(new_files)
-        self._summaries = {row.table_name: row for row in self.summary().collect()}
+        declared = repr(sorted((table, s.simpleString()) for table, s in self._schemas.items()))
+        self._catch_up()
+        if self.records.note("declared") != declared:
+            self.records.replace(self._parsed(self._files), declared=declared)
+        elif (new_files := self._unseen_files()) is not None:
+            self.records.append(self._parsed(new_files))
+        self._catch_up()
+        self._summaries = {row.table_name: row for row in self._summary().collect()}
         return sorted(table for table, summary in self._summaries.items() if summary.files_read)
 
     def summary(self) -> DataFrame:
         """One row per screened table: its files, bad records, mark and key column."""
-        present = self.index.read().join(self._files, FILE_IDENTITY, "semi")
-        return present.groupBy("table_name").agg(
-            F.count("first_column").alias("files_read"),
-            F.count_if(F.col("first_column").isNull()).alias("files_skipped"),
-            F.sum("bad_records").alias("rows_rejected"),
-            F.max("max_key").alias("mark"),
-            F.min_by(
-                "first_column",
-                F.when(F.col("first_column").isNotNull(), F.struct("modified_at", "file_path")),
-            ).alias("first_column"),
-        )
+        return self._summary().drop("files_gone", "newest_path")
 
     def mark(self, table: str) -> int | None:
         """The greatest key among a screened table's good records."""
+        if table in self._schemas and not is_whole_number(self._schemas[table][0].dataType):
+            raise NoIncreasingKey(f"The key of {table} is not a whole number")
         return self._summaries[table].mark
 
     def read(self, table: str, above: int | None = None, latest_only: bool = False) -> DataFrame:
-        """A screened table's good records. Files too old to pass the mark `above` aren't read."""
-        files = self._files.where(in_table(F.col("file_path"), table))
+        """A screened table's good records, from the files that are still in the lake."""
+        summary = self._summaries[table]
+        good = self.records.read().where((F.col("table_name") == table) & F.col("is_good"))
         if latest_only:
-            files = newest_files(files)
-        if above is not None:
-            ahead = (F.col("table_name") == table) & (F.col("max_key") > above)
-            oldest = _oldest(self.index.read().where(ahead))
-            files = files.where(F.col("modified_at") >= instant(oldest) if oldest else F.lit(False))
+            good = good.where(F.col("file_path") == summary.newest_path)
+        if summary.files_gone:
+            gone = self.index.read().join(self._files, FILE_IDENTITY, "anti")
+            good = lookup(good, gone.select(*FILE_IDENTITY), FILE_IDENTITY, "anti")
         if table in self._schemas:
-            schemas, columns = {table: self._schemas[table]}, declared_columns(self._schemas[table])
-        else:
-            schemas, columns = {}, [F.col("row_key").alias(self._undeclared_key(table))]
-        good = check_records(files, schemas).where("is_good")
-        return above_mark(good.select(*columns), above)
+            return above_mark(good.select(*declared_columns(self._schemas[table])), above)
+        return above_mark(good.select(F.col("row_key").alias(_key_name(summary))), above)
+
+    def _summary(self) -> DataFrame:
+        listed = self._files.select(*FILE_IDENTITY, F.lit(True).alias("present"))
+        indexed = self.index.read().join(listed, FILE_IDENTITY, "left")
+        present, has_header = F.col("present"), F.isnotnull("first_column")
+        age = F.when(present & has_header, F.struct("modified_at", "file_path"))
+        tables = indexed.groupBy("table_name").agg(
+            F.count_if(present & has_header).alias("files_read"),
+            F.count_if(present & ~has_header).alias("files_skipped"),
+            F.sum(F.when(present, F.col("bad_records"))).alias("rows_rejected"),
+            F.max(F.when(present, F.col("max_key"))).alias("mark"),
+            F.min_by("first_column", age).alias("first_column"),
+            F.count_if(present.isNull()).alias("files_gone"),
+            F.max_by("file_path", age).alias("newest_path"),
+        )
+        return tables.where("files_read + files_skipped > 0")
 
     def _unseen_files(self) -> DataFrame | None:
         """Paths and times alone give the oldest unseen file; no older content is then read."""
         unseen = self._files.join(self.index.read(), FILE_IDENTITY, "anti")
-        oldest = _oldest(unseen)
+        oldest = unseen.agg(F.min("modified_at")).first()[0]
         return unseen.where(F.col("modified_at") >= instant(oldest)) if oldest else None
 
-    def _undeclared_key(self, table: str) -> str:
-        """The first column of the table's oldest file, if that can name a target column."""
-        name = self._summaries[table].first_column
-        return name if name and name.lower() != INGESTION_TIME else "row_key"
-
-    def _admit(self, files: DataFrame) -> None:
-        # One row per distinct bad record of a file, and one for all of its good records.
-        per_file = [*FILE_IDENTITY, "table_name", "first_column"]
-        findings = checkpointed(
-            check_records(files, self._schemas)
-            .groupBy(*per_file, F.when(F.col("is_bad"), F.col("record")).alias("record"))
-            .agg(F.count_if("is_bad").alias("bad_records"), F.max("row_key").alias("max_key"))
-        )
-        copies = F.expr("explode(array_repeat(record, int(bad_records))) AS record")
-        bad = findings.select(*FILE_IDENTITY, "table_name", copies)
-        indexed = self.index.version.number if self.index.exists() else 0
-        if self.quarantine.note("after_index_version") == indexed:
-            # The last run stopped between its two writes.
-            done = self.quarantine.read().select(*FILE_IDENTITY).distinct()
-            bad = lookup(bad, done, FILE_IDENTITY, "anti")
-        self.quarantine.append(bad, after_index_version=indexed)
-        self.index.append(
-            findings.groupBy(*per_file).agg(
-                F.sum("bad_records").alias("bad_records"), F.max("max_key").alias("max_key")
-            )
-        )
+    def _parsed(self, files: DataFrame) -> DataFrame:
+        """Every record with its values or, if it is bad, its text. A table's records lie together."""
+        text = F.when(F.col("is_bad"), F.col("record")).alias("record")
+        columns = [*_PER_FILE, "is_good", "row_key", text, *value_columns(self._schemas)]
+        checked = check_records(files, self._schemas)
+        return checked.select(*columns).sortWithinPartitions("table_name")
+
+    def _catch_up(self) -> None:
+        """Give quarantine and index the records that they lack, also after a stopped run."""
+        parsed = self.records.version
+        if parsed is None:
+            return
+
+        def follow(table: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+            notes = {"records_version": parsed.number, **parsed.notes}
+            taken = table.note("records_version")
+            if table.note("declared") != notes["declared"]:
+                table.replace(derive(self.records.read()), **notes)
+            elif taken != parsed.number:
+                table.append(derive(self.records.difference(taken).added), **notes)
+
+        steps = [partial(follow, self.quarantine, _bad_records), partial(follow, self.index, _index)]
+        concurrently(self.spark, steps)
+
+
+def _bad_records(records: DataFrame) -> DataFrame:
+    return records.where(F.isnotnull("record")).select(*FILE_IDENTITY, "table_name", "record")
+
+
+def _index(records: DataFrame) -> DataFrame:
+    figures = [F.count("record").alias("bad_records"), F.max("row_key").alias("max_key")]
+    return records.groupBy(*_PER_FILE).agg(*figures)
 
 
-def _oldest(files: DataFrame) -> datetime | None:
-    return files.agg(F.min("modified_at")).first()[0]
+def _key_name(summary: Row) -> str:
+    """The first column of an undeclared table's oldest file, if that can name a target column."""
+    name = summary.first_column
+    return name if name and name.lower() != INGESTION_TIME else "row_key"

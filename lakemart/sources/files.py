@@ -1,5 +1,6 @@
 """Listing folders and publishing small files on whatever file system a path names."""
 
+import re
 import uuid
 from urllib.parse import quote, unquote
 
@@ -47,6 +48,13 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._root))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def paths_like(self, pattern: str) -> list[str]:
+        """The sorted paths, from this folder, that match a pattern such as `*/*.csv`."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        found = self._system.globStatus(self._new_path(f"{literal}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+
     def file_stamp(self, name: str) -> tuple[int, int] | None:
         """The size and modification time of a file, or None for a folder."""
         entry = self._system.getFileStatus(self._child(name))

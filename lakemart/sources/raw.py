@@ -5,11 +5,11 @@ from copy import copy
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakemart.functions.times import instant
-from lakemart.operators.marks import above_mark, high_water_mark
+from lakemart.functions.columns import quoted
+from lakemart.functions.times import instant_sql
+from lakemart.operators.marks import Mark, above_mark, high_water_mark
 from lakemart.sources.files import Folder
 
 _SUFFIX = ".parquet"
@@ -21,7 +21,8 @@ _file_schemas: dict[tuple[str, int, int], StructType] = {}
 class RawTables(Mapping[str, DataFrame]):
     """The tables of a folder by name. It also serves as a replication source.
 
-    `names` narrows the listing. `landed_at` names the column that says when a row appeared.
+    `names` narrows the listing. `landed_at` names the columns, of which a table has one at most,
+    that say when a row appeared. `keys` gives tables another key, by moving that column first.
     """
 
     def __init__(
@@ -29,12 +30,14 @@ class RawTables(Mapping[str, DataFrame]):
         spark: SparkSession,
         folder: str,
         names: Sequence[str] | None = None,
-        landed_at: str = "_landed_at",
+        landed_at: Sequence[str] = ("_landed_at",),
+        keys: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self._folder = Folder(spark, folder)
         self._names = names
         self._landed_at = landed_at
+        self._keys = keys or {}
         self._landed_by: datetime | None = None
         self._schemas: dict[str, StructType] = {}
 
@@ -60,22 +63,37 @@ class RawTables(Mapping[str, DataFrame]):
         names = self._folder.names()
         return [name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)]
 
-    def mark(self, table: str) -> int | None:
+    def mark(self, table: str) -> Mark | None:
         """The greatest value of a table's first column."""
         return high_water_mark(self.read(table)).first().mark
 
-    def read(self, table: str, above: int | None = None) -> DataFrame:
+    def read(self, table: str, above: Mark | None = None) -> DataFrame:
         """A table, or its rows with a key above a mark."""
         rows = self._scan(table + _SUFFIX)
-        if self._landed_by and self._landed_at in rows.columns:
-            rows = rows.where(F.col(self._landed_at) <= instant(self._landed_by))
+        if self._landed_by:
+            rows = rows.where(self._has_landed(rows))
+        if table in self._keys:
+            others = [name for name in rows.columns if name != self._keys[table]]
+            rows = rows.selectExpr(*map(quoted, [self._keys[table], *others]))
         return above_mark(rows, above)
 
+    def sql(self, table: str) -> str:
+        """A statement by which any session reads the rows of `read` straight from their files."""
+        rows, path = self.read(table), f"{self._folder.qualified_path}/{table}{_SUFFIX}"
+        columns = ", ".join(map(quoted, rows.columns))
+        return f"SELECT {columns} FROM parquet.{quoted(path)} WHERE {self._has_landed(rows)}"
+
     def stream(self, table: str) -> DataFrame:
         """A table that is a folder of Parquet files, as a stream of the files that arrive in it."""
         reader = self.spark.readStream.schema(self.read(table).schema)
         return reader.parquet(f"{self._folder.path}/{table}{_SUFFIX}")
 
+    def _has_landed(self, rows: DataFrame) -> str:
+        landed_at = next((name for name in self._landed_at if name in rows.columns), None)
+        if self._landed_by is None or landed_at is None:
+            return "true"
+        return f"{quoted(landed_at)} <= {instant_sql(self._landed_by)}"
+
     def _scan(self, name: str) -> DataFrame:
         path = f"{self._folder.path}/{name}"
         if name not in self._schemas:

@@ -9,6 +9,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql.types import BooleanType, StructType
 
 from lakemart.functions.columns import quoted
 from lakemart.operators.key_set import KeySet
-from lakemart.operators.marks import above_mark, high_water_mark
+from lakemart.operators.marks import Mark, above_mark, high_water_mark
 from lakemart.operators.upsert import require_same_columns
 from lakemart.runtime import measured_write
 from lakemart.sources.files import Folder, folder_name, name_of_folder
@@ -27,6 +28,8 @@ Note = str | int
 
 # Named like a partition, so that Spark finds the real partitions below several such folders.
 _WRITE_PREFIX = "write_id=w"
+# A merge rewrites whole files, so those of a clustered table hold this many rows at most.
+CLUSTERED_FILE_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,11 +43,18 @@ class Version:
     notes: dict[str, Note]
 
 
+class Difference(NamedTuple):
+    """The rows of the files that a table has gained and lost. A rewritten row is in both."""
+
+    added: DataFrame
+    removed: DataFrame
+
+
 class Table:
     """A stored table, optionally split into folders by some of its columns.
 
-    With `cluster_by`, a table that is written whole gets files of neighbouring values of that
-    column, so that later merges of recent keys find them in few files.
+    With `cluster_by`, every write makes bounded files of neighbouring values of those columns, so
+    that later merges find their rows in few files.
 
     Every write takes `notes`, which are saved together with the rows. A job uses them to tell
     after a restart which batches a table already holds.
@@ -55,12 +65,12 @@ class Table:
         spark: SparkSession,
         location: str,
         split_by: Sequence[str] = (),
-        cluster_by: str | None = None,
+        cluster_by: str | Sequence[str] = (),
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._split_by = list(split_by)
-        self._cluster_by = cluster_by
+        self._cluster_by = [cluster_by] if isinstance(cluster_by, str) else cluster_by
         self._versions = Folder(spark, f"{self.location}/_versions")
         self._known: Version | None = None
 
@@ -86,11 +96,28 @@ class Table:
         version = self._current() if number is None else self._load(_version_file(number))
         return self._scan(version, version.paths)
 
+    def difference(self, number: int) -> Difference:
+        """What has changed since an earlier version, read from the changed files alone."""
+        versions = [self._current(), self._load(_version_file(number))]
+        now, before = (set(map(_relative, self._scan(v, v.paths).inputFiles())) for v in versions)
+        return Difference(*map(self._scan, versions, (now - before, before - now)))
+
+    def sql(self) -> str:
+        """A statement by which any session reads the current rows of a table that isn't split."""
+        folder, version = Folder(self.spark, self.location).qualified_path, self._current()
+        columns = ", ".join(map(quoted, StructType.fromJson(version.schema).names))
+        files = f"{folder}/{{{','.join(version.paths)}}}"
+        return f"SELECT {columns} FROM parquet.{quoted(files)}"
+
+    def clustered(self, *columns: str) -> "Table":
+        """The same table, written with `cluster_by`."""
+        return Table(self.spark, self.location, self._split_by, columns)
+
     def rows_like(self, batch: DataFrame, key: str) -> DataFrame:
         """The stored rows whose key occurs in the batch."""
         return KeySet(batch, key).matching(self.read())
 
-    def mark(self) -> int | None:
+    def mark(self) -> Mark | None:
         """The greatest value of the first column.
 
         The last write usually holds it. Earlier files are only searched for a greater one, which
@@ -109,11 +136,7 @@ class Table:
         last = self.version
         number, kept_notes = (last.number, last.notes) if last else (0, {})
         base = Version(number, rows.schema.jsonValue(), self._split_by, [], kept_notes)
-        if self._cluster_by:
-            rows = rows.repartitionByRange(*self._split_by, self._cluster_by)
-        else:
-            rows = _gathered(rows, base)
-        paths = [self._write(base, rows)]
+        paths = [self._write(base, self._new_rows(rows, base))]
         self._commit(base, paths, notes)
         return self._scan(base, paths)
 
@@ -123,7 +146,8 @@ class Table:
         if base is None:
             self.replace(rows, **notes)
         else:
-            self._commit(base, [*base.paths, self._write(base, _new_rows(rows, base))], notes)
+            added = self._write(base, self._new_rows(rows, base))
+            self._commit(base, [*base.paths, added], notes)
 
     def replace_where(self, condition: Column, rows: DataFrame, **notes: Note) -> None:
         """Drop the rows that meet `condition` and add `rows`. Other files stay untouched."""
@@ -131,7 +155,7 @@ class Table:
         if base is None:
             self.replace(rows, **notes)
             return
-        rows = _new_rows(rows, base)
+        rows = self._new_rows(rows, base)
         touched, others = self._files_holding(base, lambda stored: stored.where(condition))
         staying = self._scan(base, touched).where(~condition.eqNullSafe(True))
         self._commit(base, [*others, self._write(base, staying.unionByName(rows))], notes)
@@ -139,7 +163,7 @@ class Table:
     def replace_keys(self, keys: KeySet, rows: DataFrame, **notes: Note) -> None:
         """Drop the rows with one of `keys` and add `rows`. Other files stay untouched."""
         base = self._current()
-        added = self._write(base, _new_rows(rows, base))
+        added = self._write(base, self._new_rows(rows, base))
         self._commit(base, [*self._paths_without(base, keys), added], notes)
 
     def merge(
@@ -158,7 +182,7 @@ class Table:
             self._commit(base, paths, notes)
         else:
             # The keys come from the batch as stored, so a source that moves on does no harm.
-            added = self._write(base, _new_rows(batch, base))
+            added = self._write(base, self._new_rows(batch, base))
             keys = KeySet(self._scan(base, [added]), key)
             self._commit(base, [*self._paths_without(base, keys), added], notes)
 
@@ -219,19 +243,30 @@ class Table:
             return others
         touched = self._scan(base, files)
         rows = keys.others(touched)
-        if not keys.is_small:
+        if not keys.is_small and not self._cluster_by:
             # The join scatters the rows. Back in their old order, they keep later merges small.
             place = F.struct("_metadata.file_name", "_metadata.row_index")
             rows = keys.others(touched.withColumn("_place", place))
             rows = rows.repartitionByRange(*base.split_by, "_place").drop("_place")
         if replacement:
-            rows = rows.unionByName(_new_rows(replacement(keys.matching(touched)), base))
+            rows = rows.unionByName(self._new_rows(replacement(keys.matching(touched)), base))
         return [*others, self._write(base, rows)]
 
+    def _new_rows(self, rows: DataFrame, version: Version) -> DataFrame:
+        """`rows` ready to be added to the table. Raises if their columns differ from its own."""
+        schema = StructType.fromJson(version.schema)
+        require_same_columns(schema, rows.schema)
+        rows = rows.selectExpr(*map(quoted, schema.names))
+        return rows if self._cluster_by else _gathered(rows, version)
+
     def _write(self, base: Version, rows: DataFrame) -> str:
         """Write rows into a new folder, which no reader sees until a version names it."""
         folder = _WRITE_PREFIX + uuid.uuid4().hex
-        rows.write.partitionBy(base.split_by).parquet(f"{self.location}/{folder}")
+        writer = rows.write
+        if self._cluster_by:
+            ordered = rows.orderBy(*base.split_by, *self._cluster_by)
+            writer = ordered.write.option("maxRecordsPerFile", CLUSTERED_FILE_ROWS)
+        writer.partitionBy(base.split_by).parquet(f"{self.location}/{folder}")
         return folder
 
     def _commit(self, base: Version, paths: list[str], notes: dict[str, Note]) -> None:
@@ -249,7 +284,7 @@ class TableFolder:
         self.location = location.rstrip("/")
 
     def table(
-        self, name: str, split_by: Sequence[str] = (), cluster_by: str | None = None
+        self, name: str, split_by: Sequence[str] = (), cluster_by: str | Sequence[str] = ()
     ) -> Table:
         """The table of this name, whether or not it exists yet."""
         return Table(self.spark, f"{self.location}/{folder_name(name)}", split_by, cluster_by)
@@ -263,7 +298,7 @@ class TableFolder:
         """A table's current rows."""
         return self.table(table).read()
 
-    def mark(self, table: str) -> int | None:
+    def mark(self, table: str) -> Mark | None:
         """The greatest key. An absent table has none; an unreadable one raises."""
         stored = self.table(table)
         return stored.mark() if stored.exists() else None
@@ -289,13 +324,6 @@ def _write_folder(path: str) -> str:
     return path.partition("/")[0]
 
 
-def _new_rows(rows: DataFrame, version: Version) -> DataFrame:
-    """`rows` ready to be added to a table. Raises if their columns differ from the table's."""
-    schema = StructType.fromJson(version.schema)
-    require_same_columns(schema, rows.schema)
-    return _gathered(rows.selectExpr(*map(quoted, schema.names)), version)
-
-
 def _gathered(rows: DataFrame, version: Version) -> DataFrame:
     """Bring each split together into few files, yet share a large one among tasks.
 

@@ -13,8 +13,9 @@ from pyspark.sql.types import StructType
 
 from lakemart.functions import csv_text
 from lakemart.runtime import small_table
+from lakemart.sources import delivered_files
 from lakemart.sources.csv_files import read_csv, write_csv
-from lakemart.sources.csv_records import check_records, read_table
+from lakemart.sources.csv_records import check_records, read_table, split_records
 from lakemart.warehouse.dimensions import load_currency_lookup
 from tests.awkward import TEXTS
 from tests.builders import bag, day, raw_rows, values
@@ -93,3 +94,31 @@ def test_the_lookup_loads_from_a_spreadsheet_export_with_the_right_header(wareho
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         load_currency_lookup(str(wrong), warehouse)
     assert values(warehouse.read("country_currency"), "currency_code") == ["NA"]
+
+
+@pytest.mark.parametrize("whole_file_limit", [0], indirect=True)
+def test_files_read_in_pieces_have_the_same_records(spark, tmp_path, monkeypatch, whole_file_limit):
+    chance = random.Random(0)
+    fields = ["", "é", 'stray"quote', '"a,""\n"",b"', '"\r\n\n"', '""', '"x"y"']
+
+    def content():
+        lines = (",".join(chance.choices(fields, k=chance.randint(0, 3))) for _ in range(200))
+        start = chance.choice(["", "\ufeff", "\n" * 90])
+        return start + chance.choice(["\n", "\r\n"]).join(lines)
+
+    contents = {"blank.csv": "\n" * 99, **{f"{number}.csv": content() for number in range(12)}}
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    monkeypatch.setattr(delivered_files, "PIECE_BYTES", 40)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
+    try:
+        in_pieces = split_records(delivered_files.read_files(spark, str(tmp_path)))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = split_records(small_table(spark, contents.items(), "file_path string, content string"))
+    found, expected = (
+        bag(records.dropna(subset="record").selectExpr("file_path", "string(header)", "record"))
+        for records in (in_pieces, whole)
+    )
+    assert found == expected
+    assert set(values(in_pieces, "file_path")) == set(contents)

@@ -1,6 +1,9 @@
 """The extract, load and sync jobs. Malformed CSV text here is made up for the tests."""
 
+import os
 from collections import Counter
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -12,12 +15,15 @@ from lakemart.plans.sync import sync
 from lakemart.replication.compaction import compact
 from lakemart.replication.drift import drifted_ranges, repair
 from lakemart.replication.extract import full_extract, incremental_extract
+from lakemart.replication.inferred import load_inferred
 from lakemart.replication.load import full_load, incremental_load
+from lakemart.replication.progress import column_totals
 from lakemart.replication.schemas import declared_schemas
 from lakemart.runtime import small_table
 from lakemart.sources.batch_lake import BatchLake
 from lakemart.sources.csv_records import newest_files
-from lakemart.sources.file_lake import FileLake, read_files
+from lakemart.sources.delivered_files import read_files
+from lakemart.sources.file_lake import FileLake
 from lakemart.sources.jdbc import Database
 from tests.builders import bag, day, failing_at, raw_rows, values
 
@@ -25,8 +31,8 @@ from tests.builders import bag, day, failing_at, raw_rows, values
 class KeyTables:
     """A source whose tables hold just the given keys."""
 
-    def __init__(self, spark, **keys):
-        layout = "id bigint, text string"
+    def __init__(self, spark, key_type="bigint", **keys):
+        layout = f"id {key_type}, text string"
         self.rows = {t: small_table(spark, [(k, "") for k in ks], layout) for t, ks in keys.items()}
 
     def tables(self):
@@ -199,13 +205,13 @@ def test_drift_shows_in_values_in_copies_and_in_the_place_of_a_null(spark):
     )
 
 
-def test_a_repair_copies_only_drifted_ranges_and_leaves_new_keys(spark, lake, warehouse):
+def test_a_repair_copies_only_differing_rows_and_leaves_new_keys(spark, lake, warehouse):
     sync(KeyTables(spark, t=[-3, 0, 5, 9, 20]), lake, warehouse, day(1))
     source = KeyTables(spark, t=[None, -3, 0, 1, 9, 20, 21], unsynced=[1])
-    assert outcomes(repair(source, warehouse, day(2), range_bits=2)) == [("t", "repaired", 3, 20)]
-    assert outcomes(repair(source, warehouse, day(3), range_bits=2)) == [("t", "in_step", 0, 20)]
+    reports = [outcomes(repair(source, lake, warehouse, day(n), range_bits=2)) for n in (2, 3)]
+    assert reports == [[("t", "repaired", 2, 20)], [("t", "in_step", 0, 20)]]
     sync(source, lake, warehouse, day(4))
-    stamps = {None: 2, -3: 1, 0: 2, 1: 2, 9: 1, 20: 1, 21: 4}
+    stamps = {None: 2, -3: 1, 0: 1, 1: 2, 9: 1, 20: 1, 21: 4}
     stored = bag(warehouse.read("t"), "id", "ingestion_time")
     assert stored == Counter((key, day(number)) for key, number in stamps.items())
 
@@ -225,3 +231,85 @@ def test_every_copy_of_a_bad_record_is_quarantined(deliver, warehouse):
     lake.screen()
     assert values(lake.quarantine.read(), "record") == ["x,y", "x,y"]
     assert bag(lake.summary(), "rows_rejected", "mark") == Counter([(2, 1)])
+
+
+def test_no_later_load_undoes_a_repair(spark, lake, warehouse):
+    sync(KeyTables(spark, t=[1, 2, 3]), lake, warehouse, day(1))
+    source = KeyTables(spark, t=[1, 2])
+    repair(source, lake, warehouse, day(2))
+    sync(source, lake, warehouse, day(3))
+    assert values(warehouse.read("t"), "id") == [1, 2]
+    full_load(lake, warehouse, day(4))
+    assert values(warehouse.read("t"), "id") == [1, 2]
+
+
+def test_the_file_loader_reads_only_the_newest_snapshot(spark, lake, warehouse, tmp_path):
+    def loaded():
+        files = FileLake(read_files(spark, lake.location), {}, str(tmp_path / "screening"))
+        full_load(files, warehouse, day(9))
+        return values(warehouse.read("t"), "id")
+
+    full_extract(KeyTables(spark, t=[1, 2]), lake, day(1))
+    assert loaded() == [1, 2]
+    full_extract(KeyTables(spark, t=[2, 3]), lake, day(2))
+    incremental_extract(KeyTables(spark, t=[2, 3, 4]), lake, day(3))
+    assert loaded() == [2, 3, 4]
+
+
+def test_loads_parse_no_file_that_was_screened(deliver, warehouse, tmp_path):
+    files = deliver({f"{table}/a.csv": "id\n1\n" for table in "abc"})
+    lake = FileLake(files, {}, str(tmp_path / "screening"))
+    lake.screen()
+    for file in tmp_path.rglob("a.csv"):
+        modified = file.stat().st_mtime_ns
+        file.write_text("id\n2\n")
+        os.utime(file, ns=(modified, modified))
+    full_load(lake, warehouse, day(1))
+    assert [values(warehouse.read(table), "id") for table in "abc"] == [[1]] * 3
+
+
+def test_new_declarations_have_all_files_parsed_anew(deliver, warehouse, tmp_path):
+    files = deliver({"payments/a.csv": "payment_id,paid_on\n1,2024-01-05\n2,never\n"})
+    for schemas, rejected in (({}, []), (declared_schemas(), ["2,never"])):
+        lake = FileLake(files, schemas, str(tmp_path / "screening"))
+        full_load(lake, warehouse, day(1))
+        assert values(lake.quarantine.read(), "record") == rejected
+    assert values(warehouse.read("payments"), "paid_on") == [date(2024, 1, 5)]
+
+
+def test_types_are_inferred_from_all_files_and_no_column_is_lost(deliver, warehouse, table):
+    contents = {
+        "t/a.csv": "name,amount,code,ok\nNA,1,007,True\nragged\n",
+        "t/b.csv": "code,amount,Name,ingestion_time\nx,-2.5,7,old\n",
+        "bare/bare.csv": "id\n",
+        "blank/blank.csv": "\n",
+    }
+    report = load_inferred(deliver(contents), warehouse, table, day(1))
+    assert outcomes(report) == [("bare", "empty", 0, None), ("t", "written", 2, None)]
+    assert bag(table.read()) == Counter([("t", "t/a.csv", "ragged")])
+    assert values(warehouse.read("t"), "ingestion_time") == [day(1)] * 2
+    assert sorted(bag(column_totals(warehouse.read("t").drop("ingestion_time")))) == [
+        ("Name", "bigint", 2, 1, 1, 7.0),
+        ("amount", "double", 2, 0, 2, -1.5),
+        ("code", "string", 2, 0, 2, 4.0),
+        ("name", "string", 2, 1, 1, 2.0),
+        ("ok", "boolean", 2, 1, 1, 1.0),
+    ]
+
+
+@pytest.mark.parametrize("in_database", [False, True])
+def test_a_text_keyed_target_always_equals_its_source(spark, lake, warehouse, in_database):
+    target = Database.in_memory(spark) if in_database else warehouse
+    states = [(["m", None], "written"), ([None, "m"], "no_new_data"), (["a", "a"], "written")]
+    for number, (keys, status) in enumerate([*states, ([], "written")], start=1):
+        source = KeyTables(spark, "string", t=keys)
+        report = sync(source, lake, target, day(number))
+        assert values(report.where("hop = 'load'"), "status") == [status]
+        assert bag(target.read("t"), "id", "text") == bag(source.read("t"))
+
+
+@pytest.mark.parametrize("key_type, number", [("decimal(18,2)", Decimal), ("double", float)])
+def test_a_fractional_mark_is_not_rounded(spark, lake, warehouse, key_type, number):
+    for run, keys in enumerate((["1.1"], ["1.1", "1.05", "1.2"], ["1.1", "1.2"]), start=1):
+        sync(KeyTables(spark, key_type, t=map(number, keys)), lake, warehouse, day(run))
+    assert values(warehouse.read("t"), "id") == [number("1.1"), number("1.2")]
