@@ -58,12 +58,16 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame
 def weighted_star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """A star join for aggregation: `weight` says how many joined rows each row stands for.
 
-    Equal dimension rows are counted first, so that copies multiply a number and not the rows.
+    Equal dimension rows are counted first, so that copies multiply a number and not the rows. Only
+    a count by the key alone could share its shuffle with the join, so only that needs `lookup`.
     """
     copies = [f"_copies_{number}" for number in range(len(dimensions))]
     for (key, dimension), name in zip(dimensions.items(), copies):
         counted = dimension.groupBy(*dimension.columns).count().withColumnRenamed("count", name)
-        fact = lookup(fact, counted, [key])
+        if dimension.columns == [key]:
+            fact = lookup(fact.where(F.isnotnull(key)), counted, [key])
+        else:
+            fact = fact.join(counted, key)
     return fact.withColumn("weight", F.expr(" * ".join(copies))).drop(*copies)
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.columns import quoted
 from lakemart.operators.joins import lookup, union_all
-from lakemart.runtime import small_table
+from lakemart.operators.key_set import KeySet
+from lakemart.runtime import checkpointed, small_table
 from lakemart.star import Tables
 
 
@@ -57,8 +58,8 @@ class Relationship:
 
     def offenders(self, tables: Tables) -> DataFrame:
         """The rows whose value the parent lacks."""
-        rows = tables[self.table].dropna(subset=self.column)
-        return lookup(rows, self._parent_values(tables), [self.column], "anti")
+        missing = KeySet(checkpointed(self.bad_values(tables)), self.column)
+        return missing.matching(tables[self.table])
 
     def bad_values(self, tables: Tables) -> DataFrame:
         """The values that the parent lacks and their `occurrences`."""
@@ -69,10 +70,6 @@ class Relationship:
         counts = values.agg(F.expr("count(*)"), F.expr("bool_or(known) AS known"))
         return counts.where("NOT known").drop("known").toDF(self.column, "occurrences")
 
-    def _parent_values(self, tables: Tables) -> DataFrame:
-        values = f"{quoted(self.parent_column)} AS {quoted(self.column)}"
-        return tables[self.parent_table].selectExpr(values).distinct()
-
 
 Check = NotNull | Unique | Relationship
 

@@ -1,39 +1,95 @@
 """Whether sources deliver on time and in their usual volume, now and in the past."""
 
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.times import MICROSECOND, instant, micros_between
+from lakemart.functions.times import MICROSECOND, in_utc, instant, micros_between
 from lakemart.operators.joins import stacked
 from lakemart.operators.ordered import Ordered, last_before
+from lakemart.runtime import small_table
+from lakemart.sources.tables import Table
 from lakemart.star import Tables
 
 
 @dataclass(frozen=True)
 class Limits:
-    """How old data may get. Ages are compared exactly, and one at a limit is still within it."""
+    """How old data may get; None is no limit. An age of exactly a limit is still within it."""
 
-    warn_after: timedelta = timedelta(hours=1)
-    error_after: timedelta = timedelta(hours=24)
+    warn_after: timedelta | None = timedelta(hours=1)
+    error_after: timedelta | None = timedelta(hours=24)
 
     def status(self, age_micros: Column) -> Column:
         """'pass', 'warn' or 'error'. An unknown age is an error."""
-        return (
-            F.when(age_micros.isNull() | (age_micros > self.error_after // MICROSECOND), "error")
-            .when(age_micros > self.warn_after // MICROSECOND, "warn")
-            .otherwise("pass")
-        )
-
-
-def grade_sources(tables: Tables, as_of: datetime, limits: Limits = Limits()) -> DataFrame:
-    """Grade each table by the age of its newest sync stamp."""
-    newest = F.max("_synced_at").alias("last_synced_at")
-    age = micros_between(F.col("last_synced_at"), instant(as_of))
-    sources = stacked({name: rows.agg(newest) for name, rows in tables.items()})
-    return sources.withColumns({"age_micros": age, "status": limits.status(age)})
+        status = F.when(age_micros.isNull(), "error")
+        for grade, limit in (("error", self.error_after), ("warn", self.warn_after)):
+            if limit is not None:
+                status = status.when(age_micros > limit // MICROSECOND, grade)
+        return status.otherwise("pass")
+
+
+@dataclass(frozen=True)
+class Rule:
+    """The column that says how fresh a table is, and the limits for that table."""
+
+    stamp: str = "_synced_at"
+    limits: Limits = Limits()
+
+
+def grade_sources(
+    tables: Tables, as_of: datetime, rules: Limits | Mapping[str, Rule] = Limits()
+) -> DataFrame:
+    """Grade each table by the age of its newest stamp, under common limits or its own rule."""
+
+    def graded(name: str) -> DataFrame:
+        rule = Rule(limits=rules) if isinstance(rules, Limits) else rules.get(name, Rule())
+        newest = tables[name].agg(F.max(rule.stamp).alias("last_synced_at"))
+        age = micros_between(F.col("last_synced_at"), instant(as_of))
+        return newest.withColumns({"age_micros": age, "status": rule.limits.status(age)})
+
+    return stacked({name: graded(name) for name in tables})
+
+
+def record_grades(
+    tables: Tables, rules: Mapping[str, Rule], times: Iterable[datetime], grades: Table
+) -> DataFrame:
+    """Grade each table as it stood at each of one or more times, and return all stored grades.
+
+    A check sees the rows that had landed by then or, without `_landed_at`, were stamped by then. So
+    later rows never change a grade. Each table is read once, however many times there are.
+    """
+    times = sorted({in_utc(moment) for moment in times})
+    graded = stacked({name: _grades(tables[name], rule, times) for name, rule in rules.items()})
+    checked = F.array_contains(_listed(times), F.col("checked_at"))
+    columns = ["checked_at", "table_name", "last_loaded_at", "age_micros", "status"]
+    grades.replace_where(checked & F.col("table_name").isin(*rules), graded.select(*columns))
+    return grades.read()
+
+
+def _listed(times: list[datetime]) -> Column:
+    """The times as one constant array, without a call into the JVM for each."""
+    return F.split(F.lit(",".join(map(str, times))), ",").cast("array<timestamp_ntz>")
+
+
+def _grades(rows: DataFrame, rule: Rule, times: list[datetime]) -> DataFrame:
+    seen_at = "_landed_at" if "_landed_at" in rows.columns else rule.stamp
+    rows = rows.select(F.col(seen_at).alias("seen_at"), F.col(rule.stamp).alias("stamp")).dropna()
+    # A binary search for the number of the first check that sees the row.
+    listed, check = _listed(times), F.col("check")
+    rows = rows.withColumn("check", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(times).bit_length()))):
+        too_early = F.get(listed, check + step - 1) < F.col("seen_at")
+        rows = rows.withColumn("check", F.when(too_early, check + step).otherwise(check))
+
+    checks = small_table(rows.sparkSession, enumerate(times), "check int, checked_at timestamp_ntz")
+    newest = checks.join(rows.groupBy(check).agg(F.max("stamp").alias("stamp")), "check", "left")
+    # The window runs over one row per check.
+    loaded = newest.withColumn("last_loaded_at", F.max("stamp").over(Window.orderBy(check)))
+    age = micros_between(F.col("last_loaded_at"), F.col("checked_at"))
+    return loaded.withColumns({"age_micros": age, "status": rule.limits.status(age)})
 
 
 def past_breaches(tables: Tables, limits: Limits = Limits()) -> DataFrame:

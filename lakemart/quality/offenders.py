@@ -5,10 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.columns import any_of
 from lakemart.operators.joins import union_all
+from lakemart.operators.key_set import KeySet
 from lakemart.quality.checks import NotNull, Relationship, Unique, with_reasons
 from lakemart.quality.rules import RAW_CHECKS
-from lakemart.runtime import cached, concurrently
+from lakemart.runtime import cached, checkpointed, concurrently
 from lakemart.sources.tables import TableFolder
 from lakemart.star import MEMBER_DIMENSIONS, RAW_SALES, SALE_COLUMNS, Tables
 from lakemart.warehouse.staging import stage
@@ -38,8 +40,10 @@ def null_values(raw: Tables) -> DataFrame:
     required = [check for check in RAW_CHECKS if isinstance(check, NotNull)]
 
     def of_table(table: str) -> DataFrame:
-        nulls = [F.when(F.isnull(c.column), c.column) for c in required if c.table == table]
-        return raw[table].select(
+        columns = [check.column for check in required if check.table == table]
+        nulls = [F.when(F.isnull(name), name) for name in columns]
+        incomplete = raw[table].where(any_of(map(F.isnull, columns)))
+        return incomplete.select(
             F.lit(table).alias("table_name"),
             F.explode(F.array(*nulls)).alias("column_name"),
             F.col("_synced_at").alias("synced_at"),
@@ -51,17 +55,28 @@ def null_values(raw: Tables) -> DataFrame:
 
 
 def orphans(raw: Tables) -> DataFrame:
-    """One row per sale and key that its dimension doesn't have."""
-    return union_all(
-        check.offenders(raw).select(
+    """One row per sale and key that its dimension doesn't have.
+
+    The missing values are found from counts per value, and one more scan fetches their sales.
+    """
+    checks, sales = [c for c in RAW_CHECKS if isinstance(c, Relationship)], raw[RAW_SALES]
+
+    def missing_values(check: Relationship) -> KeySet:
+        return KeySet(checkpointed(check.bad_values(raw)), check.column)
+
+    missing = concurrently(sales.sparkSession, [partial(missing_values, c) for c in checks])
+    findings = {}
+    for check, values in zip(checks, missing):
+        flag = f"lacks_{check.column}"
+        sales = values.flagged(sales, flag)
+        findings[flag] = F.struct(
             F.lit(check.column).alias("column_name"),
             F.lit(check.parent_table).alias("parent_table"),
             F.col(check.column).cast("string").alias("missing_value"),
-            "sales_id",
-            F.col("_synced_at").alias("synced_at"),
         )
-        for check in RAW_CHECKS
-        if isinstance(check, Relationship)
+    found = F.array_compact(F.array(*(F.when(F.col(flag), one) for flag, one in findings.items())))
+    return sales.where(any_of(map(F.col, findings))).select(
+        F.inline(found), "sales_id", F.col("_synced_at").alias("synced_at")
     )
 
 

@@ -1,5 +1,6 @@
 """The checks and audits, ready to run on a folder of raw tables."""
 
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from lakemart.operators.changes import current_members
 from lakemart.operators.gaps import key_gaps
 from lakemart.operators.joins import stacked
-from lakemart.plans.replay import LAST_CLOSE, REPLICATION_HOUR
+from lakemart.plans.replay import LAST_CLOSE, LAST_MORNING, REPLICATION_HOUR
 from lakemart.quality import freshness, mark_losses, offenders, profiling, reconciliation
 from lakemart.quality.checks import run_checks
+from lakemart.quality.freshness import Limits, Rule
 from lakemart.quality.history_audit import missed_edits, period_faults
 from lakemart.quality.rules import RAW_CHECKS
 from lakemart.runtime import concurrently, scratch_folder
 from lakemart.sources.raw import RawTables
-from lakemart.sources.tables import TableFolder
+from lakemart.sources.tables import Table, TableFolder
 from lakemart.star import (
     CUSTOMER,
     DELIVERED_TABLES,
@@ -27,6 +29,15 @@ from lakemart.star import (
 from lakemart.warehouse.histories import daily_history
 
 GROWING_TABLES = (RAW_SALES, CUSTOMER.raw_table, PRODUCT.raw_table, CUSTOMER.feed, PRODUCT.feed)
+FIRST_MORNING = datetime(2023, 1, 1, REPLICATION_HOUR)
+FRESHNESS_RULES = {
+    "salesfact": Rule(),
+    "customer_feed": Rule(),
+    "product_feed": Rule(),
+    "salesperson_feed": Rule("_landed_at", Limits(timedelta(hours=24), timedelta(hours=72))),
+    "lake_files": Rule("modified_at", Limits(timedelta(hours=24), timedelta(hours=48))),
+    "api_payloads": Rule("fetched_at", Limits(error_after=None)),
+}
 
 
 def _raw_star(spark: SparkSession, data_dir: str) -> Tables:
@@ -87,6 +98,18 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.grade_sources(_raw_star(spark, data_dir), LAST_CLOSE)
 
 
+def freshness_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored grade of six sources on every morning, each by its own stamp and limits.
+
+    A morning's check sees only the rows that had arrived by then, so an outage stays on record even
+    after its rows have come in.
+    """
+    days = range((LAST_MORNING - FIRST_MORNING).days + 1)
+    mornings = [FIRST_MORNING + timedelta(days=number) for number in days]
+    grades = Table(spark, scratch_folder(spark, "grades"))
+    return freshness.record_grades(RawTables(spark, data_dir), FRESHNESS_RULES, mornings, grades)
+
+
 def freshness_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every time that the sales or a change feed went over an hour without a sync.
 

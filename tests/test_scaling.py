@@ -8,8 +8,9 @@ import pytest
 
 from lakemart.cli import named_queries
 from lakemart.operators import key_set
-from lakemart.operators.joins import lookup
+from lakemart.operators.joins import lookup, star_join, weighted_star_join
 from lakemart.operators.marks import newer_than
+from lakemart.operators.periods import join_in_force
 from lakemart.operators.upsert import upsert
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from tests.builders import day, final_plan, sales, values
@@ -38,6 +39,26 @@ def test_a_hot_key_is_split_between_two_aggregations(without_broadcasts, how):
     assert "skew=true" in final_plan(totals)
 
 
+@pytest.mark.parametrize("join", ["star", "weighted", "in force"])
+def test_a_hot_member_is_split_in_the_warehouse_joins(without_broadcasts, join):
+    numbers = without_broadcasts.range(60_000, numPartitions=8)
+    sold = ("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload", "current_date() AS day")
+    period = ("DATE '2020-01-01' AS valid_from", "date(NULL) AS valid_until")
+    rows, members = numbers.selectExpr(*sold), numbers.selectExpr("id AS key", "id % 7 AS name")
+    joined = {
+        "star": lambda: star_join(rows, {"key": members}),
+        "weighted": lambda: weighted_star_join(rows, {"key": members}),
+        "in force": lambda: join_in_force(rows, members.selectExpr("*", *period), "key", "day"),
+    }[join]()
+    assert "skew=true" in final_plan(joined)
+
+
+def test_orphans_are_fetched_by_one_scan_and_no_shuffle_of_sales(without_broadcasts, small_data):
+    plan = final_plan(QUERIES["check_relationships"](without_broadcasts, small_data))
+    plan = plan.partition("Initial Plan")[0]
+    assert plan.count("FileScan") == 1 and "SortMergeJoin" not in plan
+
+
 def test_batch_keys_are_broadcast_only_when_they_measure_small(without_broadcasts, monkeypatch):
     target, batch = without_broadcasts.range(1000), without_broadcasts.range(100)
     assert "BroadcastHashJoin" in final_plan(upsert(target, batch, "id"))
@@ -68,6 +89,8 @@ def test_plans_have_no_cross_join_and_no_python(without_broadcasts, small_data,
     [
         ("filter_new_keys", "GreaterThan(sales_id,"),
         ("filter_newly_synced", "GreaterThan(_synced_at,"),
+        ("check_not_null", "Or(IsNull(sales_id),IsNull(customer_id))"),
+        ("customer_monthly_purchases", "IsNotNull(customer_id), IsNotNull(product_id)"),
         ("csv_scan", "StringStartsWith(file_path,tickets/)"),
     ],
 )
