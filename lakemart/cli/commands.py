@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.cli import options as opt
 from lakemart.cli.named import named_queries
+from lakemart.functions.columns import quoted
+from lakemart.functions.times import instant_sql
 from lakemart.plans.refresh import open_warehouse, refresh
 from lakemart.plans.sync import sync
 from lakemart.quality.checks import run_checks
-from lakemart.quality.freshness import Limits, grade_sources
+from lakemart.quality.freshness import Limits, grade_sources, record_grades
 from lakemart.quality.offenders import route_sales
 from lakemart.quality.rules import RAW_CHECKS
 from lakemart.replication.compaction import compact
 from lakemart.replication.drift import repair
 from lakemart.replication.endpoints import Lake
 from lakemart.replication.extract import full_extract, incremental_extract
+from lakemart.replication.inferred import load_inferred
 from lakemart.replication.load import full_load, incremental_load
 from lakemart.sources.batch_lake import BatchLake
-from lakemart.sources.file_lake import FileLake, read_files
+from lakemart.sources.delivered_files import read_files
+from lakemart.sources.file_lake import FileLake
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import TableFolder
 from lakemart.star import FACT, RAW_SALES, RAW_STAR, SALESPERSON
 from lakemart.streaming import figures, history, loads
+from lakemart.warehouse.catalog import publish_warehouse
 from lakemart.warehouse.dimensions import load_currency_lookup
 from lakemart.warehouse.fact import backfill_dates, merge_latest
+from lakemart.warehouse.held_sales import HeldSales
 from lakemart.warehouse.histories import backfill_history
 from lakemart.warehouse.marts import PURCHASE_DIMENSIONS
 from lakemart.warehouse.members import CurrentMembers
@@ -73,10 +79,13 @@ def _load(spark: SparkSession, given: Namespace) -> DataFrame:
     return _load_from(BatchLake(spark, given.lake), given)
 
 
-@_command("load-files", opt.FILES | opt.SCREENING | opt.TARGET | opt.FULL | opt.RUN_AT)
+@_command("load-files", opt.FILES | opt.SCREENING | opt.TARGET | opt.FULL | opt.INFER | opt.RUN_AT)
 def _load_files(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load CSV files from other systems into a target, setting bad records aside."""
     files = read_files(spark, given.files)
+    if given.infer:
+        quarantine = TableFolder(spark, given.screening).table("ragged_records")
+        return load_inferred(files, opt.target(spark, given), quarantine, given.run_at)
     return _load_from(FileLake(files, opt.schemas(given), given.screening), given)
 
 
@@ -92,11 +101,11 @@ def _sync(spark: SparkSession, given: Namespace) -> DataFrame:
     return sync(source, BatchLake(spark, given.lake), target, given.run_at, given.exclude)
 
 
-@_command("repair", opt.SOURCE | opt.EXCLUDE | opt.TARGET_FOLDER | opt.RUN_AT)
+@_command("repair", opt.SOURCE | opt.EXCLUDE | opt.LAKE | opt.TARGET_FOLDER | opt.RUN_AT)
 def _repair(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Copy again the key ranges in which a target has drifted from its source."""
-    target = TableFolder(spark, given.target)
-    return repair(opt.source(spark, given), target, given.run_at, given.exclude)
+    """Mend a target, and the lake that feeds it, where they have drifted from their source."""
+    lake, target = BatchLake(spark, given.lake), TableFolder(spark, given.target)
+    return repair(opt.source(spark, given), lake, target, given.run_at, given.exclude)
 
 
 @_command("compact", opt.FILES | opt.TABLE | opt.MONTH_OF | opt.TARGET_FOLDER)
@@ -115,6 +124,22 @@ def _refresh(spark: SparkSession, given: Namespace) -> DataFrame:
     return refresh(raw, warehouse, given.run_at, given.full, given.look_back_hours)
 
 
+@_command("publish", opt.DATA | opt.WAREHOUSE | opt.SCHEMA | opt.RUN_AT)
+def _publish(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Build the star and publish its tables, staged views and marts in Spark's catalog."""
+    raw = RawTables(spark, given.data).as_of(given.run_at)
+    publish_warehouse(raw, opt.warehouse(spark, given), given.schema, given.run_at)
+    return spark.sql(f"SHOW VIEWS IN {quoted(given.schema)}").where("NOT isTemporary")
+
+
+@_command("release-sales", opt.DATA | opt.WAREHOUSE | opt.RUN_AT)
+def _release_sales(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Release the sales whose members have all arrived, and count the others by what they lack."""
+    sales = HeldSales(opt.warehouse(spark, given))
+    sales.run(RawTables(spark, given.data).as_of(given.run_at), given.run_at)
+    return sales.held.read().groupBy("waiting_for").count()
+
+
 @_command("seed", {"file": {"help": "a CSV file"}} | opt.WAREHOUSE)
 def _seed(spark: SparkSession, given: Namespace) -> DataFrame:
     """Replace the currency lookup with a CSV file."""
@@ -181,6 +206,14 @@ def _freshness(spark: SparkSession, given: Namespace) -> DataFrame:
     return grade_sources({table: raw[table] for table in RAW_STAR}, given.run_at, limits)
 
 
+@_command("grade", opt.DATA | opt.RULES | opt.WAREHOUSE | opt.RUN_AT, "status = 'error'")
+def _grade(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Grade each source by its own freshness rule and keep the grades. Fails on any error."""
+    stored = opt.warehouse(spark, given).table("freshness_grades")
+    grades = record_grades(RawTables(spark, given.data), given.rules, [given.run_at], stored)
+    return grades.where(f"checked_at = {instant_sql(given.run_at)}")
+
+
 @_command("quarantine", opt.RAW | opt.TARGET_FOLDER)
 def _quarantine(spark: SparkSession, given: Namespace) -> DataFrame:
     """Split the raw sales into a clean table and a quarantine, and count the rows by reason."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from lakemart.cli.named import named_queries
 from lakemart.functions.times import in_utc
+from lakemart.quality.freshness import Limits, Rule
 from lakemart.replication.endpoints import SYSTEM_TABLES, Source, Target
 from lakemart.replication.schemas import declared_schemas
 from lakemart.sources.csv_records import Schemas
@@ -28,7 +29,7 @@ from lakemart.star import (
 _DIMENSIONS = {dimension.name: dimension for dimension in MEMBER_DIMENSIONS}
 
 
-def _json_file(path: str) -> dict[str, str]:
+def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
@@ -40,6 +41,14 @@ def _hours(text: str) -> timedelta:
     return timedelta(hours=float(text))
 
 
+def _rules_file(path: str) -> dict[str, Rule]:
+    def rule(stamp: str = "_synced_at", warn_hours=None, error_hours=None) -> Rule:
+        limits = (None if hours is None else _hours(hours) for hours in (warn_hours, error_hours))
+        return Rule(stamp, Limits(*limits))
+
+    return {table: rule(**settings) for table, settings in _json_file(path).items()}
+
+
 def _database(side: str, folder: str) -> dict[str, dict]:
     return {
         f"--{side}": {"required": True, "help": f"a JDBC URL or {folder}"},
@@ -66,7 +75,7 @@ FILES = {
 }
 TABLE = {"--table": {"required": True, "help": "one of the declared tables"}}
 MONTH_OF = {"--month-of": {"required": True, "help": "the date or time column to split by"}}
-SCREENING = {"--screening": {"required": True, "help": "a folder for quarantine and file index"}}
+SCREENING = {"--screening": {"required": True, "help": "a folder for parsed and bad records"}}
 EVERY = {"--every": {"help": "keep polling, e.g. '5 minutes'"}}
 DATES = {name: {"type": date.fromisoformat, "help": "YYYY-MM-DD"} for name in ("first", "last")}
 DIMENSION = {"dimension": {"choices": list(_DIMENSIONS)}}
@@ -75,6 +84,15 @@ LIMITS = {
     "--warn-hours": {"type": _hours, "default": "1"},
     "--error-hours": {"type": _hours, "default": "24"},
 }
+RULES = {
+    "--rules": {
+        "required": True,
+        "type": _rules_file,
+        "help": "a JSON file with each table's stamp, warn_hours and error_hours",
+    }
+}
+INFER = {"--infer": {"action": "store_true", "help": "load all columns in full, inferring types"}}
+SCHEMA = {"--schema": {"required": True, "help": "the schema of Spark's catalog to publish in"}}
 QUERY_NAME = {"name": {"choices": sorted(named_queries()), "metavar": "NAME"}}
 SHARED = {
     "--master": {"help": "the Spark master, if spark-submit doesn't set it"},

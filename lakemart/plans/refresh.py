@@ -20,6 +20,7 @@ from lakemart.star import (
     FACT,
     MEMBER_DIMENSIONS,
     RAW_SALES,
+    STAR_TABLES,
     Dimension,
     Tables,
 )
@@ -31,7 +32,6 @@ from lakemart.warehouse.marts import MARTS, Mart
 from lakemart.warehouse.staging import publish_staged_views
 
 CHECK_RESULTS = "check_results"
-_STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT)
 
 
 def refresh(
@@ -43,8 +43,8 @@ def refresh(
 ) -> DataFrame:
     """Bring the lookup, dimensions, fact and histories up to date, check them, publish the marts.
 
-    A mart's view is only published if every table that it reads passes its checks. Each step
-    changes one table atomically and can be repeated, so a stopped run is simply started again.
+    A mart's view is published if every table that it reads passes its checks, and withdrawn if not.
+    Each step changes one table atomically and can be repeated, so a stopped run is started again.
     `full_refresh` and `look_back` go to `upsert_fact`. Returns one row per warehouse object; its
     rows are counted when the result is read.
     """
@@ -64,7 +64,7 @@ def refresh(
     histories = [dimension.history_table for dimension in MEMBER_DIMENSIONS]
     report = [
         _report_row(name, warehouse.read(name), failed.count(name), published=True)
-        for name in (CURRENCY_LOOKUP, *_STAR_TABLES, *histories)
+        for name in (CURRENCY_LOOKUP, *STAR_TABLES, *histories)
         if warehouse.table(name).exists()
     ]
     report += [_report_row(mart.name, mart.build(star), 0, mart in published) for mart in MARTS]
@@ -80,7 +80,7 @@ def open_warehouse(warehouse: TableFolder) -> None:
         warehouse.read(name).createOrReplaceTempView(quoted(name))
     results = warehouse.table(CHECK_RESULTS)
     if results.exists():
-        checked = {name: warehouse.table(name).read(results.note(name)) for name in _STAR_TABLES}
+        checked = {name: warehouse.table(name).read(results.note(name)) for name in STAR_TABLES}
         _publish_marts(checked, _failed_tables(warehouse))
 
 
@@ -101,7 +101,7 @@ def _build_checked_star(
     """Store the fact and dimensions, then their check results beside those of earlier runs."""
     rebuilds = [partial(rebuild_dimension, raw, warehouse, dimension) for dimension in DIMENSIONS]
     concurrently(warehouse.spark, [upsert, *rebuilds])
-    star = {name: warehouse.read(name) for name in _STAR_TABLES}
+    star = {name: warehouse.read(name) for name in STAR_TABLES}
     versions = {name: warehouse.table(name).version.number for name in star}
     results = run_checks(star, WAREHOUSE_CHECKS).withColumn("run_at", instant(run_at))
     this_run = F.col("run_at") == instant(run_at)
@@ -118,8 +118,11 @@ def _failed_tables(warehouse: TableFolder) -> list[str]:
 
 def _publish_marts(star: Tables, failed: list[str]) -> list[Mart]:
     passing = [mart for mart in MARTS if set(mart.inputs).isdisjoint(failed)]
-    for mart in passing:
-        mart.publish(star)
+    for mart in MARTS:
+        if mart in passing:
+            mart.publish(star)
+        else:
+            star[FACT].sparkSession.catalog.dropTempView(mart.name)
     return passing
 
 

@@ -65,6 +65,7 @@ MEMBER_DIMENSIONS = (CUSTOMER, PRODUCT, SALESPERSON)
 DIMENSIONS = (*MEMBER_DIMENSIONS, CALENDAR)
 
 RAW_STAR = (RAW_SALES, *(dimension.raw_table for dimension in DIMENSIONS))
+STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), FACT)
 # Tables that only grow, each row carrying the time at which it landed.
 DELIVERED_TABLES = (RAW_SALES, *(dimension.feed for dimension in MEMBER_DIMENSIONS))
 

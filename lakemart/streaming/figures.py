@@ -93,8 +93,12 @@ def monitor_quality(
 def track_spells(
     sales: DataFrame, output: TableFolder, max_gap_days: int = 30, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each customer's spells of buying. A late row may extend a spell or unite two."""
-    table = output.table(PURCHASE_SPELLS)
+    """Keep each customer's spells of buying. A late row may extend a spell or unite two.
+
+    Spells are stored in the order of their ends, so a batch leaves the files of old ones alone.
+    """
+    identity = ["last_date", "customer_id"]
+    table = output.table(PURCHASE_SPELLS, cluster_by=identity)
     totals = [
         F.sum("sales_rows").alias("sales_rows"),
         money_sum("total_amount").alias("total_amount"),
@@ -105,7 +109,11 @@ def track_spells(
         return merge_close_periods(distinct, "customer_id", max_gap_days, *totals)
 
     def apply(batch: MicroBatch) -> None:
-        batch.fold_into(table, batch.rows, "customer_id", spells)
+        if table.exists():
+            known = table.rows_like(batch.rows, "customer_id")
+            batch.revise(table, known, spells(known.unionByName(batch.rows)), identity)
+        else:
+            batch.append_to(table, spells(batch.rows))
 
     purchases = sales.dropna(subset=["customer_id", "date"]).selectExpr(
         "customer_id", "date AS first_date", "date AS last_date", "1 AS sales_rows", "total_amount"

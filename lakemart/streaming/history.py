@@ -1,6 +1,7 @@
 """Type-2 history from a stream of changes that may arrive twice and out of order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemart.operators.history import versions_from_changes
@@ -22,10 +23,12 @@ def track_history(
     """Keep the history that applying each member's changes in `change_id` order gives.
 
     A late change can bring to life one that had no effect before, so all changes are kept. Each
-    batch derives the versions of the members in it again and leaves the other members alone.
+    batch derives the versions of the members in it again and writes those that came out otherwise.
+    Closed versions are stored apart from those with `is_open`, so their files mostly stay.
     """
     key, name = dimension.key, history_table(dimension)
-    log, history = output.table(f"{dimension.name}_changes"), output.table(name)
+    log = output.table(f"{dimension.name}_changes")
+    history = output.table(name, split_by=["is_open"], cluster_by=["valid_to", key])
 
     def apply(batch: MicroBatch) -> None:
         batch.append_to(log, batch.rows)
@@ -35,6 +38,10 @@ def track_history(
         in_order = Ordered.measured(changes, [key], ["change_id"])
         versions = versions_from_changes(in_order, deleted_at="_landed_at")
         columns = ["change_id", *dimension.columns, "valid_from", "valid_to"]
-        history.merge(versions.select(*columns), key, **batch.note)
+        versions = versions.select(*columns, F.isnull("valid_to").alias("is_open"))
+        if history.exists():
+            batch.revise(history, history.rows_like(batch.rows, key), versions, ["change_id"])
+        else:
+            batch.append_to(history, versions)
 
     return start(name, feed, output, apply, every)

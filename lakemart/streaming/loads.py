@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lakemart.operators.joins import lookup
+from lakemart.operators.key_set import KeySet
 from lakemart.operators.marks import INGESTION_TIME
 from lakemart.runtime import cached, concurrently
 from lakemart.sources.csv_records import bad_records, good_rows, typed_records
@@ -49,7 +50,7 @@ def deduplicate_sales(
     """Append each distinct staged row once, however far apart its copies arrive.
 
     A batch is compared with the stored rows of its own ids. Rows without one are stored apart
-    under `has_id`, so that finding them doesn't take a scan of the whole table.
+    under `has_id`, and only those that have the hash of a row in the batch are compared.
     """
     table = output.table(DISTINCT_SALES, split_by=["has_id"])
 
@@ -58,7 +59,9 @@ def deduplicate_sales(
             return
         new_rows = batch.rows.distinct()
         if table.exists():
-            without_id = table.read().where(~F.col("has_id"))
+            row_hash = F.xxhash64(*new_rows.columns)
+            hashes = batch.rows.where(F.isnull("sales_id")).select(row_hash.alias("hash"))
+            without_id = KeySet(hashes, "hash", row_hash).matching(table.read().where("NOT has_id"))
             known = table.rows_like(batch.rows, "sales_id").unionByName(without_id)
             new_rows = lookup(new_rows, known, new_rows.columns, "anti", nulls_match=True)
         table.append(new_rows.withColumn("has_id", F.isnotnull("sales_id")), **batch.note)

@@ -68,7 +68,7 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     feed = RawTables(spark, data_dir)[CUSTOMER.feed]
     output = _replayed(history.track_history, feed, dimension=CUSTOMER)
-    return output.read(history.history_table(CUSTOMER))
+    return output.read(history.history_table(CUSTOMER)).drop("is_open")
 
 
 def stream_daily_region_sales(spark: SparkSession, data_dir: str) -> DataFrame:

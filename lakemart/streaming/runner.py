@@ -5,12 +5,15 @@ then grow without bound lives in the stored tables, where a batch touches only s
 not in Spark's state store.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakemart.operators.key_set import KeySet
+from lakemart.runtime import checkpointed
 from lakemart.sources.tables import Table, TableFolder
 
 # An aggregation that can be applied again to its own results, such as a sum.
@@ -47,6 +50,19 @@ class MicroBatch:
         if self.is_new_to(table):
             table.merge(rows, key, lambda stored, new: fold(stored.unionByName(new)), **self.note)
 
+    def revise(self, table: Table, old: DataFrame, new: DataFrame, identity: Sequence[str]) -> None:
+        """Put `new` in the place of the stored rows `old`, once, touching only those that differ.
+
+        The `identity` columns, numbers or dates, tell a table's rows apart.
+        """
+        if not self.is_new_to(table):
+            return
+        signed = new.withColumn("_sign", F.lit(1)).unionByName(old.withColumn("_sign", F.lit(-1)))
+        balance = signed.groupBy(*new.columns).agg(F.sum("_sign").alias("_sign"))
+        changes, name = checkpointed(balance.where("_sign != 0")), F.concat_ws(" ", *identity)
+        outdated = KeySet(changes.where("_sign < 0").select(name.alias("name")), "name", name)
+        table.replace_keys(outdated, changes.where("_sign > 0").drop("_sign"), **self.note)
+
     def fold_into_summary(self, table: Table, rows: DataFrame, fold: Fold) -> None:
         """The same for figures per hour or day, which are too few to be worth searching."""
         if self.is_new_to(table):

@@ -1,25 +1,33 @@
-"""Which deliveries a stored table has taken in, by the run time noted with its last write."""
+"""Which deliveries a stored table has taken in, by the notes of its last write."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakemart.functions.times import instant
 from lakemart.operators.marks import after_time
 from lakemart.sources.tables import Table
 
-_NOTE = "last_run"
+_LAST_RUN, _LAST_LANDING = "last_run", "last_landing"
+
+
+class Intake(NamedTuple):
+    """The rows that a run takes in, and the notes to write with them."""
+
+    rows: DataFrame
+    notes: dict[str, str]
 
 
 def run_note(run_at: datetime) -> dict[str, str]:
-    """The note to write with the rows that a run takes in."""
-    return {_NOTE: run_at.isoformat()}
+    """The note by which a table is known to have seen a run."""
+    return {_LAST_RUN: run_at.isoformat()}
 
 
 def last_run(table: Table) -> datetime | None:
     """The time of the last run that wrote to the table."""
-    noted = table.note(_NOTE)
-    return datetime.fromisoformat(noted) if noted else None
+    return _noted_time(table, _LAST_RUN)
 
 
 def has_seen(table: Table, run_at: datetime) -> bool:
@@ -28,7 +36,21 @@ def has_seen(table: Table, run_at: datetime) -> bool:
     return last is not None and last >= run_at
 
 
-def unseen_rows(deliveries: DataFrame, table: Table) -> DataFrame:
-    """The rows that landed after the table's last run."""
-    last = last_run(table)
-    return after_time(deliveries, "_landed_at", instant(last)) if last else deliveries
+def take_unseen(deliveries: DataFrame, table: Table, run_at: datetime) -> Intake:
+    """The rows that landed after all that the table has taken.
+
+    Progress is the greatest landing time taken, not the run's time. So no row is taken twice or
+    missed, whether the deliveries reach beyond `run_at` or end before it.
+    """
+    taken = _noted_time(table, _LAST_LANDING)
+    rows = after_time(deliveries, "_landed_at", instant(taken)) if taken else deliveries
+    newest = rows.agg(F.max("_landed_at")).first()[0]
+    if newest is None:
+        return Intake(rows.where(F.lit(False)), run_note(run_at))
+    notes = run_note(run_at) | {_LAST_LANDING: newest.isoformat()}
+    return Intake(rows.where(F.col("_landed_at") <= instant(newest)), notes)
+
+
+def _noted_time(table: Table, name: str) -> datetime | None:
+    noted = table.note(name)
+    return datetime.fromisoformat(noted) if noted else None

@@ -9,7 +9,7 @@ from lakemart.functions.times import instant
 from lakemart.operators.changes import latest_changes
 from lakemart.sources.tables import TableFolder
 from lakemart.star import Dimension
-from lakemart.warehouse.deliveries import has_seen, last_run, run_note, unseen_rows
+from lakemart.warehouse.deliveries import has_seen, last_run, run_note, take_unseen
 
 
 class CurrentMembers:
@@ -22,7 +22,7 @@ class CurrentMembers:
 
     def __init__(self, warehouse: TableFolder, dimension: Dimension):
         self._dimension = dimension
-        self._members = warehouse.table(f"current_{dimension.name}")
+        self._members = warehouse.table(f"current_{dimension.name}", cluster_by=dimension.key)
         self._log = warehouse.table(f"{dimension.name}_change_log")
 
     def read(self) -> DataFrame:
@@ -40,14 +40,15 @@ class CurrentMembers:
             return
         key = self._dimension.key
         state = F.struct(*self._dimension.attributes)
-        batch = latest_changes(unseen_rows(feed, self._members), [key]).select(
+        changes, notes = take_unseen(feed, self._members, run_at)
+        batch = latest_changes(changes, [key]).select(
             key,
             "change_id",
             F.when(F.lit(False), state).alias("old"),
             F.when(~F.col("_deleted"), state).alias("new"),
             instant(run_at).alias("run_at"),
         )
-        self._members.merge(batch, key, self._apply, **run_note(run_at))
+        self._members.merge(batch, key, self._apply, **notes)
         self._complete_log()
 
     def _apply(self, stored: DataFrame, batch: DataFrame) -> DataFrame:

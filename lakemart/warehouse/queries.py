@@ -4,6 +4,7 @@ Recurring jobs are replayed at three quarter closes. Jobs write to new folders i
 shared folder and return what they stored.
 """
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from lakemart.operators.joins import stacked
 from lakemart.operators.marks import newer_than
 from lakemart.operators.upsert import upsert
 from lakemart.plans.replay import LAST_CLOSE, PREVIOUS_CLOSE, replayed_runs
-from lakemart.runtime import scratch_folder
+from lakemart.runtime import scratch_folder, small_table
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import TableFolder
 from lakemart.star import (
@@ -28,7 +29,9 @@ from lakemart.star import (
     Dimension,
 )
 from lakemart.warehouse import fact, marts, staging
+from lakemart.warehouse.catalog import PUBLISHED_OBJECTS, publish_warehouse
 from lakemart.warehouse.dimensions import rebuild_dimensions
+from lakemart.warehouse.held_sales import HeldSales
 from lakemart.warehouse.histories import History, backfill_history
 from lakemart.warehouse.members import CurrentMembers
 from lakemart.warehouse.sample import customer_figures, sample_star
@@ -36,6 +39,11 @@ from lakemart.warehouse.stored_mart import StoredMart
 
 BACKFILL_RANGE = (date(2024, 8, 15), date(2024, 9, 30))
 LOOK_BACK = timedelta(days=7)
+_AMOUNTS = ("total_amount", "total_spent", "total_sales_amount")
+_OBJECT_FIGURES = (
+    "run_at timestamp_ntz, object_name string, "
+    "row_count bigint, last_synced_at timestamp_ntz, total_amount decimal(38,2)"
+)
 
 
 def _new_warehouse(spark: SparkSession) -> TableFolder:
@@ -224,6 +232,44 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read()
 
 
+def release_held_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale after three runs that hold it back until all three of its members are present.
+
+    A released sale shows the run that released it and stays released. A held one shows what the
+    last run lacked.
+    """
+    sales = HeldSales(_new_warehouse(spark))
+    for run_at, raw in replayed_runs(RawTables(spark, data_dir)):
+        sales.run(raw, run_at)
+    return sales.read()
+
+
+def _object_figures(rows: DataFrame) -> DataFrame:
+    synced_at = "synced_at" if "synced_at" in rows.columns else "NULL"
+    amount = next((name for name in _AMOUNTS if name in rows.columns), "NULL")
+    return rows.selectExpr(
+        "count(*) AS row_count",
+        f"CAST(max({synced_at}) AS timestamp_ntz) AS last_synced_at",
+        f"CAST(sum({amount}) AS decimal(38,2)) AS total_amount",
+    )
+
+
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What another session finds under the warehouse's twelve names after each of three runs.
+
+    That session knows only the names and stays open throughout, so it shows that tables and views
+    follow each refresh without any set-up on the reader's side.
+    """
+    warehouse, schema = _new_warehouse(spark), f"warehouse_{uuid.uuid4().hex}"
+    reader, found = spark.newSession(), []
+    for run_at, raw in replayed_runs(RawTables(spark, data_dir)):
+        publish_warehouse(raw, warehouse, schema, run_at)
+        objects = {name: reader.table(f"{schema}.{name}") for name in PUBLISHED_OBJECTS}
+        figures = stacked({name: _object_figures(rows) for name, rows in objects.items()})
+        found += [(run_at, *row) for row in figures.collect()]
+    return small_table(spark, found, _OBJECT_FIGURES)
+
+
 def _replayed_history(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     history = History(_new_warehouse(spark), dimension)
     for run_at, raw in replayed_runs(RawTables(spark, data_dir)):

@@ -58,7 +58,8 @@ def test_a_full_copy_then_a_sync(raw, warehouse, tmp_path):
     assert warehouse.read("salesfact").count() == 1
 
 
-def test_delivered_files_load_as_a_batch_or_a_stream(spark, warehouse, tmp_path):
+@pytest.mark.parametrize("whole_file_limit", [5, 1000], indirect=True)
+def test_delivered_files_load_as_a_batch_or_a_stream(spark, warehouse, tmp_path, whole_file_limit):
     (tmp_path / "in/coupons").mkdir(parents=True)
     (tmp_path / "in/coupons/a.csv").write_text("coupon_id,code\n1,007\n")
     files, streamed = ["--files", str(tmp_path / "in")], TableFolder(spark, str(tmp_path / "live"))
@@ -130,7 +131,31 @@ def test_delivered_files_are_compacted(warehouse, tmp_path):
     assert values(warehouse.read("payments"), "month_start") == [date(2024, 1, 1)]
 
 
-def test_a_drifted_target_is_repaired(spark, raw, warehouse):
+def test_a_drifted_target_is_repaired(spark, raw, warehouse, tmp_path):
     warehouse.replace("dimcustomer", stamped(raw_rows(spark, "dimcustomer", {}), day(1)))
-    assert main(["repair", "--source", raw, "--target", warehouse.location]) == 0
+    places = ["--source", raw, "--lake", str(tmp_path / "lake"), "--target", warehouse.location]
+    assert main(["repair", *places]) == 0
     assert values(warehouse.read("dimcustomer"), "customer_name") == ["Acme"]
+
+
+def test_an_undeclared_table_keeps_every_column(warehouse, tmp_path):
+    (tmp_path / "in/t").mkdir(parents=True)
+    (tmp_path / "in/t/a.csv").write_text("name,amount\nbolt,1.5\n")
+    places = ["--files", str(tmp_path / "in"), "--screening", str(tmp_path / "s")]
+    assert main(["load-files", "--infer", *places, "--target", warehouse.location]) == 0
+    assert warehouse.read("t").select("name", "amount").collect() == [("bolt", 1.5)]
+
+
+def test_a_published_mart_answers_another_session(spark, raw, warehouse):
+    places = ["--data", raw, "--warehouse", warehouse.location]
+    assert main(["publish", *places, "--schema", "from_the_command_line"]) == 0
+    mart = spark.newSession().table("from_the_command_line.customer_monthly_purchases")
+    assert values(mart, "total_spent") == [Decimal("19.90")]
+
+
+def test_grades_by_rule_set_the_exit_code_and_are_kept(raw, warehouse, tmp_path):
+    rules = tmp_path / "rules.json"
+    rules.write_text('{"salesfact": {"stamp": "_landed_at", "error_hours": 48}, "dimdate": {}}')
+    grade = ["grade", "--data", raw, "--rules", str(rules), "--warehouse", warehouse.location]
+    assert [main([*grade, "--run-at", f"2024-01-0{number}"]) for number in (3, 4, 4)] == [0, 1, 1]
+    assert values(warehouse.read("freshness_grades"), "status") == ["error", "pass", "pass", "pass"]

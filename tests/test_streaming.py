@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakemart.replication.schemas import declared_schemas
+from lakemart.sources import tables
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import Table, TableFolder
 from lakemart.star import CUSTOMER
 from lakemart.streaming import figures, history, loads
 from lakemart.streaming.runner import MicroBatch
+from lakemart.warehouse.fact import upsert_fact
 from tests.builders import bag, day, raw_rows, sales
 
 
@@ -90,3 +92,33 @@ def test_a_lost_checkpoint_is_noticed(spark, table):
     table.append(spark.range(1), **MicroBatch("stream", 5, None).note)
     with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
         MicroBatch("stream", 0, None).is_new_to(table)
+
+
+@pytest.mark.parametrize("name", ["fact", figures.PURCHASE_SPELLS, history.history_table(CUSTOMER)])
+def test_a_day_of_changes_leaves_most_files_untouched(spark, warehouse, feed, monkeypatch, name):
+    monkeypatch.setattr(tables, "CLUSTERED_FILE_ROWS", 40)
+    # A hundred customers buy and change once every 40 days; the last day follows right on.
+    rows = spark.range(2_500).selectExpr(
+        "if(id < 2400, id, id - 50) AS sales_id",
+        "id AS change_id",
+        "id % 100 AS customer_id",
+        *(f"1 AS {column}" for column in ("product_id", "salesperson_id", "quantity")),
+        "1.00 AS total_amount",
+        *(f"string(id) AS {column}" for column in CUSTOMER.attributes),
+        "false AS _deleted",
+        "DATE '2020-01-01' + int(least(id div 100 * 40, 921)) AS date",
+        *(f"CAST(date AS timestamp_ntz) AS {column}" for column in ("_synced_at", "_landed_at")),
+    )
+
+    def take_in(batch):
+        if name == "fact":
+            upsert_fact(warehouse.table(name), batch)
+        elif name == figures.PURCHASE_SPELLS:
+            feed(figures.track_spells, warehouse, batch)
+        else:
+            feed(partial(history.track_history, dimension=CUSTOMER), warehouse, batch)
+        return set(warehouse.read(name).inputFiles())
+
+    before, after = take_in(rows.where("change_id < 2400")), take_in(rows.where("change_id >= 2400"))
+    assert len(before) >= 50
+    assert 0 < len(before - after) <= 5

@@ -11,6 +11,8 @@ from lakemart.plans.refresh import CHECK_RESULTS, open_warehouse, refresh
 from lakemart.sources.raw import RawTables
 from lakemart.star import CUSTOMER, FACT, SALE_COLUMNS
 from lakemart.warehouse import fact
+from lakemart.warehouse.catalog import PUBLISHED_OBJECTS, publish_warehouse
+from lakemart.warehouse.held_sales import HeldSales
 from lakemart.warehouse.histories import History
 from lakemart.warehouse.marts import CUSTOMER_MART, MARTS, SALESPERSON_MART
 from lakemart.warehouse.members import CurrentMembers
@@ -239,6 +241,7 @@ def test_a_look_back_adds_unknown_sales_once_and_the_mart_follows(spark, warehou
     for _ in range(2):
         fact.upsert_fact(stored, later, look_back=timedelta(days=2))
     assert values(stored.read(), "quantity") == [1, 4, 8]
+    assert sorted(bag(fact.changes_since(stored, 1), "quantity", "sign")) == [(4, 1), (8, 1)]
     mart.follow(stored, star)
     assert values(mart.read(), "total_quantity_purchased") == [13]
 
@@ -248,3 +251,49 @@ def test_history_refuses_a_feed_with_a_null_id(spark, warehouse):
     with pytest.raises(ValueError, match="customer_id must be unique and not null"):
         History(warehouse, CUSTOMER).advance_from_feed(feed, day(1))
     assert warehouse.tables() == []
+
+
+def test_a_mart_that_starts_to_fail_is_withdrawn(spark, warehouse):
+    raw = clean_star(spark)
+    refresh(raw, warehouse, day(1))
+    assert spark.catalog.tableExists(CUSTOMER_MART.name)
+    refresh(raw | {"salesfact": synced(spark, (2, 2, None))}, warehouse, day(2))
+    assert not spark.catalog.tableExists(CUSTOMER_MART.name)
+
+
+def test_a_row_that_landed_after_the_run_time_is_taken_once(spark, warehouse):
+    early = sales(spark, {"sales_id": None, "_landed_at": day(5)})
+    for number in (1, 2, 9):
+        fact.merge_latest(warehouse, early, day(number))
+    assert warehouse.read(fact.SALES_WITHOUT_ID).count() == 1
+
+
+@pytest.mark.parametrize("stopped", ["release_decisions", "released_sales", "held_sales"])
+def test_after_a_stop_each_sale_is_released_or_held(spark, warehouse, stop_before_commit, stopped):
+    feeds = ("customer_feed", "product_feed", "salesperson_feed")
+    raw = {feed: raw_rows(spark, feed, {"change_id": 1}) for feed in feeds}
+    raw["salesfact"] = sales(spark, {}, {"product_id": 2}, {"customer_id": None})
+    held = HeldSales(warehouse)
+    held.run(raw, day(1))
+    changes = [{"change_id": 2, "_deleted": True}, {"change_id": 3, "product_id": 2}]
+    raw["product_feed"] = raw["product_feed"].union(raw_rows(spark, "product_feed", *changes))
+    stop_before_commit(warehouse.table(stopped))
+    with pytest.raises(InterruptedError):
+        held.run(raw, day(2))
+    for _ in range(2):
+        held.run(raw, day(2))
+    assert bag(held.read(), "product_id", "first_seen_at", "released_at", "waiting_for") == Counter(
+        [(1, day(1), day(1), None), (2, day(1), day(2), None), (1, day(1), None, "customer,product")]
+    )
+
+
+def test_published_names_outlast_a_stopped_run(spark, awkward_data, warehouse, stop_before_commit):
+    raw, reader = RawTables(spark, awkward_data), spark.newSession()
+    publish_warehouse(raw, warehouse, "lasting", day(1))
+    stop_before_commit(warehouse.table(FACT))
+    with pytest.raises(InterruptedError):
+        publish_warehouse(raw, warehouse, "lasting", day(2))
+    assert not any(reader.table(f"lasting.{name}").isEmpty() for name in PUBLISHED_OBJECTS)
+    for mart in MARTS:
+        view = reader.table(f"lasting.{mart.name}")
+        assert view.collect() == mart.publish(staged_star(raw)).collect()
