@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Every row counts for this much on top of its size, which bounds the rows of a block as well.
-_ROW_WEIGHT = 64
+ROW_WEIGHT = 64
 
 
 def blocks(
@@ -20,7 +20,7 @@ def blocks(
     """Regroup rows, in order, into blocks that end once the sizes in `column` reach `capacity`."""
     held, room = [], capacity
     for batch in batches:
-        weights = size(batch[column]).fill_null(0).to_numpy().astype(np.int64) + _ROW_WEIGHT
+        weights = size(batch[column]).fill_null(0).to_numpy().astype(np.int64) + ROW_WEIGHT
         starts, first = offsets_of(weights), 0
         while first < len(batch):
             stop = min(int(np.searchsorted(starts, starts[first] + room)), len(batch))
@@ -30,6 +30,7 @@ def blocks(
             if room <= 0:
                 yield _joined(held)
                 held, room = [], capacity
+                pa.default_memory_pool().release_unused()
     if held:
         yield _joined(held)
 

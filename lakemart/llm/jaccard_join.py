@@ -5,31 +5,35 @@ A set of n shingles can only reach the similarity t with a set that holds T = ce
 1. Documents with fewer than T shingles that occur anywhere else are alone. That is most of them.
 2. The others are reduced to distinct sets, sorted by their least hashes so that near copies become
    neighbours, and cut into segments that fit into a task.
-3. Any n - T + 1 shingles of a set hold one of each partner. So a set picks those that the fewest
-   earlier segments have, and visits only these segments.
+3. A set visits only those other segments with which it shares a rare shingle; see `routing`.
 4. Each segment builds its inverted lists and answers its own sets and its visitors by DivideSkip.
    It reports a count and one spanning link per set, never the pairs.
 """
 
-from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakemart.llm.batches import blocks, from_lists, locate, offsets_of, owners_of, run_starts
+from lakemart.llm.batches import ROW_WEIGHT, from_lists, offsets_of
 from lakemart.llm.divide_skip import InvertedLists
 from lakemart.llm.execution import Store, broadcast_if_small, intermediate_tables, unused_name
+from lakemart.llm.routing import Routes, needed_overlap, shared_prefixes
 from lakemart.llm.shingles import count_shared, shingle_sets
 from lakemart.operators.components import with_groups
+from lakemart.operators.joins import lookup
+from lakemart.operators.ordered import Ordered, sum_before
 from lakemart.runtime import checkpointed, spread
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.75
 SEGMENT_SHINGLES = 250_000
+# With more visits per set than this, it pays to find the crowds of near copies first.
+_BUSY_VISITS = 4
+_CROWD_SETS = 16
 
 
 def jaccard_join(
@@ -50,23 +54,9 @@ def jaccard_join(
     Rows without an id take no part. Rows that share an id are one document, which has the largest
     of their sets. Other columns are ignored, and texts of any length are read whole.
     """
-    if not 0 < min_similarity <= 1 or width < 1:
-        raise ValueError("The similarity must lie in (0, 1] and a shingle needs at least one word")
-    threshold = Fraction(min_similarity).limit_denominator(1_000_000)
-    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts = spread(texts.dropna(subset="id"))
-
-    with intermediate_tables(docs.sparkSession, "jaccard-join") as store:
-        counts = store(count_shared(texts, width))
-        size, shared = F.col("size"), F.col("shared")
-        may_link = (size > 0) & (shared * threshold.denominator >= size * threshold.numerator)
-        hopeful = broadcast_if_small(counts.where(may_link).select("id"))
-        sets = store(shingle_sets(texts.join(hopeful, "id", "left_semi"), width))
-        members = store(_members(sets))
-        segments = store(_segments(sets, members, segment_shingles))
-        visits = store(_visits(store, segments, threshold))
-        found = store(_search(segments, visits, threshold, segment_shingles))
-        return checkpointed(_report(counts, members, found, id_column))
+    texts = _texts(docs, id_column, text_column)
+    linked = _link(texts, min_similarity, width, segment_shingles, every_link=True)
+    return linked.withColumnRenamed("id", id_column)
 
 
 def drop_near_duplicates(
@@ -75,18 +65,21 @@ def drop_near_duplicates(
     width: int = SHINGLE_WORDS,
     id_column: str = "doc_id",
     text_column: str = "text",
+    segment_shingles: int = SEGMENT_SHINGLES,
 ) -> DataFrame:
     """Keep, unchanged, the document with the least id of each component of `jaccard_join`.
 
     Documents without words or without an id all stay. Of rows that share an id, the one with the
-    longest text stays.
+    longest text stays. No links are counted, so documents that are known to be connected aren't
+    compared, and the work on a crowd of near copies doesn't grow with its square.
     """
-    groups = jaccard_join(docs, min_similarity, width, id_column, text_column)
+    texts = _texts(docs, id_column, text_column)
+    groups = _link(texts, min_similarity, width, segment_shingles, every_link=False)
     name, own_id, text = unused_name(docs), F.col(id_column), F.col(text_column)
-    leads, repeats = own_id == F.col("component_id"), F.col("n_rows") > 1
+    leads, repeats = F.col("id") == F.col("component_id"), F.col("n_rows") > 1
 
     def joined(chosen: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_small(chosen.select(own_id.alias(name)))
+        ids = broadcast_if_small(chosen.select(F.col("id").alias(name)))
         return docs.join(ids, own_id == F.col(name), how)
 
     single = joined(groups.where(~leads | repeats), "left_anti")
@@ -95,115 +88,95 @@ def drop_near_duplicates(
     return single.union(repeated.select(f"{name}.*"))
 
 
-def _members(sets: DataFrame) -> DataFrame:
-    """Each document's `set_id`, the least id with an equal set, and that set's `copies`."""
-    largest = F.max(F.struct("size", "digest"))["digest"]
-    chosen = sets.groupBy("id").agg(largest.alias("digest"))
-    equal = chosen.groupBy("digest").agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
-    return chosen.join(equal, "digest")
-
-
-def _segments(sets: DataFrame, members: DataFrame, capacity: int) -> DataFrame:
-    """Every distinct set once, with its `segment`, which is named after its first set."""
-    firsts = members.where("id = set_id").select("id", "digest", "copies")
-    distinct = sets.join(broadcast_if_small(firsts), ["id", "digest"])
-    ordered = distinct.select("id", "copies", "shingles", F.slice("shingles", 1, 3).alias("least"))
-    ordered = ordered.repartitionByRange("least", "id").sortWithinPartitions("least", "id")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = None
-        for block in blocks(batches, "shingles", capacity, pc.list_value_length):
-            # Repeated input rows have left repeats, which are neighbours by now.
-            ids = block["id"].to_numpy()
-            block = block.filter(run_starts(ids) & (ids != previous))
-            previous = ids[-1]
-            if len(block):
-                yield block.append_column("segment", pa.repeat(block["id"][0], len(block)))
-
-    columns = "id long, copies long, shingles array<long>, segment long"
-    return ordered.drop("least").mapInArrow(cut, columns)
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return spread(texts.dropna(subset="id"))
 
 
-def _needed(sizes: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
-    """The least overlap that sets of these sizes have with any partner."""
-    return -(-sizes * threshold.numerator // threshold.denominator)
+def _link(
+    texts: DataFrame, min_similarity: float, width: int, capacity: int, every_link: bool
+) -> DataFrame:
+    """The result of `jaccard_join`. Unless `every_link` is wanted, `n_links` may be too low."""
+    if not 0 < min_similarity <= 1 or width < 1:
+        raise ValueError("The similarity must lie in (0, 1] and a shingle needs at least one word")
+    threshold = Fraction(min_similarity).limit_denominator(1_000_000)
 
+    with intermediate_tables(texts.sparkSession, "jaccard-join") as store:
+        counts = store(count_shared(texts, width))
+        size, shared = F.col("size"), F.col("shared")
+        may_link = (size > 0) & (shared * threshold.denominator >= size * threshold.numerator)
+        hopeful = broadcast_if_small(counts.where(may_link).select("id"))
+        sets = store(shingle_sets(texts.join(hopeful, "id", "left_semi"), width))
+        members = store(_members(sets))
+        segments = store(_segments(store, sets, members, capacity))
+        prefixes = store(shared_prefixes(segments, threshold))
+
+        def search(visits: DataFrame, at_home: bool) -> DataFrame:
+            return store(_search(segments, store(visits), threshold, capacity, at_home))
+
+        routes = Routes(store, prefixes.withColumn("rank", F.col("segment")))
+        if every_link or routes.most_visits() <= _BUSY_VISITS * segments.count():
+            found = search(routes.visits(), at_home=True)
+        else:
+            found = search(routes.first_visits(), at_home=True)
+            remaining = Routes(store, _crowds_first(prefixes, found))
+            found = found.union(search(remaining.visits(), at_home=False))
+        return checkpointed(_report(counts, members, found))
+
+
+def _crowds_first(prefixes: DataFrame, found: DataFrame) -> DataFrame:
+    """Give each large component one `rank`, below those of smaller ones and of all other sets."""
+    crowds = _components(found).where(F.col("group_size") >= _CROWD_SETS)
+    rank = F.struct(
+        F.coalesce(-F.col("group_size"), F.lit(0)).alias("order"),
+        F.coalesce("group_id", "segment").alias("name"),
+    )
+    ranked = prefixes.join(crowds, F.col("id") == F.col("set_id"), "left")
+    return ranked.select(*prefixes.columns, rank.alias("rank"))
 
-def _segment_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        segments = batch["segment"].to_numpy()
-        starts = np.flatnonzero(run_starts(segments))
-        for start, end in zip(starts, [*starts[1:], len(batch)], strict=True):
-            shingles = batch["shingles"][start:end].flatten().unique()
-            segment = np.full(len(shingles), segments[start])
-            yield pa.record_batch({"shingle": shingles, "segment": segment})
 
+def _members(sets: DataFrame) -> DataFrame:
+    """Each document's `set_id`, the least id with an equal set, and that set's `copies`."""
+    largest = F.max(F.struct("size", "digest", F.slice("shingles", 1, 3).alias("least")))
+    chosen = sets.groupBy("id").agg(largest.alias("set")).select("id", "set.*")
+    equal = chosen.groupBy("digest").agg(F.min("id").alias("set_id"), F.count("*").alias("copies"))
+    return lookup(chosen, equal, ["digest"])
 
-def _directory(segments: DataFrame) -> DataFrame:
-    """The shingles that several segments hold, once for each of these.
 
-    `earlier` counts the lower segments that hold the shingle, and `route` is a hash of their names.
-    """
-    held = segments.select("segment", "shingles")
-    held = held.mapInArrow(_segment_shingles, "shingle long, segment long")
-    in_order = Window.partitionBy("shingle").orderBy("segment")
-    lower = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = held.repartition("shingle").distinct().withColumns(
-        {
-            "earlier": F.count("*").over(lower),
-            "route": F.bit_xor(F.xxhash64("segment")).over(lower),
-            "next": F.lead("segment").over(in_order),
-        }
-    )
-    return ranked.where("earlier > 0 OR next IS NOT NULL").drop("next")
-
-
-def _visits(store: Store, segments: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of a set's `id` and a lower `segment` in which it may have a partner."""
-
-    def probes(residents: pa.Table, entries: pa.Table) -> pa.Table:
-        entries = entries.sort_by("shingle")
-        listed, earlier, routes = (np.asarray(entries[n]) for n in ("shingle", "earlier", "route"))
-        shingles, sizes = from_lists(residents["shingles"])
-        slots = locate(listed, shingles)
-        owners, slots = owners_of(sizes)[slots >= 0], slots[slots >= 0]
-        slots = slots[np.lexsort((routes[slots], earlier[slots], owners))]
-        # All but the T - 1 commonest are probed, and one shingle stands for all with its route.
-        from_end = np.cumsum(np.bincount(owners))[owners] - np.arange(len(owners))
-        probed = (from_end >= _needed(sizes, threshold)[owners]) & run_starts(owners, routes[slots])
-        ids = np.asarray(residents["id"])
-        return pa.table({"id": ids[owners[probed]], "shingle": listed[slots[probed]]}).append_column(
-            "home", pa.repeat(residents["segment"][0], int(probed.sum()))
-        )
-
-    directory = store(_directory(segments))
-    grouped = segments.groupBy("segment").cogroup(directory.where("earlier > 0").groupBy("segment"))
-    asked = grouped.applyInArrow(probes, "id long, shingle long, home long")
-    reached = asked.join(directory.select("shingle", "segment"), "shingle").where("segment < home")
-    return reached.select("id", "segment").distinct()
+def _segments(store: Store, sets: DataFrame, members: DataFrame, capacity: int) -> DataFrame:
+    """Every distinct set once, with its `copies` and the number of its `segment`."""
+    in_order = Ordered.split(members.where("id = set_id"), [], ["least", "id"])
+    placed = in_order.scan(before=sum_before(F.col("size") + ROW_WEIGHT)).rows
+    segment = F.floor(F.col("before") / capacity).alias("segment")
+    placed = broadcast_if_small(store(placed.select("id", "digest", "copies", segment)))
+    housed = sets.join(placed, ["id", "digest"]).select("segment", "id", "copies", "shingles")
+    return housed.repartition("segment").dropDuplicates(["segment", "id"])
 
 
 def _search(
-    segments: DataFrame, visits: DataFrame, threshold: Fraction, capacity: int
+    segments: DataFrame, visits: DataFrame, threshold: Fraction, capacity: int, at_home: bool
 ) -> DataFrame:
-    """Search every segment. One with many visitors is searched by several tasks, in shifts."""
-    routes = broadcast_if_small(visits)
-    visitors = segments.drop("segment").join(routes, "id")
+    """Search segments for their visitors and, if `at_home`, for their own sets.
+
+    A segment with many visitors is searched by several tasks, in shifts.
+    """
+    visitors = segments.drop("segment").join(broadcast_if_small(visits), "id")
     load = F.ceil(F.sum(F.size("shingles")) / capacity)
     shifts = checkpointed(visitors.groupBy("segment").agg(load.alias("shifts")))
     shifts = broadcast_if_small(shifts)
 
     every_shift = F.explode(F.sequence(F.lit(0), F.coalesce("shifts", F.lit(1)) - 1))
-    residents = segments.join(shifts, "segment", "left").withColumn("shift", every_shift)
+    residents = segments.join(shifts, "segment", "left" if at_home else "inner")
+    residents = residents.withColumn("shift", every_shift)
     own_shift = F.pmod(F.xxhash64("id"), F.col("shifts"))
     visitors = visitors.join(shifts, "segment").withColumn("shift", own_shift)
 
-    def by_shift(sets: DataFrame):
+    def by_shift(sets: DataFrame) -> GroupedData:
         names = ("segment", "shift", "id", "copies", "shingles")
         return sets.select(*(F.col(name).alias(name) for name in names)).groupBy("segment", "shift")
 
     def search(key: tuple, residents: pa.Table, visitors: pa.Table) -> pa.Table:
-        return _search_segment(residents, visitors, threshold, with_residents=key[1].as_py() == 0)
+        return _search_segment(residents, visitors, threshold, at_home and key[1].as_py() == 0)
 
     grouped = by_shift(residents).cogroup(by_shift(visitors))
     return grouped.applyInArrow(search, "id long, root long, links long")
@@ -224,7 +197,7 @@ def _search_segment(
     partner = np.arange(len(ids))
     for query in range(0 if with_residents else housed, len(ids)):
         own = shingles[starts[query] : starts[query + 1]]
-        found, overlaps = index.search(own, _needed(len(own), threshold), min(query, housed))
+        found, overlaps = index.search(own, needed_overlap(len(own), threshold), min(query, housed))
         unions = sizes[found] + len(own) - overlaps
         found = found[overlaps * threshold.denominator >= unions * threshold.numerator]
         if len(found):
@@ -238,12 +211,16 @@ def _search_segment(
     return pa.table({"id": ids[linked], "root": roots[partner[linked]], "links": links[linked]})
 
 
-def _report(counts: DataFrame, members: DataFrame, found: DataFrame, id_column: str) -> DataFrame:
+def _components(found: DataFrame) -> DataFrame:
+    """Each linked `set_id` with its `links`, `group_id` and `group_size`."""
     totals = found.groupBy(F.col("id").alias("set_id")).agg(F.sum("links").alias("links"))
-    linked = with_groups(totals, "set_id", found.select("id", "root"))
-    outcome = members.join(linked.select("set_id", "links", "group_id"), "set_id", "left")
+    return with_groups(totals, "set_id", found.select("id", "root"))
+
+
+def _report(counts: DataFrame, members: DataFrame, found: DataFrame) -> DataFrame:
+    outcome = lookup(members.drop("size"), _components(found), ["set_id"], "left")
     return counts.join(outcome, "id", "left").select(
-        F.col("id").alias(id_column),
+        "id",
         F.col("size").alias("n_shingles"),
         F.coalesce("group_id", "set_id", "id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),

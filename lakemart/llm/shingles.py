@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemart.llm.batches import (
     blocks,
@@ -26,7 +25,9 @@ _BLOCK_BYTES = 4 << 20
 _SHARD_BYTES = 8 << 20
 _WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
-_COUNTS = "id long, size long, shared long"
+_NO_SIZE = -1
+_TALLIES = "shard long, ids array<long>, sizes array<long>, shared array<long>"
+_POSTINGS = "keys array<int>, owners array<long>, counted array<boolean>"
 
 
 def shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,12 +82,25 @@ def count_shared(texts: DataFrame, width: int) -> DataFrame:
         for block in blocks(batches, "text", _BLOCK_BYTES):
             yield from _deal_block(block, width, shards).to_batches()
 
-    postings = "keys array<int>, owners array<long>, counted array<boolean>"
-    dealt = texts.mapInArrow(deal, f"shard long, {_COUNTS}, {postings}")
-    counts = dealt.groupBy("shard").applyInArrow(_count_across_blocks, _COUNTS)
-    return counts.groupBy("id").agg(
-        F.count("size").alias("rows"), F.max("size").alias("size"), F.sum("shared").alias("shared")
-    )
+    def compare(shard: pa.Table) -> pa.Table:
+        return _count_across_blocks(shard, shards)
+
+    dealt = texts.mapInArrow(deal, f"{_TALLIES}, {_POSTINGS}")
+    tallies = dealt.groupBy("shard").applyInArrow(compare, _TALLIES)
+    totals = "id long, rows long, size long, shared long"
+    return tallies.groupBy("shard").applyInArrow(_add_up, totals)
+
+
+def _home(ids: np.ndarray, shards: int) -> np.ndarray:
+    return mix(ids.astype(np.uint64)) % np.uint64(shards)
+
+
+def _by_shard(shard: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per shard with its entries in lists, which shuffle far cheaper than a row each."""
+    order = np.argsort(shard, kind="stable")
+    used, lengths = np.unique(shard, return_counts=True)
+    lists = {name: to_lists(values[order], lengths) for name, values in columns.items()}
+    return pa.table({"shard": used.astype(np.int64), **lists})
 
 
 def _repeated(ordered: np.ndarray) -> np.ndarray:
@@ -96,7 +110,7 @@ def _repeated(ordered: np.ndarray) -> np.ndarray:
 
 
 def _deal_block(block: pa.RecordBatch, width: int, shards: int) -> pa.Table:
-    """A row per text with what it shares inside the block, and a row of postings per shard."""
+    """Tallies of what each text shares inside the block, and a posting per distinct shingle."""
     ids = block["id"].to_numpy()
     shingles, sizes = shingle(block["text"], width)
     hashes = shingles.view(np.uint64)
@@ -106,25 +120,32 @@ def _deal_block(block: pa.RecordBatch, width: int, shards: int) -> pa.Table:
     repeated, first = _repeated(keys), run_starts(keys)
 
     shared = np.bincount(owners[repeated], minlength=len(ids))
-    counts = pa.table({"shard": ids % shards, "id": ids, "size": sizes, "shared": shared})
-    used, lengths = np.unique((keys[first] >> _HALF).astype(np.int64), return_counts=True)
-    postings = pa.table(
-        {
-            "shard": used,
-            "keys": to_lists(keys[first].astype(np.int32), lengths),
-            "owners": to_lists(ids[owners[first]], lengths),
-            "counted": to_lists(repeated[first], lengths),
-        }
-    )
-    return pa.concat_tables([counts, postings], promote_options="default")
+    tallies = _by_shard(_home(ids, shards), ids=ids, sizes=sizes, shared=shared)
+    keys, owners, counted = keys[first], ids[owners[first]], repeated[first]
+    postings = _by_shard(keys >> _HALF, keys=keys.astype(np.int32), owners=owners, counted=counted)
+    return pa.concat_tables([tallies, postings], promote_options="default")
 
 
-def _count_across_blocks(shard: pa.Table) -> pa.Table:
-    """Pass on the blocks' own counts, and add the shingles that only another block shares."""
+def _count_across_blocks(shard: pa.Table, shards: int) -> pa.Table:
+    """Pass on the blocks' own tallies, and add the shingles that only another block shares."""
     keys, owners, counted = (from_lists(shard[name])[0] for name in ("keys", "owners", "counted"))
     order = np.argsort(keys)
     repeated = order[_repeated(keys[order])]
     ids, shared = np.unique(owners[repeated[~counted[repeated]]], return_counts=True)
-    known = shard.select(["id", "size", "shared"]).drop_null()
-    found = pa.table({"id": ids, "shared": shared})
-    return pa.concat_tables([known, found], promote_options="default")
+    found = _by_shard(_home(ids, shards), ids=ids, sizes=np.full(len(ids), _NO_SIZE), shared=shared)
+    known = shard.select(found.column_names).drop_null().cast(found.schema)
+    return pa.concat_tables([known, found])
+
+
+def _add_up(tallies: pa.Table) -> pa.Table:
+    ids, sizes, shared = (from_lists(tallies[name])[0] for name in ("ids", "sizes", "shared"))
+    order = np.argsort(ids)
+    starts = np.flatnonzero(run_starts(ids[order]))
+    return pa.table(
+        {
+            "id": ids[order][starts],
+            "rows": np.add.reduceat(sizes[order] != _NO_SIZE, starts, dtype=np.int64),
+            "size": np.maximum.reduceat(sizes[order], starts),
+            "shared": np.add.reduceat(shared[order], starts),
+        }
+    )
