@@ -215,4 +215,26 @@ def _variant_pairs(rests: DataFrame, edits: int) -> DataFrame:
 def _verified(pairs: DataFrame, suspects: DataFrame, edits: int) -> DataFrame:
     originals = suspects.select(F.col("place").alias("earlier"), F.col("line").alias("original"))
     compared = pairs.join(suspects.select("place", "line"), "place").join(originals, "earlier")
-    return compared.where(F.levenshtein("line", "original", edits) >= 0).select("place")
+    # Equal ends don't change the distance, and Spark takes quadratic time even for a bounded one.
+    cores = _without_common_start(_without_common_start(F.array("line", "original")))
+    distance = let(cores, lambda pair: F.levenshtein(pair[0], pair[1], edits))
+    return compared.where(distance >= 0).select("place")
+
+
+def _without_common_start(pair: Column) -> Column:
+    """Two strings without their common start, found by binary search, and then each reversed."""
+    steps = F.lit([1 << bit for bit in reversed(range(30))])
+
+    def trimmed(pair: Column) -> Column:
+        def advance(known: Column, step: Column) -> Column:
+            longer = known + step
+            fits = longer <= F.octet_length(pair[0])
+            agree = F.left(pair[0], longer) == F.left(pair[1], longer)
+            return F.when(fits & agree, longer).otherwise(known)
+
+        def rests(common: Column) -> Column:
+            return F.transform(pair, lambda text: F.reverse(F.substr(text, common + 1)))
+
+        return F.aggregate(steps, F.lit(0), advance, rests)
+
+    return let(pair, trimmed)

@@ -45,7 +45,7 @@ def test_edited_lines_equal_brute_force(spark, max_edits, long_lines):
 
 
 def test_odd_rows_long_lines_and_other_columns(spark, either_join):
-    long = "".join(Random(1).choices("abcdefgh", k=3_000))
+    long = "".join(Random(1).choices("abcdefgh", k=300_000))
     cases = [
         ((None, "first"), "first", []),
         ((1, None), None, []),
@@ -55,7 +55,7 @@ def test_odd_rows_long_lines_and_other_columns(spark, either_join):
         ((4, "axbd\naybd"), "axbd", [1]),
         ((4, "axbd\naybd"), "axbd", [1]),
         ((5, long), long, []),
-        ((6, f"{long[:2_900]}x{long[2_900:]}"), "", [0]),
+        ((6, f"{long[:290_000]}x{long[290_000:]}"), "", [0]),
         ((7, f"{long[:-2]}xx"), f"{long[:-2]}xx", []),
     ]
     docs = with_clashing_columns(documents(spark, [row for row, _, _ in cases]))
