@@ -36,7 +36,9 @@ class Archive:
         if self.payloads.exists():
             known = self.payloads.read().select("address", F.lit(True).alias("stored"))
             uses = uses.union(known.join(uses, "address", "left_semi"))
-        counted = uses.groupBy("address").agg(F.count("*").alias("uses"), F.max("stored").alias("stored"))
+        counted = uses.groupBy("address").agg(
+            F.count("*").alias("uses"), F.max("stored").alias("stored")
+        )
         repeated = broadcast_if_small(checkpointed(counted.where("uses > 1").drop("uses")), 32)
 
         bodies = records.select(address, payload).where(F.length(payload) > 0)

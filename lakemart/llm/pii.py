@@ -99,7 +99,7 @@ def find_pii(
 
 
 def redacted(text: Column | str, spans: Column | str) -> Column:
-    """The text with each span of `find_pii` replaced by its kind, like `[EMAIL]`. Null stays null."""
+    """The text with each span of `find_pii` replaced by its kind, like `[EMAIL]`; null stays."""
 
     def redact(text: str | None, spans: list[dict]) -> str | None:
         parts, position = [], 0
@@ -206,7 +206,8 @@ class _Batch:
         """Of the negative log-likelihood: by the weights of `buckets`, and by the transitions."""
         lattice = np.full(self._shape, -np.inf)
         lattice[:, :, 0, OUTSIDE] = 0
-        lattice[(*self._cells, slice(1, None))] = model.weights[self.buckets][self._slots].sum(axis=0)
+        scores = model.weights[self.buckets][self._slots].sum(axis=0)
+        lattice[(*self._cells, slice(1, None))] = scores
         segments, steps = marginals(lattice, model.transitions)
         errors = segments[self._cells][:, 1:] - self._true_segments
         by_weight = [

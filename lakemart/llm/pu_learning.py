@@ -51,7 +51,9 @@ def risk_gradient(
     return negative_slope - prior * positive_slope
 
 
-def train(positives: Examples, unlabelled: Examples, prior: float, scales: np.ndarray) -> np.ndarray:
+def train(
+    positives: Examples, unlabelled: Examples, prior: float, scales: np.ndarray
+) -> np.ndarray:
     """Non-negative weights and a bias that minimise the non-negative risk.
 
     `scales` says how far each feature is trusted: its weight moves faster and costs less.

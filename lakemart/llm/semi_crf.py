@@ -57,8 +57,8 @@ def best_segments(
 def marginals(lattice: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The chance of every labelled segment, and the expected number of each transition.
 
-    `lattice[sequence, start, length - 1, label]` is a segment's score, or minus infinity if there is
-    no such segment. Sequences begin and end outside any entity.
+    `lattice[sequence, start, length - 1, label]` is a segment's score, or minus infinity if there
+    is no such segment. Sequences begin and end outside any entity.
     """
     sequences, tokens, longest, labels = lattice.shape
     total = np.logaddexp.reduce

@@ -92,7 +92,8 @@ def _postings(vectors: pa.ChunkedArray) -> list[tuple[np.ndarray, np.ndarray]]:
     rows = owners_of(lengths)[filled].astype(np.intp)
     terms = filled - offsets_of(lengths)[rows]
     order, cuts = np.argsort(terms, kind="stable"), np.cumsum(np.bincount(terms))[:-1]
-    return list(zip(np.split(rows[order], cuts), np.split(values[filled][order], cuts), strict=True))
+    rows, weights = np.split(rows[order], cuts), np.split(values[filled][order], cuts)
+    return list(zip(rows, weights, strict=True))
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, exclude_self: bool) -> pa.Table:

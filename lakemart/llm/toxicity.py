@@ -137,8 +137,8 @@ def drop_toxic(
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature hashes of each distinct word, and each occurrence's word and text."""
     encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
-    plain = pa.array([text.translate(_PUNCTUATION_TO_SPACE).lower() for text in encoded], pa.string())
-    vocabulary, codes, owners = split_words(plain)
+    plain = [text.translate(_PUNCTUATION_TO_SPACE).lower() for text in encoded]
+    vocabulary, codes, owners = split_words(pa.array(plain, pa.string()))
     words = pc.utf8_lower(pc.utf8_trim(vocabulary, _OTHER_PUNCTUATION))
     hashes = [hash_strings(words)]
     for length in _BEGINNINGS:
@@ -163,7 +163,6 @@ def _vectorise(texts: pa.Array, features: np.ndarray) -> Examples:
 
 def _vectors(texts: DataFrame, features: np.ndarray) -> DataFrame:
     """Replace `text` by the `columns` and `values` of its sparse vector."""
-    others = texts.drop("text").schema
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", _BLOCK_BYTES):
@@ -173,8 +172,9 @@ def _vectors(texts: DataFrame, features: np.ndarray) -> DataFrame:
             block = block.append_column("values", to_lists(examples.values, lengths))
             yield block.drop_columns("text")
 
-    kept = "".join(f"{column.simpleString().replace(':', ' ')}, " for column in others)
-    return texts.mapInArrow(vectorise, f"{kept}columns array<long>, values array<double>")
+    kept = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
+    schema = ", ".join([*kept, "columns array<long>", "values array<double>"])
+    return texts.mapInArrow(vectorise, schema)
 
 
 def _examples(vectors: pa.Table) -> Examples:

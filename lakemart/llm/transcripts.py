@@ -56,7 +56,7 @@ def fit_transcripts(
 
     The openings are an array of `line`, from 0, and `role`: where each turn begins. Transcripts
     whose text or openings are null, that name an unknown role or that open no turn in their first
-    line are skipped. Without any, the model has only its prior, by which markers mean what they say.
+    line are skipped. Without any, the model is its prior, by which markers mean what they say.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

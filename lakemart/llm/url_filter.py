@@ -41,8 +41,8 @@ def pattern_rules(patterns: DataFrame, priority: int = 0) -> DataFrame:
     """Rules from rows of `pattern` and `verdict`, in the usual notation of filter lists.
 
     A pattern matches anywhere after the scheme, in either case. `*` is any text, `^` a character
-    other than a letter or digit or an end of the URL, a leading `||` the start of the host or of one
-    of its labels, and a final `|` the end of the URL. A null pattern fits nothing.
+    other than a letter or digit or an end of the URL, a leading `||` the start of the host or of
+    one of its labels, and a final `|` the end of the URL. A null pattern fits nothing.
     """
     pattern = F.col("pattern")
     at_host, at_end = pattern.startswith("||"), pattern.endswith("|")

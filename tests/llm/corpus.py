@@ -13,7 +13,7 @@ CLASHING_NAMES = ("id", "size", "document", "line", "place", "shard", "_working_
 
 def documents(spark, texts) -> DataFrame:
     """From texts, numbered from 0, or from pairs of an id and a text."""
-    rows = [text if isinstance(text, tuple) else (number, text) for number, text in enumerate(texts)]
+    rows = [text if isinstance(text, tuple) else (n, text) for n, text in enumerate(texts)]
     return small_table(spark, rows, "doc_id long, text string")
 
 

@@ -46,7 +46,8 @@ def test_repetitive_texts_equal_brute_force(spark, window, shortest):
 
 def test_odd_rows_and_long_texts_equal_brute_force(spark, either_join):
     passage = "One two, three 4 fünf six seven eight nine ten"
-    items = [(1, passage), (1, passage), (2, None), (3, "?!"), (None, "no id"), (4, f"zero {passage}")]
+    items = [(1, passage), (1, passage), (2, None), (3, "?!"), (None, "no id")]
+    items.append((4, f"zero {passage}"))
     filler = " ".join(words(Random(1), 100_000))
     rows = [(1, None), (2, ""), (None, passage.upper()), (3, passage.replace(" ", "\n-"))]
     rows += [(4, passage[4:]), (5, "No-ID"), (5, "other"), (6, f"{filler} {passage}")]

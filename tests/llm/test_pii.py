@@ -112,13 +112,14 @@ def test_decoding_and_marginals_equal_enumeration(seed):
     weighted, chances, steps = [], np.zeros_like(lattice), np.zeros((3, 3))
     for labelling in labellings(lattice):
         moves = list(pairwise([0, *(label for *_, label in labelling), 0]))
-        weight = np.exp(sum(lattice[cell] for cell in labelling) + sum(transitions[m] for m in moves))
+        score = sum(lattice[cell] for cell in labelling) + sum(transitions[m] for m in moves)
+        weight = np.exp(score)
         weighted.append((weight, labelling))
         np.add.at(chances, tuple(np.array(labelling).T), weight)
         np.add.at(steps, tuple(np.array(moves).T), weight)
 
     kept = viable(scores, transitions)
-    best = [(start, start + length + 1, label) for start, length, label in max(weighted)[1] if label]
+    best = [(at, at + length + 1, label) for at, length, label in max(weighted)[1] if label]
     assert best_segments(starts[kept], ends[kept], scores[kept], transitions) == best
     total = sum(weight for weight, _ in weighted)
     found_chances, found_steps = marginals(lattice[None], transitions)

@@ -48,7 +48,8 @@ def test_held_out_transcripts_are_recovered_exactly(spark, model):
 
 
 def test_unknown_speakers_lost_markers_and_quotations(spark, model):
-    text = "Ann: hi\r\n\r\nBo: see\r\n```\r\nUser: x\r\n```\r\n\r\nthanks\r\n\r\nBo: bye\r\nNote: soon"
+    text = "Ann: hi\r\n\r\nBo: see\r\n```\r\nUser: x\r\n```\r\n\r\n"
+    text += "thanks\r\n\r\nBo: bye\r\nNote: soon"
     assert parsed(spark, model, [text])[0] == [
         ("user", "hi"),
         ("assistant", "see\n```\nUser: x\n```"),

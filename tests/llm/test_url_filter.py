@@ -73,7 +73,7 @@ def test_the_index_loses_no_match_of_running_every_rule_on_every_url(spark):
 
 
 def test_a_rule_is_indexed_under_its_rarest_whole_token(spark):
-    tokens = small_table(spark, [("org",), ("org",), ("en",), ("example",)] * 2 + [("en",)], "token string")
+    tokens = small_table(spark, zip(["org", "org", "org", "en", "en", "example"]), "token string")
     rules = sites(spark, [("example.org", "/en/1", "block")]).union(patterns(spark, ["part"]))
     index = index_rules(rules, tokens).select("rule", "token")
     assert by_id(index) == {"example.org/en/1": "example", "part": ""}
