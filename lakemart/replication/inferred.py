@@ -1,4 +1,4 @@
-"""Loading delivered CSV files that have no declared columns, under types inferred from all of them."""
+"""Loading delivered CSV files without declared columns, under types inferred from all of them."""
 
 from collections import defaultdict
 from datetime import datetime

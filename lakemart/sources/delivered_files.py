@@ -49,7 +49,7 @@ def read_files(spark: SparkSession, location: str, streaming: bool = False) -> D
 
 
 def opened(files: DataFrame) -> DataFrame:
-    """The same files, all with `content`. One that was too large to hold it becomes several rows."""
+    """The same files, all with `content`. A large one becomes several rows."""
     if _UNREAD_IN not in files.columns:
         return files
     large = files.where(F.isnotnull(_UNREAD_IN)).drop("content")

@@ -107,7 +107,7 @@ class FileLake:
         return unseen.where(F.col("modified_at") >= instant(oldest)) if oldest else None
 
     def _parsed(self, files: DataFrame) -> DataFrame:
-        """Every record with its values or, if it is bad, its text. A table's records lie together."""
+        """Every record with its values or, if it is bad, its text, in order of table."""
         text = F.when(F.col("is_bad"), F.col("record")).alias("record")
         columns = [*_PER_FILE, "is_good", "row_key", text, *value_columns(self._schemas)]
         checked = check_records(files, self._schemas)
@@ -127,8 +127,8 @@ class FileLake:
             elif taken != parsed.number:
                 table.append(derive(self.records.difference(taken).added), **notes)
 
-        steps = [partial(follow, self.quarantine, _bad_records), partial(follow, self.index, _index)]
-        concurrently(self.spark, steps)
+        derived = {self.quarantine: _bad_records, self.index: _index}
+        concurrently(self.spark, [partial(follow, *pair) for pair in derived.items()])
 
 
 def _bad_records(records: DataFrame) -> DataFrame:

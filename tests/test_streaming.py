@@ -119,6 +119,7 @@ def test_a_day_of_changes_leaves_most_files_untouched(spark, warehouse, feed, mo
             feed(partial(history.track_history, dimension=CUSTOMER), warehouse, batch)
         return set(warehouse.read(name).inputFiles())
 
-    before, after = take_in(rows.where("change_id < 2400")), take_in(rows.where("change_id >= 2400"))
+    before = take_in(rows.where("change_id < 2400"))
+    after = take_in(rows.where("change_id >= 2400"))
     assert len(before) >= 50
     assert 0 < len(before - after) <= 5

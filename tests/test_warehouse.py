@@ -283,7 +283,11 @@ def test_after_a_stop_each_sale_is_released_or_held(spark, warehouse, stop_befor
     for _ in range(2):
         held.run(raw, day(2))
     assert bag(held.read(), "product_id", "first_seen_at", "released_at", "waiting_for") == Counter(
-        [(1, day(1), day(1), None), (2, day(1), day(2), None), (1, day(1), None, "customer,product")]
+        [
+            (1, day(1), day(1), None),
+            (2, day(1), day(2), None),
+            (1, day(1), None, "customer,product"),
+        ]
     )
 
 

@@ -103,7 +103,11 @@ RESULTS = {
         (None, date(2024, 1, 14), 150, 150, 150, 0),
         (None, date(2024, 2, 3), 0, 0, 150, 0),
     ],
-    "cohort_retention": [(JAN, 0, 2, 2, 1.0, 300), (JAN, 1, 2, 1, 0.5, 0), (JAN, 2, 2, 1, 0.5, 660)],
+    "cohort_retention": [
+        (JAN, 0, 2, 2, 1.0, 300),
+        (JAN, 1, 2, 1, 0.5, 0),
+        (JAN, 2, 2, 1, 0.5, 660),
+    ],
     "customer_rfm": [(1, 303, 3, 810, 3, 3, 3), (2, 333, 2, 150, 1, 1, 1)],
     "customer_revenue_bridge": [
         (JAN, "new", 2, 300),
