@@ -58,7 +58,7 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
 
 
-def unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame, *reserved: str) -> str:
     """A name for a working column that clashes with none of the caller's."""
-    taken = {name.lower() for name in rows.columns}
+    taken = {name.lower() for name in (*rows.columns, *reserved)}
     return next(name for number in count() if (name := f"_working_{number}") not in taken)

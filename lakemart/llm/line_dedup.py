@@ -62,7 +62,7 @@ def dedup_lines(
         numbers = F.sort_array(F.collect_set("place.number"))
         removals = checkpointed(by_document.agg(numbers.alias("numbers")))
 
-    name = unused_name(docs)
+    name = unused_name(docs, removed_column)
     removal, text = F.col(name), F.col(text_column)
     removals = broadcast_if_small(removals, F.size("numbers") * 4)
     removals = removals.select(F.struct("document", "numbers").alias(name))
