@@ -1,9 +1,7 @@
 """The text operators as reports over a folder of tables. Each takes `(spark, data_dir)`."""
 
-import hashlib
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,7 +87,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, and the site `rule` or else the `pattern` that says so."""
+    """Whether each page's URL is allowed, and by which site `rule` or else `pattern`."""
     sites = small_table(spark, SITES, "host string, path string, verdict string")
     blocked = [(pattern, BLOCK) for pattern in BLOCKED_PATTERNS]
     patterns = small_table(spark, blocked, "pattern string, verdict string")
@@ -120,19 +118,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of their decoded text."""
-
-    @F.arrow_udf("string")
-    def ids_digest(ids: pa.Array) -> pa.Array:
-        packed = (row.values.to_numpy().astype("<u4") for row in ids)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
-
-    model = sentence_pieces.read_model(PIECE_MODEL)
-    encoded = sentence_pieces.encode(RawTables(spark, data_dir)["documents"], model)
-    return sentence_pieces.decode(encoded, model).select(
+    docs, model = RawTables(spark, data_dir)["documents"], sentence_pieces.read_model(PIECE_MODEL)
+    return sentence_pieces.encode(docs, model, packed=True, with_decoded=True).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.expr("length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

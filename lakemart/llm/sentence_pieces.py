@@ -13,6 +13,7 @@ chunk of the corpus is segmented just once:
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain, count, islice
 from pathlib import Path
 
 import numpy as np
@@ -32,6 +33,7 @@ from lakemart.runtime import spread
 MARKER = "▁"
 BLOCK_BYTES = 32 << 20
 _SHARD_BYTES = 32 << 20
+_SLICES_PER_BLOCK = 16
 _CHUNKS_PER_BATCH = 200_000
 _LATER_SPACES = re.compile("(?<![^ ]) ")
 
@@ -45,16 +47,21 @@ def encode(
     docs: DataFrame,
     model: bytes,
     add_bounds: bool = True,
+    packed: bool = False,
+    with_decoded: bool = False,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Return the integer id and the `ids` of every row, exactly as SentencePiece encodes its text.
 
-    `add_bounds` adds the model's begin and end ids. A null text counts as empty. Repeated rows and
-    null ids come out like any others, other columns are ignored, and texts of any length are
-    encoded whole. `block_bytes` only sizes the tasks. Raises ValueError for a model whose pieces
-    can cross markers or that doesn't mark the first word.
+    `add_bounds` adds the model's begin and end ids. `packed` gives the ids as they lie in a token
+    file, as bytes of little-endian 32-bit numbers. `with_decoded` adds the `decoded` text of the
+    ids, which spares them the second trip to Python that `decode` takes.
+
+    A null text counts as empty. Repeated rows and null ids come out like any others, other columns
+    are ignored, and texts of any length are encoded whole. `block_bytes` only sizes the tasks.
+    A model whose pieces can cross markers, or that doesn't mark the first word, is refused.
     """
     processor = SentencePieceProcessor(model_proto=model)
     _require_separate_chunks(processor)
@@ -63,12 +70,20 @@ def encode(
     )
     shards = shards_for(texts, "text", _SHARD_BYTES)
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    begin, end = (
+        np.array([bound] if add_bounds and bound >= 0 else [], np.int32)
+        for bound in (processor.bos_id(), processor.eos_id())
+    )
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=shared.value)
-        first = TaskContext.get().partitionId() << 32
-        for number, block in enumerate(blocks(batches, "text", block_bytes), first):
-            yield from _split_block(processor, block, number, shards).to_batches()
+        parts = blocks(batches, "text", max(block_bytes // _SLICES_PER_BLOCK, 1))
+        slices = (_chunked(processor, part) for part in parts)
+        numbers = count(TaskContext.get().partitionId() << 32)
+        for first, number in zip(slices, numbers, strict=False):
+            block = chain([first], islice(slices, _SLICES_PER_BLOCK - 1))
+            yield from _split_block(block, number, shards).to_batches()
+            pa.default_memory_pool().release_unused()
 
     def answer(shard: pa.Table) -> pa.Table:
         if shard["chunks"].null_count:
@@ -78,20 +93,23 @@ def encode(
         return shard.drop_columns("chunks").append_column("answer", answers)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _assemble_block(pa.Table.from_batches(batches).sort_by("shard"))
+        processor = SentencePieceProcessor(model_proto=shared.value)
+        for row_ids, ids in _assemble_block(pa.Table.from_batches(batches).sort_by("shard")):
+            ids = [np.concatenate((begin, own, end), dtype="<i4") for own in ids]
+            columns = {"id": row_ids, "ids": [own.tobytes() for own in ids] if packed else ids}
+            if with_decoded:
+                columns["decoded"] = [processor.decode(own.tolist()) for own in ids]
+            yield pa.record_batch(columns)
 
     # Sorted rows make the same blocks again if a task has to be repeated.
     carried = "block long, shard long, row_ids array<long>, lengths binary, layout binary"
     parts = spread(texts).sortWithinPartitions("id", "text")
     parts = parts.mapInArrow(split, f"{carried}, homes binary, chunks binary")
     parts = parts.groupBy("shard").applyInArrow(answer, f"{carried}, homes binary, answer binary")
-    encoded = parts.groupBy("block").applyInArrow(assemble, "id long, ids array<int>")
-
-    begin, end = (
-        F.array(F.lit(bound)) if add_bounds and bound >= 0 else F.array()
-        for bound in (processor.bos_id(), processor.eos_id())
-    )
-    return encoded.select(F.col("id").alias(id_column), F.concat(begin, "ids", end).alias("ids"))
+    columns = ["id long", "ids binary" if packed else "ids array<int>"]
+    columns += ["decoded string"] if with_decoded else []
+    encoded = parts.groupBy("block").applyInArrow(assemble, ", ".join(columns))
+    return encoded.withColumnRenamed("id", id_column)
 
 
 def decode(
@@ -108,8 +126,8 @@ def decode(
         processor = SentencePieceProcessor(model_proto=shared.value)
         values, lengths = from_lists(ids)
         ranges = zip(offsets_of(lengths)[:-1], lengths, strict=True)
-        texts = [processor.decode(values[start : start + n].tolist()) for start, n in ranges]
-        return pa.array(texts, pa.string())
+        texts = (processor.decode(values[start : start + n].tolist()) for start, n in ranges)
+        return pa.array([text.encode() for text in texts], pa.string())
 
     return rows.withColumn(text_column, decoded(ids_column))
 
@@ -125,7 +143,8 @@ def _require_separate_chunks(processor: SentencePieceProcessor) -> None:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compress 32-bit numbers, with their first bytes together, then their second and so on."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    planes = np.asarray(numbers, "<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: pa.Scalar) -> np.ndarray:
@@ -142,24 +161,42 @@ def _spaced_chunks(processor: SentencePieceProcessor, text: str) -> str | None:
     return _LATER_SPACES.sub(MARKER, spaced) if MARKER * 2 in marked else spaced
 
 
-def _split_block(
-    processor: SentencePieceProcessor, block: pa.RecordBatch, number: int, shards: int
-) -> pa.Table:
+def _chunked(processor: SentencePieceProcessor, texts: pa.RecordBatch) -> pa.RecordBatch:
+    """Each text's `id` and its `chunks`, dictionary-encoded so that the text itself can go."""
+    spaced = (_spaced_chunks(processor, text.as_py()) for text in texts["text"])
+    chunks = pc.split_pattern(pa.array(spaced, pa.string(), size=len(texts)), " ")
+    lengths = chunks.value_lengths().fill_null(0).to_numpy()
+    coded = to_lists(chunks.flatten().dictionary_encode(), lengths)
+    return pa.record_batch({"id": pa.concat_arrays([texts["id"]]), "chunks": coded})
+
+
+def _united(slices: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray, pa.DictionaryArray]:
+    """The slices' ids, each text's number of chunks, and all chunks under one dictionary."""
+    block = pa.Table.from_batches(slices)
+    lengths = np.asarray(pc.list_value_length(block["chunks"]))
+    return block["id"].combine_chunks(), lengths, pc.list_flatten(block["chunks"]).combine_chunks()
+
+
+def _split_block(slices: Iterator[pa.RecordBatch], number: int, shards: int) -> pa.Table:
     """The block's layout, under a negative shard of its own, and its distinct chunks by shard."""
-    spaced = (_spaced_chunks(processor, text.as_py()) for text in block["text"])
-    chunks = pc.split_pattern(pa.array(spaced, pa.string(), size=len(block)), " ")
-    coded = chunks.flatten().dictionary_encode()
-    homes = (hash_strings(coded.dictionary) % np.uint64(shards)).astype(np.int64)
+    row_ids, lengths, coded = _united(slices)
+    pa.default_memory_pool().release_unused()
+    uses = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(uses, coded.indices.to_numpy(), 1)
+    # Numbering the commonest chunks first makes the layout compress best.
+    by_use = np.argsort(-uses, kind="stable")
+    chunks = coded.dictionary.take(by_use)
+    homes = (hash_strings(chunks) % np.uint64(shards)).astype(np.int64)
     layout = {
         "block": [number],
         "shard": [-1 - number],
-        "row_ids": to_lists(block["id"], [len(block)]),
-        "lengths": [_pack(chunks.value_lengths().fill_null(0).to_numpy())],
-        "layout": [_pack(coded.indices.to_numpy())],
+        "row_ids": to_lists(row_ids, [len(row_ids)]),
+        "lengths": [_pack(lengths)],
+        "layout": [_pack(pa.array(np.argsort(by_use), pa.int32()).take(coded.indices).to_numpy())],
         "homes": [_pack(homes)],
     }
     used, counts = np.unique(homes, return_counts=True)
-    by_shard = to_lists(coded.dictionary.take(np.argsort(homes, kind="stable")), counts)
+    by_shard = to_lists(chunks.take(np.argsort(homes, kind="stable")), counts)
     joined = pc.binary_join(by_shard, " ").cast(pa.binary()).to_pylist()
     asked = pa.array([zstandard.compress(one) for one in joined], pa.binary())
     requests = {"block": np.full(len(used), number), "shard": used, "chunks": asked}
@@ -186,8 +223,8 @@ def _answer(processor: SentencePieceProcessor, requests: pa.ChunkedArray) -> pa.
     return pa.array(answers, pa.binary())
 
 
-def _assemble_block(parts: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The ids of a block's texts, from its layout in the first row and the answers after it."""
+def _assemble_block(parts: pa.Table) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Batches of row ids and their texts' ids, from the layout in the first row and the answers."""
     answers = [pa.array([], pa.list_(pa.int32()))]
     for answer in map(_unpack, parts["answer"][1:]):
         answers.append(to_lists(answer[answer[0] + 1 :], answer[1 : answer[0] + 1]))
@@ -199,5 +236,4 @@ def _assemble_block(parts: pa.Table) -> Iterator[pa.RecordBatch]:
     for batch in blocks([texts], "layout", _CHUNKS_PER_BATCH, pc.list_value_length):
         codes, chunk_counts = from_lists(batch["layout"])
         ids, id_counts = from_lists(table.take(codes))
-        lengths = np.diff(offsets_of(id_counts)[offsets_of(chunk_counts)])
-        yield pa.record_batch({"id": batch["id"], "ids": to_lists(ids, lengths)})
+        yield batch["id"], np.split(ids, offsets_of(id_counts)[offsets_of(chunk_counts)[1:-1]])

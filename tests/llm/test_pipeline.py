@@ -67,7 +67,7 @@ def test_rewritten_texts_get_their_new_length(staged):
 
 def test_tokens_decode_to_what_was_kept(staged):
     kept = by_id(staged["decontamination"].select("doc_id", "text"))
-    decoded = by_id(staged["sentencepiece"].select("doc_id", "text"))
+    decoded = by_id(staged["sentencepiece"].select("doc_id", "decoded"))
     assert decoded == {doc_id: text or "" for doc_id, text in kept.items()}
 
 
