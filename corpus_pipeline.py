@@ -19,7 +19,7 @@ from lakemart.sources.raw import RawTables
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the documents that `labels` confirms as toxic, and drop all that the model rejects.
+    """Learn from the documents that `labels` confirms as toxic, and drop what the model rejects.
 
     Null and empty texts stay, and so does everything if no document is confirmed.
     """
@@ -49,10 +49,10 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, its `ids`, their decoded `text` and `n_tokens`. Null counts as empty."""
+    """Per row: `doc_id`, its `ids`, their `decoded` text and `n_tokens`. Null counts as empty."""
     model = sentence_pieces.read_model(PIECE_MODEL)
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, model), model)
-    return decoded.withColumn("n_tokens", F.size("ids").cast("long"))
+    encoded = sentence_pieces.encode(docs, model, with_decoded=True)
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 STAGES = [
