@@ -85,7 +85,9 @@ def test_personal_data_holds_the_base_spans_and_few_others(spark, medium_data):
         assert stated == [*counts, sha256(",".join(base).encode())]
         assert set(base) <= set(spans.split(","))
         added += set(spans.split(",")) - {"", *base}
-    assert added and all(span.startswith("secret") for span in added)
+    # Two valid card numbers side by side are one match that is too long for the base pattern.
+    assert {span.partition(":")[0] for span in added} == {"secret", "card"}
+    assert len(added) < 0.05 * len(found)
 
 
 def test_toxicity_is_found_in_held_out_documents(spark, large_data):
