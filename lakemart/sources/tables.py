@@ -30,6 +30,8 @@ Note = str | int
 _WRITE_PREFIX = "write_id=w"
 # A merge rewrites whole files, so those of a clustered table hold this many rows at most.
 CLUSTERED_FILE_ROWS = 1_000_000
+# Every so many versions, a merge also gathers the small files, so that they don't pile up.
+COMPACT_EVERY, _SMALL_FILE_BYTES = 64, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -220,7 +222,8 @@ class Table:
     ) -> tuple[set[str], list[str]]:
         """The files in which `find` finds any row, and the paths that hold all other files."""
         stored = self._scan(version, version.paths)
-        found = find(stored.selectExpr("*", "_metadata.file_path AS _file")).select("_file")
+        placed = stored.selectExpr("*", "_metadata.file_path _file", "_metadata.file_size _bytes")
+        found = find(placed).select("_file")
         files = {_relative(uri) for (uri,) in found.distinct().collect()}
         folders = {_write_folder(file) for file in files}
         whole = [path for path in version.paths if _write_folder(path) not in folders]
@@ -238,7 +241,13 @@ class Table:
         The rows with those keys are left out, or give way to what `replacement` makes of them.
         """
         keys = keys.narrowed_to(self._scan(base, base.paths))
-        files, others = self._files_holding(base, keys.matching)
+
+        def affected(stored: DataFrame) -> DataFrame:
+            if base.number % COMPACT_EVERY:
+                return keys.matching(stored)
+            return keys.matching(stored).union(stored.where(F.col("_bytes") < _SMALL_FILE_BYTES))
+
+        files, others = self._files_holding(base, affected)
         if not files and replacement is None:
             return others
         touched = self._scan(base, files)

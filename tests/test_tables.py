@@ -8,6 +8,7 @@ from lakemart.operators import key_set
 from lakemart.operators.key_set import KeySet
 from lakemart.operators.upsert import SchemaChangeError
 from lakemart.runtime import small_table
+from lakemart.sources import tables
 from lakemart.sources.tables import Table
 from tests.builders import bag, failing_at, values
 
@@ -146,3 +147,11 @@ def test_the_mark_may_lie_in_any_write(spark, table):
         table.append(pairs(spark, (key, "")))
         marks.append(table.mark())
     assert marks == [None, -5, 0, 0, 0]
+
+
+def test_merges_gather_small_files_now_and_then(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 4)
+    for number in range(5):
+        table.clustered("id").merge(spark.range(number, number + 1), "id")
+    assert table.read().select("_metadata.file_path").distinct().count() == 2
+    assert values(table.read(), "id") == list(range(5))
