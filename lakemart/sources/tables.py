@@ -241,9 +241,10 @@ class Table:
         The rows with those keys are left out, or give way to what `replacement` makes of them.
         """
         keys = keys.narrowed_to(self._scan(base, base.paths))
+        compacting = base.number % COMPACT_EVERY == 0
 
         def affected(stored: DataFrame) -> DataFrame:
-            if base.number % COMPACT_EVERY:
+            if not compacting:
                 return keys.matching(stored)
             return keys.matching(stored).union(stored.where(F.col("_bytes") < _SMALL_FILE_BYTES))
 
@@ -259,7 +260,9 @@ class Table:
             rows = rows.repartitionByRange(*base.split_by, "_place").drop("_place")
         if replacement:
             rows = rows.unionByName(self._new_rows(replacement(keys.matching(touched)), base))
-        return [*others, self._write(base, rows)]
+        # Broadcast keys leave the staying rows beside their neighbours, which spares a shuffle.
+        in_order = keys.is_small and not replacement and not compacting
+        return [*others, self._write(base, rows, in_order)]
 
     def _new_rows(self, rows: DataFrame, version: Version) -> DataFrame:
         """`rows` ready to be added to the table. Raises if their columns differ from its own."""
@@ -268,12 +271,12 @@ class Table:
         rows = rows.selectExpr(*map(quoted, schema.names))
         return rows if self._cluster_by else _gathered(rows, version)
 
-    def _write(self, base: Version, rows: DataFrame) -> str:
+    def _write(self, base: Version, rows: DataFrame, in_order: bool = False) -> str:
         """Write rows into a new folder, which no reader sees until a version names it."""
         folder = _WRITE_PREFIX + uuid.uuid4().hex
         writer = rows.write
         if self._cluster_by:
-            ordered = rows.orderBy(*base.split_by, *self._cluster_by)
+            ordered = rows if in_order else rows.orderBy(*base.split_by, *self._cluster_by)
             writer = ordered.write.option("maxRecordsPerFile", CLUSTERED_FILE_ROWS)
         writer.partitionBy(base.split_by).parquet(f"{self.location}/{folder}")
         return folder
