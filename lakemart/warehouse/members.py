@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.times import instant
 from lakemart.operators.changes import latest_changes
+from lakemart.operators.key_set import KeySet
 from lakemart.sources.tables import TableFolder
 from lakemart.star import Dimension
 from lakemart.warehouse.deliveries import has_seen, last_run, run_note, take_unseen
 
+# The added rows are folded in once they exceed this share of the others.
+FOLD_SHARE = 0.25
+_FOLDED_VERSION = "folded_version"
+
 
 class CurrentMembers:
     """The stored state of each member of a dimension.
@@ -18,6 +23,10 @@ class CurrentMembers:
     A deleted member keeps a row with a null state, so that a late, older change cannot revive
     it. Each row also keeps the state that it replaced. The log follows from that, which lets a
     run complete the log of one that stopped between its two writes.
+
+    Changed members lie in every file, so a run rewrites none and only adds their new rows, which
+    hide the old ones. Now and then the table is folded to one row per member. That waits for
+    `FOLD_SHARE`, so over time the rows written are a fixed multiple of the changes.
     """
 
     def __init__(self, warehouse: TableFolder, dimension: Dimension):
@@ -27,7 +36,7 @@ class CurrentMembers:
 
     def read(self) -> DataFrame:
         """The members that aren't deleted."""
-        return self._members.read().dropna(subset="new").select(self._dimension.key, "new.*")
+        return self._newest_rows().dropna(subset="new").select(self._dimension.key, "new.*")
 
     def log(self) -> DataFrame:
         """Each run's net changes: `run_at`, the key, `action` and the `old` and `new` state."""
@@ -48,21 +57,36 @@ class CurrentMembers:
             F.when(~F.col("_deleted"), state).alias("new"),
             instant(run_at).alias("run_at"),
         )
-        self._members.merge(batch, key, self._apply, **notes)
+        if self._members.exists():
+            batch = self._superseding(batch, self._members.rows_like(changes, key))
+        self._members.append(batch, **notes)
         self._complete_log()
+        self._fold_if_due()
 
-    def _apply(self, stored: DataFrame, batch: DataFrame) -> DataFrame:
+    def _superseding(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
+        """The batch's rows that are newer than the stored ones, with the state they replace."""
         key = self._dimension.key
-        change = F.struct("change_id", "new")
-        pairs = batch.join(stored.select(key, change.alias("stored")), key, "left")
-        winner = F.greatest(change, "stored")
-        return pairs.select(
-            key,
-            winner["change_id"].alias("change_id"),
-            F.col("stored.new").alias("old"),
-            winner["new"].alias("new"),
-            "run_at",
-        )
+        newest = F.max_by(F.struct("change_id", "new"), "change_id").alias("stored")
+        pairs = batch.join(stored.groupBy(key).agg(newest), key, "left")
+        newer = pairs.where("stored IS NULL OR change_id > stored.change_id")
+        return newer.withColumn("old", F.col("stored.new")).drop("stored")
+
+    def _layers(self) -> tuple[DataFrame, DataFrame]:
+        """The rows as last folded or first written, and those added since."""
+        folded = self._members.note(_FOLDED_VERSION) or 1
+        added = self._members.difference(folded).added
+        return self._members.read(folded), added
+
+    def _newest_rows(self) -> DataFrame:
+        key = self._dimension.key
+        folded, added = self._layers()
+        return KeySet(added, key).others(folded).unionByName(latest_changes(added, [key]))
+
+    def _fold_if_due(self) -> None:
+        folded, added = self._layers()
+        if added.count() > FOLD_SHARE * folded.count():
+            notes = {_FOLDED_VERSION: self._members.version.number + 1}
+            self._members.replace(self._newest_rows(), **notes)
 
     def _complete_log(self) -> None:
         run_at = last_run(self._members)

@@ -161,6 +161,30 @@ def test_the_change_log_is_completed_after_a_stop(spark, warehouse, stop_before_
     assert bag(members.log(), "run_at", "action") == {(day(1), "insert"): 1, (day(2), "delete"): 1}
 
 
+def test_member_changes_rewrite_no_file_until_they_are_worth_folding_in(spark, warehouse):
+    members, stored = CurrentMembers(warehouse, CUSTOMER), warehouse.table("current_customer")
+    feed, names = [], {}
+
+    def run(number, changed):
+        for customer, name in changed.items():
+            change = {"change_id": len(feed), "customer_id": customer, "customer_name": name}
+            feed.append(change | {"_deleted": name is None, "_landed_at": day(number)})
+        names.update(changed)
+        members.merge(raw_rows(spark, "customer_feed", *feed), day(number))
+        assert bag(members.read()) == Counter((c, name, None) for c, name in names.items() if name)
+        return set(stored.read().inputFiles()), stored.read().count()
+
+    first_files, _ = run(1, dict.fromkeys(range(20), "a"))
+    run(2, {0: "b", 19: None})
+    files, rows = run(3, {0: "c", 20: "new"})
+    assert first_files < files and rows == 24
+    files, rows = run(4, {1: "d", 2: None})
+    assert not first_files & files and rows == 21
+    assert run(5, {19: "back"})[1] == 22
+    renames = members.log().where("customer_id = 0 AND action = 'update'")
+    assert bag(renames, "old.customer_name", "new.customer_name") == {("a", "b"): 1, ("b", "c"): 1}
+
+
 def test_the_stored_mart_always_catches_up_with_the_fact(spark, warehouse, stop_before_commit):
     raw = clean_star(spark) | {"dimcustomer": customers(spark, (1, "a", 1), (2, None, 1))}
     stored, mart = warehouse.table(FACT), StoredMart(warehouse)
