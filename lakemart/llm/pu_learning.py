@@ -15,6 +15,10 @@ _LEARNING_RATE = 0.1
 _SPARSITY = 1e-4
 # Adam's decay rates for the mean and the mean square of the gradient.
 _DECAYS = (0.9, 0.999)
+# The bias stays below zero, so an example without any feature is negative whatever the prior.
+_MAX_BIAS = -0.2
+# The chance that the bound on an estimated prior may fail.
+_DOUBT = 0.1
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,24 @@ class Examples:
         return scores.mean(), np.append(by_weight, slopes.sum())
 
 
+def estimate_prior(held: np.ndarray, expected: np.ndarray, positives: int) -> float | None:
+    """The share of positives among the unlabelled, or None if no feature tells.
+
+    `held` of the `positives` examples have each feature, and `expected` would if they were like the
+    unlabelled. For a feature that only positives have, the ratio is the prior. The one with the
+    lowest upper confidence bound is trusted (Garg, Wu, Smola, Balakrishnan and Lipton, 2021).
+    """
+    bounds = (expected + np.sqrt(positives * np.log(4 / _DOUBT) / 2)) / held
+    if not (bounds < 1).any():
+        return None
+    return float((expected / held)[bounds.argmin()])
+
+
+def untrained(features: int, prior: float) -> np.ndarray:
+    """Parameters that score every example as `prior`, but always below a half."""
+    return np.append(np.zeros(features), min(np.log(prior / (1 - prior)), _MAX_BIAS))
+
+
 def risk_gradient(
     positives: Examples, unlabelled: Examples, prior: float, parameters: np.ndarray
 ) -> np.ndarray:
@@ -54,11 +76,11 @@ def risk_gradient(
 def train(
     positives: Examples, unlabelled: Examples, prior: float, scales: np.ndarray
 ) -> np.ndarray:
-    """Non-negative weights and a bias that minimise the non-negative risk.
+    """Non-negative weights and a negative bias that minimise the non-negative risk.
 
     `scales` says how far each feature is trusted: its weight moves faster and costs less.
     """
-    parameters = np.append(np.zeros(len(scales)), np.log(prior / (1 - prior)))
+    parameters = untrained(len(scales), prior)
     pace = np.append(scales, 1.0)
     penalty = np.append(_SPARSITY / np.sqrt(positives.count) / scales, 0.0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
@@ -69,4 +91,5 @@ def train(
         unbiased = np.sqrt(1 - _DECAYS[1] ** step) / (1 - _DECAYS[0] ** step)
         parameters -= _LEARNING_RATE * unbiased * pace * mean / (np.sqrt(square) + 1e-12)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
+        parameters[-1] = min(parameters[-1], _MAX_BIAS)
     return parameters

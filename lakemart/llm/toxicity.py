@@ -27,12 +27,14 @@ from lakemart.llm.batches import (
     to_lists,
 )
 from lakemart.llm.execution import intermediate_tables, unused_name
-from lakemart.llm.pu_learning import Examples, train
+from lakemart.llm.pu_learning import Examples, estimate_prior, train, untrained
 from lakemart.runtime import spread
 
 MAX_CONFIRMED = 20_000
 MAX_FEATURES = 4_000
 THRESHOLD = 0.5
+# The share of toxic documents that is assumed where neither labels nor words tell it.
+USUAL_PRIOR = 0.1
 
 _CANDIDATES_PER_FEATURE = 25
 _BEGINNINGS = (4, 5)
@@ -57,7 +59,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame,
     confirmed: DataFrame,
-    prior: float,
+    prior: float | None = None,
     max_confirmed: int = MAX_CONFIRMED,
     max_features: int = MAX_FEATURES,
     id_column: str = "doc_id",
@@ -67,9 +69,11 @@ def fit_toxicity(
 
     At most `max_confirmed` confirmed documents are used, chosen by a hash of the id, and equal
     texts among them count once. Confirmed ids that are null, repeated or unknown do no harm. A null
-    text counts as empty. With nothing to learn from, every text gets the score `prior`.
+    text counts as empty. With nothing to learn from, every text gets the score `prior`, held below
+    a half: only its words can make a text toxic. Without a `prior`, it is estimated from how much
+    commoner the most telling word is in the confirmed texts than in all.
     """
-    if not 0 < prior < 1:
+    if prior is not None and not 0 < prior < 1:
         raise ValueError("The share of toxic documents must lie strictly between 0 and 1")
     texts = spread(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     known = confirmed.select(F.col(id_column).alias("id")).intersect(docs.select(id_column))
@@ -78,10 +82,14 @@ def fit_toxicity(
     with intermediate_tables(docs.sparkSession, "toxicity") as store:
         by_id = texts.join(F.broadcast(sample), "id").groupBy("id").agg(F.max("text").alias("text"))
         positives = store(by_id.select("text").distinct())
-        documents = docs.count()
-        features, scales = _choose_features(positives, texts, documents, prior, max_features)
+        documents, examples_known = docs.count(), positives.count()
+        candidates, held = _commonest_features(positives, max_features * _CANDIDATES_PER_FEATURE)
+        expected = _corpus_frequencies(texts, candidates) * examples_known / max(documents, 1)
+        prior = prior or estimate_prior(held, expected, examples_known) or USUAL_PRIOR
+        chosen, scales = _weigh_evidence(held, expected, prior, max_features)
+        features = candidates[chosen]
         if not len(features):
-            return ToxicityModel(features, np.array([math.log(prior / (1 - prior))]))
+            return ToxicityModel(features, untrained(0, prior))
         examples = _examples(_vectors(positives, features).toArrow())
     shared = docs.sparkSession.sparkContext.broadcast(vars(examples))
 
@@ -101,11 +109,13 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """`fit_toxicity` for a reviewed sample of `doc_id` and `toxic`, which is 1, 0 or null.
 
     The rows with 1 are the confirmed ones. Those with 0 only help to estimate the prior, which is
-    smoothed towards a tenth and so exists even without labels.
+    smoothed towards `USUAL_PRIOR`. Labels without any 0 are a list of confirmations rather than a
+    sample, so the prior is then estimated from the texts.
     """
     reviewed = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     toxic, total = reviewed.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
-    return fit_toxicity(docs, labels.where("toxic = 1"), prior=(toxic + 0.1) / (total + 1))
+    prior = (toxic + USUAL_PRIOR) / (total + 1) if toxic < total else None
+    return fit_toxicity(docs, labels.where("toxic = 1"), prior)
 
 
 def score_toxicity(
@@ -192,6 +202,8 @@ def _held_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _corpus_frequencies(texts: DataFrame, features: np.ndarray) -> np.ndarray:
     """How many of all texts hold each of the sorted `features`."""
+    if not len(features):
+        return np.empty(0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(len(features), np.int64)
@@ -204,26 +216,21 @@ def _corpus_frequencies(texts: DataFrame, features: np.ndarray) -> np.ndarray:
     return np.bincount(totals["slot"], totals["held"], len(features))
 
 
-def _choose_features(
-    positives: DataFrame, texts: DataFrame, documents: int, prior: float, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features with the best evidence of toxicity, and how far each is trusted."""
+def _commonest_features(positives: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that most confirmed texts hold, two at least, and how many hold each."""
     counted = positives.mapInArrow(_held_features, "feature long, held long")
     totals = counted.groupBy("feature").agg(F.sum("held").alias("held")).where("held > 1")
-    commonest = totals.orderBy(F.desc("held"), "feature").limit(limit * _CANDIDATES_PER_FEATURE)
-    candidates = commonest.toArrow().sort_by("feature")
-    features, held = np.asarray(candidates["feature"]), np.asarray(candidates["held"])
-    if not len(features):
-        return features, np.empty(0)
-    expected = _corpus_frequencies(texts, features) * positives.count() / documents
-    chosen, scales = _weigh_evidence(held, expected, prior, limit)
-    return features[chosen], scales
+    commonest = totals.orderBy(F.desc("held"), "feature").limit(limit).toArrow().sort_by("feature")
+    return np.asarray(commonest["feature"]), np.asarray(commonest["held"])
 
 
 def _weigh_evidence(
     held: np.ndarray, expected: np.ndarray, prior: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare how many confirmed texts hold each feature with how many would by chance."""
+    """The places of the features with the best evidence of toxicity, and how far each is trusted.
+
+    The evidence compares how many confirmed texts hold a feature with how many would by chance.
+    """
     evidence = held * np.log(held / expected) - held + expected
     # 0 for a feature that says nothing, and 1 for one that only toxic texts hold.
     enrichment = (held / expected - 1) * prior / (1 - prior)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.llm.pu_learning import Examples, risk_gradient
+from lakemart.llm.pu_learning import Examples, estimate_prior, risk_gradient
 from lakemart.llm.toxicity import drop_toxic, fit_from_labels, fit_toxicity, score_toxicity
 from lakemart.runtime import small_table
 from tests.llm.corpus import by_id, documents, sorted_rows, with_clashing_columns, words
@@ -65,6 +65,27 @@ def test_without_confirmed_texts_nothing_is_toxic(spark, texts):
     assert drop_toxic(docs, model).count() == len(texts)
 
 
+@pytest.mark.parametrize("labelled", [[(0, 1)], [(0, 1), (1, 1), (2, 0)]])
+def test_a_high_prior_alone_makes_no_text_toxic(spark, labelled):
+    docs = documents(spark, ["a", "b", "c", "", None])
+    model = fit_from_labels(docs, small_table(spark, labelled, "doc_id long, toxic int"))
+    assert drop_toxic(docs, model).count() == 5
+
+
+def test_labels_that_only_confirm_leave_clean_texts_alone(spark):
+    docs = documents(spark, corpus(5, 500))
+    labels = ids(spark, range(0, 500, 10)).withColumn("toxic", F.lit(1))
+    kept = {row.doc_id for row in drop_toxic(docs, fit_from_labels(docs, labels)).collect()}
+    toxic = set(range(0, 500, 5))
+    assert len(kept - toxic) == 400 and len(kept & toxic) <= 10
+
+
+def test_the_prior_comes_from_a_frequent_telling_feature_and_not_from_a_rare_one():
+    held, expected = np.array([100, 60, 2]), np.array([99.0, 9.0, 0.02])
+    assert estimate_prior(held, expected, 100) == pytest.approx(0.15)
+    assert estimate_prior(held[::2], expected[::2], 100) is None
+
+
 def test_a_negative_risk_estimate_turns_the_descent_around():
     positives = Examples(1, np.array([0]), np.array([0]), np.array([1.0]))
     unlabelled = Examples(4, np.array([0]), np.array([1]), np.array([1.0]))
