@@ -4,6 +4,7 @@ Moderation confirms some toxic documents but never certifies clean ones, so no n
 The features are the words and word beginnings that the confirmed documents hold far more often
 than the corpus. The whole corpus is dealt into shards, each of which trains a classifier against
 the confirmed documents with the non-negative risk of `pu_learning`, and the model is their mean.
+Equal texts count once throughout, or the copies of a toxic text would make its words look common.
 """
 
 import math
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.llm.batches import (
@@ -26,7 +27,7 @@ from lakemart.llm.batches import (
     split_words,
     to_lists,
 )
-from lakemart.llm.execution import intermediate_tables, unused_name
+from lakemart.llm.execution import Store, broadcast_if_small, intermediate_tables, unused_name
 from lakemart.llm.pu_learning import Examples, estimate_prior, train, untrained
 from lakemart.runtime import spread
 
@@ -67,41 +68,46 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all of `docs`, of which the share `prior` is toxic, and the `confirmed` ids.
 
-    At most `max_confirmed` confirmed documents are used, chosen by a hash of the id, and equal
-    texts among them count once. Confirmed ids that are null, repeated or unknown do no harm. A null
+    Equal texts count once: in the corpus, among the confirmed documents and in the share `prior`.
+    At most `max_confirmed` distinct confirmed texts are used, chosen by a hash of the least id that
+    each is confirmed under. Confirmed ids that are null, repeated or unknown do no harm. A null
     text counts as empty. With nothing to learn from, every text gets the score `prior`, held below
     a half: only its words can make a text toxic. Without a `prior`, it is estimated from how much
     commoner the most telling word is in the confirmed texts than in all.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The share of toxic documents must lie strictly between 0 and 1")
-    texts = spread(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
-    known = confirmed.select(F.col(id_column).alias("id")).intersect(docs.select(id_column))
-    sample = known.dropna().orderBy(F.xxhash64("id")).limit(max_confirmed)
+    rows = docs.select(F.col(id_column).alias("id"), _or_empty(text_column).alias("text"))
+    texts = spread(rows)
 
     with intermediate_tables(docs.sparkSession, "toxicity") as store:
-        by_id = texts.join(F.broadcast(sample), "id").groupBy("id").agg(F.max("text").alias("text"))
+        digests = store(rows.select("id", F.xxhash64("text").alias("digest")))
+        known = digests.join(confirmed.select(F.col(id_column).alias("id")), "id", "left_semi")
+        firsts = known.groupBy("digest").agg(F.min("id").alias("id")).select("id").distinct()
+        sample = firsts.orderBy(F.xxhash64("id")).limit(max_confirmed)
+        by_id = rows.join(F.broadcast(sample), "id").groupBy("id").agg(F.max("text").alias("text"))
         positives = store(by_id.select("text").distinct())
-        documents, examples_known = docs.count(), positives.count()
+        corpus = _distinct_texts(store, texts, digests)
+        documents, examples_known = digests.select("digest").distinct().count(), positives.count()
         candidates, held = _commonest_features(positives, max_features * _CANDIDATES_PER_FEATURE)
-        expected = _corpus_frequencies(texts, candidates) * examples_known / max(documents, 1)
+        expected = _corpus_frequencies(corpus, candidates) * examples_known / max(documents, 1)
         prior = prior or estimate_prior(held, expected, examples_known) or USUAL_PRIOR
         chosen, scales = _weigh_evidence(held, expected, prior, max_features)
         features = candidates[chosen]
         if not len(features):
             return ToxicityModel(features, untrained(0, prior))
         examples = _examples(_vectors(positives, features).toArrow())
-    shared = docs.sparkSession.sparkContext.broadcast(vars(examples))
+        shared = docs.sparkSession.sparkContext.broadcast(vars(examples))
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        parameters = train(Examples(**shared.value), _examples(shard), prior, scales)
-        return pa.table({"slot": np.arange(len(parameters)), "value": parameters})
+        def train_shard(shard: pa.Table) -> pa.Table:
+            parameters = train(Examples(**shared.value), _examples(shard), prior, scales)
+            return pa.table({"slot": np.arange(len(parameters)), "value": parameters})
 
-    shards = math.ceil(documents / _SHARD_DOCUMENTS)
-    dealt = texts.select(F.pmod(F.xxhash64("id", "text"), F.lit(shards)).alias("shard"), "text")
-    by_shard = _vectors(dealt, features).groupBy("shard")
-    trained = by_shard.applyInArrow(train_shard, "slot long, value double")
-    mean = trained.groupBy("slot").agg(F.avg("value").alias("value")).toArrow().sort_by("slot")
+        shards = math.ceil(documents / _SHARD_DOCUMENTS)
+        dealt = corpus.select(F.pmod(F.xxhash64("text"), F.lit(shards)).alias("shard"), "text")
+        by_shard = _vectors(dealt, features).groupBy("shard")
+        trained = by_shard.applyInArrow(train_shard, "slot long, value double")
+        mean = trained.groupBy("slot").agg(F.avg("value").alias("value")).toArrow().sort_by("slot")
     return ToxicityModel(features, np.asarray(mean["value"]))
 
 
@@ -110,9 +116,12 @@ def fit_from_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     The rows with 1 are the confirmed ones. Those with 0 only help to estimate the prior, which is
     smoothed towards `USUAL_PRIOR`. Labels without any 0 are a list of confirmations rather than a
-    sample, so the prior is then estimated from the texts.
+    sample, so the prior is then estimated from the texts. Equal texts count once, as toxic if any
+    of them is labelled so.
     """
-    reviewed = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
+    digests = docs.select("doc_id", F.xxhash64(_or_empty("text")).alias("digest"))
+    labelled = labels.select("doc_id", "toxic").join(digests, "doc_id")
+    reviewed = labelled.groupBy("digest").agg(F.max("toxic").alias("toxic"))
     toxic, total = reviewed.agg(F.count_if(F.col("toxic") == 1), F.count("toxic")).first()
     prior = (toxic + USUAL_PRIOR) / (total + 1) if toxic < total else None
     return fit_toxicity(docs, labels.where("toxic = 1"), prior)
@@ -144,6 +153,18 @@ def drop_toxic(
     return scored.where(F.col(score) < threshold).drop(score)
 
 
+def _or_empty(text_column: str) -> Column:
+    return F.coalesce(F.col(text_column), F.lit(""))
+
+
+def _distinct_texts(store: Store, texts: DataFrame, digests: DataFrame) -> DataFrame:
+    """Each `text` once. Only the texts whose digest repeats need to be compared."""
+    repeated = store(digests.groupBy("digest").count().where("count > 1").select("digest"))
+    repeated, same = broadcast_if_small(repeated), F.xxhash64("text") == F.col("digest")
+    copied = store(texts.join(repeated, same, "left_semi").select("text").distinct())
+    return texts.join(repeated, same, "left_anti").select("text").union(copied)
+
+
 def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The feature hashes of each distinct word, and each occurrence's word and text."""
     encoded = texts.fill_null("").cast(pa.binary()).to_pylist()

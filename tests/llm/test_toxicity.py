@@ -47,6 +47,28 @@ def test_the_bound_on_confirmed_texts_still_learns(spark):
     assert 95 <= 500 - drop_toxic(docs, model).count() <= 105
 
 
+@pytest.mark.parametrize("least_label", [0, 1])
+def test_copies_of_a_toxic_text_in_a_third_of_the_rows_change_nothing(spark, least_label):
+    # "snarv" is one more insult made up for the test.
+    texts = corpus(6, 500) + [f"w{number} snarv w1 snarv snarv" for number in range(20)]
+    models = []
+    for copies in (0, 260):
+        docs = documents(spark, texts + [texts[500]] * copies)
+        labels = [(n, int(n % 5 == 0 or n >= 500)) for n in range(0, len(texts) + copies, 2)]
+        labels = small_table(spark, labels, "doc_id long, toxic int")
+        models.append(fit_from_labels(docs, labels.where(F.col("toxic") >= least_label)))
+        assert drop_toxic(docs, models[-1]).where("doc_id >= 500").count() == 0
+    np.testing.assert_array_equal(models[0].features, models[1].features)
+
+
+def test_copies_do_not_use_up_the_bound_on_confirmed_texts(spark):
+    texts = corpus(3, 500)
+    docs = documents(spark, texts + [texts[0]] * 5_000)
+    confirmed = ids(spark, [*range(0, 500, 5), *range(500, 5_500)])
+    model = fit_toxicity(docs, confirmed, prior=0.2, max_confirmed=30)
+    assert 395 <= drop_toxic(docs, model).count() <= 405
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     clean = " ".join(words(Random(4), 100_000, vocabulary=400))
     kept = [(None, None), (1, ""), (1, ""), (2, "?!"), (3, clean)]
