@@ -32,12 +32,10 @@ from lakemart.llm.pu_learning import Examples, estimate_prior, train, untrained
 from lakemart.runtime import spread
 
 MAX_CONFIRMED = 20_000
-MAX_FEATURES = 4_000
 THRESHOLD = 0.5
 # The share of toxic documents that is assumed where neither labels nor words tell it.
 USUAL_PRIOR = 0.1
 
-_CANDIDATES_PER_FEATURE = 25
 _BEGINNINGS = (4, 5)
 # The least log-likelihood ratio and the least enrichment that make a word a feature.
 _MIN_EVIDENCE, _MIN_ENRICHMENT = 1.5, 0.1
@@ -62,7 +60,6 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float | None = None,
     max_confirmed: int = MAX_CONFIRMED,
-    max_features: int = MAX_FEATURES,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:
@@ -74,6 +71,9 @@ def fit_toxicity(
     text counts as empty. With nothing to learn from, every text gets the score `prior`, held below
     a half: only its words can make a text toxic. Without a `prior`, it is estimated from how much
     commoner the most telling word is in the confirmed texts than in all.
+
+    Every word and beginning that two confirmed texts hold is weighed, and all with enough evidence
+    become features. So only the vocabulary of the confirmed texts bounds the model's size.
     """
     if prior is not None and not 0 < prior < 1:
         raise ValueError("The share of toxic documents must lie strictly between 0 and 1")
@@ -89,10 +89,10 @@ def fit_toxicity(
         positives = store(by_id.select("text").distinct())
         corpus = _distinct_texts(store, texts, digests)
         documents, examples_known = digests.select("digest").distinct().count(), positives.count()
-        candidates, held = _commonest_features(positives, max_features * _CANDIDATES_PER_FEATURE)
-        expected = _corpus_frequencies(corpus, candidates) * examples_known / max(documents, 1)
+        share = examples_known / max(documents, 1)
+        candidates, held, expected = _enriched_features(store, positives, corpus, share)
         prior = prior or estimate_prior(held, expected, examples_known) or USUAL_PRIOR
-        chosen, scales = _weigh_evidence(held, expected, prior, max_features)
+        chosen, scales = _weigh_evidence(held, expected, prior)
         features = candidates[chosen]
         if not len(features):
             return ToxicityModel(features, untrained(0, prior))
@@ -181,15 +181,20 @@ def _word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _vectorise(texts: pa.Array, features: np.ndarray) -> Examples:
     """The rate of each of the sorted `features` in each text, in the order of the texts."""
-    hashes, codes, owners = _word_features(texts)
+    return _rates(len(texts), *_word_features(texts), features)
+
+
+def _rates(
+    count: int, hashes: np.ndarray, codes: np.ndarray, owners: np.ndarray, features: np.ndarray
+) -> Examples:
     slots = locate(features, hashes)
     telling = (slots >= 0).any(axis=1)[codes]
     slots, width = slots[codes[telling]], max(len(features), 1)
     cells = (owners[telling, None].astype(np.int64) * width + slots)[slots >= 0]
     cells, counts = np.unique(cells, return_counts=True)
     rows, columns = np.divmod(cells, width)
-    lengths = np.bincount(owners, minlength=len(texts))
-    return Examples(len(texts), rows, columns, counts / (1 + lengths[rows] / _RATE_WORDS))
+    lengths = np.bincount(owners, minlength=count)
+    return Examples(count, rows, columns, counts / (1 + lengths[rows] / _RATE_WORDS))
 
 
 def _vectors(texts: DataFrame, features: np.ndarray) -> DataFrame:
@@ -216,45 +221,40 @@ def _examples(vectors: pa.Table) -> Examples:
 def _held_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each block of texts, all its features and how many of the texts hold each."""
     for block in blocks(batches, "text", _BLOCK_BYTES):
-        features = np.unique(_word_features(block["text"])[0])
-        held = np.bincount(_vectorise(block["text"], features).columns, minlength=len(features))
+        hashes, codes, owners = _word_features(block["text"])
+        features = np.unique(hashes)
+        columns = _rates(len(block), hashes, codes, owners, features).columns
+        held = np.bincount(columns, minlength=len(features))
         yield pa.record_batch({"feature": features, "held": held})
 
 
-def _corpus_frequencies(texts: DataFrame, features: np.ndarray) -> np.ndarray:
-    """How many of all texts hold each of the sorted `features`."""
-    if not len(features):
-        return np.empty(0)
+def _enriched_features(
+    store: Store, positives: DataFrame, corpus: DataFrame, share: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted features that more confirmed texts hold than would by chance, and both numbers.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(features), np.int64)
-        for block in blocks(batches, "text", _BLOCK_BYTES):
-            held += np.bincount(_vectorise(block["text"], features).columns, minlength=len(held))
-        yield pa.record_batch({"slot": np.flatnonzero(held), "held": held[held > 0]})
-
-    counted = texts.select("text").mapInArrow(count, "slot long, held long")
-    totals = counted.groupBy("slot").agg(F.sum("held").alias("held")).toArrow()
-    return np.bincount(totals["slot"], totals["held"], len(features))
+    The confirmed texts are the part `share` of the corpus, and two at least must hold a feature.
+    """
 
+    def counted(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(_held_features, "feature long, held long")
 
-def _commonest_features(positives: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted features that most confirmed texts hold, two at least, and how many hold each."""
-    counted = positives.mapInArrow(_held_features, "feature long, held long")
-    totals = counted.groupBy("feature").agg(F.sum("held").alias("held")).where("held > 1")
-    commonest = totals.orderBy(F.desc("held"), "feature").limit(limit).toArrow().sort_by("feature")
-    return np.asarray(commonest["feature"]), np.asarray(commonest["held"])
+    totals = counted(positives).groupBy("feature").agg(F.sum("held").alias("confirmed"))
+    both = counted(corpus).join(broadcast_if_small(store(totals.where("confirmed > 1"))), "feature")
+    counts = both.groupBy("feature", "confirmed").agg((F.sum("held") * share).alias("expected"))
+    enriched = counts.where("confirmed > expected").toArrow().sort_by("feature")
+    return tuple(np.asarray(column) for column in enriched.columns)
 
 
 def _weigh_evidence(
-    held: np.ndarray, expected: np.ndarray, prior: float, limit: int
+    held: np.ndarray, expected: np.ndarray, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the features with the best evidence of toxicity, and how far each is trusted.
+    """The places of the features with enough evidence of toxicity, and how far each is trusted.
 
     The evidence compares how many confirmed texts hold a feature with how many would by chance.
     """
     evidence = held * np.log(held / expected) - held + expected
     # 0 for a feature that says nothing, and 1 for one that only toxic texts hold.
     enrichment = (held / expected - 1) * prior / (1 - prior)
-    eligible = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (enrichment >= _MIN_ENRICHMENT))
-    chosen = np.sort(eligible[np.argsort(-evidence[eligible], kind="stable")[:limit]])
+    chosen = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (enrichment >= _MIN_ENRICHMENT))
     return chosen, np.sqrt(evidence[chosen] / evidence[chosen].max(initial=1))

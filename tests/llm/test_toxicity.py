@@ -69,6 +69,15 @@ def test_copies_do_not_use_up_the_bound_on_confirmed_texts(spark):
     assert 395 <= drop_toxic(docs, model).count() <= 405
 
 
+def test_a_rare_spelling_is_learnt_behind_any_number_of_commoner_words(spark):
+    # "gr0lk" is a disguised insult made up for the test.
+    commoner = " ".join(f"long{number}" for number in range(101_000))
+    added = [f"{commoner} w{number}" for number in range(3)] + ["gr0lk " * 5, "gr0lk " * 6]
+    docs = documents(spark, corpus(7, 500) + added)
+    model = fit_toxicity(docs, ids(spark, [*range(0, 500, 20), *range(500, 505)]), prior=0.2)
+    assert drop_toxic(docs, model).where("doc_id >= 503").count() == 0
+
+
 def test_odd_rows_are_scored_by_their_whole_text_alone(spark, model):
     clean = " ".join(words(Random(4), 100_000, vocabulary=400))
     kept = [(None, None), (1, ""), (1, ""), (2, "?!"), (3, clean)]
