@@ -248,6 +248,14 @@ def test_few_kinds_of_customers_get_as_many_segments_as_they_fill(spark, table,
     assert len(bag(segment_customers(customers, table), "segment")) == min(kinds, 5)
 
 
+@pytest.mark.parametrize("other_baskets", [10, 60])
+def test_a_rule_that_chance_could_explain_still_breaks_a_tie(spark, table, other_baskets):
+    baskets = [[1]] * other_baskets + [[1, 3]] * 3 + [[2]] * 3
+    rows = ({"customer_id": n, "product_id": p} for n, basket in enumerate(baskets) for p in basket)
+    offers = recommend(sales(spark, *rows), CUTOFF, table)
+    assert offers.where("customer_id = 0 AND place = 1").first().product_id == 3
+
+
 @pytest.mark.parametrize("other_baskets", [10, 60])
 def test_a_weak_rule_still_breaks_a_tie_in_popularity(spark, table, other_baskets):
     baskets = [[1]] * other_baskets + [[1, 3]] * 5 + [[2]] * 5 + [[9]] * 1000
