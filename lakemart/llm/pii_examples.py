@@ -64,6 +64,9 @@ _FORMATS = {
         "{credential}=<{code}>",
         "{credential}: <{code}>",
         "password: <{word}####>",
+        "{password}: <{word}{word}>",
+        '{credential} = "<{letters}>"',
+        "{credential}=<{letters}>",
     ),
 }
 _LOOK_ALIKES = (
@@ -99,12 +102,16 @@ _LOOK_ALIKES = (
     "the name of {Word}",
     "dear {word}. {Word}",
     "a dot {word}",
+    "the {credential} {word} {word}",
+    "{credential}, {word} {word}",
+    "{password} {word}. {Word}",
 )
 _CHOICES = {
     "domain": ("com", "org", "net", "edu", "de", "fr", "es"),
     "title": ("Mr", "Mrs", "Ms", "Dr", "Prof"),
     "street": ("Street", "St", "Road", "Rd", "Avenue", "Ave", "Lane", "Drive", "Boulevard"),
     "credential": ("token", "key", "api_key", "secret", "password"),
+    "password": ("password", "passwd", "pwd", "passphrase"),
 }
 _COMMON_WORDS = ("the", "of", "and", "to", "in", "at", "is", "a", "de", "la", "der", "und", "|")
 _ENDINGS = ("",) * 12 + (".", ".", ",", ",", "!", "!!", ";", ":", "?", "**")
@@ -163,6 +170,8 @@ def _fill(random: Random, slot: str | None) -> str:
             return run_of(digits + "abcdef", 32, 64)
         case "code":
             return run_of(ascii_letters + digits, 15, 40) + random.choice(digits)
+        case "letters":
+            return run_of(ascii_letters, 6, 40)
         case _ if slot in _CHOICES:
             return random.choice(_CHOICES[slot])
     body = run_of(digits, 15, 15)

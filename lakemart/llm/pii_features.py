@@ -13,14 +13,20 @@ BUCKETS = 1 << 18
 
 # Words that may come before a person's name.
 NAME_CUES = ("mr", "mrs", "ms", "dr", "prof", "dear", "name", "signed", "regards")
+# Words that may come before a credential.
+SECRET_CUES = ("password", "passwd", "pwd", "passphrase", "secret", "token", "key", "apikey")
 # Every line with an anchor matches this, so other lines need no tokens.
-MAY_HOLD_ANCHOR = rf"(?i)[0-9@]|(^|[^a-z])(dot|{'|'.join(NAME_CUES)})([^a-z]|$)"
+MAY_HOLD_ANCHOR = rf"(?i)[0-9@]|(^|[^a-z])(dot|{'|'.join(NAME_CUES + SECRET_CUES)})([^a-z]|$)"
 
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _CONTEXT = 3
+# In `"password": "value"`, the value is the fourth token after the cue.
+_SECRET_REACH = 4
 _BASE = 0x9E3779B97F4A7C15
 _DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
-_ATTRIBUTES = "word shape kind digits letters at over_255 luhn shifted_luhn anchor cue title"
+_ATTRIBUTES = (
+    "word shape kind digits letters at over_255 luhn shifted_luhn anchor cue secret_cue title"
+)
 _DESCRIPTION = np.dtype([(name, np.int64) for name in _ATTRIBUTES.split()])
 
 
@@ -55,6 +61,7 @@ def _describe(token: str) -> tuple:
         luhn_sum(digits + "0"),
         bool(digits) or lower in ("@", "dot"),
         lower in NAME_CUES,
+        lower in SECRET_CUES,
         shape == "Word",
     )
 
@@ -63,7 +70,8 @@ class Tokens:
     """The tokens of many lines as one sequence, with empty tokens between the lines.
 
     A candidate span has at most `MAX_TOKENS` tokens of one line, and among them an anchor: a digit,
-    an at sign, a spelt-out dot, or a capitalised word shortly after one of the `NAME_CUES`.
+    an at sign, a spelt-out dot, a capitalised word shortly after one of the `NAME_CUES`, or any
+    word shortly after one of the `SECRET_CUES`.
     """
 
     def __init__(self, lines: Iterable[str]):
@@ -78,9 +86,13 @@ class Tokens:
         self._glued = (self.start == np.roll(self.end, 1)) & (self.start > 0)
 
         cued = sum(np.roll(token["cue"], distance) for distance in range(1, _CONTEXT + 1))
+        secret_cued = sum(
+            np.roll(token["secret_cue"], distance) * (np.roll(self.line, distance) == self.line)
+            for distance in range(1, _SECRET_REACH + 1)
+        )
         counted = {name: token[name] for name in ("digits", "letters", "at", "over_255")}
         counted |= {"gap": self.line < 0, "glued": self._glued}
-        counted["anchor"] = token["anchor"] + token["title"] * cued
+        counted["anchor"] = token["anchor"] + token["title"] * cued + token["letters"] * secret_cued
         self._before = {name: offsets_of(values) for name, values in counted.items()}
         # A token's share of a Luhn sum depends on whether an even number of digits follows it.
         parity = self._before["digits"][1:] % 2

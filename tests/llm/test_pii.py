@@ -74,6 +74,20 @@ def test_the_model_adds_what_patterns_miss_and_leaves_look_alikes(spark, model):
     assert by_id(found.select("text", redacted("text", "pii"))) == cases
 
 
+def test_credentials_of_letters_only_are_found_after_their_cue(spark, model):
+    # These credentials are made up for the test.
+    cases = {
+        "password: correcthorse": "password: [SECRET]",
+        "first\nmy Passphrase: batterystaple, thanks": "first\nmy Passphrase: [SECRET], thanks",
+        'set api_key = "QwErTyUiOpAsDfGh" first': 'set api_key = "[SECRET]" first',
+        "DB_PASSWORD=opensesame": "DB_PASSWORD=[SECRET]",
+    }
+    clean = ["the key to the door", "I forgot my password again", "a secret, she said"]
+    cases |= {text: text for text in clean}
+    found = find_pii(documents(spark, list(cases)), model)
+    assert by_id(found.select("text", redacted("text", "pii"))) == cases
+
+
 def test_long_texts_odd_rows_and_empty_tables(spark, model):
     long = "a" * 500_000 + " " + "7" * 500_000 + " 1" * 20_000 + " x@y.zz"
     rows = [(None, long), (1, "x@y.zz"), (1, "x@y.zz")]
