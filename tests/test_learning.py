@@ -14,7 +14,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.learning import queries
+from lakemart.learning import queries, recommendations
 from lakemart.learning.anomalies import score_sales
 from lakemart.learning.churn import churn_scores
 from lakemart.learning.demand import forecast_demand
@@ -262,3 +262,18 @@ def test_a_weak_rule_still_breaks_a_tie_in_popularity(spark, table, other_basket
     rows = ({"customer_id": n, "product_id": p} for n, basket in enumerate(baskets) for p in basket)
     offers = recommend(sales(spark, *rows), CUTOFF, table)
     assert offers.where("customer_id = 0 AND place = 2").first().product_id == 3
+
+
+def test_offers_are_the_same_however_few_rules_are_followed_first(spark, table, monkeypatch):
+    chance, weights = random.Random(3), [8] * 3 + [1] * 37
+    rows = [
+        {"customer_id": customer, "salesperson_id": visit, "product_id": product}
+        for customer in range(400)
+        for visit in range(25 if customer < 3 else 1)
+        for product in chance.choices(range(40), weights, k=chance.randint(1, 6))
+    ]
+    offers = []
+    for followed in (40, 2, 0):
+        monkeypatch.setattr(recommendations, "LEADING_RULES", followed)
+        offers.append(bag(recommend(sales(spark, *rows), CUTOFF, table, places=4)))
+    assert offers[0] == offers[1] == offers[2]
