@@ -6,6 +6,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from lakemart import runtime
 from lakemart.cli import named_queries
 from lakemart.operators import key_set
 from lakemart.operators.joins import lookup, star_join, weighted_star_join
@@ -128,3 +129,25 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def executed_plan(rows) -> str:
+    return final_plan(rows).partition("Initial Plan")[0]
+
+
+def assert_adds_up_only_after_spreading(plan: str) -> None:
+    """Neither a sort nor an aggregation may share a task with the joins of the sales."""
+    above_joins = plan[: plan.index("Join")]
+    assert "SortMergeJoin" not in plan and above_joins.count("Exchange") == 1
+    assert "Aggregate" not in above_joins.partition("Exchange")[2]
+
+
+def test_the_salesperson_mart_takes_more_tasks_for_more_sales(
+    without_broadcasts, awkward_data, monkeypatch
+):
+    sold = without_broadcasts.read.parquet(f"{awkward_data}/salesfact.parquet").count()
+    tasks = 2 * without_broadcasts.sparkContext.defaultParallelism
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", max(sold // tasks, 1))
+    plan = executed_plan(QUERIES["salesperson_product_sales"](without_broadcasts, awkward_data))
+    assert_adds_up_only_after_spreading(plan)
+    assert int(re.search(r"NULLS LAST, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= min(tasks, sold)
