@@ -14,6 +14,8 @@ from lakemart.operators.marks import newer_than
 from lakemart.operators.periods import join_in_force
 from lakemart.operators.upsert import upsert
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
+from lakemart.sources.raw import RawTables
+from lakemart.warehouse.catalog import MART_VIEWS, publish_warehouse
 from tests.builders import day, final_plan, sales, values
 
 QUERIES = named_queries()
@@ -151,3 +153,12 @@ def test_the_salesperson_mart_takes_more_tasks_for_more_sales(
     plan = executed_plan(QUERIES["salesperson_product_sales"](without_broadcasts, awkward_data))
     assert_adds_up_only_after_spreading(plan)
     assert int(re.search(r"NULLS LAST, (\d+)\), REPARTITION_BY_NUM", plan)[1]) >= min(tasks, sold)
+
+
+def test_published_marts_add_up_only_after_spreading(without_broadcasts, awkward_data, warehouse):
+    publish_warehouse(RawTables(warehouse.spark, awkward_data), warehouse, "spread_marts", day(1))
+    for name in MART_VIEWS:
+        plan = executed_plan(without_broadcasts.table(f"spread_marts.{name}"))
+        above_joins = plan[: plan.index("Join")]
+        assert "Aggregate" not in above_joins.rpartition("Exchange")[2]
+        assert "ShuffledHashJoin [customer_id" in plan.replace("(skew=true)", "")
