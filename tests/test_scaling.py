@@ -162,3 +162,8 @@ def test_published_marts_add_up_only_after_spreading(without_broadcasts, awkward
         above_joins = plan[: plan.index("Join")]
         assert "Aggregate" not in above_joins.rpartition("Exchange")[2]
         assert "ShuffledHashJoin [customer_id" in plan.replace("(skew=true)", "")
+
+
+def test_the_customer_mart_is_added_up_and_sorted_in_one_shuffle(without_broadcasts, awkward_data):
+    mart = QUERIES["customer_monthly_purchases"](without_broadcasts, awkward_data)
+    assert_adds_up_only_after_spreading(executed_plan(mart))
