@@ -167,3 +167,8 @@ def test_published_marts_add_up_only_after_spreading(without_broadcasts, awkward
 def test_the_customer_mart_is_added_up_and_sorted_in_one_shuffle(without_broadcasts, awkward_data):
     mart = QUERIES["customer_monthly_purchases"](without_broadcasts, awkward_data)
     assert_adds_up_only_after_spreading(executed_plan(mart))
+
+
+def test_counting_the_mart_views_sorts_no_sales(without_broadcasts, awkward_data):
+    plan = executed_plan(QUERIES["materialize_view"](without_broadcasts, awkward_data))
+    assert "Sort" not in plan and plan.count("REPARTITION_BY_NUM") == 2
