@@ -13,10 +13,12 @@ from lakemart.operators.joins import lookup, star_join, weighted_star_join
 from lakemart.operators.marks import newer_than
 from lakemart.operators.periods import join_in_force
 from lakemart.operators.upsert import upsert
+from lakemart.plans.refresh import refresh
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from lakemart.sources.raw import RawTables
+from lakemart.sources.tables import TableFolder
 from lakemart.warehouse.catalog import MART_VIEWS, publish_warehouse
-from tests.builders import day, final_plan, sales, values
+from tests.builders import clean_star, day, final_plan, sales, values
 
 QUERIES = named_queries()
 
@@ -172,3 +174,9 @@ def test_the_customer_mart_is_added_up_and_sorted_in_one_shuffle(without_broadca
 def test_counting_the_mart_views_sorts_no_sales(without_broadcasts, awkward_data):
     plan = executed_plan(QUERIES["materialize_view"](without_broadcasts, awkward_data))
     assert "Sort" not in plan and plan.count("REPARTITION_BY_NUM") == 2
+
+
+def test_the_report_of_a_refresh_sorts_no_sales(without_broadcasts, tmp_path):
+    warehouse = TableFolder(without_broadcasts, str(tmp_path))
+    plan = executed_plan(refresh(clean_star(without_broadcasts), warehouse, day(1)))
+    assert "Sort" not in plan and plan.count("REPARTITION_BY_NUM") == 2
