@@ -14,6 +14,7 @@ from lakemart.warehouse.marts import (
     CUSTOMER_MART,
     PURCHASE_DIMENSIONS,
     PURCHASE_GRAIN,
+    in_ranges,
     member_names,
     named_sales,
 )
@@ -54,9 +55,13 @@ class StoredMart:
             changes = changes_since(fact, self._table.note("fact_version"))
         if changes is None:
             everything = fact.read().withColumn("sign", F.lit(1))
-            self._table.replace(_totals(_contributions(everything, dimensions)), **notes)
+            by_month = ["month_start", "customer_name", "product_name"]
+            sales = in_ranges(_monthly_sales(everything, dimensions), everything, by_month)
+            totals = _totals(_contributions(sales)).sortWithinPartitions(*by_month)
+            self._table.replace_arranged(totals, **notes)
         else:
-            differences = checkpointed(_totals(_contributions(changes, dimensions)))
+            sales = _monthly_sales(changes, dimensions).repartition(*_GROUP)
+            differences = checkpointed(_totals(_contributions(sales)))
             self._table.merge(differences, _GROUP_HASH, _added_up, **notes)
 
 
@@ -64,9 +69,13 @@ def _added_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
     return _totals(stored.unionByName(differences)).where(F.col("sales_rows") > 0)
 
 
-def _contributions(signed_sales: DataFrame, dimensions: Tables) -> DataFrame:
+def _monthly_sales(signed_sales: DataFrame, dimensions: Tables) -> DataFrame:
     sales = named_sales({**dimensions, FACT: signed_sales}, PURCHASE_DIMENSIONS)
-    return sales.withColumn("month_start", month_start("date")).selectExpr(
+    return sales.withColumn("month_start", month_start("date"))
+
+
+def _contributions(sales: DataFrame) -> DataFrame:
+    return sales.selectExpr(
         *_GROUP,
         "sign * weight AS sales_rows",
         "nvl2(quantity, sign * weight, 0) AS quantity_rows",

@@ -16,8 +16,11 @@ from lakemart.operators.upsert import upsert
 from lakemart.plans.refresh import refresh
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from lakemart.sources.raw import RawTables
-from lakemart.sources.tables import TableFolder
+from lakemart.sources.tables import Table, TableFolder
 from lakemart.warehouse.catalog import MART_VIEWS, publish_warehouse
+from lakemart.warehouse.fact import changes_since, upsert_fact
+from lakemart.warehouse.staging import staged_star
+from lakemart.warehouse.stored_mart import StoredMart
 from tests.builders import clean_star, day, final_plan, sales, values
 
 QUERIES = named_queries()
@@ -180,3 +183,30 @@ def test_the_report_of_a_refresh_sorts_no_sales(without_broadcasts, tmp_path):
     warehouse = TableFolder(without_broadcasts, str(tmp_path))
     plan = executed_plan(refresh(clean_star(without_broadcasts), warehouse, day(1)))
     assert "Sort" not in plan and plan.count("REPARTITION_BY_NUM") == 2
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows of every write to a stored table, as they were handed to Spark."""
+    frames, write = [], Table._write
+
+    def recording(table, base, rows, *others):
+        frames.append(rows)
+        return write(table, base, rows, *others)
+
+    monkeypatch.setattr(Table, "_write", recording)
+    return frames
+
+
+def test_a_stored_mart_is_added_up_and_split_in_one_shuffle(spark, warehouse, written):
+    raw, fact = clean_star(spark), warehouse.table("factsales")
+    upsert_fact(fact, raw["salesfact"])
+    StoredMart(warehouse).follow(fact, staged_star(raw))
+    assert_adds_up_only_after_spreading(executed_plan(written[-1]))
+
+
+def test_the_changes_of_an_upsert_are_found_without_a_shuffle(spark, table):
+    upsert_fact(table, sales(spark, {"quantity": 2}, {"sales_id": 2}, {"sales_id": None}))
+    upsert_fact(table, sales(spark, {"quantity": 5, "_synced_at": day(2)}))
+    changes = changes_since(table, 1).selectExpr("sign * quantity AS units")
+    assert values(changes, "units") == [-2, 5] and "Exchange" not in executed_plan(changes)
