@@ -11,6 +11,7 @@ from lakemart.cli import named_queries
 from lakemart.operators import key_set
 from lakemart.operators.joins import lookup, star_join, weighted_star_join
 from lakemart.operators.marks import newer_than
+from lakemart.operators.ordered import Ordered
 from lakemart.operators.periods import join_in_force
 from lakemart.operators.upsert import upsert
 from lakemart.plans.refresh import refresh
@@ -210,3 +211,12 @@ def test_the_changes_of_an_upsert_are_found_without_a_shuffle(spark, table):
     upsert_fact(table, sales(spark, {"quantity": 5, "_synced_at": day(2)}))
     changes = changes_since(table, 1).selectExpr("sign * quantity AS units")
     assert values(changes, "units") == [-2, 5] and "Exchange" not in executed_plan(changes)
+
+
+def test_numbering_a_mart_takes_more_tasks_for_more_sales(spark, awkward_data, monkeypatch):
+    asked, split = [], Ordered.split
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
+    monkeypatch.setattr(Ordered, "split", lambda *given: asked.extend(given[3:]) or split(*given))
+    numbers = values(QUERIES["sort_marts"](spark, awkward_data), "line_no")
+    assert numbers == list(range(1, len(numbers) + 1))
+    assert asked[0] * 20 >= RawTables(spark, awkward_data)["salesfact"].count()
