@@ -220,3 +220,8 @@ def test_numbering_a_mart_takes_more_tasks_for_more_sales(spark, awkward_data, m
     numbers = values(QUERIES["sort_marts"](spark, awkward_data), "line_no")
     assert numbers == list(range(1, len(numbers) + 1))
     assert asked[0] * 20 >= RawTables(spark, awkward_data)["salesfact"].count()
+
+
+def test_the_cube_sorts_no_sales(without_broadcasts, awkward_data):
+    plan = executed_plan(QUERIES["sales_cube"](without_broadcasts, awkward_data))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
