@@ -6,7 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import quoted
-from lakemart.runtime import fits_broadcast
+from lakemart.runtime import broadcast_threshold, fits_broadcast
+
+SMALL_DIMENSION_BYTES = 64 << 20
+# What a value takes in a hash table besides its own text.
+_FIELD_BYTES = 8
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +34,17 @@ def hashed(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else table.hint("shuffle_hash")
 
 
+def is_small_dimension(table: DataFrame) -> bool:
+    """Whether to broadcast it: Spark would, or its values measure under `SMALL_DIMENSION_BYTES`."""
+    if fits_broadcast(table):
+        return True
+    if broadcast_threshold(table.sparkSession) < 0:
+        return False
+    texts = (f"zeroifnull(octet_length(string({quoted(name)})))" for name in table.columns)
+    row_bytes = " + ".join(f"{text} + {_FIELD_BYTES}" for text in texts)
+    return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) < SMALL_DIMENSION_BYTES
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -60,7 +75,8 @@ def star_join(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame
     A null or unknown key drops the row and a repeated dimension key multiplies it.
     """
     for key, dimension in dimensions.items():
-        fact = fact.join(dimension, key)
+        method = F.broadcast if is_small_dimension(dimension) else hashed
+        fact = fact.join(method(dimension), key)
     return fact
 
 

@@ -225,3 +225,8 @@ def test_numbering_a_mart_takes_more_tasks_for_more_sales(spark, awkward_data, m
 def test_the_cube_sorts_no_sales(without_broadcasts, awkward_data):
     plan = executed_plan(QUERIES["sales_cube"](without_broadcasts, awkward_data))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_star_join_sorts_no_sales(without_broadcasts, awkward_data):
+    plan = executed_plan(QUERIES["star_join_three_dims"](without_broadcasts, awkward_data))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
