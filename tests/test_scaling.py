@@ -230,3 +230,10 @@ def test_the_cube_sorts_no_sales(without_broadcasts, awkward_data):
 def test_a_star_join_sorts_no_sales(without_broadcasts, awkward_data):
     plan = executed_plan(QUERIES["star_join_three_dims"](without_broadcasts, awkward_data))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_small_dimensions_widen_the_sales_after_their_shuffle(spark, awkward_data, written):
+    QUERIES["star_join_four_dims"](spark, awkward_data)
+    plan = executed_plan(written[-1])
+    above, below = re.split(r"Exchange \w+partitioning", plan)
+    assert above.count("BroadcastHashJoin") == 4 and "Join" not in below
