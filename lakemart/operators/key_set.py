@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.columns import column
-from lakemart.operators.joins import lookup
+from lakemart.operators.joins import hashed, lookup
 from lakemart.runtime import checkpointed
 
 BROADCAST_BYTES = 32 << 20
@@ -26,7 +26,7 @@ class KeySet:
         weight = f"sum(octet_length(string(_key)) + {_ENTRY_BYTES})"
         size, *bounds = keys.selectExpr(weight, "string(min(_key))", "string(max(_key))").first()
         self.is_small = (size or 0) < BROADCAST_BYTES
-        self._keys = F.broadcast(keys) if self.is_small else keys.distinct()
+        self._keys = F.broadcast(keys) if self.is_small else hashed(keys.distinct())
         self._distinct = F.broadcast(keys.distinct()) if self.is_small else self._keys
         self._bounds = [F.lit(bound).cast(keys.schema[0].dataType) for bound in bounds]
 

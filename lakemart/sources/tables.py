@@ -260,7 +260,7 @@ class Table:
         rows = keys.others(touched)
         if not keys.is_small and not self._cluster_by:
             # The join scatters the rows. Back in their old order, they keep later merges small.
-            place = F.struct("_metadata.file_name", "_metadata.row_index")
+            place = F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index")
             rows = keys.others(touched.withColumn("_place", place))
             rows = rows.repartitionByRange(*base.split_by, "_place").drop("_place")
         if replacement:

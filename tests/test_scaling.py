@@ -237,3 +237,9 @@ def test_small_dimensions_widen_the_sales_after_their_shuffle(spark, awkward_dat
     plan = executed_plan(written[-1])
     above, below = re.split(r"Exchange \w+partitioning", plan)
     assert above.count("BroadcastHashJoin") == 4 and "Join" not in below
+
+
+def test_an_upsert_of_many_keys_does_not_sort_the_target(without_broadcasts, monkeypatch):
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", 100)
+    target, batch = without_broadcasts.range(1000).repartition(3), without_broadcasts.range(100)
+    assert "Sort" not in executed_plan(upsert(target, batch, "id"))
