@@ -114,3 +114,16 @@ def test_eras_do_not_change_which_period_is_in_force(spark):
     expected = Counter(zip([None, *days], [None, None, None, *"abbbbcc"]))
     for eras in ([], days, [days[3], days[3], days[5]]):
         assert bag(join_in_force(rows, periods, "id", "day", eras), "day", "state") == expected
+
+
+@pytest.mark.parametrize("listed", [3, 100])
+def test_pairs_are_exact_whether_or_not_baskets_fit_a_list(spark, monkeypatch, listed):
+    monkeypatch.setattr("lakemart.operators.itemsets.LISTED_BASKET", listed)
+    chance = random.Random(1)
+    baskets = [chance.sample(range(-3, 9), chance.choice([1, 2, 3, 6])) for _ in range(40)]
+    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
+    rows = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2 + [None]]
+    table = small_table(spark, rows, "basket int, product bigint")
+    found = Baskets(table, ["basket"], "product").frequent_pairs(3).collect()
+    expected = [(list(pair), count) for pair, count in pairs.items() if count >= 3]
+    assert sorted(map(tuple, found)) == sorted(expected)
