@@ -25,15 +25,16 @@ def sales_as_of_their_day(raw: Tables) -> DataFrame:
     eras = era_starts(feeds.values())
     sales = raw[RAW_SALES].select(*SALE_COLUMNS)
     for dimension, attributes in _HISTORIC_ATTRIBUTES.items():
-        states = daily_states(feeds[dimension], dimension.key, attributes)
+        # Plain columns weigh less than a struct in the shuffles of the joins that follow.
+        states = daily_states(feeds[dimension], dimension.key, attributes).dropna(subset="state")
+        states = states.select("*", "state.*", F.lit(1).alias(dimension.name)).drop("state")
         sales = join_in_force(sales, states, dimension.key, "date", eras)
-        sales = sales.withColumnRenamed("state", dimension.name)
     return sales.select(
         *SALE_COLUMNS,
-        "customer.country",
-        "product.category",
-        F.col("product.price").alias("list_price"),
-        "salesperson.region",
+        "country",
+        "category",
+        F.col("price").alias("list_price"),
+        "region",
         sum(F.isnotnull(d.name).cast("int") for d in feeds).alias("states_found"),
     )
 

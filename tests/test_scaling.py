@@ -243,3 +243,8 @@ def test_an_upsert_of_many_keys_does_not_sort_the_target(without_broadcasts, mon
     monkeypatch.setattr(key_set, "BROADCAST_BYTES", 100)
     target, batch = without_broadcasts.range(1000).repartition(3), without_broadcasts.range(100)
     assert "Sort" not in executed_plan(upsert(target, batch, "id"))
+
+
+def test_sales_carry_no_structs_between_their_joins_in_time(without_broadcasts, awkward_data):
+    plan = executed_plan(QUERIES["point_in_time_sales"](without_broadcasts, awkward_data))
+    assert not re.search(r"Project \[sales_id.*state#", plan)
