@@ -101,7 +101,7 @@ def count_matches(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     for key, parent in parents.items():
         matches = f"{key}_matches"
         counted = parent.groupBy(key).agg(F.count("*").alias(matches))
-        rows = lookup(rows, counted, [key], "left").fillna(0, [matches])
+        rows = lookup(rows, hashed(counted), [key], "left").fillna(0, [matches])
     return rows
 
 

@@ -248,3 +248,8 @@ def test_an_upsert_of_many_keys_does_not_sort_the_target(without_broadcasts, mon
 def test_sales_carry_no_structs_between_their_joins_in_time(without_broadcasts, awkward_data):
     plan = executed_plan(QUERIES["point_in_time_sales"](without_broadcasts, awkward_data))
     assert not re.search(r"Project \[sales_id.*state#", plan)
+
+
+def test_counting_matches_sorts_no_sales(without_broadcasts, awkward_data):
+    plan = executed_plan(QUERIES["mart_reconciliation"](without_broadcasts, awkward_data))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
