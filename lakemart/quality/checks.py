@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.columns import quoted
 from lakemart.operators.joins import lookup, union_all
 from lakemart.operators.key_set import KeySet
-from lakemart.runtime import checkpointed, small_table
+from lakemart.runtime import checkpointed, small_table, tasks_for
 from lakemart.star import Tables
 
 
@@ -39,8 +39,14 @@ class Unique:
     column: str
 
     def bad_values(self, tables: Tables) -> DataFrame:
-        """The repeated values and their `occurrences`."""
-        counts = _values(tables[self.table], self.column).groupBy("value").count()
+        """The repeated values and their `occurrences`.
+
+        Nearly all values of a key differ, so counting them ahead of the shuffle would only fill
+        memory. They are dealt to as many tasks as keep each one's counts few.
+        """
+        rows = tables[self.table]
+        values = _values(rows, self.column).repartition(tasks_for(rows), "value")
+        counts = values.groupBy("value").count()
         return counts.where("count > 1").toDF(self.column, "occurrences")
 
 
@@ -82,7 +88,7 @@ def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its failures and status. A failing check doesn't stop the others.
 
     A table's null checks share one scan, which skips the Parquet data that has no nulls. The
-    other checks count values before any shuffle, so a hot key travels as one row.
+    relationship checks count values before any shuffle, so a hot key travels as one row.
     """
     null_tests, findings = defaultdict(dict), []
     for number, check in enumerate(checks):

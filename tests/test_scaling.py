@@ -15,6 +15,7 @@ from lakemart.operators.ordered import Ordered
 from lakemart.operators.periods import join_in_force
 from lakemart.operators.upsert import upsert
 from lakemart.plans.refresh import refresh
+from lakemart.quality.checks import Unique
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import Table, TableFolder
@@ -22,7 +23,7 @@ from lakemart.warehouse.catalog import MART_VIEWS, publish_warehouse
 from lakemart.warehouse.fact import changes_since, upsert_fact
 from lakemart.warehouse.staging import staged_star
 from lakemart.warehouse.stored_mart import StoredMart
-from tests.builders import clean_star, day, final_plan, sales, values
+from tests.builders import bag, clean_star, day, final_plan, sales, values
 
 QUERIES = named_queries()
 
@@ -253,3 +254,23 @@ def test_sales_carry_no_structs_between_their_joins_in_time(without_broadcasts,
 def test_counting_matches_sorts_no_sales(without_broadcasts, awkward_data):
     plan = executed_plan(QUERIES["mart_reconciliation"](without_broadcasts, awkward_data))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_a_key_is_checked_by_more_tasks_for_more_rows(spark, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    keys = spark.range(10 * tasks).selectExpr("if(id < 2, NULL, greatest(id, 4)) AS key")
+    repeated = Unique("t", "key").bad_values({"t": keys})
+    _, shuffle_and_below = executed_plan(repeated).split("Exchange")
+    assert f", {tasks}), REPARTITION_BY_NUM" in shuffle_and_below
+    assert "Aggregate" not in shuffle_and_below and bag(repeated) == {(4, 3): 1}
+
+
+def test_the_fact_is_sorted_by_more_tasks_for_more_sales(spark, table, monkeypatch):
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    for run in (1, 2):
+        ids = range((run - 1) * 10 * tasks, run * 10 * tasks)
+        upsert_fact(table, sales(spark, *({"sales_id": n, "_synced_at": day(run)} for n in ids)))
+        assert len(table.read().inputFiles()) == run * tasks
+    assert values(table.read(), "sales_id") == list(range(20 * tasks))
