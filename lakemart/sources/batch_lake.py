@@ -1,7 +1,8 @@
 """The CSV lake that the extract jobs write: `<table>/<table>_<yyyyMMddHHmmss>/part-*.csv`.
 
 A batch is written under a hidden name and renamed when complete. A table consists of its newest
-snapshot and the increments after it, so that same rename retires all older batches.
+snapshot and the increments after it, so that same rename retires all older batches. The files of a
+large table are gzipped and end in `.csv.gz`.
 """
 
 import json

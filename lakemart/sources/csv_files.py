@@ -9,9 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lakemart.runtime import estimated_bytes
+
 # Quoted line breaks make a file unsplittable, so files stay small enough for one task each.
 RECORDS_PER_FILE = 1_000_000
+# Text takes several times the room of the stored rows, so only small tables stay uncompressed.
+PLAIN_TABLE_BYTES = 16 << 20
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _DIALECT = {
     "header": True,
     "lineSep": "\n",
@@ -28,9 +33,13 @@ _NULL_TEXT = "null-6f1d3c0a9b7e4d52a8c4e07b51f29d63"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write UTF-8 files with a header into a new folder."""
+    """Write UTF-8 files with a header into a new folder.
+
+    They are gzipped, as `part-*.csv.gz`, unless Spark knows that the rows come from a small table.
+    """
     rows.write.options(
         **_DIALECT,
+        **(_GZIP if estimated_bytes(rows) > PLAIN_TABLE_BYTES else {}),
         nullValue=_NULL_TEXT if len(rows.columns) == 1 else "",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",

@@ -2,7 +2,8 @@
 
 `read_files` gives one row per file, but only a small file has its text in `content`. `opened` reads
 the large ones line by line, in as many tasks as they have blocks, and gives each as several rows:
-pieces of whole records that all start with the file's header.
+pieces of whole records that all start with the file's header. The gzipped parts of an extracted
+batch count as large, since their size doesn't tell how much text they hold.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from lakemart.sources.files import Folder
 WHOLE_FILE_BYTES = 16 << 20
 PIECE_BYTES = 512 << 10
 
-_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_LISTING = {"recursiveFileLookup": True, "pathGlobFilter": "{*.csv,part-*.csv.gz}"}
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # The folder from which a large file has yet to be read; null for a small one.
 _UNREAD_IN = "_unread_in"
@@ -43,7 +44,7 @@ def read_files(spark: SparkSession, location: str, streaming: bool = False) -> D
     if retired := BatchLake(spark, location).retired_batches():
         files = files.where(~F.substring_index("file_path", "/", 2).isin(retired))
     limit = min(WHOLE_FILE_BYTES, int(spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
-    is_small = F.col("size_bytes") <= limit
+    is_small = (F.col("size_bytes") <= limit) & F.col("file_path").endswith(".csv")
     large = files.where(~is_small).drop("content").withColumn(_UNREAD_IN, F.lit(root))
     return union_all([files.where(is_small), large])
 

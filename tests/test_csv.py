@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from lakemart.functions import csv_text
 from lakemart.runtime import small_table
-from lakemart.sources import delivered_files
+from lakemart.sources import csv_files, delivered_files
+from lakemart.sources.batch_lake import BatchLake
 from lakemart.sources.csv_files import read_csv, write_csv
 from lakemart.sources.csv_records import check_records, read_table, split_records
 from lakemart.warehouse.dimensions import load_currency_lookup
@@ -122,3 +123,18 @@ def test_files_read_in_pieces_have_the_same_records(spark, tmp_path, monkeypatch
     )
     assert found == expected
     assert set(values(in_pieces, "file_path")) == set(contents)
+
+
+def test_a_large_table_is_gzipped_and_both_readers_find_its_rows(spark, tmp_path, monkeypatch):
+    rows = small_table(spark, enumerate([None, "", *TEXTS] * 50), "id bigint, text string")
+    sizes, records = [], []
+    for limit in (1 << 60, 0):
+        monkeypatch.setattr(csv_files, "PLAIN_TABLE_BYTES", limit)
+        lake = BatchLake(spark, str(tmp_path / str(limit)))
+        lake.write_snapshot("t", rows.coalesce(2), day(1))
+        assert bag(lake.read("t")) == bag(rows)
+        sizes.append(sum(file.stat().st_size for file in tmp_path.glob(f"{limit}/t/*/part-*")))
+        found = split_records(delivered_files.read_files(spark, lake.location))
+        records.append(bag(found.selectExpr("string(header)", "record")))
+    assert sizes[1] < sizes[0] / 2
+    assert records[1] == records[0] and records[1].total() == rows.count()
