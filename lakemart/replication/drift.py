@@ -29,6 +29,8 @@ from lakemart.sources.tables import TableFolder
 
 # A range spans 2^16 neighbouring keys.
 RANGE_BITS = 16
+# A sieve of checksums has at most 2^20 words of 64 bits, however many rows differ.
+SIEVE_BITS = 20
 
 
 def same_rows(source: DataFrame, replica: DataFrame) -> bool:
@@ -80,7 +82,10 @@ def repair(
             return Outcome(IN_STEP, mark=mark)
 
         stale = KeySet(differing, "checksum", _checksum(due))
-        copied, label = checkpointed(stale.matching(due)), None
+        candidates = due if stale.is_small else _sieved(due, differing, _checksum(due))
+        copied, label = checkpointed(stale.matching(candidates)), None
+        # The replica usually lacks most differing rows, so far fewer have to be taken out of it.
+        stale = stale.narrowed_to(_sieved(held, differing, _checksum(due)))
         if lake.holds(name):
             kept = stale.others(held).select(*map(column, due.columns))
             # What waits in the lake above the mark may be as stale, and is extracted again.
@@ -102,6 +107,27 @@ def _differing_rows(source: DataFrame, replica: DataFrame, range_bits: int) -> D
     return _differences(ranges.matching(source), ranges.matching(replica), **row)
 
 
+def _sieved(rows: DataFrame, differing: DataFrame, checksum: Column) -> DataFrame:
+    """All rows whose `checksum` is a differing one, and a few others, found without a shuffle.
+
+    Each differing checksum sets two bits of one word in a broadcast Bloom filter. The fuller that
+    is, the more rows it leaves for the exact join.
+    """
+
+    def word(value: Column) -> Column:
+        return F.shiftrightunsigned(value, 64 - SIEVE_BITS)
+
+    def bits(value: Column) -> Column:
+        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in (0, 6))
+        first, second = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+        return first.bitwiseOR(second)
+
+    known = F.col("checksum")
+    sieve = differing.groupBy(word(known).alias("_word")).agg(F.bit_or(bits(known)).alias("_bits"))
+    has_bits = F.col("_bits").bitwiseAND(bits(checksum)) == bits(checksum)
+    return rows.join(F.broadcast(sieve), (word(checksum) == F.col("_word")) & has_bits, "semi")
+
+
 def _differences(source: DataFrame, replica: DataFrame, **groups: Column) -> DataFrame:
     """The groups whose row counts or summed checksums differ between the two sides."""
     summed = [value.alias(name) for name, value in groups.items()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakemart.operators import key_set
 from lakemart.operators.marks import above_mark, high_water_mark
 from lakemart.plans.sync import sync
+from lakemart.replication import drift
 from lakemart.replication.compaction import compact
 from lakemart.replication.drift import drifted_ranges, repair
 from lakemart.replication.extract import full_extract, incremental_extract
@@ -313,3 +314,23 @@ def test_a_fractional_mark_is_not_rounded(spark, lake, warehouse, key_type, numb
     for run, keys in enumerate((["1.1"], ["1.1", "1.05", "1.2"], ["1.1", "1.2"]), start=1):
         sync(KeyTables(spark, key_type, t=map(number, keys)), lake, warehouse, day(run))
     assert values(warehouse.read("t"), "id") == [number("1.1"), number("1.2")]
+
+
+@pytest.mark.parametrize("sieve_bits, most_joined", [(20, 320), (1, 2_000)])
+def test_a_large_repair_shuffles_only_rows_that_may_differ(
+    spark, lake, warehouse, monkeypatch, sieve_bits, most_joined
+):
+    sync(KeyTables(spark, t=[-1, 500, *range(300, 1_990)]), lake, warehouse, day(1))
+    joined, join = [], key_set.KeySet._join
+
+    def counting(keys, rows, how):
+        joined.append(0 if keys.is_small else rows.count())
+        return join(keys, rows, how)
+
+    monkeypatch.setattr(key_set.KeySet, "_join", counting)
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", 200)
+    monkeypatch.setattr(drift, "SIEVE_BITS", sieve_bits)
+    keys = [None, *range(1_990)]
+    repair(KeyTables(spark, t=keys), lake, warehouse, day(2))
+    assert values(warehouse.read("t"), "id") == values(lake.read("t"), "id") == keys
+    assert 0 < max(joined) <= most_joined
