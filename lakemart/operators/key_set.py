@@ -53,6 +53,10 @@ class KeySet:
         found = self.matching(rows).select(self._key.alias("_key")).distinct()
         return KeySet(checkpointed(found), "_key", self._key)
 
+    def taken_from(self, rows: DataFrame) -> "KeySet":
+        """The set of the keys that some rows of the table have."""
+        return KeySet(rows.select(self._key.alias("_key")), "_key", self._key)
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return lookup(rows.withColumn("_key", self._key), self._keys, ["_key"], how).drop("_key")
 

@@ -20,7 +20,7 @@ from lakemart.functions.columns import quoted
 from lakemart.operators.key_set import KeySet
 from lakemart.operators.marks import Mark, above_mark, high_water_mark
 from lakemart.operators.upsert import require_same_columns
-from lakemart.runtime import measured_write
+from lakemart.runtime import checkpointed, measured_write
 from lakemart.sources.files import Folder, folder_name, name_of_folder
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -174,18 +174,27 @@ class Table:
         self._commit(base, [*self._paths_without(base, keys), added], notes)
 
     def merge(
-        self, batch: DataFrame, key: str, combine: Combine | None = None, **notes: Note
+        self,
+        batch: DataFrame,
+        key: str,
+        combine: Combine | None = None,
+        bulk: bool = False,
+        **notes: Note,
     ) -> None:
         """Replace the rows whose key is in the batch, rewriting only the files that hold them.
 
         They give way to the whole batch or, if given, to `combine(those rows, batch)`. A batch
         to combine is read more than once, and must give the same rows each time.
+
+        `bulk` suits a large batch to combine. The stored rows that it meets are fetched only once,
+        and `combine` must bring the splits of its result together itself.
         """
         base = self.version
         if base is None:
             self.replace(combine(batch.limit(0), batch) if combine else batch, **notes)
         elif combine:
-            paths = self._paths_without(base, KeySet(batch, key), lambda old: combine(old, batch))
+            keys = KeySet(batch, key)
+            paths = self._paths_without(base, keys, lambda old: combine(old, batch), bulk)
             self._commit(base, paths, notes)
         else:
             # The keys come from the batch as stored, so a source that moves on does no harm.
@@ -240,6 +249,7 @@ class Table:
         base: Version,
         keys: KeySet,
         replacement: Callable[[DataFrame], DataFrame] | None = None,
+        bulk: bool = False,
     ) -> list[str]:
         """Rewrite the files that hold any of `keys`, and return the table's paths after that.
 
@@ -257,6 +267,11 @@ class Table:
         if not files and replacement is None:
             return others
         touched = self._scan(base, files)
+        replaced = keys.matching(touched) if replacement else None
+        if bulk:
+            replaced = checkpointed(replaced)
+            # The tasks that rewrite files need not hold the keys that are new.
+            keys = keys.taken_from(replaced)
         rows = keys.others(touched)
         if not keys.is_small and not self._cluster_by:
             # The join scatters the rows. Back in their old order, they keep later merges small.
@@ -264,17 +279,17 @@ class Table:
             rows = keys.others(touched.withColumn("_place", place))
             rows = rows.repartitionByRange(*base.split_by, "_place").drop("_place")
         if replacement:
-            rows = rows.unionByName(self._new_rows(replacement(keys.matching(touched)), base))
+            rows = rows.unionByName(self._new_rows(replacement(replaced), base, arranged=bulk))
         # Broadcast keys leave the staying rows beside their neighbours, which spares a shuffle.
         in_order = keys.is_small and not replacement and not compacting
         return [*others, self._write(base, rows, in_order)]
 
-    def _new_rows(self, rows: DataFrame, version: Version) -> DataFrame:
+    def _new_rows(self, rows: DataFrame, version: Version, arranged: bool = False) -> DataFrame:
         """`rows` ready to be added to the table. Raises if their columns differ from its own."""
         schema = StructType.fromJson(version.schema)
         require_same_columns(schema, rows.schema)
         rows = rows.selectExpr(*map(quoted, schema.names))
-        return rows if self._cluster_by else _gathered(rows, version.split_by)
+        return rows if arranged or self._cluster_by else _gathered(rows, version.split_by)
 
     def _write(self, base: Version, rows: DataFrame, in_order: bool = False) -> str:
         """Write rows into a new folder, which no reader sees until a version names it."""

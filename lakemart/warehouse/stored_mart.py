@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.measures import money_sum, whole_sum
 from lakemart.functions.times import date_parts, month_start
 from lakemart.operators.joins import union_all
-from lakemart.runtime import checkpointed
+from lakemart.runtime import checkpointed, tasks_for
 from lakemart.sources.tables import Table, TableFolder
 from lakemart.star import FACT, Tables
 from lakemart.warehouse.fact import changes_since
@@ -20,6 +20,7 @@ from lakemart.warehouse.marts import (
 )
 
 _GROUP = ("customer_name", "product_name", "month_start")
+_BY_MONTH = ("month_start", "customer_name", "product_name")
 # Finds the groups that a batch affects. Two groups may share it; they are still added up apart.
 _GROUP_HASH = "group_hash"
 # Stored per group. The row counts tell when a group has emptied and when a sum has no values.
@@ -55,23 +56,27 @@ class StoredMart:
             changes = changes_since(fact, self._table.note("fact_version"))
         if changes is None:
             everything = fact.read().withColumn("sign", F.lit(1))
-            by_month = ["month_start", "customer_name", "product_name"]
-            sales = in_ranges(_monthly_sales(everything, dimensions), everything, by_month)
-            totals = _totals(_contributions(sales)).sortWithinPartitions(*by_month)
+            sales = in_ranges(_monthly_sales(everything, dimensions), everything, _BY_MONTH)
+            totals = _totals(_contributions(sales)).sortWithinPartitions(*_BY_MONTH)
             self._table.replace_arranged(totals, **notes)
         else:
-            sales = _monthly_sales(changes, dimensions).repartition(*_GROUP)
-            differences = checkpointed(_totals(_contributions(sales)))
-            self._table.merge(differences, _GROUP_HASH, _added_up, **notes)
+            sales = checkpointed(_monthly_sales(changes, dimensions))
+            differences = _contributions(sales).withColumn(_GROUP_HASH, F.xxhash64(*_GROUP))
+            self._table.merge(differences, _GROUP_HASH, _added_up, bulk=True, **notes)
 
 
 def _added_up(stored: DataFrame, differences: DataFrame) -> DataFrame:
-    return _totals(stored.unionByName(differences)).where(F.col("sales_rows") > 0)
+    """The groups' new totals. One shuffle brings each group and each month together."""
+    # Each difference may bring a stored group with it.
+    tasks = tasks_for(differences, growth=2)
+    rows = stored.unionByName(differences).repartitionByRange(tasks, *_BY_MONTH)
+    return _totals(rows).where(F.col("sales_rows") > 0)
 
 
 def _monthly_sales(signed_sales: DataFrame, dimensions: Tables) -> DataFrame:
     sales = named_sales({**dimensions, FACT: signed_sales}, PURCHASE_DIMENSIONS)
-    return sales.withColumn("month_start", month_start("date"))
+    sales = sales.withColumn("month_start", month_start("date"))
+    return sales.select(*_GROUP, "sign", "weight", "quantity", "total_amount")
 
 
 def _contributions(sales: DataFrame) -> DataFrame:

@@ -207,6 +207,20 @@ def test_a_stored_mart_is_added_up_and_split_in_one_shuffle(spark, warehouse, wr
     assert_adds_up_only_after_spreading(executed_plan(written[-1]))
 
 
+def test_a_batch_reaches_the_stored_mart_in_one_shuffle(spark, warehouse, written, monkeypatch):
+    raw, fact, mart = clean_star(spark), warehouse.table("factsales"), StoredMart(warehouse)
+    upsert_fact(fact, raw["salesfact"])
+    mart.follow(fact, staged_star(raw))
+    sold = 10 * spark.sparkContext.defaultParallelism
+    upsert_fact(fact, sales(spark, *({"sales_id": n, "_synced_at": day(2)} for n in range(sold))))
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    mart.follow(fact, staged_star(raw))
+    [shuffle] = re.findall(r"Exchange \w+partitioning.*", executed_plan(written[-1]))
+    assert "rangepartitioning(month_start" in shuffle
+    assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", shuffle)[1]) * 10 >= 2 * sold
+    assert values(mart.read(), "total_quantity_purchased") == [sold]
+
+
 def test_the_changes_of_an_upsert_are_found_without_a_shuffle(spark, table):
     upsert_fact(table, sales(spark, {"quantity": 2}, {"sales_id": 2}, {"sales_id": None}))
     upsert_fact(table, sales(spark, {"quantity": 5, "_synced_at": day(2)}))

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.operators import key_set
 from lakemart.operators.upsert import SchemaChangeError
 from lakemart.plans.refresh import CHECK_RESULTS, open_warehouse, refresh
 from lakemart.sources.raw import RawTables
@@ -208,6 +209,26 @@ def test_the_stored_mart_always_catches_up_with_the_fact(spark, warehouse, stop_
     follow_and_compare()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, key_set.BROADCAST_BYTES])
+def test_the_stored_mart_follows_odd_batches(spark, warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(key_set, "BROADCAST_BYTES", broadcast_bytes)
+    members = customers(spark, (1, "a", 1), (1, "a", 1), (2, None, 1), (3, "a", 1), (4, "b", 1))
+    star = staged_star(clean_star(spark) | {"dimcustomer": members})
+    stored, mart = warehouse.table(FACT), StoredMart(warehouse)
+    columns = ("sales_id", "customer_id", "quantity", "total_amount")
+    batches = [
+        [(1, 1, 1, Decimal(1)), (2, 2, 2, Decimal(2)), (3, 4, 4, Decimal(4))],
+        [(2, 2, None, None), *[(3, 3, 8, None), (None, 1, 16, Decimal(8))] * 2, (5, None, 1, None)],
+        [],
+    ]
+    for run, batch in enumerate(batches, start=1):
+        rows = (dict(zip(columns, row), _synced_at=day(run)) for row in batch)
+        fact.upsert_fact(stored, sales(spark, *rows))
+        mart.follow(stored, star)
+    totals = bag(mart.read(), "customer_name", "total_quantity_purchased", "total_spent")
+    assert totals == Counter([("a", 82, Decimal(34)), (None, None, None)])
+
+
 def test_a_failed_check_holds_back_only_the_marts_that_read_the_table(spark, warehouse):
     def published_views():
         return [mart.name for mart in MARTS if spark.catalog.dropTempView(mart.name)]
