merge_latest_sales: fetch each batch of deliveries once

Symptom: Three merges of 0.5 million sales read 10.7 million rows in 27 file scans.
Evidence: Each later run scanned the deliveries nine times, for the marks of the fact and the quarantine, the keys and the rows. Stored rows that stayed were read twice more and shuffled, only to be sorted in with the batch.
Fix: A run finds the rows that either table lacks in one go and checkpoints them; each table keeps its own mark. The merge fetches the stored rows it meets once and sorts only the winners.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 893 -> 855 s, shuffle 4.73 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 4.66 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4034 -> 3516 s, shuffle 28.99 -> 23.66 GB, spill 0.00 -> 0.00 GB, read 48.41 -> 30.35 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 927 -> 834 s, shuffle 4.71 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 8.14 -> 5.02 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -187,7 +187,7 @@ class Table:
         to combine is read more than once, and must give the same rows each time.
 
         `bulk` suits a large batch to combine. The stored rows that it meets are fetched only once,
-        and `combine` must bring the splits of its result together itself.
+        those that stay aren't sorted in with it, and `combine` must bring its splits together.
         """
         base = self.version
         if base is None:
@@ -278,10 +278,11 @@ class Table:
             place = F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index")
             rows = keys.others(touched.withColumn("_place", place))
             rows = rows.repartitionByRange(*base.split_by, "_place").drop("_place")
-        if replacement:
-            rows = rows.unionByName(self._new_rows(replacement(replaced), base, arranged=bulk))
         # Broadcast keys leave the staying rows beside their neighbours, which spares a shuffle.
-        in_order = keys.is_small and not replacement and not compacting
+        in_order = keys.is_small and (bulk or not replacement) and not compacting
+        if replacement:
+            added = self._new_rows(replacement(replaced), base, arranged=bulk)
+            rows = rows.unionByName(self._clustered(base, added) if in_order else added)
         return [*others, self._write(base, rows, in_order)]
 
     def _new_rows(self, rows: DataFrame, version: Version, arranged: bool = False) -> DataFrame:
@@ -291,12 +292,15 @@ class Table:
         rows = rows.selectExpr(*map(quoted, schema.names))
         return rows if arranged or self._cluster_by else _gathered(rows, version.split_by)
 
+    def _clustered(self, base: Version, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(*base.split_by, *self._cluster_by) if self._cluster_by else rows
+
     def _write(self, base: Version, rows: DataFrame, in_order: bool = False) -> str:
         """Write rows into a new folder, which no reader sees until a version names it."""
         folder = _WRITE_PREFIX + uuid.uuid4().hex
         writer = rows.write
         if self._cluster_by:
-            ordered = rows if in_order else rows.orderBy(*base.split_by, *self._cluster_by)
+            ordered = rows if in_order else self._clustered(base, rows)
             writer = ordered.write.option("maxRecordsPerFile", CLUSTERED_FILE_ROWS)
         writer.partitionBy(base.split_by).parquet(f"{self.location}/{folder}")
         return folder

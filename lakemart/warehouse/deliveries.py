@@ -1,12 +1,13 @@
 """Which deliveries a stored table has taken in, by the notes of its last write."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.functions.times import instant
+from lakemart.functions.times import MICROSECOND, instant
 from lakemart.operators.marks import after_time
 from lakemart.sources.tables import Table
 
@@ -51,6 +52,18 @@ def take_unseen(deliveries: DataFrame, table: Table, run_at: datetime) -> Intake
     return Intake(rows.where(F.col("_landed_at") <= instant(newest)), notes)
 
 
+def unseen_shares(deliveries: DataFrame, shares: Mapping[Table, Column]) -> DataFrame:
+    """The rows that landed after all that their own table has taken, found for all tables at once.
+
+    `shares` says which rows go to which table. No row may go to two.
+    """
+    before_its_landing, marks = F.col("_landed_at") - F.lit(MICROSECOND), []
+    for table, share in shares.items():
+        taken = _noted_time(table, _LAST_LANDING)
+        marks.append(F.when(share, instant(taken) if taken else before_its_landing))
+    return after_time(deliveries, "_landed_at", F.coalesce(*marks))
+
+
 def _noted_time(table: Table, name: str) -> datetime | None:
     noted = table.note(name)
     return datetime.fromisoformat(noted) if noted else None

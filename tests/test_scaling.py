@@ -20,7 +20,7 @@ from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import Table, TableFolder
 from lakemart.warehouse.catalog import MART_VIEWS, publish_warehouse
-from lakemart.warehouse.fact import changes_since, upsert_fact
+from lakemart.warehouse.fact import changes_since, merge_latest, upsert_fact
 from lakemart.warehouse.staging import staged_star
 from lakemart.warehouse.stored_mart import StoredMart
 from tests.builders import bag, clean_star, day, final_plan, sales, values
@@ -228,6 +228,22 @@ def test_the_changes_of_an_upsert_are_found_without_a_shuffle(spark, table):
     assert values(changes, "units") == [-2, 5] and "Exchange" not in executed_plan(changes)
 
 
+def test_merging_the_latest_shuffles_no_staying_row_and_rereads_no_delivery(
+    spark, warehouse, written, tmp_path
+):
+    inbox = str(tmp_path / "inbox")
+    for run, ids in enumerate([(1, 2, None), (2, 3, None)], start=1):
+        landed = sales(spark, *({"sales_id": n, "_landed_at": day(run)} for n in ids))
+        landed.coalesce(1).write.mode("append").parquet(inbox)
+        written.clear()
+        merged = merge_latest(warehouse, spark.read.parquet(inbox), day(run))
+    assert not [file for rows in written for file in rows.inputFiles() if inbox in file]
+    [plan] = [executed_plan(rows) for rows in written if "updated_at" in rows.columns]
+    staying, sorted_batch = plan.split("Exchange rangepartitioning(sales_id")
+    assert staying.count("FileScan") == 1 and "FileScan" not in sorted_batch
+    assert sorted(bag(merged, "sales_id", "updated_at")) == [(1, day(1)), (2, day(2)), (3, day(2))]
+
+
 def test_numbering_a_mart_takes_more_tasks_for_more_sales(spark, awkward_data, monkeypatch):
     asked, split = [], Ordered.split
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)

@@ -99,6 +99,24 @@ def test_merging_the_latest_survives_a_stop_and_a_repeat(spark, warehouse, stop_
     assert warehouse.read(fact.SALES_WITHOUT_ID).count() == 1
 
 
+def test_the_fact_and_its_quarantine_each_keep_their_own_progress(spark, warehouse):
+    def landed(sales_id, number, **others):
+        return {"sales_id": sales_id, "_landed_at": number and day(number), **others}
+
+    delivered = []
+    batches = [
+        [landed(1, 5), landed(1, 5)],
+        [landed(None, 2), landed(None, 2), landed(2, 4), landed(None, None), landed(3, None)],
+        [landed(None, 3), landed(1, 6, _synced_at=None), landed(4, 6), landed(4, 6)],
+        [],
+    ]
+    for run, batch in enumerate(batches, start=11):
+        delivered += batch
+        merged = fact.merge_latest(warehouse, sales(spark, *delivered), day(run))
+    assert bag(merged, "sales_id", "updated_at") == Counter([(1, day(11)), (4, day(13))])
+    assert values(warehouse.read(fact.SALES_WITHOUT_ID), "_landed_at") == [day(2), day(2), day(3)]
+
+
 def test_a_backfill_leaves_the_files_of_other_months_alone(spark, warehouse):
     days = [None, date(2024, 1, 5), date(2024, 2, 9), date(2024, 2, 10)]
     rows = sales(spark, *({"date": sold_on} for sold_on in days))
