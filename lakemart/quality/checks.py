@@ -1,8 +1,9 @@
 """Declared data checks. A check finds the offending rows and passes if there are none."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.columns import quoted
 from lakemart.operators.joins import lookup, union_all
 from lakemart.operators.key_set import KeySet
-from lakemart.runtime import checkpointed, small_table, tasks_for
+from lakemart.runtime import checkpointed, planned_rows, small_table, tasks_for
 from lakemart.star import Tables
 
 
@@ -84,17 +85,52 @@ def _values(rows: DataFrame, column: str) -> DataFrame:
     return rows.selectExpr(f"{quoted(column)} AS value").where("value IS NOT NULL")
 
 
+def _sharing_a_scan(tables: Tables, table: str, checks: Sequence[Check]) -> dict[int, Relationship]:
+    """Those of a table's relationship checks, by number, that are counted in one scan.
+
+    A task holds a count per value, and shared counts are wider. So their parents together have at
+    most half the rows of the largest parent, whose check runs alone.
+    """
+    links = {n: c for n, c in enumerate(checks) if isinstance(c, Relationship) and c.table == table}
+    if len(links) < 3:
+        return {}
+    sizes = {number: planned_rows(tables[link.parent_table]) for number, link in links.items()}
+    *smaller, largest = sorted(links, key=sizes.get)
+    totals = accumulate(map(sizes.get, smaller))
+    shared = {n: links[n] for n, total in zip(smaller, totals) if 2 * total <= sizes[largest]}
+    return shared if len(shared) > 1 else {}
+
+
+def _orphan_counts(tables: Tables, table: str, links: Mapping[int, Relationship]) -> DataFrame:
+    """Per value that a parent lacks: its check's `number`, and its rows as `failures`."""
+    names = {number: f"value_{number}" for number in links}
+    used = (f"{quoted(link.column)} AS {names[number]}" for number, link in links.items())
+    sides = [tables[table].selectExpr(*used, "false AS known")]
+    for number, link in links.items():
+        known = _values(tables[link.parent_table], link.parent_column)
+        sides.append(known.selectExpr(f"value AS {names[number]}", "true AS known"))
+    values = union_all(sides).groupingSets([[name] for name in names.values()], *names.values())
+    counts = values.agg(F.expr("count(*) AS failures"), F.expr("bool_or(known) AS known"))
+    owner = F.coalesce(*(F.when(F.isnotnull(name), number) for number, name in names.items()))
+    return counts.where("NOT known").select(owner.alias("number"), "failures").dropna()
+
+
 def run_checks(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row per check with its failures and status. A failing check doesn't stop the others.
 
     A table's null checks share one scan, which skips the Parquet data that has no nulls. The
-    relationship checks count values before any shuffle, so a hot key travels as one row.
+    relationship checks count values before any shuffle, so a hot key travels as one row, and those
+    with the smaller parents share a scan too.
     """
-    null_tests, findings = defaultdict(dict), []
+    null_tests, findings, shared = defaultdict(dict), [], set()
+    for table in dict.fromkeys(check.table for check in checks):
+        if links := _sharing_a_scan(tables, table, checks):
+            findings.append(_orphan_counts(tables, table, links))
+            shared.update(links)
     for number, check in enumerate(checks):
         if isinstance(check, NotNull):
             null_tests[check.table][number] = f"{quoted(check.column)} IS NULL"
-        else:
+        elif number not in shared:
             bad = check.bad_values(tables)
             findings.append(bad.selectExpr(f"{number} AS number", f"{check.failures} AS failures"))
     for table, tests in null_tests.items():

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -34,6 +35,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -115,13 +118,20 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(cores, *columns)
 
 
+def planned_rows(rows: DataFrame) -> int:
+    """The number of rows to size work by. Steps that share a DataFrame share one count of it."""
+    if rows not in _row_counts:
+        _row_counts[rows] = rows.count()
+    return _row_counts[rows]
+
+
 def tasks_for(rows: DataFrame, growth: int = 1) -> int:
     """How many tasks keep each one's share bounded, if every row becomes `growth` rows.
 
     The rows are counted, so they should be stored ones.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(cores, -(-rows.count() * growth // ROWS_PER_TASK))
+    return max(cores, -(-planned_rows(rows) * growth // ROWS_PER_TASK))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -15,7 +15,7 @@ from lakemart.operators.ordered import Ordered
 from lakemart.operators.periods import join_in_force
 from lakemart.operators.upsert import upsert
 from lakemart.plans.refresh import refresh
-from lakemart.quality.checks import Unique
+from lakemart.quality.checks import Relationship, Unique, run_checks
 from lakemart.runtime import CHECKPOINT_SETTING, scratch_folder, shared_folder
 from lakemart.sources.raw import RawTables
 from lakemart.sources.tables import Table, TableFolder
@@ -296,6 +296,34 @@ def test_a_key_is_checked_by_more_tasks_for_more_rows(spark, monkeypatch):
     assert "Aggregate" not in shuffle_and_below and bag(repeated) == {(4, 3): 1}
 
 
+def test_relationships_with_small_parents_share_one_scan(spark, table):
+    keys = [(1, 1, "a"), (None, 7, "b"), (99, 7, None), (99, 7, None), (2, None, "")]
+    tables = {
+        "child": table.replace(runtime.small_table(spark, keys, "many int, few int, text string")),
+        "many": spark.range(20),
+        "few": spark.sql("SELECT explode(array(1L, 1L, 2L, NULL)) AS id"),
+        "text": spark.sql("SELECT 'a' AS id"),
+        "empty": spark.range(0),
+    }
+    parents = {"many": "many", "few": "few", "text": "text", "empty": "few"}
+    checks = [Relationship("child", key, parent, "id") for parent, key in parents.items()]
+    assert executed_plan(run_checks(tables, checks)).count("FileScan") == 2
+    failures = bag(run_checks(tables, checks), "column_name", "failures")
+    assert sorted(failures.elements()) == [("few", 3), ("few", 4), ("many", 2), ("text", 2)]
+    childless = tables | {"child": tables["child"].limit(0)}
+    assert values(run_checks(childless, checks), "failures") == [0] * 4
+    alike = [Relationship("child", key, "child", key) for key in ("many", "few", "text")]
+    assert "Expand" not in executed_plan(run_checks(tables, alike))
+
+
+def test_a_refresh_counts_the_stored_fact_once(spark, warehouse, monkeypatch):
+    raw, frame = clean_star(spark), type(spark.range(0))
+    counted, count = [], frame.count
+    monkeypatch.setattr(frame, "count", lambda rows: counted.append(rows) or count(rows))
+    refresh(raw, warehouse, day(1))
+    assert sum("/factsales/" in "".join(rows.inputFiles()) for rows in counted) == 1
+
+
 def test_the_fact_is_sorted_by_more_tasks_for_more_sales(spark, table, monkeypatch):
     tasks = 2 * spark.sparkContext.defaultParallelism
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
